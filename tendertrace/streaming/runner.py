@@ -1,0 +1,83 @@
+"""Running a monitor over a stream, exactly once.
+
+A contract may arrive years late and must still meet its history, so no watermark can
+bound what a monitor remembers, and one busy agency must not fall to one task. A monitor
+therefore keeps its memory in tables and joins each micro-batch to them like any batch
+job. Memory, output and batch number are published as one version of the store, so a
+batch that Spark repeats after a failure is recognised and skipped.
+"""
+
+import uuid
+from collections.abc import Iterator
+from typing import Protocol
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from tendertrace.sources.inputs import Inputs
+from tendertrace.sources.schemas import Table
+from tendertrace.storage.store import Change, Store
+
+DELIVERIES = 2
+
+
+class Monitor(Protocol):
+    name: str
+
+    def process(self, batch: DataFrame, change: Change) -> None:
+        """Write what a micro-batch adds. Batches must come in order of arrival."""
+
+
+def attach(monitor: Monitor, stream: DataFrame, store: Store) -> DataStreamWriter:
+    """Feed any stream to a monitor. The caller picks a trigger and starts the query."""
+    last_batch = f"{monitor.name}.last_batch"
+
+    def process_once(batch: DataFrame, batch_id: int) -> None:
+        with store.change() as change:
+            if batch_id > change.notes.get(last_batch, -1):
+                monitor.process(batch, change)
+                change.notes[last_batch] = batch_id
+
+    checkpoint = store.folder.path(f"streams/{monitor.name}/checkpoint")
+    return stream.writeStream.foreachBatch(process_once).option("checkpointLocation", checkpoint)
+
+
+def follow(monitor: Monitor, inputs: Inputs, table: Table, store: Store, deliveries: int = DELIVERIES) -> None:
+    """Stream to the monitor the rows of an append-only table that it has not seen yet.
+
+    The table's first column must rise with arrival. Its files need not be in that order,
+    so the rows are landed as up to ``deliveries`` consecutive ranges, and the stream
+    takes in each before the next is landed.
+    """
+    landing = f"streams/{monitor.name}/landing"
+
+    def catch_up() -> None:
+        stream = inputs.spark.readStream.schema(table.source_schema).parquet(store.folder.path(f"{landing}/*"))
+        attach(monitor, table.translate(stream), store).trigger(availableNow=True).start().awaitTermination()
+
+    rows = inputs.untranslated(table)
+    sequence = table.fields[0].source
+    if store.folder.exists(landing):
+        catch_up()
+        landed = inputs.spark.read.schema(table.source_schema).parquet(store.folder.path(f"{landing}/*"))
+        latest = landed.agg(F.max(sequence)).first()[0]
+        if latest is not None:
+            rows = rows.where(F.col(sequence) > latest)
+        if rows.isEmpty():
+            return
+    for delivery in _ranges(rows, sequence, deliveries):
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        delivery.write.parquet(store.folder.path(draft))
+        store.folder.publish(draft, f"{landing}/{uuid.uuid4().hex}")
+        catch_up()
+
+
+def _ranges(rows: DataFrame, sequence: str, count: int) -> Iterator[DataFrame]:
+    """Cut ``rows`` into up to ``count`` consecutive ranges of about equal size; always at least one."""
+    fractions = [part / count for part in range(1, count)]
+    quantiles = rows.approxQuantile(sequence, fractions, 0.1 / count) if fractions else []
+    for cut in sorted({int(quantile) for quantile in quantiles}):
+        yield rows.where(F.col(sequence) <= cut)
+        rows = rows.where(F.col(sequence) > cut)
+    yield rows
