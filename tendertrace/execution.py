@@ -11,7 +11,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 STEPS_PER_TABLE = 4
 
@@ -59,13 +60,16 @@ def pin_as_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def pin_step(rows: DataFrame, step: int) -> DataFrame:
-    """Cut the lineage of a loop's state.
+def pin_step(rows: DataFrame, step: int, measure: str = "count(*)") -> tuple[DataFrame, Any]:
+    """Cut the lineage of a loop's state, and take the aggregate ``measure`` of it in the same pass.
 
     A checkpoint inherits the size estimate of its plan, and joins multiply estimates
     until planning itself crawls. Every few steps a written table resets the figure.
     """
-    return pin_as_table(rows) if step % STEPS_PER_TABLE == 0 else pin(rows)
+    observation = Observation()
+    observed = rows.observe(observation, F.expr(f"{measure} AS measure"))
+    pinned = pin_as_table(observed) if (step + 1) % STEPS_PER_TABLE == 0 else pin(observed)
+    return pinned, observation.get["measure"]
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -5,8 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.execution import concurrently, pin, pin_step
-from tendertrace.operators.joins import absent, among, common_items, grid_join, lookup, union_all
+from tendertrace.execution import concurrently, pin, pin_as_table, pin_step
+from tendertrace.operators.joins import among, common_items, grid_join, lookup, union_all
 from tendertrace.operators.links import ENDS, both_ways, shared_seats
 from tendertrace.operators.pairing import match, smaller_first
 from tendertrace.operators.ranking import number_rows, top_per_group
@@ -87,11 +87,9 @@ def _meeting_often(first: DataFrame, second: DataFrame, times: int, condition: s
     either. So each supplier sets its largest aside, which spares a tender that everyone
     entered from being paired out, and they are checked only for pairs met elsewhere.
     """
-    roles = pin(
-        union_all(
-            first.selectExpr("tender_id", "supplier_id", "true AS is_first"),
-            second.selectExpr("tender_id", "supplier_id", "false AS is_first"),
-        )
+    roles = union_all(
+        first.selectExpr("tender_id", "supplier_id", "true AS is_first"),
+        second.selectExpr("tender_id", "supplier_id", "false AS is_first"),
     )
     bidder = ["supplier_id", "is_first"]
     sized = lookup(roles, roles.groupBy("tender_id").count(), ["tender_id"])
@@ -116,9 +114,9 @@ def _meeting_often(first: DataFrame, second: DataFrame, times: int, condition: s
 
 def cover_bidders(bids: DataFrame, min_wins: int = COVER_WINS) -> DataFrame:
     """Pairs in which one supplier won ``min_wins`` or more of their shared tenders and the other none."""
-    entered = pin(entries(bids))
+    entered = pin_as_table(entries(bids))
     wins = entered.where("won")
-    beaten = pin(_meeting_often(wins, entered.where("NOT won"), min_wins, "src <> dst"))
+    beaten = pin_as_table(_meeting_often(wins, entered.where("NOT won"), min_wins, "src <> dst"))
     cover_wins = wins.selectExpr("tender_id", "supplier_id AS dst", "won")
     never_winning = (
         lookup(common_items(beaten, entered, "tender_id"), cover_wins, ["tender_id", "dst"])
@@ -147,14 +145,16 @@ def cobidding_core(
 ) -> DataFrame:
     """The largest set of suppliers in which each has ``min_companions`` or more `companions`.
 
-    Suppliers with too few are peeled off until none is left to peel.
+    Suppliers with too few are peeled off, lowering their companions' counts, until none is left to peel.
     """
-    everyone = pin(both_ways(companions(pin(entries(bids)), min_tenders)))
-    core = everyone
-    for step in count(1):
-        weak = pin(core.groupBy("supplier_id").count().where(f"count < {min_companions}").select("supplier_id"))
-        if weak.isEmpty():
+    pairs = pin_as_table(both_ways(companions(pin_as_table(entries(bids)), min_tenders)))
+    changes = pairs.selectExpr("supplier_id", "1L AS n_companions", "1L AS core_companions")
+    is_weak = f"core_companions < {min_companions}"
+    for step in count():
+        totals = changes.groupBy("supplier_id").sum().toDF(*changes.columns).where("n_companions IS NOT NULL")
+        members, n_weak = pin_step(totals, step, f"count_if({is_weak})")
+        if n_weak == 0:
             break
-        core = pin_step(absent(absent(core, weak, ["supplier_id"]), weak.toDF("other_id"), ["other_id"]), step)
-    in_all = everyone.groupBy("supplier_id").agg(F.expr("count(*) AS n_companions"))
-    return in_all.join(core.groupBy("supplier_id").agg(F.expr("count(*) AS core_companions")), "supplier_id")
+        losses = among(pairs, members.where(is_weak).selectExpr("supplier_id AS other_id"), ["other_id"])
+        changes = members.where(f"NOT {is_weak}").union(losses.selectExpr("supplier_id", "NULL", "-1L"))
+    return members

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.execution import pin, pin_step
+from tendertrace.execution import pin_as_table, pin_step
 from tendertrace.operators.joins import lookup
 
 
@@ -11,7 +11,7 @@ def clusters(ties: DataFrame) -> DataFrame:
     """``cluster_id`` (the smallest id) and ``cluster_size`` for each supplier that has ties."""
     anchors = ties.groupBy("hub").agg(F.expr("min(supplier_id) AS anchor"))
     spokes = lookup(ties, anchors, ["hub"]).selectExpr("supplier_id AS src", "anchor AS dst")
-    members = pin(connected_components(spokes).withColumnRenamed("node", "supplier_id"))
+    members = pin_as_table(connected_components(spokes).withColumnRenamed("node", "supplier_id"))
     summary = members.groupBy("component").agg(
         F.expr("min(supplier_id) AS cluster_id"), F.expr("count(*) AS cluster_size")
     )
@@ -26,14 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor per step however long its chains are.
     """
     merges = []
-    edges = pin(_simplified(edges))
-    while not edges.isEmpty():
-        step = len(merges) + 1
-        merged = pin(_merge_targets(edges, step))
-        merges.append(merged)
+    while True:
+        step = len(merges)
+        edges, n_edges = pin_step(_simplified(edges), step)
+        if n_edges == 0:
+            break
+        merges.append(pin_as_table(_merge_targets(edges, step)))
         for end in ("src", "dst"):
-            edges = _relabel(edges, end, merged)
-        edges = pin_step(_simplified(edges), step)
+            edges = _relabel(edges, end, merges[-1])
 
     if not merges:
         return edges.toDF("node", "component")

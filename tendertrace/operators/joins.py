@@ -12,6 +12,8 @@ from tendertrace.execution import pin_as_table
 TILE_ROWS = 512
 # Enough tiles per shuffle partition, along one side, for hashing to spread them evenly.
 TILES_PER_PARTITION = 4
+# Key sizes are estimated from one row in this many. That only shapes the tiles: every row is joined.
+ESTIMATE_FROM = 16
 
 
 def union_all(*parts: DataFrame) -> DataFrame:
@@ -52,6 +54,23 @@ def with_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> Da
     return lookup(rows, figures, keys).selectExpr(*rows.columns, *zeroed)
 
 
+def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that fill more than one tile, with the ``_left_stripes`` and ``_right_stripes`` they need."""
+    stripes = f"{ESTIMATE_FROM} / {TILE_ROWS}"
+    return (
+        left.selectExpr(*keys, "true AS on_left")
+        .union(right.selectExpr(*keys, "false"))
+        .sample(1 / ESTIMATE_FROM, seed=0)
+        .dropna()
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"greatest(count_if(on_left), 1) * {stripes} AS _left_stripes"),
+            F.expr(f"greatest(count_if(NOT on_left), 1) * {stripes} AS _right_stripes"),
+        )
+        .where("_left_stripes * _right_stripes > 1")
+    )
+
+
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner many-to-many join that spreads the output of hot keys over all tasks.
 
@@ -60,31 +79,22 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     each left stripe meets each right stripe in a tile of its own. Both sides are read
     twice, so pin them first if they are costly.
     """
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most = TILES_PER_PARTITION * partitions
-    hot = (
-        left.selectExpr(*keys, "true AS on_left")
-        .union(right.selectExpr(*keys, "false"))
-        .groupBy(*keys)
-        .agg(F.expr("count_if(on_left) AS n_left"), F.expr("count_if(NOT on_left) AS n_right"))
-        .where(f"(n_left / {TILE_ROWS}) * (n_right / {TILE_ROWS}) > 1")
-        .selectExpr(
-            *keys,
-            f"least(ceil(n_left / {TILE_ROWS}), {most}) AS _left_stripes",
-            f"least(ceil(n_right / {TILE_ROWS}), {most}) AS _right_stripes",
-        )
-    )
+    hot = hot_keys(left, right, keys)
     if hot.isEmpty():
         return left.join(right, list(keys))
 
     hot = pin_as_table(hot)
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = [*keys, "_left_stripe", "_right_stripe"]
 
+    def stripes(side: str) -> str:
+        return f"least(ceil(coalesce(_{side}_stripes, 1)), {TILES_PER_PARTITION * partitions})"
+
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = lookup(rows, hot, keys).selectExpr(
             *rows.columns,
-            f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(_{own}_stripes, 1)) AS _{own}_stripe",
-            f"explode(sequence(0L, coalesce(_{other}_stripes, 1) - 1)) AS _{other}_stripe",
+            f"pmod(xxhash64({', '.join(rows.columns)}), {stripes(own)}) AS _{own}_stripe",
+            f"explode(sequence(0L, {stripes(other)} - 1)) AS _{other}_stripe",
         )
         # A stated partition count keeps Spark from merging these small, expensive partitions.
         return placed.repartition(partitions, *tile)

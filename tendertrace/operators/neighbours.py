@@ -7,7 +7,7 @@ grouped by it, so their pairs are never listed only to be filtered or counted.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.execution import concurrently, pin
+from tendertrace.execution import concurrently, pin, pin_as_table
 from tendertrace.functions.tax_ids import ROOT_DIGITS, tax_digits
 from tendertrace.functions.values import pairs_among, total
 from tendertrace.model import Graph
@@ -20,7 +20,7 @@ from tendertrace.operators.spending import with_agency_name, with_supplier_name
 def shared_addresses(graph: Graph) -> DataFrame:
     """``supplier_id``, ``address`` and ``n_tenants`` wherever two or more share one; pinned."""
     sizes = graph.addresses.groupBy("address").agg(F.expr("count(*) AS n_tenants")).where("n_tenants > 1")
-    return pin(lookup(graph.addresses, sizes, ["address"], "inner"))
+    return pin_as_table(lookup(graph.addresses, sizes, ["address"], "inner"))
 
 
 def distant_links(graph: Graph, tenants: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.execution import pin, pin_step
+from tendertrace.execution import pin, pin_as_table, pin_step
 from tendertrace.functions.tax_ids import COMPANY_DIGITS, PERSON_DIGITS, ROOT_DIGITS
-from tendertrace.operators.joins import absent, grid_join, union_all
+from tendertrace.operators.joins import grid_join, union_all
 from tendertrace.operators.links import branches
 
 
@@ -16,7 +16,7 @@ def ultimate_owners(suppliers: DataFrame, partners: DataFrame) -> DataFrame:
         "root AS company", f"left(partner_id, {ROOT_DIGITS}) AS holder"
     )
     companies = branches(suppliers)
-    above = _companies_above(companies.select("root").distinct(), pin(holdings.distinct()))
+    above = _companies_above(companies.select("root").distinct(), pin_as_table(holdings.distinct()))
     owners = (
         grid_join(above, people.distinct(), ["company"])
         .groupBy("root", "owner_id")
@@ -35,10 +35,12 @@ def _companies_above(roots: DataFrame, holdings: DataFrame) -> DataFrame:
     Only companies are carried up, since people and branches multiply the rows. A
     company already reached is not followed again, which ends loops.
     """
-    level = pin(roots.selectExpr("root", "root AS company", "0L AS height"))
-    levels = [level]
-    while not level.isEmpty():
+    level = themselves = roots.selectExpr("root", "root AS company", "0L AS height")
+    levels = []
+    while True:
         higher = level.join(holdings, "company").selectExpr("root", "holder AS company", "height + 1 AS height")
-        level = pin_step(absent(higher, union_all(*levels), ["root", "company"]).distinct(), len(levels))
+        lowest = union_all(higher.where("company <> root"), *levels).groupBy("root", "company").min("height")
+        level, size = pin_step(lowest.toDF(*level.columns).where(f"height > {len(levels)}"), len(levels))
         levels.append(level)
-    return union_all(*levels)
+        if size == 0:
+            return union_all(themselves, *levels)

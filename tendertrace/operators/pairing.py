@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.execution import pin
-from tendertrace.operators.joins import among, grid_join, lookup, union_all
+from tendertrace.operators.joins import among, grid_join, hot_keys, lookup, union_all
+
+# Longer periods copy fewer contracts into the next one, but try more pairs that are too far apart.
+WINDOWS_PER_PERIOD = 3
 
 
 def side(rows: DataFrame, keys: Sequence[str], number: int) -> DataFrame:
@@ -45,12 +48,16 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], identity: str) -> DataFra
 
 
 def pairs_across(rows: DataFrame, keys: Sequence[str], part: str, identity: str) -> DataFrame:
-    """Each unordered pair of rows with the same key but different ``part``.
+    """Each unordered pair of rows with the same key but different ``part``, the smaller ``identity`` first.
 
-    A key's largest part is only ever the second side. That way the pairs tried and
-    rejected for lying within one part never outnumber the pairs kept.
+    A hot key may be nearly all one part and have few such pairs. So a key's largest part
+    is only ever the second side, which keeps the pairs tried within three times those kept.
     """
     rows = pin(rows)
+    if hot_keys(rows, rows, keys).isEmpty():
+        pairs = side(rows, keys, 1).join(side(rows, keys, 2), list(keys))
+        return pairs.where(f"{part}_1 <> {part}_2 AND {identity}_1 < {identity}_2")
+
     mixed_keys = (
         rows.groupBy(*keys, part)
         .count()
@@ -65,37 +72,27 @@ def pairs_across(rows: DataFrame, keys: Sequence[str], part: str, identity: str)
 
 def new_pairs_within(new: DataFrame, earlier: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
     """The pairs with the same key that adding ``new`` to ``earlier`` creates."""
-    return pairs_with_new(_beside_earlier(new, earlier, keys), keys, identity)
-
-
-def pairs_with_new(rows: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
-    """The `pairs_within` pinned ``rows`` in which at least one row ``is_new``."""
+    rows = _beside_earlier(new, earlier, keys)
     return _once_each(match(rows.where("is_new"), rows, keys), identity)
 
 
 def close_pairs(contracts: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
     """Each pair of contracts with the same key signed at most ``days`` apart, with ``gap_days``.
 
-    Time is cut into periods one day longer than the window, so the earlier contract of
-    a pair lies in the later one's period or the one before.
+    Time is cut into periods that become part of the key, so two parties who sign daily
+    for years never have their whole history compared with itself.
     """
-    dated = pin(contracts.where("signed_on IS NOT NULL"))
-    pairs = match(_in_periods(dated, days, 0), _in_periods(dated, days, -1, 0), [*keys, "_period"])
-    in_signing_order = "signed_on_1 < signed_on_2 OR (signed_on_1 = signed_on_2 AND contract_id_1 < contract_id_2)"
-    return _within(smaller_first(pairs.where(in_signing_order), "contract_id"), days)
+    return _close(pairs_within(_in_periods(contracts, days), [*keys, "_period"], "contract_id"), days)
 
 
 def close_pairs_across(contracts: DataFrame, keys: Sequence[str], part: str, days: int) -> DataFrame:
     """Like `close_pairs`, but only pairs that differ in ``part``."""
-    placed = _in_periods(contracts.where("signed_on IS NOT NULL"), days, -1, 0)
-    pairs = pairs_across(placed, [*keys, "_period"], part, "contract_id")
-    return _within(pairs.where(f"_period = {_period('least(signed_on_1, signed_on_2)', days)}"), days)
+    return _close(pairs_across(_in_periods(contracts, days), [*keys, "_period"], part, "contract_id"), days)
 
 
 def close_matches(first: DataFrame, second: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
     """Each contract of ``first`` beside each one of ``second`` with its key and a close date."""
-    pairs = match(_in_periods(first, days, -1, 0, 1), _in_periods(second, days, 0), [*keys, "_period"])
-    return _within(pairs, days)
+    return _close(match(_in_periods(first, days), _in_periods(second, days), [*keys, "_period"]), days)
 
 
 def new_close_pairs(new: DataFrame, earlier: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
@@ -115,17 +112,21 @@ def _once_each(pairs: DataFrame, identity: str) -> DataFrame:
     return smaller_first(pairs.where(f"NOT is_new_2 OR {identity}_1 < {identity}_2"), identity)
 
 
-def _period(date: str, days: int) -> str:
+def _period(day: str, days: int) -> str:
     if days < 0:
         raise ValueError(f"The window must be 0 days or more, not {days}.")
-    return f"floor(unix_date({date}) / {days + 1})"
+    return f"floor(({day}) / {WINDOWS_PER_PERIOD * days + 1})"
 
 
-def _in_periods(contracts: DataFrame, days: int, *shifts: int) -> DataFrame:
-    periods = ", ".join(f"{_period('signed_on', days)} + {shift}" for shift in shifts)
-    return contracts.selectExpr("*", f"explode(array({periods})) AS _period")
+def _in_periods(contracts: DataFrame, days: int) -> DataFrame:
+    """Put each dated contract in its own period, and in the next if its window reaches that far."""
+    day = "unix_date(signed_on)"
+    periods = f"sequence({_period(day, days)}, {_period(f'{day} + {days}', days)})"
+    return contracts.where("signed_on IS NOT NULL").selectExpr("*", f"explode({periods}) AS _period")
 
 
-def _within(pairs: DataFrame, days: int) -> DataFrame:
-    gap = F.expr("CAST(abs(datediff(signed_on_1, signed_on_2)) AS bigint)")
-    return pairs.drop("_period").withColumn("gap_days", gap).where(f"gap_days <= {days}")
+def _close(pairs: DataFrame, days: int) -> DataFrame:
+    """Keep the close pairs. One that meets in two periods counts in its later contract's own."""
+    home = _period("unix_date(greatest(signed_on_1, signed_on_2))", days)
+    measured = pairs.selectExpr("*", "CAST(abs(datediff(signed_on_1, signed_on_2)) AS bigint) AS gap_days")
+    return measured.where(f"gap_days <= {days} AND _period = {home}").drop("_period")

@@ -5,23 +5,25 @@ A search moves between *stops*: a supplier, whose hand-entered links lead on, an
 address, whose tenants do. The two sides meet at a stop, so reaching a crowded address
 from both sides ends a search without listing its tenants.
 
-A search's state has a row per pair and stop, with a column for each side. Each holds
-the ``hops`` and ``trail`` of ids that reached the stop, and whether it is still ``open``.
+A search's state has a row per pair and stop, with a *visit* for each side: the ``hops``
+and the ``trail`` of ids that reached the stop, and how many suppliers lie ``ahead`` of it
+untried.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendertrace.execution import concurrently, pin, pin_step
+from tendertrace.execution import concurrently, pin_as_table, pin_step
 from tendertrace.model import Graph
 from tendertrace.operators.joins import among, grid_join, lookup, union_all
 from tendertrace.operators.links import both_ways
 
-# A side whose next step would follow more links than this waits while the other is cheaper.
-CHEAP_STEP = 512
+# A step that tries more suppliers than this is wide. A side waits rather than take one
+# while the other side has a cheaper step, and one that is taken is spread over all tasks.
+WIDE_STEP = 512
 
 _PAIR = ("origin", "target")
-_NO_VISIT = "CAST(NULL AS struct<hops: int, trail: array<string>, open: boolean>)"
+_SIDES = ("out", "back")
 
 
 def shortest_paths(graph: Graph, requests: DataFrame) -> DataFrame:
@@ -31,117 +33,105 @@ def shortest_paths(graph: Graph, requests: DataFrame) -> DataFrame:
     """
     homes, exits = concurrently(
         requests.sparkSession,
-        lambda: pin(lookup(graph.suppliers.select("supplier_id"), graph.addresses, ["supplier_id"])),
-        lambda: pin(both_ways(graph.hand_links)),
+        lambda: pin_as_table(lookup(graph.suppliers.select("supplier_id"), graph.addresses, ["supplier_id"])),
+        lambda: pin_as_table(both_ways(graph.hand_links)),
     )
-    moves, fan_outs = _moves(homes, exits)
     asked = requests.selectExpr("request_id", "supplier_id AS origin", "target_id AS target")
+    moves, visits = _prepare(asked.select(*_PAIR).distinct(), homes, exits)
 
-    state = pin(_first_visits(asked.select(*_PAIR).distinct(), homes, fan_outs))
-    outcomes = []
+    states = []
+    wide = False
     while True:
-        outcome = pin(_assess(state))
-        outcomes.append(outcome)
-        going_on = outcome.where("path IS NULL AND (out_moves OR back_moves)")
-        largest_step = going_on.agg(F.max("step_size")).first()[0]
-        if largest_step is None:
+        state, widest_step = pin_step(_assess(visits, wide), len(states), "max(step_size)")
+        states.append(state)
+        if widest_step is None:
             break
-        state = pin_step(_advance(state, going_on, moves, largest_step), len(outcomes))
+        wide = wide or widest_step > WIDE_STEP
+        visits = _advance(state.where("step_size IS NOT NULL"), moves, wide)
 
-    found = union_all(*outcomes).where("path IS NOT NULL").select(*_PAIR, "path")
+    # Sides that meet at a supplier both end with it; those that meet at an address do not.
+    found = (
+        union_all(*states)
+        .where("out IS NOT NULL AND back IS NOT NULL")
+        .selectExpr(*_PAIR, "array_distinct(concat(out.trail, reverse(back.trail))) AS path")
+        .groupBy(*_PAIR)
+        .agg(F.expr("min_by(path, struct(size(path), path)) AS path"))
+    )
     return lookup(asked, found, _PAIR, "inner").selectExpr(
         "request_id", "origin AS supplier_id", "target AS target_id", "size(path) - 1L AS hops", "path"
     )
 
 
-def _at_stops(suppliers: DataFrame, fan_outs: DataFrame) -> DataFrame:
-    """Reaching a supplier reaches two stops: its own and its address's."""
-    stops = suppliers.selectExpr("*", "explode(array(concat('s', supplier_id), concat('a', address))) AS stop")
-    return lookup(stops.where("stop IS NOT NULL"), fan_outs, ["stop"]).drop("address")
-
-
-def _moves(homes: DataFrame, exits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Where each stop leads, and to how many suppliers.
+def _prepare(pairs: DataFrame, homes: DataFrame, exits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The moves from each stop (``via``) to the next, and each pair's visits to its own ends.
 
     Two address links in a row can always be cut to one, so a shortest path only passes
-    through suppliers with a hand-entered link. Other tenants are never expanded.
+    through suppliers with a hand-entered link. No move leads to any other tenant.
     """
     through = among(homes, exits.select("supplier_id").distinct(), ["supplier_id"])
-    by_hand = lookup(exits, homes, ["supplier_id"]).selectExpr("concat('s', other_id) AS via", *homes.columns)
-    by_address = through.where("address IS NOT NULL").selectExpr("concat('a', address) AS via", *homes.columns)
-    arrivals = pin(union_all(by_hand, by_address))
-    fan_outs = arrivals.groupBy("via").count().toDF("stop", "fan_out")
-    return pin(_at_stops(arrivals, fan_outs)), fan_outs
-
-
-def _first_visits(pairs: DataFrame, homes: DataFrame, fan_outs: DataFrame) -> DataFrame:
-    ends = pairs.selectExpr(*_PAIR, "stack(2, origin, true, target, false) AS (supplier_id, outbound)")
-    start = "named_struct('hops', 0, 'trail', array(supplier_id), 'open', true)"
-    visits = _at_stops(lookup(ends, homes, ["supplier_id"], "inner"), fan_outs).selectExpr(
-        *_PAIR,
-        "stop",
-        "fan_out",
-        f"if(outbound, {start}, {_NO_VISIT}) AS out",
-        f"if(outbound, {_NO_VISIT}, {start}) AS back",
+    arrivals = union_all(
+        lookup(exits, homes, ["supplier_id"]).selectExpr("concat('s', other_id) AS via", *homes.columns),
+        through.where("address IS NOT NULL").selectExpr("concat('a', address) AS via", *homes.columns),
     )
-    return _best_visits(visits)
+    fan_outs = pin_as_table(arrivals.groupBy("via").count().toDF("stop", "fan_out"))
 
+    def at_stops(suppliers: DataFrame) -> DataFrame:
+        stops = suppliers.selectExpr("*", "explode(array(concat('s', supplier_id), concat('a', address))) AS stop")
+        return lookup(stops.where("stop IS NOT NULL"), fan_outs, ["stop"])
 
-def _best_visits(visits: DataFrame) -> DataFrame:
-    return visits.groupBy(*_PAIR, "stop").agg(*(F.expr(f"min({name}) AS {name}") for name in ("fan_out", "out", "back")))
-
-
-def _assess(state: DataFrame) -> DataFrame:
-    """Per pair: the ``path`` if the sides have met, and otherwise which of them move next.
-
-    Once either side has nowhere to go, the ends are unconnected and neither moves.
-    """
-    # Sides that meet at a supplier both end with it; those that meet at an address do not.
-    joined = "array_distinct(concat(out.trail, reverse(back.trail)))"
-    summary = state.groupBy(*_PAIR).agg(
-        F.expr(f"min(CASE WHEN out.hops + back.hops >= 0 THEN struct(size({joined}), {joined} AS path) END) AS met"),
-        F.expr("sum(fan_out) FILTER (WHERE out.open) AS out_size"),
-        F.expr("sum(fan_out) FILTER (WHERE back.open) AS back_size"),
-        F.expr("max(out.hops) AS out_hops"),
-        F.expr("max(back.hops) AS back_hops"),
-    )
-    step_size = f"CASE WHEN out_size + back_size > 0 THEN greatest(least(out_size, back_size), {CHEAP_STEP}) END"
-    return summary.selectExpr(
-        *_PAIR,
-        "met.path AS path",
-        "out_hops",
-        "back_hops",
-        f"{step_size} AS step_size",
-        f"out_size <= {step_size} AS out_moves",
-        f"back_size <= {step_size} AS back_moves",
-    )
+    # One way on leads straight back, unless the move came by address and goes on by hand.
+    ahead = "fan_out - CAST(startswith(via, 's') OR startswith(stop, 'a') AS int) AS ahead"
+    moves = pin_as_table(at_stops(arrivals).where("stop <> via").selectExpr("via", "stop", "supplier_id", ahead))
 
+    ends = pairs.selectExpr(*_PAIR, "stack(2, origin, 'out', target, 'back') AS (supplier_id, side)")
+    starts = (_visit(side, f"side = '{side}'", "0", "array(supplier_id)", "coalesce(fan_out, 0)") for side in _SIDES)
+    return moves, at_stops(lookup(ends, homes, ["supplier_id"], "inner")).selectExpr(*_PAIR, "stop", *starts)
 
-def _advance(state: DataFrame, going_on: DataFrame, moves: DataFrame, largest_step: int) -> DataFrame:
-    """Take one hop on each side that moves."""
-    sides = ("out", "back")
-    live = lookup(state, going_on, _PAIR, "inner")
-    leaving = live.where(" OR ".join(f"({side}_moves AND {side}.open)" for side in sides)).selectExpr(
-        *_PAIR, "stop AS via", *(f"CASE WHEN {side}_moves AND {side}.open THEN {side} END AS {side}" for side in sides)
-    )
-    if largest_step > CHEAP_STEP:
-        followed = grid_join(pin(leaving), moves, ["via"])
-    else:
-        followed = leaving.join(moves, "via")
-    arrived = followed.selectExpr(*_PAIR, "stop", "fan_out", *map(_one_hop_further, sides))
-    kept = live.selectExpr(*_PAIR, "stop", "fan_out", *map(_remembered, sides))
-    return _best_visits(arrived.union(kept.where("out IS NOT NULL OR back IS NOT NULL")))
 
+def _visit(side: str, condition: str, hops: str, trail: str, ahead: str) -> str:
+    return f"CASE WHEN {condition} THEN struct({hops} AS hops, {trail} AS trail, {ahead} AS ahead) END AS {side}"
 
-def _one_hop_further(side: str) -> str:
-    visit = f"named_struct('hops', {side}.hops + 1, 'trail', array_append({side}.trail, supplier_id), 'open', true)"
-    return f"CASE WHEN {side} IS NOT NULL THEN {visit} END AS {side}"
 
+def _assess(visits: DataFrame, wide: bool) -> DataFrame:
+    """Keep each side's best visit to each stop, and give each pair the ``step_size`` it may take next.
 
-def _remembered(side: str) -> str:
-    """A visit is kept only while the search could come back to its stop: for two further hops."""
-    visit = f"named_struct('hops', {side}.hops, 'trail', {side}.trail, 'open', {side}.open AND NOT {side}_moves)"
-    return f"CASE WHEN {side}.hops >= {side}_hops - 2 THEN {visit} END AS {side}"
+    That is null once the sides have met, or once either has nowhere left to go. Until
+    some step has been wide, every pair's rows are few and one shuffle does it all.
+    """
+    figures = {"met": F.expr("bool_or(out IS NOT NULL AND back IS NOT NULL)")}
+    for side in _SIDES:
+        figures |= {f"{side}_ahead": F.expr(f"sum({side}.ahead)"), f"{side}_hops": F.expr(f"max({side}.hops)")}
+
+    by_stop = (visits if wide else visits.repartition(*_PAIR)).groupBy(*_PAIR, "stop")
+    best = by_stop.agg(*(F.expr(f"min({side}) AS {side}") for side in _SIDES))
+    if wide:
+        per_pair = best.groupBy(*_PAIR).agg(*(figure.alias(name) for name, figure in figures.items()))
+        state = lookup(best, per_pair, _PAIR)
+    else:
+        pair = Window.partitionBy(*_PAIR)
+        state = best.withColumns({name: figure.over(pair) for name, figure in figures.items()})
+    undecided = "NOT met AND out_ahead > 0 AND back_ahead > 0"
+    step_size = f"greatest(least(out_ahead, back_ahead), {WIDE_STEP})"
+    return state.selectExpr("*", f"CASE WHEN {undecided} THEN {step_size} END AS step_size")
+
+
+def _advance(state: DataFrame, moves: DataFrame, wide: bool) -> DataFrame:
+    """The visits after one hop on each side that can afford it."""
+    leaving, arriving, staying = [], [], []
+    for side in _SIDES:
+        hops, trail, moving = f"{side}.hops", f"{side}.trail", f"{side}_ahead <= step_size"
+        leaving.append(f"CASE WHEN {moving} AND {side}.ahead > 0 THEN {side} END AS {side}")
+        longer_trail = f"array_append({trail}, supplier_id)"
+        arriving.append(_visit(side, f"{side} IS NOT NULL", f"{hops} + 1", longer_trail, "ahead"))
+        # A search can come back to a stop for three hops at most, so older visits are forgotten.
+        staying.append(_visit(side, f"{hops} > {side}_hops - 3", hops, trail, f"if({moving}, 0, {side}.ahead)"))
+
+    visited = "out IS NOT NULL OR back IS NOT NULL"
+    departures = state.selectExpr(*_PAIR, "stop AS via", *leaving).where(visited)
+    arrivals = grid_join(departures, moves, ["via"]) if wide else departures.join(moves, "via")
+    return union_all(
+        arrivals.selectExpr(*_PAIR, "stop", *arriving), state.selectExpr(*_PAIR, "stop", *staying).where(visited)
+    )
 
 
 def name_paths(paths: DataFrame, suppliers: DataFrame) -> DataFrame:

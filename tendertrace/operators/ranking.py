@@ -55,5 +55,6 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
 def rank_descending(rows: DataFrame, group: Sequence[str], measure: str, identity: str) -> DataFrame:
     """``position`` is 1 plus the number of the group's rows with a greater ``measure``."""
     numbered = number_rows(rows, group, [F.desc(measure), identity])
-    ties = numbered.groupBy(*group, measure).agg(F.expr("min(position) AS position"))
-    return lookup(numbered.drop("position"), ties, [*group, measure])
+    ties = numbered.groupBy(*group, measure).agg(F.expr("min(position) AS _shared"), F.expr("count(*) AS _n_tied"))
+    ranked = lookup(numbered, ties.where("_n_tied > 1"), [*group, measure])
+    return ranked.selectExpr(*rows.columns, "coalesce(_shared, position) AS position")

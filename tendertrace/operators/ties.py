@@ -14,12 +14,12 @@ numbers are the exception: a supplier is inside its own door and faces the doors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.execution import concurrently, pin, pin_step
+from tendertrace.execution import concurrently, pin, pin_as_table, pin_step
 from tendertrace.model import Graph
 from tendertrace.operators.addresses import supplier_sites
 from tendertrace.operators.joins import absent, grid_join, lookup, union_all
 from tendertrace.operators.links import NEAR_GAP, STREET, branches, hand_links, numbered_doors, shared_seats
-from tendertrace.operators.ranking import top_per_group
+from tendertrace.operators.ranking import first_per_key, top_per_group
 from tendertrace.sources.inputs import Inputs
 
 KINDS = ("same_address", "near_address", "corporate_group", "shared_partner", "hand_entered")
@@ -77,7 +77,7 @@ def prune(memberships: DataFrame) -> DataFrame:
         .agg(F.expr("count_if(inside) AS hub_size"), F.expr("count(*) > 1 AND bool_or(facing) AS faced"))
         .where("faced AND hub_size > 0")
     )
-    return pin(lookup(memberships, linking.drop("faced"), ["hub"], "inner"))
+    return pin_as_table(lookup(memberships, linking.drop("faced"), ["hub"], "inner"))
 
 
 def link_table(ties: DataFrame) -> DataFrame:
@@ -140,13 +140,15 @@ def count_links(ties: DataFrame, member: str = "supplier_id") -> DataFrame:
 
 
 def distance_from(seeds: DataFrame, ties: DataFrame) -> DataFrame:
-    """For each supplier connected to a seed: the least ``hops`` and the smallest seed that ``nearest``."""
-    level = pin(seeds.selectExpr("supplier_id", "supplier_id AS nearest"))
-    levels = [level]
-    while not level.isEmpty():
-        heard = pass_along(level, ties, "nearest", "min")
-        # Links are undirected, so a level can only lead back to itself and the one before.
-        unseen = absent(heard, union_all(*levels[-2:]), ["supplier_id"])
-        level = pin_step(unseen.groupBy("supplier_id").agg(F.expr("min(nearest) AS nearest")), len(levels))
+    """For each supplier connected to a seed: the least ``hops``, and the smallest seed that is ``nearest``."""
+    levels = []
+    reached = seeds.selectExpr("supplier_id", "0L AS hops", "supplier_id AS nearest")
+    while True:
+        level, size = pin_step(reached, len(levels))
         levels.append(level)
-    return union_all(*(level.selectExpr("supplier_id", f"{hops}L AS hops", "nearest") for hops, level in enumerate(levels)))
+        if size == 0:
+            return union_all(*levels)
+        heard = pass_along(level, ties, "nearest", "min").selectExpr("*", f"{len(levels)}L AS hops")
+        # Links are undirected, so a level can only lead back to itself and the one before.
+        closest = first_per_key(union_all(*levels[-2:], heard), ["supplier_id"], ["hops", "nearest"])
+        reached = closest.where(f"hops = {len(levels)}")

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendertrace.execution import concurrently, pin
+from tendertrace.execution import concurrently, pin, pin_as_table
 from tendertrace.learning import anomalies, categories, communities, prices, segments
 from tendertrace.operators.bidding import entries
 from tendertrace.operators.ties import all_ties
@@ -65,7 +65,7 @@ def supplier_segments(
 def bidding_communities(spark: SparkSession, source: Source, *, sweeps: int = communities.SWEEPS) -> DataFrame:
     """Divide suppliers into communities that bid together or are linked, as candidate cartels."""
     inputs = open_inputs(spark, source)
-    entered = pin(entries(inputs.bids))
+    entered = pin_as_table(entries(inputs.bids))
     bonds, ties = concurrently(spark, lambda: communities.bidding_bonds(entered), lambda: all_ties(inputs))
     return communities.describe(communities.propagate_labels(bonds, ties, sweeps), entered, inputs.suppliers)
 

@@ -16,7 +16,7 @@ from tendertrace.operators.arrivals import admitted, screen
 from tendertrace.operators.evidence import contract_edges
 from tendertrace.operators.joins import absent, among, lookup, union_all, with_figures
 from tendertrace.operators.links import ENDS, same_address_links, with_link_counts
-from tendertrace.operators.pairing import pairs_with_new
+from tendertrace.operators.pairing import side
 from tendertrace.operators.quality import key_verdicts, node_keys, repeated_keys
 from tendertrace.storage.store import Change, Snapshot
 
@@ -28,7 +28,7 @@ GRAPH_TABLES = (*(node.table for node in NODES), EDGES, HAND_LINKS, ADDRESS_LINK
 
 # The links of an address with more tenants than this are stored as one row that stands
 # for all of them. `address_links` gives both forms back as pairs.
-CROWD = 1000
+CROWD = 512
 
 
 class RepeatedKeysError(ValueError):
@@ -129,16 +129,14 @@ def _link_addresses(change: Change, new: DataFrame, earlier: DataFrame) -> None:
         .agg(F.expr("count(*) > 1 AND bool_or(is_new) AS grows"), F.expr(f"count(*) > {CROWD} AS crowded"))
         .where("grows")
     )
-    tenants = pin(lookup(tenants, growing, ["address"], "inner"))
-    crowded = tenants.where("crowded").select("address").distinct()
-
-    def listed() -> DataFrame:
-        return pairs_with_new(tenants.where("NOT crowded"), ["address"], "supplier_id").selectExpr(*ENDS, "address")
-
+    # No group here exceeds CROWD, so the pairs need no tiling.
+    few = lookup(tenants, growing.where("NOT crowded").select("address"), ["address"], "inner")
+    pairs = side(few, ["address"], 1).join(side(few, ["address"], 2), "address")
+    links = pairs.where("supplier_id_1 < supplier_id_2 AND (is_new_1 OR is_new_2)").selectExpr(*ENDS, "address")
     concurrently(
         change.spark,
-        lambda: change.append(ADDRESS_LINKS, listed()),
-        lambda: change.insert_absent(CROWDED_ADDRESSES, crowded, ["address"]),
+        lambda: change.append(ADDRESS_LINKS, links),
+        lambda: change.insert_absent(CROWDED_ADDRESSES, growing.where("crowded").select("address"), ["address"]),
     )
 
 
