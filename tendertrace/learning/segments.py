@@ -37,7 +37,7 @@ def assign_segments(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 1
     """Add the k-means ``segment`` of each profile, with every one of the `FEATURES` standardised."""
     profiles = pin(profiles)
     moments = profiles.selectExpr(*(f"array(avg({value}), stddev_pop({value}))" for value in FEATURES.values())).first()
-    if moments[0][0] is None:
+    if not any(spread for _, spread in moments):
         return profiles.withColumn("segment", F.lit(0))
     scaled = [(F.expr(value) - mean) / (spread or 1.0) for value, (mean, spread) in zip(FEATURES.values(), moments)]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))

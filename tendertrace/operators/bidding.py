@@ -36,14 +36,20 @@ def bid_rotation(
     dates = bids.groupBy("tender_id").agg(F.expr("min(held_on) AS held_on")).where("held_on IS NOT NULL")
     dated, seats = concurrently(
         bids.sparkSession,
-        lambda: pin(lookup(entries(bids), dates, ["tender_id"], "inner")),
-        lambda: pin(shared_seats(suppliers, partners)),
+        lambda: pin_as_table(lookup(entries(bids), dates, ["tender_id"], "inner")),
+        lambda: pin_as_table(shared_seats(suppliers, partners)),
+    )
+    contenders = among(dated, seats.select("supplier_id").distinct(), ["supplier_id"])
+    seated = pin(grid_join(_set_largest_aside(contenders, min_tenders).drop("aside"), seats, ["supplier_id"]))
+    meetings = match(seated.where("won"), seated.where("NOT won"), ["tender_id", "partner_id"])
+    rivals = smaller_first(meetings.where("root_1 <> root_2"), "supplier_id").selectExpr(*ENDS).distinct()
+
+    duels = (
+        common_items(rivals, dated, "tender_id")
+        .join(dated.selectExpr("tender_id", "supplier_id AS src", "won AS src_won", "held_on"), ["tender_id", "src"])
+        .join(dated.selectExpr("tender_id", "supplier_id AS dst", "won AS dst_won"), ["tender_id", "dst"])
+        .where("src_won <> dst_won")
     )
-    seated = pin(grid_join(dated, seats, ["supplier_id"]))
-    meetings = match(seated.where("won"), seated.where("NOT won"), ["tender_id", "held_on", "partner_id"])
-    duels = smaller_first(meetings.where("root_1 <> root_2"), "supplier_id")
-    duels = duels.selectExpr(*ENDS, "held_on", "tender_id", "won_1 AS src_won").distinct()
-
     turns = number_rows(duels, ["src", "dst"], ["held_on", "tender_id"])
     before = turns.selectExpr("src", "dst", "position + 1 AS position", "src_won AS src_won_before")
     return (
@@ -76,28 +82,51 @@ def linked_bidders(bids: DataFrame, ties: DataFrame) -> DataFrame:
         F.expr("count(*) AS n_linked_bidders"),
         F.expr("bool_or(won) AS linked_winner"),
     )
-    fields = entered.groupBy("tender_id").agg(F.expr("count(*) AS n_bidders"))
-    return fields.join(linked, "tender_id").selectExpr("*", "n_linked_bidders = n_bidders AS all_linked")
+    return _fields(entered).join(linked, "tender_id").selectExpr("*", "n_linked_bidders = n_bidders AS all_linked")
 
 
-def _meeting_often(first: DataFrame, second: DataFrame, times: int, condition: str) -> DataFrame:
-    """``src`` of ``first`` and ``dst`` of ``second`` that share ``times`` or more tenders, in ``n_met``.
+def common_owner_bidders(bids: DataFrame, owners: DataFrame) -> DataFrame:
+    """Each tender and person behind two or more of its bidding companies; a ``max_depth`` over 1 means a holding."""
+    entered = pin(entries(bids))
+    owned = (
+        grid_join(entered, owners, ["supplier_id"])
+        .groupBy("tender_id", "owner_id")
+        .agg(
+            F.expr("count(DISTINCT root) AS n_companies"),
+            F.expr("count(*) AS n_owned_bidders"),
+            F.expr("max(depth) AS max_depth"),
+            F.expr("bool_or(won) AS owner_won"),
+        )
+    )
+    return lookup(owned.where("n_companies > 1"), _fields(entered), ["tender_id"])
+
+
+def _fields(entered: DataFrame) -> DataFrame:
+    return entered.groupBy("tender_id").agg(F.expr("count(*) AS n_bidders"))
 
-    The smallest tender such a pair shares is not among the ``times - 1`` largest of
-    either. So each supplier sets its largest aside, which spares a tender that everyone
-    entered from being paired out, and they are checked only for pairs met elsewhere.
+
+def _set_largest_aside(entered: DataFrame, times: int, *role: str) -> DataFrame:
+    """The entries, but for each supplier's ``times - 1`` largest tenders, which ``aside`` lists; pinned.
+
+    Of ``times`` or more tenders that two suppliers share, the smallest is among the
+    largest ``times - 1`` of neither. So they still meet in what is left, while a tender
+    that everyone entered is never paired out.
     """
+    bidder = ["supplier_id", *role]
+    sized = lookup(entered, _fields(entered), ["tender_id"])
+    largest = top_per_group(sized, bidder, [F.desc("n_bidders"), "tender_id"], times - 1)
+    set_aside = largest.groupBy(*bidder).agg(F.expr("sort_array(collect_list(tender_id)) AS aside"))
+    rest = lookup(entered, set_aside, bidder).withColumn("aside", F.expr("coalesce(aside, array())"))
+    return pin(rest.where("NOT array_contains(aside, tender_id)"))
+
+
+def _meeting_often(first: DataFrame, second: DataFrame, times: int, condition: str) -> DataFrame:
+    """``src`` of the ``first`` entries and ``dst`` of the ``second`` that share ``n_met`` >= ``times`` tenders."""
     roles = union_all(
         first.selectExpr("tender_id", "supplier_id", "true AS is_first"),
         second.selectExpr("tender_id", "supplier_id", "false AS is_first"),
     )
-    bidder = ["supplier_id", "is_first"]
-    sized = lookup(roles, roles.groupBy("tender_id").count(), ["tender_id"])
-    largest = top_per_group(sized, bidder, [F.desc("count"), "tender_id"], times - 1)
-    set_aside = largest.groupBy(*bidder).agg(F.expr("sort_array(collect_list(tender_id)) AS aside"))
-    rest = lookup(roles, set_aside, bidder).withColumn("aside", F.expr("coalesce(aside, array())"))
-    rest = pin(rest.where("NOT array_contains(aside, tender_id)"))
-
+    rest = _set_largest_aside(roles, times, "is_first")
     met = (
         match(rest.where("is_first"), rest.where("NOT is_first"), ["tender_id"])
         .selectExpr(*ENDS, "aside_1", "aside_2")

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.execution import pin, pin_as_table, pin_step
-from tendertrace.functions.tax_ids import COMPANY_DIGITS, PERSON_DIGITS, ROOT_DIGITS
-from tendertrace.operators.joins import grid_join, union_all
+from tendertrace.functions.tax_ids import COMPANY_DIGITS, PERSON_DIGITS, ROOT_DIGITS, company_root
+from tendertrace.operators.joins import among, grid_join, union_all
 from tendertrace.operators.links import branches
 
 
@@ -25,6 +25,13 @@ def ultimate_owners(suppliers: DataFrame, partners: DataFrame) -> DataFrame:
     return grid_join(companies, pin(owners), ["root"]).drop("root")
 
 
+def common_owners(suppliers: DataFrame, partners: DataFrame) -> DataFrame:
+    """The `ultimate_owners` rows, with ``root``, of the people behind two or more supplying companies; pinned."""
+    owners = pin(ultimate_owners(suppliers, partners).withColumn("root", company_root("supplier_id")))
+    in_several = owners.groupBy("owner_id").agg(F.expr("min(root) < max(root) AS several")).where("several")
+    return pin(among(owners, in_several, ["owner_id"]))
+
+
 def _has_digits(count: int) -> Column:
     return F.col("partner_id").rlike(rf"\A[0-9]{{{count}}}\z")
 

@@ -8,6 +8,10 @@ from both sides ends a search without listing its tenants.
 A search's state has a row per pair and stop, with a *visit* for each side: the ``hops``
 and the ``trail`` of ids that reached the stop, and how many suppliers lie ``ahead`` of it
 untried.
+
+The very busiest stops are *landmarks*, at which a pair's search halts. Paths through a
+landmark come from one search out of it that serves every pair, as in the highway cover
+of Farhan, Wang, Lin and McKay (EDBT 2019).
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,13 +21,18 @@ from tendertrace.execution import concurrently, pin_as_table, pin_step
 from tendertrace.model import Graph
 from tendertrace.operators.joins import among, grid_join, lookup, union_all
 from tendertrace.operators.links import both_ways
+from tendertrace.operators.ranking import first_per_key
 
 # A step that tries more suppliers than this is wide. A side waits rather than take one
 # while the other side has a cheaper step, and one that is taken is spread over all tasks.
-WIDE_STEP = 512
+WIDE_STEP = 256
+# Of the stops that make a step wide on their own, so many become landmarks.
+LANDMARKS = 16
 
 _PAIR = ("origin", "target")
 _SIDES = ("out", "back")
+# A search can come back to a stop within this many hops at most, so older visits are forgotten.
+_MEMORY = 3
 
 
 def shortest_paths(graph: Graph, requests: DataFrame) -> DataFrame:
@@ -31,61 +40,66 @@ def shortest_paths(graph: Graph, requests: DataFrame) -> DataFrame:
 
     Requests whose ends are unknown or unconnected give no row. Paths may be of any length.
     """
-    homes, exits = concurrently(
-        requests.sparkSession,
-        lambda: pin_as_table(lookup(graph.suppliers.select("supplier_id"), graph.addresses, ["supplier_id"])),
-        lambda: pin_as_table(both_ways(graph.hand_links)),
-    )
+    stops, moves = _stops_and_moves(graph)
     asked = requests.selectExpr("request_id", "supplier_id AS origin", "target_id AS target")
-    moves, visits = _prepare(asked.select(*_PAIR).distinct(), homes, exits)
+    pairs = asked.select(*_PAIR).distinct()
+    ends = pairs.selectExpr(*_PAIR, "stack(2, origin, 'out', target, 'back') AS (supplier_id, side)")
+    ends = lookup(ends, stops, ["supplier_id"], "inner")
 
-    states = []
-    wide = False
-    while True:
-        state, widest_step = pin_step(_assess(visits, wide), len(states), "max(step_size)")
-        states.append(state)
-        if widest_step is None:
-            break
-        wide = wide or widest_step > WIDE_STEP
-        visits = _advance(state.where("step_size IS NOT NULL"), moves, wide)
+    searches = [lambda: _search_from_both_ends(ends, moves)]
+    landmarks = stops.where("is_landmark")
+    if not landmarks.isEmpty():
+        searches.append(lambda: _through_landmarks(ends, _search_from_landmarks(landmarks, stops, moves)))
+    meetings = union_all(*concurrently(requests.sparkSession, *searches))
 
-    # Sides that meet at a supplier both end with it; those that meet at an address do not.
-    found = (
-        union_all(*states)
-        .where("out IS NOT NULL AND back IS NOT NULL")
-        .selectExpr(*_PAIR, "array_distinct(concat(out.trail, reverse(back.trail))) AS path")
-        .groupBy(*_PAIR)
-        .agg(F.expr("min_by(path, struct(size(path), path)) AS path"))
-    )
-    return lookup(asked, found, _PAIR, "inner").selectExpr(
+    # Trails that meet at a supplier both end with it; those that meet at an address do not.
+    paths = meetings.selectExpr(*_PAIR, "array_distinct(concat(out, reverse(back))) AS path").dropna()
+    return lookup(asked, first_per_key(paths, _PAIR, ["size(path)", "path"]), _PAIR, "inner").selectExpr(
         "request_id", "origin AS supplier_id", "target AS target_id", "size(path) - 1L AS hops", "path"
     )
 
 
-def _prepare(pairs: DataFrame, homes: DataFrame, exits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The moves from each stop (``via``) to the next, and each pair's visits to its own ends.
+def _stops_and_moves(graph: Graph) -> tuple[DataFrame, DataFrame]:
+    """Each supplier's one or two stops, and the moves from a stop (``via``) to those of the next supplier.
 
     Two address links in a row can always be cut to one, so a shortest path only passes
     through suppliers with a hand-entered link. No move leads to any other tenant.
     """
-    through = among(homes, exits.select("supplier_id").distinct(), ["supplier_id"])
-    arrivals = union_all(
-        lookup(exits, homes, ["supplier_id"]).selectExpr("concat('s', other_id) AS via", *homes.columns),
-        through.where("address IS NOT NULL").selectExpr("concat('a', address) AS via", *homes.columns),
+    own_stops = graph.suppliers.selectExpr("supplier_id", "concat('s', supplier_id) AS stop")
+    address_stops, exits = concurrently(
+        own_stops.sparkSession,
+        lambda: pin_as_table(graph.addresses.selectExpr("supplier_id", "concat('a', address) AS stop")),
+        lambda: pin_as_table(both_ways(graph.hand_links).selectExpr("supplier_id", "concat('s', other_id) AS stop")),
+    )
+    leads_to = union_all(exits, among(address_stops, exits.select("supplier_id").distinct(), ["supplier_id"]))
+    fan_outs = leads_to.groupBy("stop").count()
+    landmarks = fan_outs.where(f"count > {WIDE_STEP}").orderBy(F.desc("count"), "stop").limit(LANDMARKS)
+
+    stops = lookup(union_all(own_stops, address_stops), fan_outs, ["stop"])
+    stops = pin_as_table(
+        lookup(stops, landmarks.selectExpr("stop", "true AS is_landmark"), ["stop"]).selectExpr(
+            "supplier_id", "stop", "is_landmark", "if(is_landmark, 0, coalesce(count, 0)) AS ahead"
+        )
     )
-    fan_outs = pin_as_table(arrivals.groupBy("via").count().toDF("stop", "fan_out"))
-
-    def at_stops(suppliers: DataFrame) -> DataFrame:
-        stops = suppliers.selectExpr("*", "explode(array(concat('s', supplier_id), concat('a', address))) AS stop")
-        return lookup(stops.where("stop IS NOT NULL"), fan_outs, ["stop"])
-
     # One way on leads straight back, unless the move came by address and goes on by hand.
-    ahead = "fan_out - CAST(startswith(via, 's') OR startswith(stop, 'a') AS int) AS ahead"
-    moves = pin_as_table(at_stops(arrivals).where("stop <> via").selectExpr("via", "stop", "supplier_id", ahead))
+    ahead = "greatest(ahead - int(startswith(via, 's') OR startswith(stop, 'a')), 0) AS ahead"
+    moves = lookup(leads_to.withColumnRenamed("stop", "via"), stops, ["supplier_id"]).where("stop <> via")
+    return stops, pin_as_table(moves.selectExpr("via", "stop", "supplier_id", ahead))
 
-    ends = pairs.selectExpr(*_PAIR, "stack(2, origin, 'out', target, 'back') AS (supplier_id, side)")
-    starts = (_visit(side, f"side = '{side}'", "0", "array(supplier_id)", "coalesce(fan_out, 0)") for side in _SIDES)
-    return moves, at_stops(lookup(ends, homes, ["supplier_id"], "inner")).selectExpr(*_PAIR, "stop", *starts)
+
+def _search_from_both_ends(ends: DataFrame, moves: DataFrame) -> DataFrame:
+    """The trails, ``out`` and ``back``, with which each pair reached each stop."""
+    starts = (_visit(side, f"side = '{side}'", "0", "array(supplier_id)", "ahead") for side in _SIDES)
+    visits = ends.selectExpr(*_PAIR, "stop", *starts)
+    states = []
+    wide = False
+    while True:
+        state, widest_step = pin_step(_assess(visits, wide), len(states), "max(step_size)")
+        states.append(state)
+        if widest_step is None:
+            return union_all(*states).selectExpr(*_PAIR, "out.trail AS out", "back.trail AS back")
+        wide = wide or widest_step > WIDE_STEP
+        visits = _advance(state.where("step_size IS NOT NULL"), moves, wide)
 
 
 def _visit(side: str, condition: str, hops: str, trail: str, ahead: str) -> str:
@@ -123,8 +137,8 @@ def _advance(state: DataFrame, moves: DataFrame, wide: bool) -> DataFrame:
         leaving.append(f"CASE WHEN {moving} AND {side}.ahead > 0 THEN {side} END AS {side}")
         longer_trail = f"array_append({trail}, supplier_id)"
         arriving.append(_visit(side, f"{side} IS NOT NULL", f"{hops} + 1", longer_trail, "ahead"))
-        # A search can come back to a stop for three hops at most, so older visits are forgotten.
-        staying.append(_visit(side, f"{hops} > {side}_hops - 3", hops, trail, f"if({moving}, 0, {side}.ahead)"))
+        remembered = f"{hops} > {side}_hops - {_MEMORY}"
+        staying.append(_visit(side, remembered, hops, trail, f"if({moving}, 0, {side}.ahead)"))
 
     visited = "out IS NOT NULL OR back IS NOT NULL"
     departures = state.selectExpr(*_PAIR, "stop AS via", *leaving).where(visited)
@@ -134,6 +148,34 @@ def _advance(state: DataFrame, moves: DataFrame, wide: bool) -> DataFrame:
     )
 
 
+def _search_from_landmarks(landmarks: DataFrame, stops: DataFrame, moves: DataFrame) -> DataFrame:
+    """A shortest ``trail`` from every stop it is connected with to each ``landmark``."""
+    addresses = landmarks.where("startswith(stop, 'a')").selectExpr("stop AS landmark", "stop", "array() AS trail")
+    suppliers = landmarks.where("startswith(stop, 's')").selectExpr("supplier_id", "stop AS landmark")
+    suppliers = suppliers.join(stops, "supplier_id").selectExpr("landmark", "stop", "array(supplier_id) AS trail")
+
+    levels = []
+    reached = union_all(suppliers, addresses.distinct()).selectExpr("*", "0 AS hops")
+    while True:
+        level, size = pin_step(reached, len(levels))
+        levels.append(level)
+        if size == 0:
+            return union_all(*levels)
+        further = lookup(moves, level.withColumnRenamed("stop", "via"), ["via"], "inner").selectExpr(
+            "landmark", "stop", "array_prepend(trail, supplier_id) AS trail", "hops + 1 AS hops"
+        )
+        best = first_per_key(union_all(*levels[-_MEMORY:], further), ["landmark", "stop"], ["hops", "trail"])
+        reached = best.where(f"hops = {len(levels)}")
+
+
+def _through_landmarks(ends: DataFrame, trails: DataFrame) -> DataFrame:
+    """The shortest trails, ``out`` and ``back``, from each pair's ends to each landmark."""
+    reached = lookup(ends, trails, ["stop"], "inner")
+    whole = reached.withColumn("trail", F.expr("array_distinct(array_prepend(trail, supplier_id))"))
+    shortest = (f"min_by(trail, struct(size(trail), trail)) FILTER (WHERE side = '{side}') AS {side}" for side in _SIDES)
+    return whole.groupBy(*_PAIR, "landmark").agg(*map(F.expr, shortest)).drop("landmark")
+
+
 def name_paths(paths: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Add ``chain``: the names of the suppliers on each ``path``, nulls kept."""
     visits = paths.selectExpr("request_id", "posexplode(path) AS (place, supplier_id)")

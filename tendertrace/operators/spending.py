@@ -88,34 +88,34 @@ def _sales(graph: Graph) -> DataFrame:
     return by_parties.agg(F.expr("count(*) AS n_contracts"), total("total_value").alias("total_value"))
 
 
-def _with_agency_total(rows: DataFrame, sales: DataFrame) -> DataFrame:
-    return lookup(rows, sales.groupBy("agency_id").agg(total("total_value").alias("agency_total")), ["agency_id"])
+def _with_share(rows: DataFrame, sales: DataFrame) -> DataFrame:
+    budgets = sales.groupBy("agency_id").agg(total("total_value").alias("agency_total"))
+    return lookup(rows, budgets, ["agency_id"]).withColumn("share", share("total_value", "agency_total"))
 
 
 def supply_concentration(graph: Graph) -> DataFrame:
     """Each supplier's ``share`` of each agency's spending."""
     sales = _sales(graph)
-    return _with_agency_total(sales, sales).withColumn("share", share("total_value", "agency_total"))
+    return _with_share(sales, sales)
 
 
-def _joint_shares(sales: DataFrame, grouped_sales: DataFrame, group: str) -> DataFrame:
+def _joint_shares(sales: DataFrame, grouped_sales: DataFrame, group: str, *figures: str) -> DataFrame:
     """Groups with two or more suppliers at one agency, and their part in its spending."""
     joint = grouped_sales.groupBy("agency_id", group).agg(
         F.expr("count(*) AS n_suppliers"),
         F.expr("sum(n_contracts) AS n_contracts"),
         total("total_value").alias("total_value"),
-        F.expr("max(total_value) AS largest"),
-    )
-    return _with_agency_total(joint.where("n_suppliers > 1"), sales).withColumns(
-        {"share": share("total_value", "agency_total"), "largest_share": share("largest", "agency_total")}
+        *map(F.expr, figures),
     )
+    return _with_share(joint.where("n_suppliers > 1"), sales)
 
 
 def group_concentration(graph: Graph) -> DataFrame:
     """Companies selling to an agency through several branches: their joint and their largest single share."""
     sales = pin(_sales(graph))
     by_company = sales.withColumn("root", company_root("supplier_id")).where("root IS NOT NULL")
-    return _joint_shares(sales, by_company, "root").selectExpr(
+    groups = _joint_shares(sales, by_company, "root", "max(total_value) AS largest")
+    return groups.withColumn("largest_share", share("largest", "agency_total")).selectExpr(
         "agency_id", "root", "n_suppliers", "n_contracts", "total_value", "share AS group_share", "largest_share"
     )
 
@@ -129,6 +129,16 @@ def cluster_concentration(graph: Graph, clusters: DataFrame) -> DataFrame:
     )
 
 
+def owner_concentration(graph: Graph, owners: DataFrame) -> DataFrame:
+    """People behind several companies that sell to one agency, and those companies' joint ``share``."""
+    sales = pin(_sales(graph))
+    by_owner = grid_join(sales, owners, ["supplier_id"])
+    joint = _joint_shares(sales, by_owner, "owner_id", "count(DISTINCT root) AS n_companies")
+    return joint.where("n_companies > 1").select(
+        "agency_id", "owner_id", "n_companies", "n_suppliers", "n_contracts", "total_value", "share"
+    )
+
+
 def agency_concentration(graph: Graph) -> DataFrame:
     """Per agency and year, over positive values: the Herfindahl index ``hhi`` and the top supplier."""
     sales = (

@@ -3,17 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.execution import pin
+from tendertrace.execution import pin, pin_as_table
 from tendertrace.functions.text import jaccard, word_set
 from tendertrace.functions.values import under
 from tendertrace.model import THRESHOLD, WINDOW_DAYS, Amount, Graph
-from tendertrace.operators.joins import among, lookup
+from tendertrace.operators.joins import absent, among, lookup, union_all
 from tendertrace.operators.pairing import close_pairs_across
 from tendertrace.operators.splitting import PAIR_IDS, PARTY_IDS, split_pairs
 
 SAME_SUBJECT = 0.5
 NEAR_IDENTICAL = 0.8
 
+# A block of one agency's contracts is divided when it has more rows than this,
+CROWDED_BLOCK = 96
+# provided that multiplies them by no more than this,
+BLOCK_GROWTH = 6
+# until this many words name it.
+BLOCK_WORDS = 4
+
 
 def _with_similarity(pairs: DataFrame, subjects: DataFrame, least: float) -> DataFrame:
     compared = pairs
@@ -39,24 +46,51 @@ def similar_subject_pairs(
 ) -> DataFrame:
     """Small, close contracts of one agency with different suppliers and near-identical subjects.
 
-    No pair is missed. With each subject's words ordered from the rarest, two similar
-    subjects must share one of their first few (Chaudhuri, Ganti and Kaushik, ICDE 2006),
-    so only contracts that do are compared.
+    No pair is missed, yet only contracts in the same one of the `_blocks` are compared.
     """
-    contracts = pin(
-        facts.where(under(threshold))
-        .select("contract_id", *PARTY_IDS, "signed_on", "subject")
-        .dropna()
-        .distinct()
-        .select("contract_id", *PARTY_IDS, "signed_on", word_set("subject").alias("words"))
+    if not 0 < similarity <= 1:
+        raise ValueError(f"The similarity must be above 0 and at most 1, not {similarity}.")
+    details = ("contract_id", *PARTY_IDS, "signed_on")
+    subjects = facts.where(under(threshold)).select(*details, "subject").dropna().distinct()
+    mentions = pin(subjects.select(*details, word_set("subject").alias("words"))).selectExpr(
+        *details, "explode(words) AS word"
     )
-    mentions = contracts.selectExpr("contract_id", *PARTY_IDS, "signed_on", "explode(words) AS word")
-    may_differ = f"size(words) - ceil({similarity} * size(words))"
-    rarest = (
-        lookup(mentions, mentions.groupBy("word").count(), ["word"])
-        .groupBy("contract_id", *PARTY_IDS, "signed_on")
+    contracts = pin_as_table(
+        lookup(mentions, pin_as_table(mentions.groupBy("word").count()), ["word"])
+        .groupBy(*details)
         .agg(F.expr("sort_array(collect_list(struct(count, word))).word AS words"))
-        .selectExpr("contract_id", *PARTY_IDS, "signed_on", f"explode(slice(words, 1, {may_differ} + 1)) AS word")
     )
-    candidates = close_pairs_across(rarest, ["agency_id", "word"], "supplier_id", days)
+    candidates = close_pairs_across(_blocks(contracts, similarity), ["agency_id", "block"], "supplier_id", days)
     return _with_similarity(candidates.select(*PAIR_IDS, "agency_id", "gap_days").distinct(), contracts, similarity)
+
+
+def _blocks(contracts: DataFrame, similarity: float) -> DataFrame:
+    """Put each contract, its ``words`` ordered from the rarest, in blocks of which any similar one shares one.
+
+    A subject can spare only so many words, so the first word two similar subjects have
+    in common is among the first few of each (Chaudhuri, Ganti and Kaushik, ICDE 2006).
+    Each of those names a block. A crowded block is divided in the same way by the second
+    common word, then the third, unless its subjects are so long that dividing costs more.
+    """
+    details = contracts.drop("words").columns
+    spare = f"size(words) - int(ceil({similarity} * size(words)))"
+    settled = []
+    undivided = contracts.selectExpr("*", "0L AS block", "0 AS place")
+    for depth in range(1, BLOCK_WORDS + 1):
+        choices = undivided.selectExpr("*", f"explode(sequence(place + 1, {spare} + {depth})) AS next")
+        blocks = pin(
+            choices.selectExpr(
+                *details,
+                "xxhash64(block, try_element_at(words, next)) AS block",
+                "next AS place",
+                f"{spare} + {depth} + 1 - next AS n_choices",
+            )
+        )
+        sizes = blocks.groupBy("agency_id", "block").agg(F.expr("count(*) AS n"), F.expr("avg(n_choices) AS growth"))
+        crowded = sizes.where(f"n > {CROWDED_BLOCK} AND growth <= {BLOCK_GROWTH}")
+        if depth == BLOCK_WORDS or (crowded := pin_as_table(crowded)).isEmpty():
+            break
+        settled.append(absent(blocks, crowded, ["agency_id", "block"]))
+        undivided = among(blocks, crowded, ["agency_id", "block"])
+        undivided = lookup(undivided, contracts.select("contract_id", "words"), ["contract_id"])
+    return union_all(*settled, blocks).select(*details, "block")

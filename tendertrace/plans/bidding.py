@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tendertrace.operators import bidding
+from tendertrace.operators.ownership import common_owners
 from tendertrace.operators.ties import all_ties
 from tendertrace.sources.inputs import Source, open_inputs
 
@@ -25,6 +26,12 @@ def linked_bidders(spark: SparkSession, source: Source) -> DataFrame:
     return bidding.linked_bidders(inputs.bids, all_ties(inputs))
 
 
+def common_owner_bidders(spark: SparkSession, source: Source) -> DataFrame:
+    """Flag the tenders in which one person is behind several bidders, also through holding companies."""
+    inputs = open_inputs(spark, source)
+    return bidding.common_owner_bidders(inputs.bids, common_owners(inputs.suppliers, inputs.partners))
+
+
 def cover_bidders(spark: SparkSession, source: Source, *, min_wins: int = bidding.COVER_WINS) -> DataFrame:
     """Find suppliers that keep entering the same tenders as another and always lose to it."""
     return bidding.cover_bidders(open_inputs(spark, source).bids, min_wins)

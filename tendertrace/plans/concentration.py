@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tendertrace.model import THRESHOLD, Amount
 from tendertrace.operators import spending
 from tendertrace.operators.components import clusters
+from tendertrace.operators.ownership import common_owners
 from tendertrace.operators.ties import address_ties
 from tendertrace.plans.context import open_graph
-from tendertrace.sources.inputs import Source
+from tendertrace.sources.inputs import Source, open_inputs
 from tendertrace.storage.store import Target
 
 
@@ -32,6 +33,13 @@ def cluster_common_agency(spark: SparkSession, source: Source, *, graph_at: Targ
     return spending.cluster_concentration(graph, clusters(address_ties(graph)))
 
 
+def owner_concentration(spark: SparkSession, source: Source, *, graph_at: Target = None) -> DataFrame:
+    """Reveal the concentration that a person hides by selling to an agency through several companies."""
+    inputs = open_inputs(spark, source)
+    graph = open_graph(spark, inputs, graph_at)
+    return spending.owner_concentration(graph, common_owners(graph.suppliers, inputs.partners))
+
+
 def method_spend_rollup(
     spark: SparkSession, source: Source, *, graph_at: Target = None, threshold: Amount = THRESHOLD
 ) -> DataFrame:

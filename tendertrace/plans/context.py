@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tendertrace.execution import pin
 from tendertrace.model import Graph, GraphRecords
 from tendertrace.operators.warehouse import WarehouseGraph
 from tendertrace.sources.inputs import Source, open_inputs
@@ -38,6 +39,9 @@ def path_requests(spark: SparkSession, source: Source, between: Sequence[str] |
 
 
 def single_request(spark: SparkSession, **fields: str | None) -> DataFrame:
-    """A question asked directly, in the shape of a stored request."""
+    """A question asked directly, in the shape of a stored request.
+
+    It is pinned because Spark would otherwise fold its constants into the joins and lose their keys.
+    """
     values = (F.lit(value).cast("string").alias(name) for name, value in fields.items())
-    return spark.range(1).select(F.col("id").alias("request_id"), *values)
+    return pin(spark.range(1, numPartitions=1).select(F.col("id").alias("request_id"), *values))

@@ -10,10 +10,11 @@ from tendertrace.operators import arrivals, staging
 from tendertrace.operators.cleansing import fill_amounts
 from tendertrace.operators.evidence import EDGE_COLUMNS
 from tendertrace.operators.joins import among, lookup, with_figures
-from tendertrace.operators.quality import node_keys
+from tendertrace.operators.quality import census, node_keys
 from tendertrace.operators.split_counts import dealing_summary
 from tendertrace.operators.warehouse import WarehouseGraph
 from tendertrace.plans.context import store_with_graph
+from tendertrace.sources import practice
 from tendertrace.sources.inputs import Source, open_inputs
 from tendertrace.storage import graph as stored
 from tendertrace.storage.store import Snapshot, Store, Target
@@ -110,3 +111,11 @@ def upsert_suppliers(
             change.append(SUPPLIER_ORIGINS, created.select("supplier_id", F.lit(load).alias("created_by")))
     suppliers = store.read(SUPPLIER.table).select("supplier_id", "supplier", "address")
     return lookup(suppliers, store.read(SUPPLIER_ORIGINS), ["supplier_id"])
+
+
+def add_practice_data(spark: SparkSession, source: Source, *, target: Target = None, scale: int = 1) -> DataFrame:
+    """Mix made-up contracts with planted findings into the graph; return a census of real and made-up nodes."""
+    store = store_with_graph(spark, target, staging.warehouse_records(open_inputs(spark, source)))
+    with store.change() as change:
+        stored.merge(change, practice.practice_graph(spark, practice.Sizes().times(scale)))
+    return census(stored.read_graph(store.snapshot()), ["", practice.PREFIX, practice.PLANTED_PREFIX])

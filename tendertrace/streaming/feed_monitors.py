@@ -1,7 +1,6 @@
 """Monitors that need no graph: they watch the contract feed or the lookup answers alone."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -26,6 +25,8 @@ BACKFILL = "backfill"
 TIMELY_CONTRACTS = "timely_contracts"
 HELD_CONTRACTS = "held_contracts"
 
+_EARLIEST_DAY = -(2**31)
+
 
 @dataclass(frozen=True)
 class RecentSplitAlerts:
@@ -57,17 +58,18 @@ class RecentSplitAlerts:
             lambda: change.append(BACKFILL, batch.where(~is_timely)),
         )
 
-        note = f"{self.name}.held_since"
-        held_since = date.fromisoformat(change.notes.get(note, date.min.isoformat()))
-        needed_since, unmatched_before = new.select(
-            F.date_sub(F.min("signed_on"), self.days), F.date_sub(F.max("received_on"), self.lateness + self.days)
+        note = f"{self.name}.held_since_day"
+        held_since = change.notes.get(note, _EARLIEST_DAY)
+        needed_since, matchable_since = new.selectExpr(
+            f"coalesce(unix_date(min(signed_on)) - {self.days}, {held_since})",
+            f"greatest(unix_date(max(received_on)) - {self.lateness + self.days}, {held_since})",
         ).first()
         held = change.read(HELD_CONTRACTS, or_like=timely)
-        earlier = archive if needed_since and needed_since < held_since else held
-        held_since = max(held_since, unmatched_before or held_since)
-        change.notes[note] = held_since.isoformat()
+        earlier = archive if needed_since < held_since else held
+        change.notes[note] = matchable_since
 
-        still_held = union_all(held, new).where(under(self.threshold) & (F.col("signed_on") >= held_since))
+        small = union_all(held, new).where(under(self.threshold))
+        still_held = small.where(f"unix_date(signed_on) >= {matchable_since}")
         concurrently(
             change.spark,
             lambda: change.append(self.name, self._alerts(new, earlier)),

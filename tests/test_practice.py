@@ -1,0 +1,38 @@
+"""The made-up graph holds exactly the findings its arithmetic implies."""
+
+import pytest
+
+from tendertrace.operators import links, neighbours, spending, splitting
+from tendertrace.plans.maintenance import add_practice_data
+from tendertrace.sources.practice import PLANTED_PREFIX, PREFIX, WAIVER, Sizes, practice_graph
+from tests.comparing import rows
+
+
+@pytest.fixture(scope="module")
+def graph(spark):
+    return practice_graph(spark, Sizes())
+
+
+def test_make_up_of_the_default_graph(graph):
+    assert graph.suppliers.where("person_type = 'PF'").count() == 26
+    assert graph.contracts("method_id").where(f"method_id = {WAIVER}").count() == 460
+    assert links.same_address_links(graph.addresses).count() == 800
+
+
+def test_only_planted_pairs_give_a_supplier_a_second_agency(graph):
+    assert rows(spending.multi_agency_suppliers(graph).groupBy("n_agencies").count()) == [(2, 48)]
+    assert neighbours.linked_suppliers_common_agency(graph).count() == 8
+
+
+@pytest.mark.parametrize("detector", [splitting.repeat_pairs, splitting.strict_split_pairs])
+def test_detectors_find_the_planted_pairs_and_no_others(graph, detector):
+    planted = [(f"{PLANTED_PREFIX}{n:04d}A", f"{PLANTED_PREFIX}{n:04d}B", 3 + n % 10) for n in range(1, 51)]
+    assert rows(detector(graph), "contract_id_1", "contract_id_2", "gap_days") == planted
+
+
+def test_keys_stay_unique_beyond_four_digits_and_apart_from_real_ones(spark, seed_tables):
+    assert rows(add_practice_data(spark, seed_tables, scale=30)) == [
+        ("", 3003, 12005, 33010, 48018),
+        (PREFIX, 3000, 12000, 33000, 48000),
+        (PLANTED_PREFIX, 0, 0, 3000, 3000),
+    ]
