@@ -49,8 +49,10 @@ def _one_edit_apart(names: DataFrame) -> DataFrame:
         "xxhash64(concat(substring(letters, 1, place - 1), substring(letters, place + 1))) AS variant",
     )
     # A variant and a place fit at most one name per character, so no key here can be hot.
-    replaced = variants.join(variants.toDF("other", "place", "variant"), ["variant", "place"]).where("digest < other")
-    dropped = variants.join(hashed.selectExpr("digest AS variant", "digest AS other"), "variant")
+    # Spark's size estimate ignores the explode, so it is told not to broadcast the variants.
+    others = variants.toDF("other", "place", "variant").hint("merge")
+    replaced = variants.join(others, ["variant", "place"]).where("digest < other")
+    dropped = among(variants, hashed.selectExpr("digest AS variant"), ["variant"]).selectExpr("*", "variant AS other")
     candidates = union_all(replaced, dropped).select("digest", "other").distinct()
     return (
         candidates.join(hashed.selectExpr("digest", "name AS first"), "digest")

@@ -8,8 +8,8 @@ from tendertrace.functions.text import jaccard, word_set
 from tendertrace.functions.values import under
 from tendertrace.model import THRESHOLD, WINDOW_DAYS, Amount, Graph
 from tendertrace.operators.joins import absent, among, lookup, union_all
-from tendertrace.operators.pairing import close_pairs_across
-from tendertrace.operators.splitting import PAIR_IDS, PARTY_IDS, split_pairs
+from tendertrace.operators.pairing import close_pairs, close_pairs_across, side
+from tendertrace.operators.splitting import PAIR_IDS, PARTY_IDS, small_contracts
 
 SAME_SUBJECT = 0.5
 NEAR_IDENTICAL = 0.8
@@ -21,24 +21,21 @@ BLOCK_GROWTH = 6
 # until this many words name it.
 BLOCK_WORDS = 4
 
+_DETAILS = ("contract_id", *PARTY_IDS, "signed_on")
 
-def _with_similarity(pairs: DataFrame, subjects: DataFrame, least: float) -> DataFrame:
-    compared = pairs
-    for number in (1, 2):
-        words = subjects.selectExpr(f"contract_id AS contract_id_{number}", f"words AS words_{number}")
-        compared = lookup(compared, words, [f"contract_id_{number}"], "inner")
-    scored = compared.select(*pairs.columns, jaccard("words_1", "words_2").alias("similarity"))
-    return scored.where(F.col("similarity") >= least)
+
+def _alike(pairs: DataFrame, least: float) -> DataFrame:
+    return pairs.withColumn("similarity", jaccard("words_1", "words_2")).where(F.col("similarity") >= least)
 
 
 def split_same_subject(
     graph: Graph, threshold: Amount = THRESHOLD, days: int = WINDOW_DAYS, similarity: float = SAME_SUBJECT
 ) -> DataFrame:
-    """The split pairs with similar subjects. Only the subjects of paired contracts are analysed."""
-    pairs = pin(split_pairs(graph, threshold, days).select(*PAIR_IDS, *PARTY_IDS, "gap_days"))
-    paired = pairs.selectExpr("explode(array(contract_id_1, contract_id_2)) AS contract_id").distinct()
-    subjects = among(graph.contracts("subject").where("subject IS NOT NULL"), paired, ["contract_id"])
-    return _with_similarity(pairs, pin(subjects.select("contract_id", word_set("subject").alias("words"))), similarity)
+    """The split pairs with similar subjects. The words are compared inside the join, as each pair forms."""
+    small = pin(small_contracts(graph, threshold, "subject").where("subject IS NOT NULL"))
+    repeated = among(small, small.groupBy(*PARTY_IDS).count().where("count > 1"), PARTY_IDS)
+    pairs = close_pairs(repeated.select(*_DETAILS, word_set("subject").alias("words")), PARTY_IDS, days)
+    return _alike(pairs, similarity).select(*PAIR_IDS, *PARTY_IDS, "gap_days", "similarity")
 
 
 def similar_subject_pairs(
@@ -50,18 +47,20 @@ def similar_subject_pairs(
     """
     if not 0 < similarity <= 1:
         raise ValueError(f"The similarity must be above 0 and at most 1, not {similarity}.")
-    details = ("contract_id", *PARTY_IDS, "signed_on")
-    subjects = facts.where(under(threshold)).select(*details, "subject").dropna().distinct()
-    mentions = pin(subjects.select(*details, word_set("subject").alias("words"))).selectExpr(
-        *details, "explode(words) AS word"
-    )
+    subjects = facts.where(under(threshold)).select(*_DETAILS, "subject").dropna().distinct()
+    worded = pin(subjects.select(*_DETAILS, word_set("subject").alias("words")))
+    mentions = worded.selectExpr(*_DETAILS, "explode(words) AS word")
     contracts = pin_as_table(
         lookup(mentions, pin_as_table(mentions.groupBy("word").count()), ["word"])
-        .groupBy(*details)
+        .groupBy(*_DETAILS)
         .agg(F.expr("sort_array(collect_list(struct(count, word))).word AS words"))
     )
-    candidates = close_pairs_across(_blocks(contracts, similarity), ["agency_id", "block"], "supplier_id", days)
-    return _with_similarity(candidates.select(*PAIR_IDS, "agency_id", "gap_days").distinct(), contracts, similarity)
+    found = (*PAIR_IDS, "agency_id", "gap_days")
+    pairs = close_pairs_across(_blocks(contracts, similarity), ["agency_id", "block"], "supplier_id", days)
+    pairs = pairs.select(*found).distinct()
+    for number in (1, 2):
+        pairs = lookup(pairs, side(contracts.select("contract_id", "words"), [], number), [f"contract_id_{number}"])
+    return _alike(pairs, similarity).select(*found, "similarity")
 
 
 def _blocks(contracts: DataFrame, similarity: float) -> DataFrame:
@@ -72,7 +71,6 @@ def _blocks(contracts: DataFrame, similarity: float) -> DataFrame:
     Each of those names a block. A crowded block is divided in the same way by the second
     common word, then the third, unless its subjects are so long that dividing costs more.
     """
-    details = contracts.drop("words").columns
     spare = f"size(words) - int(ceil({similarity} * size(words)))"
     settled = []
     undivided = contracts.selectExpr("*", "0L AS block", "0 AS place")
@@ -80,7 +78,7 @@ def _blocks(contracts: DataFrame, similarity: float) -> DataFrame:
         choices = undivided.selectExpr("*", f"explode(sequence(place + 1, {spare} + {depth})) AS next")
         blocks = pin(
             choices.selectExpr(
-                *details,
+                *_DETAILS,
                 "xxhash64(block, try_element_at(words, next)) AS block",
                 "next AS place",
                 f"{spare} + {depth} + 1 - next AS n_choices",
@@ -93,4 +91,4 @@ def _blocks(contracts: DataFrame, similarity: float) -> DataFrame:
         settled.append(absent(blocks, crowded, ["agency_id", "block"]))
         undivided = among(blocks, crowded, ["agency_id", "block"])
         undivided = lookup(undivided, contracts.select("contract_id", "words"), ["contract_id"])
-    return union_all(*settled, blocks).select(*details, "block")
+    return union_all(*settled, blocks).select(*_DETAILS, "block")

@@ -27,7 +27,7 @@ KINDS = ("same_address", "near_address", "corporate_group", "shared_partner", "h
 # Hubs with more members than this are counted once for all who face them, not pair by pair.
 LARGE_HUB = 256
 # So many of a supplier's large hubs are counted that way; any others are listed.
-HUBS_PER_PROFILE = 4
+HUBS_PER_PROFILE = 256
 
 
 def address_ties(graph: Graph) -> DataFrame:
@@ -127,8 +127,9 @@ def count_links(ties: DataFrame, member: str = "supplier_id") -> DataFrame:
         return listed.groupBy(member).agg(F.expr("count(*) - 1 AS n_links"))
 
     large = pin(top_per_group(large, [member], [F.desc("hub_size"), "hub"], HUBS_PER_PROFILE))
-    profiles = pin(large.groupBy(member).agg(F.expr("sort_array(collect_list(hub)) AS profile")))
-    profile_hubs = profiles.select("profile").distinct().selectExpr("profile", "explode(profile) AS hub")
+    profile = F.expr("sha2(to_json(sort_array(collect_list(hub))), 256) AS profile")
+    profiles = pin(large.groupBy(member).agg(profile))
+    profile_hubs = pin(large.join(profiles, member).select("profile", "hub").distinct())
     crowds = pin(grid_join(profile_hubs, insiders, ["hub"]).select("profile", "other").distinct())
 
     remaining = pin(absent(facing, large, [member, "hub"]))

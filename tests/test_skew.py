@@ -16,8 +16,8 @@ from tendertrace.operators.splitting import small_contracts
 from tendertrace.plans.context import open_graph
 from tests.comparing import rows
 
-# Listing the pairs of a group this large would not finish.
-HUGE = 200_000
+# A group this large has over a billion pairs, which a test could not wait for.
+HUGE = 50_000
 
 some_contracts = st.lists(
     st.tuples(st.sampled_from(["a", "a", "b", None]), st.sampled_from("xxy"), st.none() | st.integers(-40, 40)),

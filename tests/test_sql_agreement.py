@@ -17,7 +17,8 @@ class Agreement:
     """Compares the selected jobs on the ``tables`` that a subclass provides."""
 
     @pytest.fixture(scope="class")
-    def comparisons(self, request, spark, tables):
+    @classmethod
+    def comparisons(cls, request, spark, tables):
         def compare(name: str) -> None:
             assert_matches_sql(JOBS[name](spark, tables), sql.statement(name), tables)
 
@@ -33,17 +34,20 @@ class Agreement:
 
 class TestOnSampleTables(Agreement):
     @pytest.fixture(scope="class")
-    def tables(self, sample_tables):
+    @classmethod
+    def tables(cls, sample_tables):
         return sample_tables
 
 
 class TestOnAwkwardTablesWithEveryKeyHot(Agreement):
     @pytest.fixture(scope="class")
-    def tables(self, awkward_tables, everything_is_hot):
+    @classmethod
+    def tables(cls, awkward_tables, everything_is_hot):
         return awkward_tables
 
 
 class TestOnEmptyTables(Agreement):
     @pytest.fixture(scope="class")
-    def tables(self, empty_tables):
+    @classmethod
+    def tables(cls, empty_tables):
         return empty_tables
