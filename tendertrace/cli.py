@@ -45,7 +45,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[session, printing, reading], help=summary, description=description)
         for option in _job_options(job):
             flag = f"--{option.name.replace('_', '-')}"
-            command.add_argument(flag, default=option.default, help="default: %(default)s", **_parsing(option.annotation))
+            parsing = _parsing(option.annotation)
+            command.add_argument(flag, default=option.default, help="default: %(default)s", **parsing)
         command.set_defaults(run=_run_job, job=job)
 
     read = commands.add_parser("read_table", parents=[session, printing], help="Read a table that a job wrote.")

@@ -12,7 +12,6 @@ ANSWER_FIELDS = {
     "town": "municipio",
     "state": "uf",
 }
-ADDRESS_PARTS = tuple(ANSWER_FIELDS)
 
 _ANSWER = ", ".join(f"{field}: string" for field in ANSWER_FIELDS.values())
 _ENVELOPE = f"answers array<struct<{_ANSWER}>>, closed boolean, unreadable string"

@@ -1,5 +1,7 @@
 """Amounts, dates and counts."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,15 +25,27 @@ def share(part: str, whole: str) -> Column:
     return F.expr(f"try_divide(CAST({part} AS double), CAST({whole} AS double))")
 
 
-def under(threshold: Amount, amount: str = "total_value") -> Column:
+def under(threshold: Amount) -> Column:
     """Whether a contract could have avoided a tender. One of unknown value could.
 
     Written as a disjunction, which Parquet scans can evaluate, unlike a coalesce.
     """
-    value = F.col(amount)
+    value = F.col("total_value")
     return value.isNull() | (value < threshold)
 
 
+def just_under(threshold: Amount) -> Column:
+    """Whether a contract's value lies within a tenth below the threshold."""
+    value = F.col("total_value")
+    return (value >= threshold * Decimal("0.9")) & (value < threshold)
+
+
+def just_over(threshold: Amount) -> Column:
+    """Whether a contract's value lies at the threshold or less than a tenth above it."""
+    value = F.col("total_value")
+    return (value >= threshold) & (value < threshold * Decimal("1.1"))
+
+
 def strict_date(text: str) -> Column:
     """The date, if the text is a real one written exactly yyyy-MM-dd; otherwise null."""
     written = F.col(text).cast("string")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendertrace.execution import concurrently, pin
-from tendertrace.functions.values import share
+from tendertrace.functions.values import just_under, share
 from tendertrace.model import THRESHOLD, WINDOW_DAYS, Amount, Graph
 from tendertrace.operators.bidding import entries, linked_entries
 from tendertrace.operators.joins import lookup, with_figures
@@ -52,8 +52,7 @@ def warning_signs(
 
 def _contract_signs(graph: Graph, threshold: Amount, days: int) -> DataFrame:
     contracts = pin(graph.contracts("signed_on", "total_value"))
-    value = F.col("total_value")
-    just_under = contracts.where((value >= threshold - threshold / 10) & (value < threshold)).groupBy("supplier_id").count()
+    borderline = contracts.where(just_under(threshold)).groupBy("supplier_id").count()
     dealings = pin(dealing_summary(contracts, threshold, days).withColumn("paid", F.expr("greatest(total_value, 0)")))
     budgets = dealings.groupBy("agency_id").agg(F.expr("sum(paid) AS budget"))
     per_supplier = (
@@ -65,7 +64,7 @@ def _contract_signs(graph: Graph, threshold: Amount, days: int) -> DataFrame:
             F.max(share("paid", "budget")).alias("largest_agency_share"),
         )
     )
-    return with_figures(per_supplier, just_under, ["supplier_id"]).selectExpr(
+    return with_figures(per_supplier, borderline, ["supplier_id"]).selectExpr(
         "supplier_id",
         "n_split_pairs",
         "n_split_pairs / n_cases AS split_rate",

@@ -43,4 +43,4 @@ def predict(model: PipelineModel | None, contracts: DataFrame) -> DataFrame:
 
 def accuracy(predictions: DataFrame) -> DataFrame:
     """One row: how many predictions could be checked against a ``category``, and the share that were right."""
-    return predictions.selectExpr("count(category) AS n_labelled", "avg(CAST(predicted = category AS double)) AS accuracy")
+    return predictions.selectExpr("count(category) AS n_labelled", "avg(double(predicted = category)) AS accuracy")

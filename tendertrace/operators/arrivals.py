@@ -1,14 +1,24 @@
 """Deciding which arriving contracts enter a graph. The first valid row for an id wins."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.execution import concurrently, pin, pin_as_table
+from tendertrace.functions.values import strict_date
 from tendertrace.model import PARTIES, Graph, GraphRecords
 from tendertrace.operators.cleansing import type_dates
 from tendertrace.operators.joins import lookup, unseen
 from tendertrace.operators.ranking import first_per_key
 
+LATENESS_DAYS = 90
+
+
+def is_timely(lateness: int = LATENESS_DAYS) -> Column:
+    """Whether a feed row names its contract, agency and supplier and came 0 to ``lateness`` days after signing."""
+    lag = F.datediff(F.to_date("received_at"), strict_date("signed_on"))
+    identified = F.expr("contract_id IS NOT NULL AND agency_id IS NOT NULL AND supplier_id IS NOT NULL")
+    return (identified & lag.between(0, lateness)).eqNullSafe(True)
+
 
 def history(graph: Graph, *properties: str) -> GraphRecords:
     """A copy of the graph with only these contract ``properties``, cheap to check batch after batch against."""
@@ -17,7 +27,8 @@ def history(graph: Graph, *properties: str) -> GraphRecords:
         lambda: pin_as_table(graph.agencies.select("agency_id")),
         lambda: pin_as_table(graph.contracts(*properties)),
     )
-    return GraphRecords(agencies, graph.suppliers, graph.methods, contracts.withColumn("feed_id", F.expr("bigint(NULL)")))
+    contracts = contracts.withColumn("feed_id", F.expr("bigint(NULL)"))
+    return GraphRecords(agencies, graph.suppliers, graph.methods, contracts)
 
 
 def first_arrivals(rows: DataFrame, seen: DataFrame) -> DataFrame:

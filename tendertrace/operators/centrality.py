@@ -28,7 +28,8 @@ def network_centrality(graph: Graph, iterations: int = ITERATIONS, damping: floa
         )
     )
     n_nodes, most_shards = nodes.selectExpr("greatest(count(*), 1)", "coalesce(max(shards), 1)").first()
-    flows = lookup(lookup(arcs, nodes, ["node"]), nodes.selectExpr("node AS other", "shards AS other_shards"), ["other"])
+    receivers = nodes.selectExpr("node AS other", "shards AS other_shards")
+    flows = lookup(lookup(arcs, nodes, ["node"]), receivers, ["other"])
     flows = pin(
         flows.selectExpr(
             "node", "pmod(xxhash64(other), shards) AS shard", "other", "other_shards", "weight / n_contracts AS part"
@@ -42,7 +43,10 @@ def network_centrality(graph: Graph, iterations: int = ITERATIONS, damping: floa
         if iteration % STRETCH == 0:
             scores = pin(scores)
     return nodes.join(scores.drop("shards"), "node").selectExpr(
-        "if(startswith(node, 'a'), 'agency', 'supplier') AS label", "substring(node, 2) AS node_key", "n_contracts", "score"
+        "if(startswith(node, 'a'), 'agency', 'supplier') AS label",
+        "substring(node, 2) AS node_key",
+        "n_contracts",
+        "score",
     )
 
 

@@ -60,4 +60,4 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by what it merged into, if it did."""
     found = lookup(rows, merged.toDF(column, "_target"), [column])
-    return found.selectExpr(*(f"coalesce(_target, {name}) AS {name}" if name == column else name for name in rows.columns))
+    return found.withColumn(column, F.expr(f"coalesce(_target, {column})")).drop("_target")

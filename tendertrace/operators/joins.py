@@ -21,6 +21,15 @@ def union_all(*parts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash rows that are about to multiply over all partitions, which Spark would merge for being small."""
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, however skewed, to a table with few rows per key. Null matches null.
 
@@ -84,11 +93,11 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
         return left.join(right, list(keys))
 
     hot = pin_as_table(hot)
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_stripes = TILES_PER_PARTITION * _shuffle_partitions(left)
     tile = [*keys, "_left_stripe", "_right_stripe"]
 
     def stripes(side: str) -> str:
-        return f"least(ceil(coalesce(_{side}_stripes, 1)), {TILES_PER_PARTITION * partitions})"
+        return f"least(ceil(coalesce(_{side}_stripes, 1)), {most_stripes})"
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = lookup(rows, hot, keys).selectExpr(
@@ -96,8 +105,7 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
             f"pmod(xxhash64({', '.join(rows.columns)}), {stripes(own)}) AS _{own}_stripe",
             f"explode(sequence(0L, {stripes(other)} - 1)) AS _{other}_stripe",
         )
-        # A stated partition count keeps Spark from merging these small, expensive partitions.
-        return placed.repartition(partitions, *tile)
+        return spread(placed, tile)
 
     tiled = in_tiles(left, "left", "right").join(in_tiles(right, "right", "left").hint("merge"), tile)
     return tiled.drop("_left_stripe", "_right_stripe")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tendertrace.execution import pin
 from tendertrace.functions.tax_ids import company_root, tax_digits
 from tendertrace.functions.text import word_key, word_set
-from tendertrace.operators.joins import among, grid_join, lookup, union_all
+from tendertrace.operators.joins import among, grid_join, lookup, spread, union_all
 from tendertrace.operators.links import ENDS
 from tendertrace.operators.pairing import pairs_across
 from tendertrace.operators.ranking import top_per_group
@@ -26,7 +26,7 @@ def lookalike_names(suppliers: DataFrame) -> DataFrame:
     named = pin(suppliers.select("supplier_id", party.alias("party"), word_key("supplier").alias("name")))
     named = named.where(f"length(name) >= {SHORTEST_NAME}")
 
-    names = pin(named.groupBy("name").count())
+    names = pin(spread(named.groupBy("name").count(), ["name"]))
     comparisons = union_all(
         names.where("count > 1").selectExpr("name AS low", "name AS high"), _one_edit_apart(names.select("name"))
     )

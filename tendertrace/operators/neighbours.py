@@ -99,7 +99,11 @@ def address_hubs(graph: Graph, facts: DataFrame) -> DataFrame:
         lookup(contracts, tenants, ["supplier_id"], "inner")
         .distinct()
         .groupBy("address", "agency_id")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(total_value) AS paid"), F.expr("count(DISTINCT supplier_id) AS sellers"))
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("sum(total_value) AS paid"),
+            F.expr("count(DISTINCT supplier_id) AS sellers"),
+        )
         .groupBy("address")
         .agg(
             F.expr("sum(n) AS n_contracts"),

@@ -172,8 +172,9 @@ def _through_landmarks(ends: DataFrame, trails: DataFrame) -> DataFrame:
     """The shortest trails, ``out`` and ``back``, from each pair's ends to each landmark."""
     reached = lookup(ends, trails, ["stop"], "inner")
     whole = reached.withColumn("trail", F.expr("array_distinct(array_prepend(trail, supplier_id))"))
-    shortest = (f"min_by(trail, struct(size(trail), trail)) FILTER (WHERE side = '{side}') AS {side}" for side in _SIDES)
-    return whole.groupBy(*_PAIR, "landmark").agg(*map(F.expr, shortest)).drop("landmark")
+    shortest = "min_by(trail, struct(size(trail), trail))"
+    per_side = (F.expr(f"{shortest} FILTER (WHERE side = '{side}') AS {side}") for side in _SIDES)
+    return whole.groupBy(*_PAIR, "landmark").agg(*per_side).drop("landmark")
 
 
 def name_paths(paths: DataFrame, suppliers: DataFrame) -> DataFrame:

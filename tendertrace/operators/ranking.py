@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendertrace.execution import pin
+from tendertrace.execution import pin, pin_as_table
 from tendertrace.operators.joins import lookup
 
 Order = Sequence[Column | str]
@@ -44,7 +44,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place")
     )
     slices_so_far = Window.partitionBy(*group).orderBy("_slice")
-    shifts = (
+    shifts = pin_as_table(
         sliced.groupBy(*group, "_slice")
         .agg(F.expr("count(*) AS n_rows"), F.expr("max(_place) AS last_place"))
         .select(*group, "_slice", (F.sum("n_rows").over(slices_so_far) - F.col("last_place")).alias("_shift"))

@@ -32,7 +32,9 @@ def supplier_risk_report(graph: Graph, threshold: Amount = THRESHOLD, days: int
     report = graph.suppliers.select("supplier_id", "supplier")
     for figures in (_per_party(dealings, "supplier_id", "n_agencies"), links_per_supplier(graph)):
         report = with_figures(report, figures, ["supplier_id"])
-    return report.select("supplier_id", "supplier", "n_contracts", "n_agencies", "total_value", "n_links", *_PAIR_COUNTS)
+    return report.select(
+        "supplier_id", "supplier", "n_contracts", "n_agencies", "total_value", "n_links", *_PAIR_COUNTS
+    )
 
 
 def agency_risk_report(graph: Graph, threshold: Amount = THRESHOLD, days: int = WINDOW_DAYS) -> DataFrame:

@@ -56,11 +56,8 @@ def value_quantiles(facts: DataFrame) -> DataFrame:
         .agg(F.expr("min(total_value) AS amount"))
     )
     amount = f"coalesce(amount, try_cast(estimate AS {MONEY}))"
-    return (
-        lookup(estimates, huge, [*group, "estimate"])
-        .groupBy(*group, "n_contracts")
-        .agg(*(F.expr(f"max({amount}) FILTER (WHERE place = {place}) AS {name}") for place, name in enumerate(QUANTILES)))
-    )
+    columns = (F.expr(f"max({amount}) FILTER (WHERE place = {at}) AS {name}") for at, name in enumerate(QUANTILES))
+    return lookup(estimates, huge, [*group, "estimate"]).groupBy(*group, "n_contracts").agg(*columns)
 
 
 def network_reach(ties: DataFrame) -> DataFrame:

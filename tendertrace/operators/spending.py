@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tendertrace.execution import pin
 from tendertrace.functions.tax_ids import company_root
-from tendertrace.functions.values import share, total, under
+from tendertrace.functions.values import just_over, just_under, share, total, under
 from tendertrace.model import THRESHOLD, Amount, Graph
 from tendertrace.operators.joins import among, grid_join, lookup
 from tendertrace.operators.ranking import number_rows, rank_descending
@@ -165,13 +165,11 @@ def method_spend_rollup(graph: Graph, threshold: Amount = THRESHOLD) -> DataFram
     Many more values within a tenth below the threshold than within a tenth above it
     suggest that prices are being set to avoid a tender.
     """
-    value = F.col("total_value")
-    margin = threshold / 10
     counts = {
         "n_contracts": F.count("*"),
         "n_under": F.count_if(under(threshold)),
-        "n_just_under": F.count_if((value >= threshold - margin) & (value < threshold)),
-        "n_just_over": F.count_if((value >= threshold) & (value < threshold + margin)),
+        "n_just_under": F.count_if(just_under(threshold)),
+        "n_just_over": F.count_if(just_over(threshold)),
     }
     per_supplier = (
         graph.contracts("method_id", "total_value")

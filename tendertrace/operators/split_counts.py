@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tendertrace.execution import pin
 from tendertrace.functions.values import TOTAL, pairs_among, total, under
 from tendertrace.model import THRESHOLD, WINDOW_DAYS, Amount, Graph
-from tendertrace.operators.joins import lookup, union_all
+from tendertrace.operators.joins import lookup, spread, union_all
 from tendertrace.operators.ranking import top_per_group
 from tendertrace.operators.splitting import PARTY_IDS, small_contracts
 
@@ -124,10 +124,11 @@ def parameter_sweep(
     values = values.selectExpr("*", each_threshold).where("total_value IS NULL OR total_value < threshold")
     settings = values.sparkSession.range(1).selectExpr(each_threshold).selectExpr("*", each_window)
     strict = _strict_pairs_by_gap(values).selectExpr("*", each_window).where("gap <= window_days").drop("gap")
-    figures = settings.unionByName(_pair_figures(values, windows), True).unionByName(strict, True)
-    return figures.groupBy("threshold", "window_days").agg(
-        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_pairs", "n_strict", "n_contracts", "n_agencies"))
-    )
+    figures = settings
+    for part in (_pair_figures(values, windows), strict):
+        figures = figures.unionByName(part, allowMissingColumns=True)
+    counts = ("n_pairs", "n_strict", "n_contracts", "n_agencies")
+    return figures.groupBy(*settings.columns).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
 
 
 def _values_with_company(contracts: DataFrame, days: int) -> DataFrame:
@@ -181,13 +182,17 @@ def _strict_pairs_by_gap(values: DataFrame) -> DataFrame:
     to pass the threshold. Sorted in among that day's values, a question is answered by a
     running count. There is a row per distinct amount, so cents bound a day's size.
     """
-    valued = values.where("total_value > 0")
+    valued = spread(values.where("total_value > 0"), [*PARTY_IDS, "signed_on", "total_value"])
     day = (*PARTY_IDS, "threshold", "day")
     offered = valued.selectExpr(
         *day[:-1], "signed_on AS day", "total_value AS amount", "count AS n_offered", "0L AS n_asking", "NULL AS gap"
     )
     asking = valued.selectExpr("*", "explode(recent_days) AS day").selectExpr(
-        *day, "threshold - total_value AS amount", "0L AS n_offered", "count AS n_asking", "datediff(signed_on, day) AS gap"
+        *day,
+        "threshold - total_value AS amount",
+        "0L AS n_offered",
+        "count AS n_asking",
+        "datediff(signed_on, day) AS gap",
     )
     from_the_top = Window.partitionBy(*day).orderBy(F.desc("amount"), "n_offered")
     answered = union_all(offered, asking).withColumn("n_above", F.sum("n_offered").over(from_the_top))

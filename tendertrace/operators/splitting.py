@@ -135,7 +135,8 @@ def split_across_linked_suppliers(graph: Graph, threshold: Amount = THRESHOLD, d
     meetings = pin(common_items(distant_links(graph, tenants), dealings, "agency_id"))
     ends = meetings.selectExpr("*", "explode(array(src, dst)) AS supplier_id")
     linked = pin(grid_join(ends, small, PARTY_IDS))
-    by_hand = close_matches(linked.where("supplier_id = src"), linked.where("supplier_id = dst"), meetings.columns, days)
+    of_src, of_dst = (linked.where(f"supplier_id = {end}") for end in ("src", "dst"))
+    by_hand = close_matches(of_src, of_dst, meetings.columns, days)
     return union_all(
         by_address.selectExpr(*_ACROSS_SUPPLIERS), smaller_first(by_hand, "contract_id").selectExpr(*_ACROSS_SUPPLIERS)
     )

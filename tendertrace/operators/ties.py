@@ -56,7 +56,9 @@ def all_ties(inputs: Inputs) -> DataFrame:
 
 def _members(rows: DataFrame, kind: str, name: str, inside: str = "true", facing: str = "true") -> DataFrame:
     hub = f"concat('{KINDS.index(kind)}', {name})"
-    return rows.selectExpr("supplier_id", f"'{kind}' AS kind", f"{hub} AS hub", f"{inside} AS inside", f"{facing} AS facing")
+    return rows.selectExpr(
+        "supplier_id", f"'{kind}' AS kind", f"{hub} AS hub", f"{inside} AS inside", f"{facing} AS facing"
+    )
 
 
 def _by_hand(links: DataFrame) -> DataFrame:

@@ -66,14 +66,24 @@ def repeat_contract_pairs(
 
 
 def split_purchase_pairs(
-    spark: SparkSession, source: Source, *, graph_at: Target = None, threshold: Amount = THRESHOLD, days: int = WINDOW_DAYS
+    spark: SparkSession,
+    source: Source,
+    *,
+    graph_at: Target = None,
+    threshold: Amount = THRESHOLD,
+    days: int = WINDOW_DAYS,
 ) -> DataFrame:
     """Find possible split purchases: repeat pairs in which each value stays under the bidding threshold."""
     return splitting.split_purchase_pairs(open_graph(spark, source, graph_at), threshold, days)
 
 
 def full_audit_run(
-    spark: SparkSession, source: Source, *, target: Target = None, threshold: Amount = THRESHOLD, days: int = WINDOW_DAYS
+    spark: SparkSession,
+    source: Source,
+    *,
+    target: Target = None,
+    threshold: Amount = THRESHOLD,
+    days: int = WINDOW_DAYS,
 ) -> DataFrame:
     """Rebuild the graph and write the answers to all seven questions; return each one's rows and total.
 

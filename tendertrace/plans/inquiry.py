@@ -59,7 +59,12 @@ def repeat_pairs_subgraph(
 
 
 def split_pairs_subgraph(
-    spark: SparkSession, source: Source, *, graph_at: Target = None, threshold: Amount = THRESHOLD, days: int = WINDOW_DAYS
+    spark: SparkSession,
+    source: Source,
+    *,
+    graph_at: Target = None,
+    threshold: Amount = THRESHOLD,
+    days: int = WINDOW_DAYS,
 ) -> DataFrame:
     """Return the four edges behind each split pair."""
     return evidence.pair_evidence(splitting.split_pairs(open_graph(spark, source, graph_at), threshold, days))

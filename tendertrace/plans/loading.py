@@ -172,10 +172,11 @@ def _batches(facts: DataFrame) -> dict[str, Column]:
 
 def _batch_figures(name: str, added: GraphRecords, graph: GraphRecords) -> DataFrame:
     """One row counting the ``added`` nodes and the address links they brought to ``graph``."""
-    tenants = union_all(graph.addresses.selectExpr("address", "0 AS new"), added.addresses.selectExpr("address", "1 AS new"))
-    per_address = tenants.groupBy("address").agg(F.expr("sum(1 - new) AS after"), F.expr("sum(1 - 2 * new) AS before"))
+    arrivals = added.addresses.groupBy("address").agg(F.expr("count(*) AS n_new"))
+    tenants = graph.addresses.groupBy("address").agg(F.expr("count(*) AS n_all")).join(arrivals, "address")
+    new_links = pairs_among("n_new") + F.expr("n_new * (n_all - n_new)")
     counts = union_all(
-        per_address.select(F.lit("links").alias("kind"), (pairs_among("after") - pairs_among("before")).alias("n")),
+        tenants.select(F.lit("links").alias("kind"), new_links.alias("n")),
         *(added.nodes(node).selectExpr(f"'{node.table}' AS kind", "1L AS n") for node in NODES),
     )
     kinds = ("contracts", "agencies", "suppliers", "methods", "links")

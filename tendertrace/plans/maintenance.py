@@ -34,7 +34,12 @@ def insert_contracts(spark: SparkSession, source: Source, *, target: Target = No
 
 
 def insert_recheck_undo(
-    spark: SparkSession, source: Source, *, target: Target = None, threshold: Amount = THRESHOLD, days: int = WINDOW_DAYS
+    spark: SparkSession,
+    source: Source,
+    *,
+    target: Target = None,
+    threshold: Amount = THRESHOLD,
+    days: int = WINDOW_DAYS,
 ) -> DataFrame:
     """Insert the feed's new contracts and delete them again; return each agency's split pairs at each stage."""
     inputs = open_inputs(spark, source)
@@ -52,7 +57,8 @@ def insert_recheck_undo(
     for stage, snapshot in stages.items():
         contracts = among(stored.read_graph(snapshot).contracts("signed_on", "total_value"), agencies, ["agency_id"])
         dealings = dealing_summary(contracts, threshold, days)
-        report = with_figures(report, dealings.groupBy("agency_id").agg(F.sum("n_split_pairs").alias(stage)), ["agency_id"])
+        pairs = dealings.groupBy("agency_id").agg(F.sum("n_split_pairs").alias(stage))
+        report = with_figures(report, pairs, ["agency_id"])
     return report
 
 
@@ -82,7 +88,8 @@ def upsert_contracts(spark: SparkSession, source: Source, *, target: Target = No
 
 def upsert_edges(spark: SparkSession, source: Source, *, target: Target = None) -> DataFrame:
     """Merge the feed like `upsert_contracts`; return the edge table, three edges per contract."""
-    return _merge_feed(spark, source, target).read(stored.EDGES).selectExpr(*EDGE_COLUMNS, "feed_id IS NOT NULL AS is_new")
+    edges = _merge_feed(spark, source, target).read(stored.EDGES)
+    return edges.selectExpr(*EDGE_COLUMNS, "feed_id IS NOT NULL AS is_new")
 
 
 def _merge_feed(spark: SparkSession, source: Source, target: Target) -> Snapshot:

@@ -66,4 +66,5 @@ def enrich_addresses(spark: SparkSession, source: Source) -> DataFrame:
 def pending_lookups(spark: SparkSession, source: Source, *, target: Target = None) -> DataFrame:
     """Write the work list for the address fetcher: each company never looked up, once."""
     inputs = open_inputs(spark, source)
-    return Store(spark, target).replace("pending_lookups", addresses.pending_lookups(inputs.suppliers, inputs.responses))
+    pending = addresses.pending_lookups(inputs.suppliers, inputs.responses)
+    return Store(spark, target).replace("pending_lookups", pending)

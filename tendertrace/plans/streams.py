@@ -5,27 +5,31 @@ Run one again with the same ``target`` to go on after a stop or when the input h
 changes the result.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from tendertrace.model import CONTRACT, THRESHOLD, WINDOW_DAYS, Amount
+from tendertrace.model import THRESHOLD, WINDOW_DAYS, Amount
+from tendertrace.operators.arrivals import LATENESS_DAYS
 from tendertrace.operators.staging import warehouse_records
 from tendertrace.plans.context import open_graph, store_with_graph
 from tendertrace.sources.inputs import Source, open_inputs
 from tendertrace.sources.schemas import FEED, RESPONSES, Table
 from tendertrace.storage.store import Store, Target
-from tendertrace.streaming.feed_monitors import LATENESS_DAYS, AddressLinker, AgencySpend, RecentSplitAlerts
+from tendertrace.streaming.feed_monitors import AddressLinker, AgencySpend, RecentSplitAlerts
 from tendertrace.streaming.graph_monitors import CommonAgencyAlerts, GraphInserter, MultiAgencyAlerts, SplitAlerts
-from tendertrace.streaming.runner import DELIVERIES, Monitor, follow
+from tendertrace.streaming.landing import DELIVERIES, follow
+from tendertrace.streaming.live import live_split_alerts
+from tendertrace.streaming.monitor import Monitor, attach
 
 
 def stream_graph_insert(
     spark: SparkSession, source: Source, *, target: Target = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Insert arriving contracts into the stored graph, each once, and quarantine those that cannot be attached."""
-    inputs = open_inputs(spark, source)
-    store = store_with_graph(spark, target, warehouse_records(inputs))
-    follow(GraphInserter(), inputs, FEED, store, deliveries)
-    arrived = store.read(CONTRACT.table).where("feed_id IS NOT NULL")
+    store = store_with_graph(spark, target, warehouse_records(open_inputs(spark, source)))
+    arrived = _watch(GraphInserter(), source, store, deliveries).where("feed_id IS NOT NULL")
     return arrived.select(
         "contract_id", "feed_id", "agency_id", "supplier_id", "method_id", "total_value", "signed_on", "published_on"
     )
@@ -41,7 +45,7 @@ def stream_split_alerts(
     days: int = WINDOW_DAYS,
 ) -> DataFrame:
     """Raise each split pair when its second contract arrives, checking history and earlier arrivals."""
-    return _watch(SplitAlerts(open_graph(spark, source), threshold, days), spark, source, target, deliveries)
+    return _watch(SplitAlerts(open_graph(spark, source), threshold, days), source, Store(spark, target), deliveries)
 
 
 def stream_recent_split_alerts(
@@ -55,7 +59,28 @@ def stream_recent_split_alerts(
     lateness: int = LATENESS_DAYS,
 ) -> DataFrame:
     """Watch the feed alone for split pairs, sending contracts that arrive too late to a backfill table."""
-    return _watch(RecentSplitAlerts(threshold, days, lateness), spark, source, target, deliveries)
+    return _watch(RecentSplitAlerts(threshold, days, lateness), source, Store(spark, target), deliveries)
+
+
+def stream_live_split_alerts(
+    spark: SparkSession,
+    source: Source,
+    *,
+    target: Target = None,
+    deliveries: int = DELIVERIES,
+    threshold: Amount = THRESHOLD,
+    days: int = WINDOW_DAYS,
+    lateness: int = LATENESS_DAYS,
+) -> DataFrame:
+    """Check every timely version of every contract for split pairs, with state that a watermark bounds."""
+    workspace = Store(spark, target).folder.path("streams/live_split_alerts")
+
+    def to_files(feed: DataFrame) -> DataStreamWriter:
+        alerts = live_split_alerts(feed, threshold, days, lateness)
+        return alerts.writeStream.format("parquet").option("path", f"{workspace}/alerts")
+
+    follow(open_inputs(spark, source), FEED, to_files, workspace, deliveries)
+    return spark.read.parquet(f"{workspace}/alerts")
 
 
 def stream_agency_spend(
@@ -67,33 +92,32 @@ def stream_agency_spend(
     threshold: Amount = THRESHOLD,
 ) -> DataFrame:
     """Keep each agency's monthly totals current as contracts arrive, late and resent ones included."""
-    return _watch(AgencySpend(threshold), spark, source, target, deliveries)
+    return _watch(AgencySpend(threshold), source, Store(spark, target), deliveries)
 
 
 def stream_multi_agency_alerts(
     spark: SparkSession, source: Source, *, target: Target = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Alert the moment a supplier starts serving a second agency."""
-    return _watch(MultiAgencyAlerts(open_graph(spark, source)), spark, source, target, deliveries)
+    return _watch(MultiAgencyAlerts(open_graph(spark, source)), source, Store(spark, target), deliveries)
 
 
 def stream_common_agency_alerts(
     spark: SparkSession, source: Source, *, target: Target = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Alert when an arriving contract first gives two address-linked suppliers an agency in common."""
-    return _watch(CommonAgencyAlerts(open_graph(spark, source)), spark, source, target, deliveries)
+    return _watch(CommonAgencyAlerts(open_graph(spark, source)), source, Store(spark, target), deliveries)
 
 
 def stream_address_links(
     spark: SparkSession, source: Source, *, target: Target = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Grow the same-address links as lookup answers come in."""
-    return _watch(AddressLinker(open_inputs(spark, source).suppliers), spark, source, target, deliveries, RESPONSES)
+    linker = AddressLinker(open_inputs(spark, source).suppliers)
+    return _watch(linker, source, Store(spark, target), deliveries, RESPONSES)
 
 
-def _watch(
-    monitor: Monitor, spark: SparkSession, source: Source, target: Target, deliveries: int, table: Table = FEED
-) -> DataFrame:
-    store = Store(spark, target)
-    follow(monitor, open_inputs(spark, source), table, store, deliveries)
+def _watch(monitor: Monitor, source: Source, store: Store, deliveries: int, table: Table = FEED) -> DataFrame:
+    inputs = open_inputs(store.spark, source)
+    follow(inputs, table, partial(attach, monitor, store), store.folder.path(f"streams/{monitor.name}"), deliveries)
     return store.read(monitor.name)

@@ -159,7 +159,8 @@ def delete_nodes(change: Change, keys: DataFrame) -> None:
     def doomed_as(node: Node, column: str) -> DataFrame:
         # A number matches only in its plain spelling: 02 is not method 2.
         key = f"try_cast(node_key AS {node.columns[node.key]})"
-        return doomed.where(f"label = '{node.label}' AND CAST({key} AS string) = node_key").selectExpr(f"{key} AS {column}")
+        of_kind = doomed.where(f"label = '{node.label}' AND CAST({key} AS string) = node_key")
+        return of_kind.selectExpr(f"{key} AS {column}")
 
     survivors = {
         node.table: absent(change.read(node.table), doomed_as(node, node.key), [node.key])

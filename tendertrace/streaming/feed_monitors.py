@@ -6,11 +6,11 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.execution import concurrently, pin
-from tendertrace.functions.values import strict_date, total, under
+from tendertrace.execution import concurrently
+from tendertrace.functions.values import total, under
 from tendertrace.model import THRESHOLD, WINDOW_DAYS, Amount
 from tendertrace.operators.addresses import company_ids, first_answers
-from tendertrace.operators.arrivals import first_arrivals
+from tendertrace.operators.arrivals import LATENESS_DAYS, first_arrivals, is_timely
 from tendertrace.operators.cleansing import type_dates
 from tendertrace.operators.joins import lookup, union_all, unseen
 from tendertrace.operators.links import ENDS
@@ -18,9 +18,6 @@ from tendertrace.operators.pairing import new_pairs_within
 from tendertrace.operators.splitting import PAIR_IDS, PARTY_IDS, new_split_pairs
 from tendertrace.storage.store import Change
 
-# A contract is timely if it arrives at most this many days after it was signed.
-LATENESS_DAYS = 90
-
 BACKFILL = "backfill"
 TIMELY_CONTRACTS = "timely_contracts"
 HELD_CONTRACTS = "held_contracts"
@@ -43,19 +40,15 @@ class RecentSplitAlerts:
     lateness: int = LATENESS_DAYS
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        lag = F.datediff(F.to_date("received_at"), strict_date("signed_on"))
-        identified = F.expr("contract_id IS NOT NULL AND agency_id IS NOT NULL AND supplier_id IS NOT NULL")
-        is_timely = (identified & lag.between(0, self.lateness)).eqNullSafe(True)
-        timely = type_dates(
-            batch.where(is_timely).selectExpr(
-                "contract_id", *PARTY_IDS, "signed_on", "total_value", "feed_id", "date(received_at) AS received_on"
-            )
+        in_time = is_timely(self.lateness)
+        timely = type_dates(batch.where(in_time)).selectExpr(
+            "contract_id", *PARTY_IDS, "signed_on", "total_value", "feed_id", "date(received_at) AS received_on"
         )
         archive = change.read(TIMELY_CONTRACTS, or_like=timely)
         new, _ = concurrently(
             change.spark,
             lambda: change.append(TIMELY_CONTRACTS, first_arrivals(timely, archive)),
-            lambda: change.append(BACKFILL, batch.where(~is_timely)),
+            lambda: change.append(BACKFILL, batch.where(~in_time)),
         )
 
         note = f"{self.name}.held_since_day"
@@ -90,7 +83,8 @@ class AgencySpend:
 
     def process(self, batch: DataFrame, change: Change) -> None:
         memory = f"{self.name}_contracts"
-        rows = type_dates(batch.select("contract_id", "feed_id", "agency_id", "signed_on", "total_value", "received_at"))
+        needed = ("contract_id", "feed_id", "agency_id", "signed_on", "total_value", "received_at")
+        rows = type_dates(batch.select(*needed))
         new = change.append(memory, first_arrivals(rows, change.read(memory, or_like=rows)))
         increments = new.dropna(subset=["agency_id", "signed_on"]).select(
             "agency_id",
@@ -125,4 +119,5 @@ class AddressLinker:
 
         earlier = change.read("located_suppliers", or_like=tenants)
         pairs = new_pairs_within(change.append("located_suppliers", tenants), earlier, ["address"], "supplier_id")
-        change.append(self.name, pairs.selectExpr(*ENDS, "address", "greatest(response_id_1, response_id_2) AS raised_by"))
+        links = pairs.selectExpr(*ENDS, "address", "greatest(response_id_1, response_id_2) AS raised_by")
+        change.append(self.name, links)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.execution import concurrently, pin
-from tendertrace.model import THRESHOLD, WINDOW_DAYS, Amount, Graph
+from tendertrace.model import CONTRACT, THRESHOLD, WINDOW_DAYS, Amount, Graph
 from tendertrace.operators.arrivals import history, new_contracts
 from tendertrace.operators.joins import among, common_items, lookup, union_all
 from tendertrace.operators.links import ENDS
@@ -24,7 +24,7 @@ QUARANTINE = "feed_quarantine"
 class GraphInserter:
     """Adds arriving contracts to the graph in the store, and quarantines those it cannot attach."""
 
-    name = "graph_insert"
+    name = CONTRACT.table
 
     def process(self, batch: DataFrame, change: Change) -> None:
         screened, _ = stored.insert_contracts(change, batch)
@@ -110,7 +110,8 @@ class CommonAgencyAlerts(ContractAlerts):
             new.select(*PARTY_IDS, "feed_id"), at_same_agencies.selectExpr(*PARTY_IDS, "NULL AS feed_id")
         )
         # ``since`` stays null for parties that dealt before this batch.
-        dealings = pin(contracts.groupBy(*PARTY_IDS).agg(F.expr("if(count(feed_id) = count(*), min(feed_id), NULL) AS since")))
+        since = F.expr("if(count(feed_id) = count(*), min(feed_id), NULL) AS since")
+        dealings = pin(contracts.groupBy(*PARTY_IDS).agg(since))
 
         tenants = lookup(dealings, self._tenants, ["supplier_id"], "inner")
         by_address = new_pairs_within(

@@ -122,7 +122,8 @@ class _Draw:
     def partner(self) -> dict:
         holding = f"{self.one_of(*ROOTS[:8], '99999999')}000{self.random.randrange(4)}00"
         people = (*PEOPLE[:2], *self.random.sample(PEOPLE, 5))
-        return {"root": self.one_of(*ROOTS[:8], *ROOTS, "99999999"), "partner_id": self.one_of(None, "", "x", *people, *[holding] * 5)}
+        partner_id = self.one_of(None, "", "x", *people, *[holding] * 5)
+        return {"root": self.one_of(*ROOTS[:8], *ROOTS, "99999999"), "partner_id": partner_id}
 
     def tender(self, tender_id: str) -> list[dict]:
         bidders = [self.supplier() for _ in range(self.one_of(1, 2, 3, 3, 4, 4, 5, 6, 20))]

@@ -94,7 +94,8 @@ def test_search_ignores_case_accents_and_word_order(spark, seed_tables):
 def test_another_audit_run_replaces_the_results(spark, seed_tables, audited):
     assert Store(spark, audited).read("split_purchase_pairs").count() == 1
     summary = dict(rows(audit.full_audit_run(spark, seed_tables, target=audited, threshold=9800), "report", "n_rows"))
-    assert (summary["agency_contracts"], summary["repeat_contract_pairs"], summary["split_purchase_pairs"]) == (10, 1, 0)
+    assert summary["agency_contracts"] == 10
+    assert (summary["repeat_contract_pairs"], summary["split_purchase_pairs"]) == (1, 0)
     assert Store(spark, audited).read("split_purchase_pairs").count() == 0
 
 

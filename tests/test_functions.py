@@ -52,7 +52,8 @@ def test_only_a_complete_json_object_gives_an_address(spark):
     broken += [whole.replace('"', "'"), "{}", '{"uf":"X"}', "null", "12", "", None]
     expected = {whole: "São  Bento, 12 - , /XX", f" {whole}\n": "São  Bento, 12 - , /XX"} | dict.fromkeys(broken)
     responses = spark.createDataFrame(
-        [(repr(body), 1, 200, body) for body in expected], "tax_digits string, response_id long, status int, body string"
+        [(repr(body), 1, 200, body) for body in expected],
+        "tax_digits string, response_id long, status int, body string",
     )
     found = dict(first_answers(responses).select("tax_digits", "address").collect())
     assert found == {repr(body): address for body, address in expected.items()}

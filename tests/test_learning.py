@@ -39,7 +39,9 @@ def test_categories_are_predicted_well_and_the_saved_model_can_be_reused(spark,
 
 def test_expected_values_beat_the_geometric_mean(spark, sample_tables, tmp_path):
     appraised = models.expected_value_model(spark, sample_tables, target=tmp_path).collect()
-    training_mean = "SELECT avg(ln(total_value)) FROM distinct_contracts WHERE total_value > 0 AND year(signed_on) < 2026"
+    training_mean = """
+        SELECT avg(ln(total_value)) FROM distinct_contracts WHERE total_value > 0 AND year(signed_on) < 2026
+    """
     [(mean,)] = run_sql(sql.complete(training_mean), sample_tables)[1]
     logs = np.log([float(row.total_value) for row in appraised])
     ratios = np.array([row.log_ratio for row in appraised])
@@ -90,7 +92,8 @@ def test_bidding_rings_are_told_apart_though_one_giant_meets_them_all(spark, tmp
         for bidder in bidders
     ]
     suppliers = [{"supplier_id": name} for name in ("silent partner", "ring0-3", "idle")]
-    tables = write_tables(tmp_path, bids=bids, suppliers=suppliers, manual_links=[{"src": "ring0-3", "dst": "silent partner"}])
+    by_hand = [{"src": "ring0-3", "dst": "silent partner"}]
+    tables = write_tables(tmp_path, bids=bids, suppliers=suppliers, manual_links=by_hand)
 
     found = {row.supplier_id: row for row in models.bidding_communities(spark, tables).collect()}
     communities = [{found[member].community_id for member in ring} for ring in rings]

@@ -67,7 +67,8 @@ def test_a_contract_outlives_its_deleted_supplier(spark, tables, tmp_path):
 
 def test_an_upsert_creates_absent_parties_and_never_updates(spark, tables, tmp_path):
     merged = maintenance.upsert_contracts(spark, tables, target=tmp_path)
-    assert rows(merged.where("origin = 'feed' OR contract_id = 'C01'"), "contract_id", "supplier_id", "total_value") == [
+    offered = merged.where("origin = 'feed' OR contract_id = 'C01'")
+    assert rows(offered, "contract_id", "supplier_id", "total_value") == [
         ("C01", ALFA, 9800),
         ("C11", ALFA, 9600),
         ("C12", "newcomer", 0),

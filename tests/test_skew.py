@@ -90,18 +90,24 @@ def test_positions_run_on_across_slices(large_data_session):
     records = [(None if number % 7 == 0 else "hot", number % 3, number) for number in range(500)]
     frame = large_data_session.createDataFrame(records, "key string, value int, id int")
 
-    def ahead(record, beats) -> int:
-        return 1 + sum(other[0] == record[0] and beats(other, record) for other in records)
+    def positions(sort_key) -> list[tuple]:
+        return [
+            (number, 1 + sum(other == key and sort_key(*rest) < sort_key(value, number) for other, *rest in records))
+            for key, value, number in records
+        ]
 
     numbered = ranking.number_rows(frame, ["key"], [F.desc("value"), "id"])
-    assert rows(numbered, "id", "position") == [(r[2], ahead(r, lambda a, b: (-a[1], a[2]) < (-b[1], b[2]))) for r in records]
+    assert rows(numbered, "id", "position") == positions(lambda value, number: (-value, number))
     ranked = ranking.rank_descending(frame, ["key"], "value", "id")
-    assert rows(ranked, "id", "position") == [(r[2], ahead(r, lambda a, b: a[1] > b[1])) for r in records]
+    assert rows(ranked, "id", "position") == positions(lambda value, number: -value)
 
 
 def test_pairs_of_two_busy_parties_are_counted_without_listing_them(spark):
     contracts = spark.range(HUGE).selectExpr(
-        "'a' AS agency_id", "'s' AS supplier_id", "date_add('2026-01-01', int(id % 20)) AS signed_on", "1 AS total_value"
+        "'a' AS agency_id",
+        "'s' AS supplier_id",
+        "date_add('2026-01-01', int(id % 20)) AS signed_on",
+        "1 AS total_value",
     )
     assert rows(split_counts.dealing_summary(contracts), "n_split_pairs") == [(HUGE * (HUGE - 1) // 2,)]
 
@@ -113,7 +119,8 @@ def test_links_through_two_huge_hubs_are_counted_and_followed_without_listing_th
 
     overlapping = ties.prune(hub("building", 0).union(hub("manager", HUGE // 2)))
     everyone = HUGE * 3 // 2
-    assert rows(ties.count_links(overlapping).groupBy("n_links").count()) == [(HUGE - 1, HUGE), (everyone - 1, HUGE // 2)]
+    link_counts = ties.count_links(overlapping).groupBy("n_links").count()
+    assert rows(link_counts) == [(HUGE - 1, HUGE), (everyone - 1, HUGE // 2)]
     assert rows(clusters(overlapping).groupBy("cluster_id", "cluster_size").count()) == [(0, everyone, everyone)]
 
 

@@ -18,6 +18,10 @@ from tests.seed import ALFA, INSTITUTE, THIRD_PIECE
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
 
+def sent(contract_id: str, signed_on: str, received_on: str) -> dict:
+    return contract(contract_id, INSTITUTE, ALFA, 1, signed_on, received_at=datetime.fromisoformat(received_on))
+
+
 def test_every_stream_goes_on_where_it_left_off_when_its_input_grows(spark, tmp_path):
     everything = awkward.tables(seed=3)
     so_far = everything | {
@@ -65,9 +69,6 @@ def test_unattachable_rows_are_quarantined(spark, tmp_path):
 
 
 def test_old_contracts_are_let_go_and_late_ones_backfilled(spark, tmp_path):
-    def sent(contract_id: str, signed_on: str, received_on: str) -> dict:
-        return contract(contract_id, INSTITUTE, ALFA, 1, signed_on, received_at=datetime.fromisoformat(received_on))
-
     feed = arriving(
         sent("first", "2026-01-01", "2026-01-01"),
         sent("mistyped year", "2062-01-02", "2026-01-02"),
@@ -82,3 +83,27 @@ def test_old_contracts_are_let_go_and_late_ones_backfilled(spark, tmp_path):
     store = Store(spark, tmp_path / "out")
     assert rows(store.read("backfill"), "contract_id") == [("a day late",), ("mistyped year",)]
     assert rows(store.read("held_contracts"), "contract_id") == [("much later",)]
+
+
+def test_a_row_whose_receipt_time_runs_backwards_still_finds_its_pair(spark, tmp_path):
+    feed = arriving(
+        sent("first", "2026-01-01", "2026-01-01"),
+        sent("much later", "2026-12-01", "2026-12-01"),
+        sent("held up in a queue", "2026-01-02", "2026-01-02"),
+    )
+    alerts = streams.stream_recent_split_alerts(spark, write_tables(tmp_path, feed=feed), deliveries=2)
+    assert rows(alerts, "contract_id_1", "contract_id_2") == [("first", "held up in a queue")]
+
+
+def test_live_alerts_let_state_go_once_the_watermark_has_passed(spark, tmp_path):
+    feed = arriving(
+        sent("early", "2026-01-01", "2026-01-01"),
+        sent("early", "2026-01-01", "2026-04-01"),
+        sent("as late as a partner can be", "2026-01-31", "2026-05-01"),
+        sent("years later", "2029-01-01", "2029-01-01"),
+    )
+    alerts = streams.stream_live_split_alerts(spark, write_tables(tmp_path / "in", feed=feed), target=tmp_path / "out")
+    assert rows(alerts, "contract_id_1", "contract_id_2") == [("as late as a partner can be", "early")]
+    checkpoint = tmp_path / "out" / "streams" / "live_split_alerts" / "checkpoint"
+    state = spark.read.format("statestore").option("joinSide", "left").load(str(checkpoint))
+    assert rows(state, "value.contract_id_1") == [("years later",)]
