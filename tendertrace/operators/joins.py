@@ -64,51 +64,50 @@ def with_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> Da
 
 
 def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that fill more than one tile, with the ``_left_stripes`` and ``_right_stripes`` they need."""
-    stripes = f"{ESTIMATE_FROM} / {TILE_ROWS}"
+    """The keys that repeat on both sides and overfill a tile, with the stripes each side needs."""
+
+    def stripes(side: str) -> str:
+        most = TILES_PER_PARTITION * _shuffle_partitions(left)
+        return f"least(ceil(n_{side} * {ESTIMATE_FROM} / {TILE_ROWS}), {most}) AS _{side}_stripes"
+
     return (
         left.selectExpr(*keys, "true AS on_left")
         .union(right.selectExpr(*keys, "false"))
         .sample(1 / ESTIMATE_FROM, seed=0)
         .dropna()
         .groupBy(*keys)
-        .agg(
-            F.expr(f"greatest(count_if(on_left), 1) * {stripes} AS _left_stripes"),
-            F.expr(f"greatest(count_if(NOT on_left), 1) * {stripes} AS _right_stripes"),
-        )
-        .where("_left_stripes * _right_stripes > 1")
+        .agg(F.expr("count_if(on_left) AS n_left"), F.expr("count_if(NOT on_left) AS n_right"))
+        .where(f"least(n_left, n_right) > 1 AND double(n_left) * n_right > {(TILE_ROWS / ESTIMATE_FROM) ** 2}")
+        .selectExpr(*keys, stripes("left"), stripes("right"))
     )
 
 
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner many-to-many join that spreads the output of hot keys over all tasks.
+    """Inner many-to-many join of distinct rows that spreads the output of hot keys over all tasks.
 
     Adaptive execution judges skew by input bytes, so it misses a key whose few megabytes
     join into billions of rows. Here each hot key's rows are hashed into stripes, and
-    each left stripe meets each right stripe in a tile of its own. Both sides are read
-    twice, so pin them first if they are costly.
+    each left stripe meets each right stripe in a tile of its own. All other keys take an
+    ordinary join. Both sides are read more than once, so pin them first if they are costly.
     """
     hot = hot_keys(left, right, keys)
     if hot.isEmpty():
         return left.join(right, list(keys))
 
     hot = pin_as_table(hot)
-    most_stripes = TILES_PER_PARTITION * _shuffle_partitions(left)
     tile = [*keys, "_left_stripe", "_right_stripe"]
 
-    def stripes(side: str) -> str:
-        return f"least(ceil(coalesce(_{side}_stripes, 1)), {most_stripes})"
-
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        placed = lookup(rows, hot, keys).selectExpr(
+        placed = lookup(rows, hot, keys, "inner").selectExpr(
             *rows.columns,
-            f"pmod(xxhash64({', '.join(rows.columns)}), {stripes(own)}) AS _{own}_stripe",
-            f"explode(sequence(0L, {stripes(other)} - 1)) AS _{other}_stripe",
+            f"pmod(xxhash64({', '.join(rows.columns)}), _{own}_stripes) AS _{own}_stripe",
+            f"explode(sequence(0L, _{other}_stripes - 1)) AS _{other}_stripe",
         )
         return spread(placed, tile)
 
+    ordinary = absent(left, hot, keys).join(absent(right, hot, keys), list(keys))
     tiled = in_tiles(left, "left", "right").join(in_tiles(right, "right", "left").hint("merge"), tile)
-    return tiled.drop("_left_stripe", "_right_stripe")
+    return union_all(ordinary, tiled.select(*ordinary.columns))
 
 
 def common_items(pairs: DataFrame, holdings: DataFrame, item: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Who is behind a supplier, looking through holding companies."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.execution import pin, pin_as_table, pin_step
+from tendertrace.execution import pin, pin_step
 from tendertrace.functions.tax_ids import COMPANY_DIGITS, PERSON_DIGITS, ROOT_DIGITS, company_root
 from tendertrace.operators.joins import among, grid_join, union_all
 from tendertrace.operators.links import branches
@@ -13,10 +15,13 @@ def ultimate_owners(suppliers: DataFrame, partners: DataFrame) -> DataFrame:
     """Each person (``owner_id``) above each supplying company, at the least ``depth``; a partner is 1."""
     people = partners.where(_has_digits(PERSON_DIGITS)).selectExpr("root AS company", "partner_id AS owner_id")
     holdings = partners.where(_has_digits(COMPANY_DIGITS)).selectExpr(
-        "root AS company", f"left(partner_id, {ROOT_DIGITS}) AS holder"
+        "root", f"left(partner_id, {ROOT_DIGITS}) AS company", "1L AS height"
     )
     companies = branches(suppliers)
-    above = _companies_above(companies.select("root").distinct(), pin_as_table(holdings.distinct()))
+    roots = companies.select("root").distinct()
+    above = union_all(
+        roots.selectExpr("root", "root AS company", "0L AS height"), among(_holding_chains(holdings), roots, ["root"])
+    )
     owners = (
         grid_join(above, people.distinct(), ["company"])
         .groupBy("root", "owner_id")
@@ -36,18 +41,21 @@ def _has_digits(count: int) -> Column:
     return F.col("partner_id").rlike(rf"\A[0-9]{{{count}}}\z")
 
 
-def _companies_above(roots: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Each ``company`` at its least ``height`` over each ``root``, which is over itself at 0.
+def _holding_chains(holdings: DataFrame) -> DataFrame:
+    """Each ``company`` at its least ``height`` over each other ``root`` it holds, directly or not.
 
-    Only companies are carried up, since people and branches multiply the rows. A
-    company already reached is not followed again, which ends loops.
+    Each step extends the longest chains known by all the known ones, which doubles the
+    height covered. Only companies are carried up, since people and branches multiply the
+    rows, and only the least height is kept, which ends loops.
     """
-    level = themselves = roots.selectExpr("root", "root AS company", "0L AS height")
-    levels = []
-    while True:
-        higher = level.join(holdings, "company").selectExpr("root", "holder AS company", "height + 1 AS height")
-        lowest = union_all(higher.where("company <> root"), *levels).groupBy("root", "company").min("height")
-        level, size = pin_step(lowest.toDF(*level.columns).where(f"height > {len(levels)}"), len(levels))
-        levels.append(level)
-        if size == 0:
-            return union_all(themselves, *levels)
+    chains = holdings
+    for step in count():
+        shortest = chains.where("root <> company").groupBy("root", "company").agg(F.expr("min(height) AS height"))
+        is_longest = f"height = {2**step}"
+        chains, n_longest = pin_step(shortest, step, f"count_if({is_longest})")
+        if n_longest == 0:
+            break
+        lower, upper = chains.where(is_longest).toDF("root", "via", "below"), chains.toDF("via", "company", "above")
+        longer = grid_join(lower, upper, ["via"]).selectExpr("root", "company", "below + above AS height")
+        chains = union_all(chains, longer)
+    return chains

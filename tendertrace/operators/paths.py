@@ -179,13 +179,14 @@ def _through_landmarks(ends: DataFrame, trails: DataFrame) -> DataFrame:
 
 def name_paths(paths: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Add ``chain``: the names of the suppliers on each ``path``, nulls kept."""
-    visits = paths.selectExpr("request_id", "posexplode(path) AS (place, supplier_id)")
-    chains = (
-        lookup(visits, suppliers.select("supplier_id", "supplier"), ["supplier_id"])
-        .groupBy("request_id")
-        .agg(F.expr("sort_array(collect_list(struct(place, supplier))).supplier AS chain"))
+    request = paths.drop("path").columns
+    visits = paths.selectExpr(*request, "posexplode(path) AS (place, id)")
+    return (
+        lookup(visits, suppliers.selectExpr("supplier_id AS id", "supplier AS name"), ["id"])
+        .groupBy(*request)
+        .agg(F.expr("sort_array(collect_list(struct(place, id, name))) AS visits"))
+        .selectExpr(*request, "visits.id AS path", "visits.name AS chain")
     )
-    return paths.join(chains, "request_id")
 
 
 def path_steps(paths: DataFrame, addresses: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tendertrace.operators import bidding, pairing, ranking, split_counts, ties
 from tendertrace.operators.components import clusters, connected_components
 from tendertrace.operators.joins import lookup
+from tendertrace.operators.ownership import ultimate_owners
 from tendertrace.operators.splitting import small_contracts
 from tendertrace.plans.context import open_graph
 from tests.comparing import rows
@@ -136,6 +137,15 @@ def test_components_of_long_chains_take_few_steps(spark):
     assert rows(spans.drop("component")) == [(0, 700, 701), (701, 2000, 1300)]
 
 
+def test_owners_are_found_at_the_top_of_a_long_loop_of_holdings(spark):
+    holdings = spark.range(100).selectExpr(
+        "format_string('%08d', id) AS root", "format_string('%08d000100', (id + 1) % 100) AS partner_id"
+    )
+    person = spark.range(1).selectExpr("'00000099'", "'00000000001'")
+    owners = ultimate_owners(holdings.selectExpr("partner_id AS supplier_id"), holdings.union(person))
+    assert rows(owners, "supplier_id", "depth") == [(f"{number:08d}000100", 100 - number) for number in range(100)]
+
+
 def test_the_value_filter_and_the_projection_reach_the_scan(spark, seed_tables, capsys):
     plan = physical_plan(small_contracts(open_graph(spark, seed_tables), 10_000), capsys)
     assert "Or(IsNull(valor_global),LessThan(valor_global,10000.00))" in plan
