@@ -42,8 +42,8 @@ def _temporary_folder(master: str) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """Name an unused folder inside the shared one."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """Name an unused folder inside the shared one, grouped by application so that old runs are easy to expire."""
+    return f"{shared_folder(spark).rstrip('/')}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:

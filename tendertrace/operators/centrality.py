@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tendertrace.execution import pin
+from tendertrace.execution import pin, pin_as_table
 from tendertrace.model import Graph
 from tendertrace.operators.joins import lookup
 
@@ -17,40 +17,38 @@ EDGES_PER_SHARD = 10_000
 
 def network_centrality(graph: Graph, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """Each node's ``n_contracts`` and its ``score`` after exactly ``iterations`` steps; scores sum to 1."""
-    weights = graph.contracts().groupBy("agency_id", "supplier_id").count()
-    arcs = pin(
-        weights.selectExpr("concat('a', agency_id) AS agency", "concat('s', supplier_id) AS supplier", "count")
-        .selectExpr("stack(2, agency, supplier, supplier, agency) AS (node, other)", "count AS weight")
-    )
-    nodes = pin(
-        arcs.groupBy("node").agg(
-            F.expr("sum(weight) AS n_contracts"), F.expr(f"ceil(count(*) / {EDGES_PER_SHARD}) AS shards")
-        )
-    )
+    nodes, flows = _nodes_and_flows(graph)
     n_nodes, most_shards = nodes.selectExpr("greatest(count(*), 1)", "coalesce(max(shards), 1)").first()
-    receivers = nodes.selectExpr("node AS other", "shards AS other_shards")
-    flows = lookup(lookup(arcs, nodes, ["node"]), receivers, ["other"])
-    flows = pin(
-        flows.selectExpr(
-            "node", "pmod(xxhash64(other), shards) AS shard", "other", "other_shards", "weight / n_contracts AS part"
-        )
-    )
-
-    new_score = (F.sum(F.expr("score * part")) * damping + (1 - damping) / n_nodes).alias("score")
+    new_score = (F.expr("sum(score * part)") * damping + (1 - damping) / n_nodes).alias("score")
     scores = nodes.select("node", "shards", F.lit(1 / n_nodes).alias("score"))
     for iteration in range(1, iterations + 1):
-        scores = _spread(scores, flows, sharded=most_shards > 1).agg(F.expr("max(other_shards) AS shards"), new_score)
+        scores = _send(scores, flows, sharded=most_shards > 1).agg(F.expr("max(other_shards) AS shards"), new_score)
         if iteration % STRETCH == 0:
             scores = pin(scores)
-    return nodes.join(scores.drop("shards"), "node").selectExpr(
-        "if(startswith(node, 'a'), 'agency', 'supplier') AS label",
-        "substring(node, 2) AS node_key",
-        "n_contracts",
-        "score",
+    return nodes.join(scores, "node").select("label", "node_key", "n_contracts", "score")
+
+
+def _nodes_and_flows(graph: Graph) -> tuple[DataFrame, DataFrame]:
+    """The nodes, numbered so that iterations shuffle no text, and the ``part`` of its score each sends to each."""
+    name = ["label", "node_key"]
+    weights = pin(graph.contracts().groupBy("agency_id", "supplier_id").count())
+    arcs = weights.selectExpr(
+        "stack(2, 'agency', agency_id, 'supplier', supplier_id, 'supplier', supplier_id, 'agency', agency_id)"
+        " AS (label, node_key, other_label, other_key)",
+        "count AS weight",
+    )
+    sizes = arcs.groupBy(*name).agg(
+        F.expr("sum(weight) AS n_contracts"), F.expr(f"ceil(count(*) / {EDGES_PER_SHARD}) AS shards")
+    )
+    nodes = pin_as_table(sizes.withColumn("node", F.monotonically_increasing_id()))
+    receivers = nodes.select(*name, "node", "shards").toDF("other_label", "other_key", "other", "other_shards")
+    flows = lookup(lookup(arcs, nodes, name), receivers, ["other_label", "other_key"]).selectExpr(
+        "node", "pmod(xxhash64(other), shards) AS shard", "other", "other_shards", "weight / n_contracts AS part"
     )
+    return nodes, pin(flows)
 
 
-def _spread(scores: DataFrame, flows: DataFrame, sharded: bool) -> GroupedData:
+def _send(scores: DataFrame, flows: DataFrame, sharded: bool) -> GroupedData:
     """Send scores along the edges and group them by receiver.
 
     Unsharded scores are already partitioned for the join, which saves a shuffle per step.

@@ -20,12 +20,14 @@ def warehouse_records(inputs: Inputs) -> GraphRecords:
     return GraphRecords(graph.agencies, graph.suppliers, graph.methods, graph.attached_facts.distinct())
 
 
-def with_hand_links(records: GraphRecords, inputs: Inputs) -> GraphRecords:
-    return replace(records, link_rows=hand_links(inputs.manual_links, records.suppliers))
+def hand_linked_records(inputs: Inputs) -> GraphRecords:
+    """The `warehouse_records` with the hand-entered links."""
+    return replace(warehouse_records(inputs), link_rows=hand_links(inputs.manual_links, inputs.suppliers))
 
 
-def with_registry_addresses(records: GraphRecords, inputs: Inputs) -> GraphRecords:
-    return replace(records, suppliers=registry_suppliers(inputs))
+def audit_records(inputs: Inputs) -> GraphRecords:
+    """The `hand_linked_records` with registry addresses: all that the audit questions need."""
+    return replace(hand_linked_records(inputs), suppliers=registry_suppliers(inputs))
 
 
 def registry_suppliers(inputs: Inputs) -> DataFrame:

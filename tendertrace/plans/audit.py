@@ -87,13 +87,12 @@ def full_audit_run(
 ) -> DataFrame:
     """Rebuild the graph and write the answers to all seven questions; return each one's rows and total.
 
-    The graph and the answers are published together and replace those of an earlier run.
+    The graph and the answers are published together and replace whatever ``target`` held.
     """
     inputs = open_inputs(spark, source)
     inputs.verify(*schemas.WAREHOUSE, schemas.REGISTRY, schemas.MANUAL_LINKS, schemas.AUDIT_REQUESTS)
-    records = staging.with_hand_links(staging.warehouse_records(inputs), inputs)
     with Store(spark, target).change() as change:
-        graph = stored.rebuild(change, staging.with_registry_addresses(records, inputs))
+        graph = stored.rebuild(change, staging.audit_records(inputs))
 
         def answer(name: str, summed: str, question: Callable[..., DataFrame], *arguments) -> DataFrame:
             written = change.replace(name, question(graph, *arguments))

@@ -1,14 +1,15 @@
 """Opening the graph and the requests that a job works on."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendertrace.execution import pin
 from tendertrace.model import Graph, GraphRecords
+from tendertrace.operators.staging import warehouse_records
 from tendertrace.operators.warehouse import WarehouseGraph
-from tendertrace.sources.inputs import Source, open_inputs
+from tendertrace.sources.inputs import Inputs, Source, open_inputs
 from tendertrace.storage import graph as stored
 from tendertrace.storage.store import Store, Target
 
@@ -20,12 +21,14 @@ def open_graph(spark: SparkSession, source: Source, graph_at: Target = None) ->
     return WarehouseGraph(open_inputs(spark, source))
 
 
-def store_with_graph(spark: SparkSession, target: Target, initial: GraphRecords) -> Store:
-    """The store at ``target``, first filled with the ``initial`` records if it has no graph yet."""
-    store = Store(spark, target)
+def store_with_graph(
+    inputs: Inputs, target: Target, stage: Callable[[Inputs], GraphRecords] = warehouse_records
+) -> Store:
+    """The store at ``target``, first filled with the records that ``stage`` gives if it has no graph yet."""
+    store = Store(inputs.spark, target)
     with store.change() as change:
         if not stored.has_graph(change):
-            stored.rebuild(change, initial)
+            stored.rebuild(change, stage(inputs))
     return store
 
 

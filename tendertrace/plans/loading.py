@@ -111,15 +111,14 @@ def resume_graph_load(spark: SparkSession, source: Source, *, target: Target = N
 
 
 def rebuild_graph(spark: SparkSession, source: Source, *, target: Target = None) -> DataFrame:
-    """Replace the stored graph by all dimension rows, loadable contracts and hand-entered links.
+    """Replace the store's contents by all dimension rows, loadable contracts and hand-entered links.
 
     Returns every stored node with its degree. Nothing is published if a key repeats.
     """
     inputs = _verified(spark, source, schemas.MANUAL_LINKS)
     store = Store(spark, target)
     with store.change() as change:
-        change.clear()
-        stored.rebuild(change, staging.with_hand_links(staging.warehouse_records(inputs), inputs))
+        stored.rebuild(change, staging.hand_linked_records(inputs))
     return stored.node_degrees(store.snapshot())
 
 

@@ -27,7 +27,7 @@ REGISTRY_SINCE = date(2025, 1, 1)
 def insert_contracts(spark: SparkSession, source: Source, *, target: Target = None) -> DataFrame:
     """Add the feed's new contracts whose parties are stored; return every feed row's outcome."""
     inputs = open_inputs(spark, source)
-    store = store_with_graph(spark, target, staging.warehouse_records(inputs))
+    store = store_with_graph(inputs, target)
     with store.change() as change:
         screened, inserted = stored.insert_contracts(change, inputs.feed)
     return arrivals.outcomes(screened, inserted)
@@ -43,7 +43,7 @@ def insert_recheck_undo(
 ) -> DataFrame:
     """Insert the feed's new contracts and delete them again; return each agency's split pairs at each stage."""
     inputs = open_inputs(spark, source)
-    store = store_with_graph(spark, target, staging.warehouse_records(inputs))
+    store = store_with_graph(inputs, target)
     stages = {"pairs_before": store.snapshot()}
     with store.change() as change:
         _, new = stored.insert_contracts(change, inputs.feed)
@@ -65,7 +65,7 @@ def insert_recheck_undo(
 def delete_cascade(spark: SparkSession, source: Source, *, target: Target = None) -> DataFrame:
     """Delete the requested nodes with their edges; return each remaining node's degree and lost edges."""
     inputs = open_inputs(spark, source)
-    store = store_with_graph(spark, target, staging.with_hand_links(staging.warehouse_records(inputs), inputs))
+    store = store_with_graph(inputs, target, staging.hand_linked_records)
     before = stored.node_degrees(store.snapshot()).selectExpr("label", "node_key", "degree AS former_degree")
     with store.change() as change:
         stored.delete_nodes(change, inputs.delete_requests)
@@ -94,7 +94,7 @@ def upsert_edges(spark: SparkSession, source: Source, *, target: Target = None)
 
 def _merge_feed(spark: SparkSession, source: Source, target: Target) -> Snapshot:
     inputs = open_inputs(spark, source)
-    store = store_with_graph(spark, target, staging.warehouse_records(inputs))
+    store = store_with_graph(inputs, target)
     with store.change() as change:
         stored.merge(change, staging.feed_load(inputs))
     return store.snapshot()
@@ -122,7 +122,7 @@ def upsert_suppliers(
 
 def add_practice_data(spark: SparkSession, source: Source, *, target: Target = None, scale: int = 1) -> DataFrame:
     """Mix made-up contracts with planted findings into the graph; return a census of real and made-up nodes."""
-    store = store_with_graph(spark, target, staging.warehouse_records(open_inputs(spark, source)))
+    store = store_with_graph(open_inputs(spark, source), target)
     with store.change() as change:
         stored.merge(change, practice.practice_graph(spark, practice.Sizes().times(scale)))
     return census(stored.read_graph(store.snapshot()), ["", practice.PREFIX, practice.PLANTED_PREFIX])

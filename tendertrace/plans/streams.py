@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tendertrace.model import THRESHOLD, WINDOW_DAYS, Amount
 from tendertrace.operators.arrivals import LATENESS_DAYS
-from tendertrace.operators.staging import warehouse_records
 from tendertrace.plans.context import open_graph, store_with_graph
 from tendertrace.sources.inputs import Source, open_inputs
 from tendertrace.sources.schemas import FEED, RESPONSES, Table
@@ -28,7 +27,7 @@ def stream_graph_insert(
     spark: SparkSession, source: Source, *, target: Target = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Insert arriving contracts into the stored graph, each once, and quarantine those that cannot be attached."""
-    store = store_with_graph(spark, target, warehouse_records(open_inputs(spark, source)))
+    store = store_with_graph(open_inputs(spark, source), target)
     arrived = _watch(GraphInserter(), source, store, deliveries).where("feed_id IS NOT NULL")
     return arrived.select(
         "contract_id", "feed_id", "agency_id", "supplier_id", "method_id", "total_value", "signed_on", "published_on"
@@ -73,7 +72,7 @@ def stream_live_split_alerts(
     lateness: int = LATENESS_DAYS,
 ) -> DataFrame:
     """Check every timely version of every contract for split pairs, with state that a watermark bounds."""
-    workspace = Store(spark, target).folder.path("streams/live_split_alerts")
+    workspace = Store(spark, target).workspace("live_split_alerts_stream")
 
     def to_files(feed: DataFrame) -> DataStreamWriter:
         alerts = live_split_alerts(feed, threshold, days, lateness)
@@ -119,5 +118,5 @@ def stream_address_links(
 
 def _watch(monitor: Monitor, source: Source, store: Store, deliveries: int, table: Table = FEED) -> DataFrame:
     inputs = open_inputs(store.spark, source)
-    follow(inputs, table, partial(attach, monitor, store), store.folder.path(f"streams/{monitor.name}"), deliveries)
+    follow(inputs, table, partial(attach, monitor, store), store.workspace(f"{monitor.name}_stream"), deliveries)
     return store.read(monitor.name)

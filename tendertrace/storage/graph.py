@@ -24,7 +24,6 @@ EDGES = "edges"
 HAND_LINKS = "hand_links"
 ADDRESS_LINKS = "address_links"
 CROWDED_ADDRESSES = "crowded_addresses"
-GRAPH_TABLES = (*(node.table for node in NODES), EDGES, HAND_LINKS, ADDRESS_LINKS, CROWDED_ADDRESSES)
 
 # The links of an address with more tenants than this are stored as one row that stands
 # for all of them. `address_links` gives both forms back as pairs.
@@ -46,8 +45,8 @@ def read_graph(snapshot: Snapshot) -> GraphRecords:
 
 
 def rebuild(change: Change, records: GraphRecords) -> GraphRecords:
-    """Replace the whole graph by ``records``; raise `RepeatedKeysError` if a key occurs twice."""
-    change.drop(*GRAPH_TABLES)
+    """Replace all that is stored by ``records``; raise `RepeatedKeysError` if a key occurs twice."""
+    change.clear()
     steps = [partial(_append_nodes, change, node, records.nodes(node)) for node in NODES]
     if records.link_rows is not None:
         steps.append(partial(change.replace, HAND_LINKS, records.link_rows))
@@ -154,36 +153,40 @@ def delete_nodes(change: Change, keys: DataFrame) -> None:
     Their neighbours stay: a contract outlives its supplier, whose id it then lacks.
     """
     doomed = pin(keys.select("label", "node_key").dropna().distinct())
-    named = {row.label for row in doomed.where(F.col("label").isin(LABELS)).select("label").distinct().collect()}
-
-    def doomed_as(node: Node, column: str) -> DataFrame:
-        # A number matches only in its plain spelling: 02 is not method 2.
-        key = f"try_cast(node_key AS {node.columns[node.key]})"
-        of_kind = doomed.where(f"label = '{node.label}' AND CAST({key} AS string) = node_key")
-        return of_kind.selectExpr(f"{key} AS {column}")
-
-    survivors = {
-        node.table: absent(change.read(node.table), doomed_as(node, node.key), [node.key])
-        for node in NODES
-        if node.label in named
-    }
-    for party in PARTIES:
-        if party.label in named:
-            contracts = survivors.get(CONTRACT.table, change.read(CONTRACT.table))
-            survivors[CONTRACT.table] = _cleared(contracts, doomed_as(party, party.key), party.key)
-    if named:
-        edges = absent(change.read(EDGES), doomed.toDF("src_label", "src"), ["src_label", "src"])
-        survivors[EDGES] = absent(edges, doomed.toDF("dst_label", "dst"), ["dst_label", "dst"])
-    for table in (HAND_LINKS, ADDRESS_LINKS):
-        if SUPPLIER.label in named and table in change:
-            links = absent(change.read(table), doomed_as(SUPPLIER, "src"), ["src"])
-            survivors[table] = absent(links, doomed_as(SUPPLIER, "dst"), ["dst"])
-    change.replace_all(survivors)
-
-
-def _cleared(contracts: DataFrame, gone: DataFrame, key: str) -> DataFrame:
-    marked = lookup(contracts, gone.selectExpr(key, "true AS _gone"), [key])
-    return marked.withColumn(key, F.expr(f"CASE WHEN _gone IS NULL THEN {key} END")).drop("_gone")
+    labels = {row.label for row in doomed.where(F.col("label").isin(LABELS)).select("label").distinct().collect()}
+    gone = {node.label: _keys_of(doomed, node) for node in NODES if node.label in labels}
+    if not gone:
+        return
+
+    dropped = {node.table: [gone[node.label]] for node in NODES if node.label in gone}
+    dropped[EDGES] = [doomed.toDF("src_label", "src"), doomed.toDF("dst_label", "dst")]
+    if SUPPLIER.label in gone:
+        ends = [gone[SUPPLIER.label].toDF(end) for end in ("src", "dst")]
+        dropped |= {table: ends for table in (HAND_LINKS, ADDRESS_LINKS) if table in change}
+    cleared = {CONTRACT.table: [gone[party.label] for party in PARTIES if party.label in gone]}
+
+    def revise(table: str) -> None:
+        to_drop, to_clear = dropped.get(table, []), cleared.get(table, [])
+        change.revise(table, to_drop + to_clear, partial(_without, to_drop, to_clear))
+
+    concurrently(change.spark, *(partial(revise, table) for table in dropped | cleared))
+
+
+def _keys_of(doomed: DataFrame, node: Node) -> DataFrame:
+    """One kind's keys in their own type. A number matches only in its plain spelling: 02 is not method 2."""
+    key = f"try_cast(node_key AS {node.columns[node.key]})"
+    return doomed.where(f"label = '{node.label}' AND string({key}) = node_key").selectExpr(f"{key} AS {node.key}")
+
+
+def _without(to_drop: list[DataFrame], to_clear: list[DataFrame], rows: DataFrame) -> DataFrame:
+    """Drop the rows with a key in ``to_drop``, and set to null the values found in ``to_clear``."""
+    for keys in to_drop:
+        rows = absent(rows, keys, keys.columns)
+    for keys in to_clear:
+        [column] = keys.columns
+        marked = lookup(rows, keys.selectExpr(column, "true AS _gone"), [column])
+        rows = marked.withColumn(column, F.expr(f"CASE WHEN _gone IS NULL THEN {column} END")).drop("_gone")
+    return rows
 
 
 def node_degrees(snapshot: Snapshot) -> DataFrame:

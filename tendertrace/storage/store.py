@@ -10,7 +10,7 @@ deleted; replaced tables merely stop being listed. One writer at a time is assum
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from functools import partial
@@ -18,10 +18,11 @@ from os import PathLike
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tendertrace.execution import concurrently, fresh_folder
-from tendertrace.operators.joins import absent
+from tendertrace.operators.joins import absent, among, union_all
 from tendertrace.storage.files import Folder
 
 Target = str | PathLike | None
@@ -48,16 +49,24 @@ class Snapshot:
 
     def paths(self, table: str) -> list[str]:
         """The table's Parquet folders, for reading it with any other tool."""
-        if table not in self:
-            raise LookupError(f"There is no table {table!r} in {self._folder.root}.")
-        return [self._folder.path(write) for write in self.manifest["tables"][table]["writes"]]
+        return [self._folder.path(write) for write in self._writes(table)]
 
     def read(self, table: str, or_like: DataFrame | None = None) -> DataFrame:
         """The table's rows. With ``or_like``, a table not yet written is empty and has its columns."""
         if table not in self and or_like is not None:
             return or_like.limit(0)
-        paths = self.paths(table)
-        return self.spark.read.schema(StructType.fromJson(self.manifest["tables"][table]["schema"])).parquet(*paths)
+        return self._scan(table, self.paths(table))
+
+    def _scan(self, table: str, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self._schema(table)).parquet(*paths)
+
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self.manifest["tables"][table]["schema"]).toNullable()
+
+    def _writes(self, table: str) -> list[str]:
+        if table not in self:
+            raise LookupError(f"There is no table {table!r} in {self._folder.root}.")
+        return self.manifest["tables"][table]["writes"]
 
 
 class Change(Snapshot):
@@ -84,26 +93,38 @@ class Change(Snapshot):
         """Add ``rows`` to the table, and return them as written."""
         if table not in self:
             return self.replace(table, rows)
-        listing = self.manifest["tables"][table]
-        schema = StructType.fromJson(listing["schema"]).toNullable()
-        write = self._write(table, rows.to(schema))
-        written = self.spark.read.schema(schema).parquet(self._folder.path(write))
+        write = self._write(table, rows.to(self._schema(table)))
+        written = self._scan(table, [self._folder.path(write)])
         if not written.isEmpty():
-            listing["writes"].append(write)
+            self._writes(table).append(write)
         return written
 
     def insert_absent(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Append the rows whose key the table lacks. Stored rows never change."""
         return self.append(table, absent(rows, self.read(table), keys) if table in self else rows)
 
-    def drop(self, *tables: str) -> None:
-        for table in tables:
-            self.manifest["tables"].pop(table, None)
+    def revise(self, table: str, key_sets: Sequence[DataFrame], revision: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply a ``revision`` that only alters or removes rows with a key in one of the ``key_sets``.
+
+        Writes without such a row stay as they are, so taking back a small batch does not
+        rewrite the history before it.
+        """
+        writes = self._writes(table)
+        affected = self._writes_holding(table, key_sets) if len(writes) > 1 else writes
+        if len(affected) == len(writes):
+            self.replace(table, revision(self.read(table)))
+        elif affected:
+            writes[:] = [write for write in writes if write not in affected]
+            self.append(table, revision(self._scan(table, [self._folder.path(write) for write in affected])))
+
+    def _writes_holding(self, table: str, key_sets: Sequence[DataFrame]) -> list[str]:
+        rows = self.read(table).withColumn("_write", F.expr("split_part(_metadata.file_path, '/', -2)"))
+        hits = union_all(*(among(rows, keys, keys.columns).select("_write") for keys in key_sets))
+        return [f"{table}/{row._write}" for row in hits.distinct().collect()]
 
     def clear(self) -> None:
         """Start this version from nothing."""
-        self.drop(*self.tables)
-        self.notes.clear()
+        self.manifest = _blank_manifest()
 
     def attachment(self, name: str) -> str:
         """A new folder for something that is not a table, such as a model; `notes` records where."""
@@ -132,7 +153,7 @@ class Store:
         return self._version
 
     def _manifest(self, version: int) -> dict:
-        return json.loads(self.folder.read_text(_version_file(version))) if version else {"tables": {}, "notes": {}}
+        return json.loads(self.folder.read_text(_version_file(version))) if version else _blank_manifest()
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self.folder, self._manifest(self.version))
@@ -162,6 +183,11 @@ class Store:
             change.insert_absent(table, rows, keys)
             return change.read(table)
 
+    def workspace(self, name: str) -> str:
+        """A folder that stays the same from run to run, until the store is cleared."""
+        with self.change() as change:
+            return change.notes.get(name) or change.attachment(name)
+
     def compact(self) -> None:
         """Rewrite as one each table that many appends have fragmented."""
         with self.change() as change:
@@ -170,5 +196,9 @@ class Store:
                     change.replace(table, change.read(table).hint("rebalance"))
 
 
+def _blank_manifest() -> dict:
+    return {"tables": {}, "notes": {}}
+
+
 def _version_file(version: int) -> str:
     return f"_versions/{version:08d}.json"

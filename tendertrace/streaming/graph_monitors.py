@@ -6,11 +6,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.execution import concurrently, pin
+from tendertrace.execution import concurrently, pin_as_table
 from tendertrace.model import CONTRACT, THRESHOLD, WINDOW_DAYS, Amount, Graph
 from tendertrace.operators.arrivals import history, new_contracts
 from tendertrace.operators.joins import among, common_items, lookup, union_all
-from tendertrace.operators.links import ENDS
+from tendertrace.operators.links import ENDS, both_ways
 from tendertrace.operators.neighbours import distant_links, shared_addresses
 from tendertrace.operators.pairing import new_pairs_within
 from tendertrace.operators.ranking import first_per_key, top_per_group
@@ -102,7 +102,9 @@ class CommonAgencyAlerts(ContractAlerts):
     def __init__(self, graph: Graph):
         super().__init__(graph)
         self._tenants = shared_addresses(graph).drop("n_tenants")
-        self._by_hand = pin(distant_links(graph, self._tenants))
+        self._by_hand = pin_as_table(distant_links(graph, self._tenants))
+        linked = (rows.select("supplier_id") for rows in (self._tenants, both_ways(self._by_hand)))
+        self._linked = pin_as_table(union_all(*linked).distinct())
 
     def alerts(self, new: DataFrame, earlier: DataFrame) -> DataFrame:
         at_same_agencies = among(earlier, new.select("agency_id").distinct(), ["agency_id"])
@@ -111,7 +113,7 @@ class CommonAgencyAlerts(ContractAlerts):
         )
         # ``since`` stays null for parties that dealt before this batch.
         since = F.expr("if(count(feed_id) = count(*), min(feed_id), NULL) AS since")
-        dealings = pin(contracts.groupBy(*PARTY_IDS).agg(since))
+        dealings = pin_as_table(among(contracts, self._linked, ["supplier_id"]).groupBy(*PARTY_IDS).agg(since))
 
         tenants = lookup(dealings, self._tenants, ["supplier_id"], "inner")
         by_address = new_pairs_within(

@@ -50,11 +50,7 @@ def test_network_reach(spark, tables):
 
 
 def test_quantiles_are_values_of_the_group_near_the_right_rank(spark, tables):
-    sorted_values = """
-        SELECT method_id, category, list(total_value ORDER BY total_value)
-        FROM distinct_contracts WHERE total_value IS NOT NULL GROUP BY ALL
-    """
-    groups = {row[:2]: row[2] for row in run_sql(sql.complete(sorted_values), tables)[1]}
+    groups = {row[:2]: row[2] for row in run_sql(sql.statement("sorted_values"), tables)[1]}
     found = estimates.approx_value_quantiles(spark, tables).collect()
     assert len(found) == len(groups)
     for row in found:

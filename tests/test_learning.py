@@ -39,10 +39,7 @@ def test_categories_are_predicted_well_and_the_saved_model_can_be_reused(spark,
 
 def test_expected_values_beat_the_geometric_mean(spark, sample_tables, tmp_path):
     appraised = models.expected_value_model(spark, sample_tables, target=tmp_path).collect()
-    training_mean = """
-        SELECT avg(ln(total_value)) FROM distinct_contracts WHERE total_value > 0 AND year(signed_on) < 2026
-    """
-    [(mean,)] = run_sql(sql.complete(training_mean), sample_tables)[1]
+    [(mean,)] = run_sql(sql.statement("mean_log_value"), sample_tables)[1]
     logs = np.log([float(row.total_value) for row in appraised])
     ratios = np.array([row.log_ratio for row in appraised])
     assert ratios == pytest.approx(logs - np.log([row.expected_value for row in appraised]))

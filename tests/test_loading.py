@@ -14,11 +14,6 @@ from tests.building import contract, write_tables
 from tests.comparing import assert_matches_sql, rows
 from tests.seed import ALFA, BETA, DELTA, GAMA, INSTITUTE, SHARED_ADDRESS
 
-LINKS_AMONG_LOADED = sql.complete("""
-    SELECT * FROM same_address_links
-    WHERE src IN (SELECT supplier_id FROM loaded_contracts) AND dst IN (SELECT supplier_id FROM loaded_contracts)
-""")
-
 
 def test_registry_load_stores_edges_links_and_a_report_once(spark, seed_tables, tmp_path):
     for _ in range(2):
@@ -80,7 +75,7 @@ def test_a_stopped_load_resumes_with_the_unfinished_batch(spark, awkward_tables,
     assert_matches_sql(store.read("contracts").select("contract_id"), loaded, awkward_tables)
     assert store.read("edges").count() == 3 * store.read("contracts").count()
     assert not store.read("crowded_addresses").isEmpty()
-    assert_matches_sql(stored.address_links(store.snapshot()), LINKS_AMONG_LOADED, awkward_tables)
+    assert_matches_sql(stored.address_links(store.snapshot()), sql.statement("links_among_loaded"), awkward_tables)
 
 
 def test_a_rebuild_leaves_nothing_of_the_earlier_graph_and_refuses_repeated_keys(

@@ -50,9 +50,11 @@ def test_a_third_piece_makes_three_split_pairs_and_is_inserted_once(spark, table
 
 def test_a_trial_leaves_the_store_as_it_began(spark, tables, tmp_path):
     loading.rebuild_graph(spark, tables, target=tmp_path)
-    before = contents(Store(spark, tmp_path))
+    store = Store(spark, tmp_path)
+    before, files = contents(store), store.snapshot().manifest
     assert rows(maintenance.insert_recheck_undo(spark, tables, target=tmp_path)) == [(INSTITUTE, 1, 1, 3, 1)]
-    assert contents(Store(spark, tmp_path)) == before
+    assert contents(store) == before
+    assert store.snapshot().manifest == files
 
 
 def test_a_contract_outlives_its_deleted_supplier(spark, tables, tmp_path):

@@ -41,6 +41,17 @@ def test_a_reader_keeps_its_version_through_replacement_and_compaction(spark, tm
     assert rows(earlier) == [(0,), (1,)]
 
 
+def test_a_revision_rewrites_only_the_writes_it_touches(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    for size in (2, 4, 6):
+        store.insert_absent("numbers", spark.range(size), ["id"])
+    first, second, third = store.snapshot().paths("numbers")
+    with store.change() as change:
+        change.revise("numbers", [spark.range(3, 4)], lambda numbers: numbers.where("id <> 3"))
+    assert rows(store.read("numbers")) == [(0,), (1,), (2,), (4,), (5,)]
+    assert {first, second, third} & set(store.snapshot().paths("numbers")) == {first, third}
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError), Store(spark, tmp_path).change() as slow:
         slow.notes["writer"] = "slow"
@@ -59,7 +70,7 @@ def test_checkpoints_and_default_targets_lie_in_the_configured_folder(spark):
     pinned = pin(spark.range(3))
     assert any(configured.glob("*/rdd-*"))
     assert pinned.count() == 3
-    assert Path(Store(spark).folder.root).parent == configured
+    assert Path(Store(spark).folder.root).is_relative_to(configured)
 
 
 def test_a_cluster_must_name_its_shared_folder():

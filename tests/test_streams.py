@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tendertrace.execution import concurrently
 from tendertrace.plans import sql, streams
 from tendertrace.plans.catalog import JOBS
+from tendertrace.plans.loading import rebuild_graph
 from tendertrace.storage.files import Folder
 from tendertrace.storage.store import Store
 from tests import awkward, seed
@@ -43,15 +44,15 @@ def test_every_stream_goes_on_where_it_left_off_when_its_input_grows(spark, tmp_
 def test_a_batch_that_fails_is_neither_lost_nor_counted_twice(spark, awkward_tables, tmp_path, monkeypatch, published):
     publish = Folder.publish
 
-    def fail_at_the_second_version(folder: Folder, draft: str, name: str) -> None:
-        failing = name.endswith("2.json")
+    def fail_at_the_second_batch(folder: Folder, draft: str, name: str) -> None:
+        failing = name.endswith(".json") and '.last_batch": 1' in folder.read_text(draft)
         if published or not failing:
             publish(folder, draft, name)
         if failing:
             raise OSError("made-up outage")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up outage"):
-        patch.setattr(Folder, "publish", fail_at_the_second_version)
+        patch.setattr(Folder, "publish", fail_at_the_second_batch)
         streams.stream_agency_spend(spark, awkward_tables, target=tmp_path, deliveries=3)
 
     for _ in range(2):
@@ -59,7 +60,7 @@ def test_a_batch_that_fails_is_neither_lost_nor_counted_twice(spark, awkward_tab
         assert_matches_sql(totals, sql.statement("stream_agency_spend"), awkward_tables)
 
 
-def test_unattachable_rows_are_quarantined(spark, tmp_path):
+def test_unattachable_rows_are_quarantined_and_a_rebuild_starts_the_stream_over(spark, tmp_path):
     feed = arriving(THIRD_PIECE | {"method_id": 9}, THIRD_PIECE, THIRD_PIECE, THIRD_PIECE | {"contract_id": None})
     tables = write_tables(tmp_path / "in", **seed.TABLES, feed=feed)
     assert rows(streams.stream_graph_insert(spark, tables, target=tmp_path / "out"), "feed_id") == [(2,)]
@@ -67,6 +68,9 @@ def test_unattachable_rows_are_quarantined(spark, tmp_path):
     assert rows(store.read("feed_quarantine"), "feed_id", "fault") == [(1, "unknown_method"), (4, "no_id")]
     assert store.read("edges").count() == 33
 
+    rebuild_graph(spark, tables, target=tmp_path / "out")
+    assert rows(streams.stream_graph_insert(spark, tables, target=tmp_path / "out", deliveries=1), "feed_id") == [(2,)]
+
 
 def test_old_contracts_are_let_go_and_late_ones_backfilled(spark, tmp_path):
     feed = arriving(
@@ -104,6 +108,6 @@ def test_live_alerts_let_state_go_once_the_watermark_has_passed(spark, tmp_path)
     )
     alerts = streams.stream_live_split_alerts(spark, write_tables(tmp_path / "in", feed=feed), target=tmp_path / "out")
     assert rows(alerts, "contract_id_1", "contract_id_2") == [("as late as a partner can be", "early")]
-    checkpoint = tmp_path / "out" / "streams" / "live_split_alerts" / "checkpoint"
-    state = spark.read.format("statestore").option("joinSide", "left").load(str(checkpoint))
+    workspace = Store(spark, tmp_path / "out").workspace("live_split_alerts_stream")
+    state = spark.read.format("statestore").option("joinSide", "left").load(f"{workspace}/checkpoint")
     assert rows(state, "value.contract_id_1") == [("years later",)]
