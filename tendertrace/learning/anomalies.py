@@ -9,7 +9,7 @@ and no hand-set weights are needed.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendertrace.execution import concurrently, pin
+from tendertrace.execution import concurrently, pin, pin_as_table
 from tendertrace.functions.values import just_under, share
 from tendertrace.model import THRESHOLD, WINDOW_DAYS, Amount, Graph
 from tendertrace.operators.bidding import entries, linked_entries
@@ -42,7 +42,7 @@ def warning_signs(
         bids.sparkSession,
         lambda: pin(_contract_signs(graph, threshold, days)),
         lambda: pin(count_links(ties)),
-        lambda: pin(_bid_signs(pin(entries(bids)), ties)),
+        lambda: pin(_bid_signs(pin_as_table(entries(bids)), ties)),
     )
     signs = graph.suppliers.select("supplier_id", "supplier")
     for table in figures:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.execution import concurrently, pin, pin_as_table, pin_step
-from tendertrace.operators.joins import among, common_items, grid_join, lookup, union_all
+from tendertrace.operators.joins import among, common_items, lookup, shared_holdings, union_all
 from tendertrace.operators.links import ENDS, both_ways, shared_seats
 from tendertrace.operators.pairing import match, smaller_first
 from tendertrace.operators.ranking import number_rows, top_per_group
@@ -40,7 +40,8 @@ def bid_rotation(
         lambda: pin_as_table(shared_seats(suppliers, partners)),
     )
     contenders = among(dated, seats.select("supplier_id").distinct(), ["supplier_id"])
-    seated = pin(grid_join(_set_largest_aside(contenders, min_tenders).drop("aside"), seats, ["supplier_id"]))
+    contenders = _set_largest_aside(contenders, min_tenders).drop("aside")
+    seated = pin(shared_holdings(contenders, seats, "tender_id", "partner_id"))
     meetings = match(seated.where("won"), seated.where("NOT won"), ["tender_id", "partner_id"])
     rivals = smaller_first(meetings.where("root_1 <> root_2"), "supplier_id").selectExpr(*ENDS).distinct()
 
@@ -68,7 +69,7 @@ def bid_rotation(
 def linked_entries(entered: DataFrame, ties: DataFrame) -> DataFrame:
     """The `entries` with a linked rival, and in ``n_links`` how many of the tender's bidders those are."""
     # Each tender gets hubs of its own, which only its bidders are in.
-    within_tenders = grid_join(entered, ties, ["supplier_id"]).selectExpr(
+    within_tenders = shared_holdings(entered, ties, "tender_id", "hub").selectExpr(
         "struct(tender_id, supplier_id, won) AS entry", "to_json(array(tender_id, hub)) AS hub", "inside", "facing"
     )
     return count_links(prune(within_tenders), "entry").select("entry.*", "n_links")
@@ -76,7 +77,7 @@ def linked_entries(entered: DataFrame, ties: DataFrame) -> DataFrame:
 
 def linked_bidders(bids: DataFrame, ties: DataFrame) -> DataFrame:
     """The tenders in which supposed competitors are directly linked."""
-    entered = pin(entries(bids))
+    entered = pin_as_table(entries(bids))
     linked = linked_entries(entered, ties).groupBy("tender_id").agg(
         F.expr("sum(n_links) DIV 2 AS n_linked_pairs"),
         F.expr("count(*) AS n_linked_bidders"),
@@ -87,9 +88,9 @@ def linked_bidders(bids: DataFrame, ties: DataFrame) -> DataFrame:
 
 def common_owner_bidders(bids: DataFrame, owners: DataFrame) -> DataFrame:
     """Each tender and person behind two or more of its bidding companies; a ``max_depth`` over 1 means a holding."""
-    entered = pin(entries(bids))
+    entered = pin_as_table(entries(bids))
     owned = (
-        grid_join(entered, owners, ["supplier_id"])
+        shared_holdings(entered, owners, "tender_id", "owner_id")
         .groupBy("tender_id", "owner_id")
         .agg(
             F.expr("count(DISTINCT root) AS n_companies"),

@@ -9,7 +9,7 @@ from tendertrace.execution import pin
 from tendertrace.functions.tax_ids import company_root
 from tendertrace.functions.values import just_over, just_under, share, total, under
 from tendertrace.model import THRESHOLD, Amount, Graph
-from tendertrace.operators.joins import among, grid_join, lookup
+from tendertrace.operators.joins import among, grid_join, lookup, shared_holdings
 from tendertrace.operators.ranking import number_rows, rank_descending
 
 
@@ -132,7 +132,7 @@ def cluster_concentration(graph: Graph, clusters: DataFrame) -> DataFrame:
 def owner_concentration(graph: Graph, owners: DataFrame) -> DataFrame:
     """People behind several companies that sell to one agency, and those companies' joint ``share``."""
     sales = pin(_sales(graph))
-    by_owner = grid_join(sales, owners, ["supplier_id"])
+    by_owner = shared_holdings(sales, owners, "agency_id", "owner_id")
     joint = _joint_shares(sales, by_owner, "owner_id", "count(DISTINCT root) AS n_companies")
     return joint.where("n_companies > 1").select(
         "agency_id", "owner_id", "n_companies", "n_suppliers", "n_contracts", "total_value", "share"

@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -21,7 +22,22 @@ LOW_SKEW_LIMITS = (
     (centrality, "EDGES_PER_SHARD", 3),
     (graph, "CROWD", 3),
 )
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+# On so few rows the time goes into compiling code, starting processes and opening files.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+    f" -Djdk.lang.Process.launchMechanism={'VFORK' if sys.platform == 'linux' else 'POSIX_SPAWN'}"
+)
+SMALL_DATA_SETTINGS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
 
 
 @pytest.fixture(scope="session")
@@ -30,16 +46,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        "spark.sql.shuffle.partitions": "4",
-        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "6g",
-        # On so few rows, compiling code costs more than it saves.
-        "spark.sql.codegen.wholeStage": "false",
         "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={scratch}",
         # Makes any join without a key an error.
         "spark.sql.crossJoin.enabled": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SMALL_DATA_SETTINGS | settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

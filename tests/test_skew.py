@@ -131,6 +131,16 @@ def test_a_tender_everyone_entered_counts_without_being_paired_out(spark):
     assert rows(bidding.companions(everyone.union(three))) == [(0, 1, 2), (0, 2, 2), (1, 2, 2)]
 
 
+def test_a_giant_bidder_with_many_links_is_not_multiplied_by_them(spark):
+    def beside_the_giant(name: str, offset: int) -> DataFrame:
+        members = f"explode(array(-1, id + {offset})) AS supplier_id"
+        return spark.range(HUGE).selectExpr(f"string(id) AS {name}", members)
+
+    entered = beside_the_giant("tender_id", 0).selectExpr("*", "false AS won")
+    links = beside_the_giant("hub", HUGE - 1).selectExpr("*", "true AS inside", "true AS facing")
+    assert rows(bidding.linked_entries(entered, links), "supplier_id", "n_links") == [(-1, 1), (HUGE - 1, 1)]
+
+
 def test_components_of_long_chains_take_few_steps(spark):
     two_chains = spark.range(2000).where("id <> 700").selectExpr("id AS src", "id + 1 AS dst")
     spans = connected_components(two_chains).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
