@@ -115,12 +115,16 @@ class Graph(Protocol):
     def hand_links(self) -> DataFrame:
         """Each hand-entered supplier link once, with ``src`` < ``dst``."""
 
+    @property
+    def contract_rows(self) -> DataFrame:
+        """One row per contract, with all its properties."""
+
     @property
     def dealings(self) -> DataFrame:
         """Each ``agency_id`` and ``supplier_id`` that have a contract, once."""
 
     def contracts(self, *properties: str) -> DataFrame:
-        """One row per contract: its id, its agency's, its supplier's, and ``properties``."""
+        """One row per contract: its id, its agency's, its supplier's, and only these ``properties``."""
 
 
 @dataclass(frozen=True)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.execution import concurrently, pin, pin_as_table, pin_step
+from tendertrace.functions.tax_ids import company_root
 from tendertrace.operators.joins import among, common_items, lookup, shared_holdings, union_all
-from tendertrace.operators.links import ENDS, both_ways, shared_seats
+from tendertrace.operators.links import ENDS, both_ways
 from tendertrace.operators.pairing import match, smaller_first
 from tendertrace.operators.ranking import number_rows, top_per_group
-from tendertrace.operators.ties import count_links, prune
+from tendertrace.operators.ties import count_links, partner_memberships, prune
 
 ROTATION_TENDERS = 3
 ROTATION_RATE = 0.5
@@ -34,15 +35,15 @@ def bid_rotation(
 ) -> DataFrame:
     """Suppliers with a common partner that take turns in the dated tenders exactly one of them wins."""
     dates = bids.groupBy("tender_id").agg(F.expr("min(held_on) AS held_on")).where("held_on IS NOT NULL")
-    dated, seats = concurrently(
+    dated, memberships = concurrently(
         bids.sparkSession,
         lambda: pin_as_table(lookup(entries(bids), dates, ["tender_id"], "inner")),
-        lambda: pin_as_table(shared_seats(suppliers, partners)),
+        lambda: pin_as_table(partner_memberships(suppliers, partners).withColumn("root", company_root("supplier_id"))),
     )
-    contenders = among(dated, seats.select("supplier_id").distinct(), ["supplier_id"])
+    contenders = pin(among(dated, memberships.select("supplier_id").distinct(), ["supplier_id"]))
     contenders = _set_largest_aside(contenders, min_tenders).drop("aside")
-    seated = pin(shared_holdings(contenders, seats, "tender_id", "partner_id"))
-    meetings = match(seated.where("won"), seated.where("NOT won"), ["tender_id", "partner_id"])
+    seated = pin(shared_holdings(contenders, memberships, "tender_id", "hub"))
+    meetings = match(seated.where("won AND facing"), seated.where("NOT won AND inside"), ["tender_id", "hub"])
     rivals = smaller_first(meetings.where("root_1 <> root_2"), "supplier_id").selectExpr(*ENDS).distinct()
 
     duels = (
@@ -89,12 +90,15 @@ def linked_bidders(bids: DataFrame, ties: DataFrame) -> DataFrame:
 def common_owner_bidders(bids: DataFrame, owners: DataFrame) -> DataFrame:
     """Each tender and person behind two or more of its bidding companies; a ``max_depth`` over 1 means a holding."""
     entered = pin_as_table(entries(bids))
+    companies = entered.groupBy("tender_id", company_root("supplier_id").alias("root")).agg(
+        F.expr("count(*) AS n_branches"), F.expr("bool_or(won) AS won")
+    )
     owned = (
-        shared_holdings(entered, owners, "tender_id", "owner_id")
+        shared_holdings(pin(companies), owners, "tender_id", "owner_id", "root")
         .groupBy("tender_id", "owner_id")
         .agg(
-            F.expr("count(DISTINCT root) AS n_companies"),
-            F.expr("count(*) AS n_owned_bidders"),
+            F.expr("count(*) AS n_companies"),
+            F.expr("sum(n_branches) AS n_owned_bidders"),
             F.expr("max(depth) AS max_depth"),
             F.expr("bool_or(won) AS owner_won"),
         )

@@ -129,16 +129,16 @@ def common_items(pairs: DataFrame, holdings: DataFrame, item: str) -> DataFrame:
     return among(tried, holdings.toDF("_busy", item), ["_busy", item]).select(*pairs.columns, item)
 
 
-def shared_holdings(holdings: DataFrame, memberships: DataFrame, item: str, group: str) -> DataFrame:
-    """Join pinned holdings and memberships on ``supplier_id``, to find members of a ``group`` with the same ``item``.
+def shared_holdings(
+    holdings: DataFrame, memberships: DataFrame, item: str, group: str, member: str = "supplier_id"
+) -> DataFrame:
+    """Join pinned holdings and memberships on ``member``, to find those in one ``group`` with the same ``item``.
 
     A giant's items times its groups could dwarf both inputs. So a group's busiest member
     only gets rows for the items that some other member holds too.
     """
-    active = lookup(memberships, holdings.groupBy("supplier_id").count(), ["supplier_id"], "inner")
-    busiest = pin_as_table(
-        active.groupBy(group).agg(F.expr("max_by(supplier_id, struct(count, supplier_id)) AS supplier_id"))
-    )
-    of_others = pin(grid_join(holdings, absent(memberships, busiest, busiest.columns), ["supplier_id"]))
-    tried = lookup(of_others.select(item, group).distinct(), among(memberships, busiest, busiest.columns), [group])
-    return union_all(of_others, lookup(tried, holdings, ["supplier_id", item], "inner"))
+    active = lookup(memberships, holdings.groupBy(member).count(), [member], "inner")
+    busiest = pin_as_table(active.groupBy(group).agg(F.max_by(member, F.struct("count", member)).alias(member)))
+    of_others = pin(grid_join(holdings, absent(memberships, busiest, [group, member]), [member]))
+    tried = lookup(of_others.select(item, group).distinct(), among(memberships, busiest, [group, member]), [group])
+    return union_all(of_others, lookup(tried, holdings, [member, item], "inner"))

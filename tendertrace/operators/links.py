@@ -12,7 +12,7 @@ from tendertrace.functions.tax_ids import company_root, is_company, tax_digits
 from tendertrace.functions.text import word_key
 from tendertrace.operators.addresses import supplier_sites
 from tendertrace.operators.joins import among, grid_join, with_figures
-from tendertrace.operators.pairing import match, pairs_across, pairs_within
+from tendertrace.operators.pairing import match, pairs_across, pairs_within, side, smaller_first
 
 # House numbers at most this far apart are neighbours.
 NEAR_GAP = 2
@@ -68,11 +68,8 @@ def near_address_links(suppliers: DataFrame, registry: DataFrame, max_gap: int =
         raise ValueError(f"max_gap must be 1 or more, not {max_gap}.")
     doors = pin(numbered_doors(supplier_sites(suppliers, registry)))
     asking = doors.selectExpr("*", f"explode(sequence(1L, {max_gap})) AS gap").withColumn("door", F.expr("door + gap"))
-    return match(asking, doors, [*STREET, "door"]).selectExpr(
-        "least(supplier_id_1, supplier_id_2) AS src",
-        "greatest(supplier_id_1, supplier_id_2) AS dst",
-        "gap_1 AS number_gap",
-    )
+    pairs = match(asking, doors, [*STREET, "door"]).withColumnRenamed("gap_1", "number_gap")
+    return smaller_first(pairs, "supplier_id").selectExpr(*ENDS, "number_gap")
 
 
 def branches(suppliers: DataFrame) -> DataFrame:
@@ -86,16 +83,20 @@ def corporate_group_links(suppliers: DataFrame) -> DataFrame:
     return pairs.selectExpr(*ENDS, "root", "digits_1 = digits_2 AS same_branch")
 
 
-def shared_seats(suppliers: DataFrame, partners: DataFrame) -> DataFrame:
-    """``supplier_id``, ``root`` and ``partner_id`` for partners in two or more supplying companies."""
-    companies = branches(suppliers)
+def shared_seats(companies: DataFrame, partners: DataFrame) -> DataFrame:
+    """``root`` and ``partner_id`` for the partners in two or more of the ``companies``."""
     named = partners.where("partner_id <> ''").select("root", "partner_id")
     seats = among(named, companies.select("root").distinct(), ["root"]).distinct()
-    in_several = seats.groupBy("partner_id").count().where("count > 1")
-    return grid_join(companies, pin(among(seats, in_several, ["partner_id"])), ["root"])
+    return among(seats, seats.groupBy("partner_id").count().where("count > 1"), ["partner_id"])
 
 
 def shared_partner_links(suppliers: DataFrame, partners: DataFrame) -> DataFrame:
-    """Suppliers of different companies with ``n_partners`` direct partners in common."""
-    pairs = pairs_across(shared_seats(suppliers, partners), ["partner_id"], "root", "supplier_id")
-    return pairs.selectExpr(*ENDS).groupBy("src", "dst").agg(F.expr("count(*) AS n_partners"))
+    """Suppliers of different companies with ``n_partners`` direct partners in common.
+
+    Companies are paired first, so that their branches are not paired once per partner.
+    """
+    companies = branches(suppliers)
+    pairs = pairs_within(shared_seats(companies, partners), ["partner_id"], "root").groupBy("root_1", "root_2").count()
+    for number in (1, 2):
+        pairs = grid_join(pin(pairs), side(companies, [], number), [f"root_{number}"])
+    return smaller_first(pairs, "supplier_id").selectExpr(*ENDS, "count AS n_partners")

@@ -94,10 +94,9 @@ def address_hubs(graph: Graph, facts: DataFrame) -> DataFrame:
         F.expr("count(*) AS n_suppliers"),
         F.count_distinct(F.substring(tax_digits("supplier_id"), 1, ROOT_DIGITS)).alias("n_companies"),
     )
-    contracts = facts.select("contract_id", "agency_id", "supplier_id", "total_value")
+    contracts = facts.select("contract_id", "agency_id", "supplier_id", "total_value").distinct()
     business = (
         lookup(contracts, tenants, ["supplier_id"], "inner")
-        .distinct()
         .groupBy("address", "agency_id")
         .agg(
             F.expr("count(*) AS n"),

@@ -6,35 +6,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.execution import pin, pin_step
-from tendertrace.functions.tax_ids import COMPANY_DIGITS, PERSON_DIGITS, ROOT_DIGITS, company_root
+from tendertrace.functions.tax_ids import COMPANY_DIGITS, PERSON_DIGITS, ROOT_DIGITS
 from tendertrace.operators.joins import among, grid_join, union_all
 from tendertrace.operators.links import branches
 
 
 def ultimate_owners(suppliers: DataFrame, partners: DataFrame) -> DataFrame:
     """Each person (``owner_id``) above each supplying company, at the least ``depth``; a partner is 1."""
+    return grid_join(branches(suppliers), _owners_by_root(suppliers, partners), ["root"]).drop("root")
+
+
+def common_owners(suppliers: DataFrame, partners: DataFrame) -> DataFrame:
+    """``root``, ``owner_id`` and ``depth`` for the people above two or more supplying companies; pinned."""
+    owners = _owners_by_root(suppliers, partners)
+    return pin(among(owners, owners.groupBy("owner_id").count().where("count > 1"), ["owner_id"]))
+
+
+def _owners_by_root(suppliers: DataFrame, partners: DataFrame) -> DataFrame:
     people = partners.where(_has_digits(PERSON_DIGITS)).selectExpr("root AS company", "partner_id AS owner_id")
     holdings = partners.where(_has_digits(COMPANY_DIGITS)).selectExpr(
         "root", f"left(partner_id, {ROOT_DIGITS}) AS company", "1L AS height"
     )
-    companies = branches(suppliers)
-    roots = companies.select("root").distinct()
+    roots = branches(suppliers).select("root").distinct()
     above = union_all(
         roots.selectExpr("root", "root AS company", "0L AS height"), among(_holding_chains(holdings), roots, ["root"])
     )
-    owners = (
-        grid_join(above, people.distinct(), ["company"])
-        .groupBy("root", "owner_id")
-        .agg(F.expr("min(height) + 1 AS depth"))
-    )
-    return grid_join(companies, pin(owners), ["root"]).drop("root")
-
-
-def common_owners(suppliers: DataFrame, partners: DataFrame) -> DataFrame:
-    """The `ultimate_owners` rows, with ``root``, of the people behind two or more supplying companies; pinned."""
-    owners = pin(ultimate_owners(suppliers, partners).withColumn("root", company_root("supplier_id")))
-    in_several = owners.groupBy("owner_id").agg(F.expr("min(root) < max(root) AS several")).where("several")
-    return pin(among(owners, in_several, ["owner_id"]))
+    owners = grid_join(above, people.distinct(), ["company"]).groupBy("root", "owner_id")
+    return pin(owners.agg(F.expr("min(height) + 1 AS depth")))
 
 
 def _has_digits(count: int) -> Column:

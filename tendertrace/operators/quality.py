@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.execution import pin
+from tendertrace.execution import pin_as_table
 from tendertrace.functions.tax_ids import COMPANY_DIGITS, PERSON_DIGITS, tax_digits
 from tendertrace.functions.values import pairs_among
 from tendertrace.model import AGENCY, CONTRACT, LABELS, SUPPLIER, Graph, Node
@@ -60,10 +60,11 @@ def duplicate_supplier_ids(suppliers: DataFrame, facts: DataFrame) -> DataFrame:
     ids = suppliers.select("supplier_id", tax_digits("supplier_id").alias("tax_digits"))
     ids = ids.where(f"length(tax_digits) IN ({PERSON_DIGITS}, {COMPANY_DIGITS})")
     spellings = ids.groupBy("tax_digits").agg(F.expr("count(*) AS n_spellings")).where("n_spellings > 1")
-    twins = pin(lookup(ids, spellings, ["tax_digits"], "inner"))
+    twins = pin_as_table(lookup(ids, spellings, ["tax_digits"], "inner"))
 
-    contracts = among(facts, twins, ["supplier_id"]).groupBy("supplier_id")
-    counted = with_figures(twins, contracts.agg(F.expr("count(DISTINCT contract_id) AS n_contracts")), ["supplier_id"])
+    contracts = among(facts.select("contract_id", "supplier_id").distinct(), twins, ["supplier_id"])
+    per_spelling = contracts.groupBy("supplier_id").agg(F.expr("count(*) AS n_contracts"))
+    counted = with_figures(twins, per_spelling, ["supplier_id"])
     parties = counted.groupBy("tax_digits").agg(F.expr("sum(n_contracts) AS party_contracts"))
     return lookup(counted, parties, ["tax_digits"])
 

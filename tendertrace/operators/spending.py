@@ -68,11 +68,7 @@ def contracts_in_periods(graph: Graph, requests: DataFrame) -> DataFrame:
 
 def agency_supplier_totals(graph: Graph, agency_id: str | None = None) -> DataFrame:
     """Contracts and money per agency and supplier *name*, so namesakes merge; ties share a ``position``."""
-    totals = (
-        with_supplier_name(_of_agency(graph.contracts("total_value"), agency_id), graph)
-        .groupBy("agency_id", "supplier")
-        .agg(F.expr("count(*) AS n_contracts"), total("total_value").alias("total_value"))
-    )
+    totals = _jointly(with_supplier_name(_of_agency(_sales(graph), agency_id), graph), "supplier")
     return rank_descending(totals, ["agency_id"], "total_value", "supplier")
 
 
@@ -80,7 +76,7 @@ def multi_agency_suppliers(graph: Graph, more_than: int = 1) -> DataFrame:
     """Suppliers that serve more than ``more_than`` agencies, the widest first."""
     reach = graph.dealings.groupBy("supplier_id").agg(F.expr("count(*) AS n_agencies"))
     named = with_supplier_name(reach.where(F.col("n_agencies") > more_than), graph)
-    return named.select("supplier_id", "supplier", "n_agencies").orderBy(F.desc("n_agencies"))
+    return named.select("supplier_id", "supplier", "n_agencies").orderBy(F.desc("n_agencies"), "supplier_id")
 
 
 def _sales(graph: Graph) -> DataFrame:
@@ -99,22 +95,22 @@ def supply_concentration(graph: Graph) -> DataFrame:
     return _with_share(sales, sales)
 
 
-def _joint_shares(sales: DataFrame, grouped_sales: DataFrame, group: str, *figures: str) -> DataFrame:
-    """Groups with two or more suppliers at one agency, and their part in its spending."""
-    joint = grouped_sales.groupBy("agency_id", group).agg(
-        F.expr("count(*) AS n_suppliers"),
-        F.expr("sum(n_contracts) AS n_contracts"),
-        total("total_value").alias("total_value"),
-        *map(F.expr, figures),
+def _jointly(sales: DataFrame, group: str, *figures: str) -> DataFrame:
+    """What each ``group`` sold to each agency, with further aggregate ``figures``."""
+    return sales.groupBy("agency_id", group).agg(
+        *map(F.expr, figures), F.expr("sum(n_contracts) AS n_contracts"), total("total_value").alias("total_value")
     )
-    return _with_share(joint.where("n_suppliers > 1"), sales)
+
+
+def _company_sales(sales: DataFrame) -> DataFrame:
+    of_companies = sales.withColumn("root", company_root("supplier_id")).where("root IS NOT NULL")
+    return _jointly(of_companies, "root", "count(*) AS n_suppliers", "max(total_value) AS largest")
 
 
 def group_concentration(graph: Graph) -> DataFrame:
     """Companies selling to an agency through several branches: their joint and their largest single share."""
     sales = pin(_sales(graph))
-    by_company = sales.withColumn("root", company_root("supplier_id")).where("root IS NOT NULL")
-    groups = _joint_shares(sales, by_company, "root", "max(total_value) AS largest")
+    groups = _with_share(_company_sales(sales).where("n_suppliers > 1"), sales)
     return groups.withColumn("largest_share", share("largest", "agency_total")).selectExpr(
         "agency_id", "root", "n_suppliers", "n_contracts", "total_value", "share AS group_share", "largest_share"
     )
@@ -124,7 +120,8 @@ def cluster_concentration(graph: Graph, clusters: DataFrame) -> DataFrame:
     """Clusters with several members selling to one agency, and their joint ``share``."""
     sales = pin(_sales(graph))
     by_cluster = lookup(sales, clusters.select("supplier_id", "cluster_id"), ["supplier_id"], "inner")
-    return _joint_shares(sales, by_cluster, "cluster_id").select(
+    joint = _jointly(by_cluster, "cluster_id", "count(*) AS n_suppliers").where("n_suppliers > 1")
+    return _with_share(joint, sales).select(
         "cluster_id", "agency_id", "n_suppliers", "n_contracts", "total_value", "share"
     )
 
@@ -132,11 +129,9 @@ def cluster_concentration(graph: Graph, clusters: DataFrame) -> DataFrame:
 def owner_concentration(graph: Graph, owners: DataFrame) -> DataFrame:
     """People behind several companies that sell to one agency, and those companies' joint ``share``."""
     sales = pin(_sales(graph))
-    by_owner = shared_holdings(sales, owners, "agency_id", "owner_id")
-    joint = _joint_shares(sales, by_owner, "owner_id", "count(DISTINCT root) AS n_companies")
-    return joint.where("n_companies > 1").select(
-        "agency_id", "owner_id", "n_companies", "n_suppliers", "n_contracts", "total_value", "share"
-    )
+    by_owner = shared_holdings(pin(_company_sales(sales)), owners, "agency_id", "owner_id", "root")
+    joint = _jointly(by_owner, "owner_id", "count(*) AS n_companies", "sum(n_suppliers) AS n_suppliers")
+    return _with_share(joint.where("n_companies > 1"), sales).drop("agency_total")
 
 
 def agency_concentration(graph: Graph) -> DataFrame:
@@ -165,12 +160,8 @@ def method_spend_rollup(graph: Graph, threshold: Amount = THRESHOLD) -> DataFram
     Many more values within a tenth below the threshold than within a tenth above it
     suggest that prices are being set to avoid a tender.
     """
-    counts = {
-        "n_contracts": F.count("*"),
-        "n_under": F.count_if(under(threshold)),
-        "n_just_under": F.count_if(just_under(threshold)),
-        "n_just_over": F.count_if(just_over(threshold)),
-    }
+    bands = {"n_under": under(threshold), "n_just_under": just_under(threshold), "n_just_over": just_over(threshold)}
+    counts = {"n_contracts": F.count("*")} | {name: F.count_if(in_band) for name, in_band in bands.items()}
     per_supplier = (
         graph.contracts("method_id", "total_value")
         .groupBy("agency_id", "method_id", "supplier_id")
@@ -182,6 +173,4 @@ def method_spend_rollup(graph: Graph, threshold: Amount = THRESHOLD) -> DataFram
         total("total_value").alias("total_value"),
         *(F.expr(f"sum({name}) AS {name}") for name in counts),
     )
-    return levels.select(
-        "level", "agency_id", "method_id", "n_contracts", "n_suppliers", "total_value", *list(counts)[1:]
-    )
+    return levels.select("level", "agency_id", "method_id", "n_contracts", "n_suppliers", "total_value", *bands)

@@ -24,15 +24,15 @@ def _timeline(*also_by: str) -> WindowSpec:
     return Window.partitionBy(*PARTY_IDS, *also_by).orderBy(F.unix_date("signed_on"))
 
 
-def _count_between(count: str, timeline: WindowSpec, first: int, last: int) -> Column:
-    """The sum of a daily ``count`` from ``first`` to ``last`` days after the row's own."""
-    return F.sum(count).over(timeline.rangeBetween(first, last))
+def _sum_between(figure: str, timeline: WindowSpec, first: int, last: int) -> Column:
+    """The sum of a daily ``figure`` from ``first`` to ``last`` days after the row's own."""
+    return F.sum(figure).over(timeline.rangeBetween(first, last))
 
 
 def _pairs_closed(count: str, timeline: WindowSpec, days: int) -> Column:
     """The pairs whose later contract was signed on the row's day."""
     today = F.col(count)
-    return pairs_among(count) + today * (_count_between(count, timeline, -days, 0) - today)
+    return pairs_among(count) + today * (_sum_between(count, timeline, -days, 0) - today)
 
 
 def dealing_summary(contracts: DataFrame, threshold: Amount = THRESHOLD, days: int = WINDOW_DAYS) -> DataFrame:
@@ -50,7 +50,7 @@ def dealing_summary(contracts: DataFrame, threshold: Amount = THRESHOLD, days: i
         {
             "n_repeat_pairs": _pairs_closed("n_dated", timeline, days),
             "n_split_pairs": _pairs_closed("n_small", timeline, days),
-            "n_small_nearby": _count_between("n_small", timeline, -days, days),
+            "n_small_nearby": _sum_between("n_small", timeline, -days, days),
         }
     )
     return measured.groupBy(*PARTY_IDS).agg(
@@ -90,8 +90,8 @@ def split_rolling_totals(graph: Graph, threshold: Amount = THRESHOLD, days: int
     running = _small_per_day(graph, threshold).select(
         *PARTY_IDS,
         "signed_on",
-        _count_between("n_contracts", timeline, -days, 0).alias("n_contracts"),
-        _count_between("total_value", timeline, -days, 0).cast(TOTAL).alias("window_value"),
+        _sum_between("n_contracts", timeline, -days, 0).alias("n_contracts"),
+        _sum_between("total_value", timeline, -days, 0).cast(TOTAL).alias("window_value"),
     )
     return running.where(F.col("window_value") > threshold)
 
@@ -120,7 +120,7 @@ def parameter_sweep(
     each_threshold = f"explode(array({', '.join(f'{threshold}L' for threshold in thresholds)})) AS threshold"
     each_window = f"explode(array({', '.join(f'{days}L' for days in windows)})) AS window_days"
 
-    values = _values_with_company(small_contracts(graph, max(thresholds)), max(windows))
+    values = _pairable_values(small_contracts(graph, max(thresholds)), max(windows))
     values = values.selectExpr("*", each_threshold).where("total_value IS NULL OR total_value < threshold")
     settings = values.sparkSession.range(1).selectExpr(each_threshold).selectExpr("*", each_window)
     strict = _strict_pairs_by_gap(values).selectExpr("*", each_window).where("gap <= window_days").drop("gap")
@@ -131,7 +131,7 @@ def parameter_sweep(
     return figures.groupBy(*settings.columns).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
 
 
-def _values_with_company(contracts: DataFrame, days: int) -> DataFrame:
+def _pairable_values(contracts: DataFrame, days: int) -> DataFrame:
     """How often (``count``) each value was signed each day, for days with another contract in reach.
 
     ``recent_days`` lists the parties' signing days from ``days`` earlier up to this one.
@@ -145,7 +145,7 @@ def _values_with_company(contracts: DataFrame, days: int) -> DataFrame:
             *PARTY_IDS,
             "signed_on",
             F.collect_list("signed_on").over(timeline.rangeBetween(-days, 0)).alias("recent_days"),
-            _count_between("n", timeline, -days, days).alias("n_nearby"),
+            _sum_between("n", timeline, -days, days).alias("n_nearby"),
         )
         .where("n_nearby > 1")
     )
@@ -159,7 +159,7 @@ def _pair_figures(values: DataFrame, windows: Sequence[int]) -> DataFrame:
         F.struct(
             F.expr(f"{days}L AS window_days"),
             _pairs_closed("n", timeline, days).alias("n_pairs"),
-            _count_between("n", timeline, -days, days).alias("n_nearby"),
+            _sum_between("n", timeline, -days, days).alias("n_nearby"),
         )
         for days in windows
     )

@@ -5,19 +5,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.model import CONTRACT, PARTIES, GraphRecords
+from tendertrace.execution import pin
+from tendertrace.model import CONTRACT, PARTIES, Graph, GraphRecords
 from tendertrace.operators.addresses import enrich_addresses, enrich_from_answers
 from tendertrace.operators.cleansing import fill_amounts, type_dates
 from tendertrace.operators.links import hand_links
 from tendertrace.operators.ranking import first_per_key
-from tendertrace.operators.warehouse import WarehouseGraph, agencies
+from tendertrace.operators.warehouse import WarehouseGraph, audit_sample
 from tendertrace.sources.inputs import Inputs
 
 
 def warehouse_records(inputs: Inputs) -> GraphRecords:
     """Every dimension row and every loadable contract, values as they are and suppliers unlinked."""
     graph = WarehouseGraph(inputs)
-    return GraphRecords(graph.agencies, graph.suppliers, graph.methods, graph.attached_facts.distinct())
+    return GraphRecords(graph.agencies, graph.suppliers, graph.methods, graph.contract_rows)
 
 
 def hand_linked_records(inputs: Inputs) -> GraphRecords:
@@ -41,24 +42,29 @@ def lookup_suppliers(inputs: Inputs) -> DataFrame:
     return enrich_from_answers(named, inputs.responses)
 
 
-def registry_load(inputs: Inputs, facts: DataFrame) -> GraphRecords:
-    """The loadable ``facts``, unknown amounts as 0, with the `registry_suppliers`."""
-    contracts = fill_amounts(facts.distinct())
-    return GraphRecords(agencies(inputs.agency_units), registry_suppliers(inputs), inputs.methods, contracts)
+def sample_records(inputs: Inputs, suppliers: int, contracts: int) -> GraphRecords:
+    """The `warehouse_records` with only the contracts of the `audit_sample`."""
+    return replace(warehouse_records(inputs), contract_rows=pin(audit_sample(inputs, suppliers, contracts)))
 
 
-def lookup_load(inputs: Inputs, facts: DataFrame) -> GraphRecords:
-    """The loadable ``facts``, unknown amounts as 0, with the `lookup_suppliers`.
+def registry_load(inputs: Inputs, graph: Graph) -> GraphRecords:
+    """The contracts of ``graph``, unknown amounts as 0, with the `registry_suppliers`."""
+    return GraphRecords(graph.agencies, registry_suppliers(inputs), graph.methods, fill_amounts(graph.contract_rows))
+
+
+def lookup_load(inputs: Inputs, graph: Graph) -> GraphRecords:
+    """The contracts of ``graph``, unknown amounts as 0, with the `lookup_suppliers`.
 
     Supplier ids lose their outer spaces. Where that merges ids, the one with the most
     valuable contract names the supplier; an unknown value counts as the highest.
     """
     trimmed_id = F.trim("supplier_id")
-    leading = facts.groupBy("supplier_id").agg(F.expr("min(struct(-total_value, contract_id)) AS precedence"))
+    precedence = F.expr("min(struct(-total_value, contract_id)) AS precedence")
+    leading = graph.contracts("total_value").groupBy("supplier_id").agg(precedence)
     spellings = leading.join(lookup_suppliers(inputs), "supplier_id").withColumn("supplier_id", trimmed_id)
     suppliers = first_per_key(spellings, ["supplier_id"], ["precedence"]).drop("precedence")
-    contracts = fill_amounts(facts.distinct()).withColumn("supplier_id", trimmed_id)
-    return GraphRecords(agencies(inputs.agency_units), suppliers, inputs.methods, contracts)
+    contracts = fill_amounts(graph.contract_rows).withColumn("supplier_id", trimmed_id)
+    return GraphRecords(graph.agencies, suppliers, graph.methods, contracts)
 
 
 def feed_load(inputs: Inputs) -> GraphRecords:

@@ -6,8 +6,8 @@ memberships. A *ties* table therefore has a row per supplier and *hub*:
     supplier_id, kind, hub, inside, facing, hub_size
 
 A supplier is linked to everyone ``inside`` a hub it is ``facing``. At an address, a
-company, a partner or a hand-entered pair, every member is both. Neighbouring house
-numbers are the exception: a supplier is inside its own door and faces the doors nearby.
+company, a partner or a hand-entered pair, every member is both. With neighbouring house
+numbers, by contrast, a supplier is inside its own door and faces the doors nearby.
 ``hub_size`` counts those inside.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tendertrace.execution import concurrently, pin, pin_as_table, pin_step
 from tendertrace.model import Graph
 from tendertrace.operators.addresses import supplier_sites
-from tendertrace.operators.joins import absent, grid_join, lookup, union_all
+from tendertrace.operators.joins import absent, among, grid_join, lookup, union_all
 from tendertrace.operators.links import NEAR_GAP, STREET, branches, hand_links, numbered_doors, shared_seats
 from tendertrace.operators.ranking import first_per_key, top_per_group
 from tendertrace.sources.inputs import Inputs
@@ -28,6 +28,8 @@ KINDS = ("same_address", "near_address", "corporate_group", "shared_partner", "h
 LARGE_HUB = 256
 # So many of a supplier's large hubs are counted that way; any others are listed.
 HUBS_PER_PROFILE = 256
+# A company is treated as a chain if both its branches and its shared partners number more than this.
+CHAIN = 16
 
 
 def address_ties(graph: Graph) -> DataFrame:
@@ -38,22 +40,47 @@ def address_ties(graph: Graph) -> DataFrame:
 def all_ties(inputs: Inputs) -> DataFrame:
     """The ties of all five `KINDS`."""
     suppliers = inputs.suppliers.select("supplier_id")
-    sites, seats, by_hand = concurrently(
+    sites, by_partner, by_hand = concurrently(
         inputs.spark,
         lambda: pin(supplier_sites(suppliers, inputs.registry)),
-        lambda: pin(shared_seats(suppliers, inputs.partners)),
+        lambda: pin(partner_memberships(suppliers, inputs.partners)),
         lambda: pin(hand_links(inputs.manual_links, suppliers)),
     )
     memberships = union_all(
         _members(sites.where("address IS NOT NULL"), "same_address", "address"),
         _doors(numbered_doors(sites)),
         _members(branches(suppliers), "corporate_group", "root"),
-        _members(seats, "shared_partner", "partner_id"),
+        by_partner,
         _by_hand(by_hand),
     )
     return prune(memberships)
 
 
+def partner_memberships(suppliers: DataFrame, partners: DataFrame) -> DataFrame:
+    """The hubs through which suppliers share a partner.
+
+    Each partner is a hub, except that a chain with many partners would put every branch
+    in every one. Such a chain gets two hubs of its own: its branches face the suppliers
+    it shares any partner with, and those face its branches.
+    """
+    kind = "shared_partner"
+    companies = branches(suppliers)
+    seats = pin_as_table(shared_seats(companies, partners))
+    branched, partnered = (rows.groupBy("root").count().where(f"count > {CHAIN}") for rows in (companies, seats))
+    of_chains = among(seats, branched.join(partnered, "root"), ["root"])
+    if of_chains.isEmpty():
+        return _members(companies.join(seats, "root"), kind, "partner_id")
+
+    ordinary = companies.join(absent(seats, of_chains, seats.columns), "root")
+    related = grid_join(of_chains.toDF("chain", "partner_id"), seats, ["partner_id"]).select("chain", "root").distinct()
+    around_chains = grid_join(pin(related), companies, ["root"])
+    return union_all(
+        _members(ordinary, kind, "concat('partner ', partner_id)"),
+        _members(around_chains, kind, "concat('chain ', chain)", inside="root = chain", facing="root <> chain"),
+        _members(around_chains, kind, "concat('around ', chain)", inside="root <> chain", facing="root = chain"),
+    )
+
+
 def _members(rows: DataFrame, kind: str, name: str, inside: str = "true", facing: str = "true") -> DataFrame:
     hub = f"concat('{KINDS.index(kind)}', {name})"
     return rows.selectExpr(

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendertrace.execution import pin_as_table
 from tendertrace.model import AGENCY, METHOD, PARTIES, SAMPLE_CONTRACTS, SAMPLE_SUPPLIERS, SUPPLIER, Node
 from tendertrace.operators.addresses import supplier_sites
 from tendertrace.operators.joins import among, lookup
@@ -50,21 +51,27 @@ class WarehouseGraph:
     def hand_links(self) -> DataFrame:
         return hand_links(self._inputs.manual_links, self.suppliers)
 
-    @cached_property
-    def attached_facts(self) -> DataFrame:
-        """The fact rows whose parties are all known, copies still included."""
-        facts = self._inputs.facts
-        for party in PARTIES:
-            facts = among(facts, self.party_ids(party), [party.key])
-        return facts
+    @property
+    def contract_rows(self) -> DataFrame:
+        return self.loadable(self._inputs.facts, "*")
 
     @property
     def dealings(self) -> DataFrame:
-        return self.attached_facts.select("agency_id", "supplier_id").distinct()
+        return self.loadable(self._inputs.facts, "agency_id", "supplier_id")
 
     def contracts(self, *properties: str) -> DataFrame:
-        """Copies are dropped after the projection, so only the columns asked for are shuffled."""
-        return self.attached_facts.select("contract_id", "agency_id", "supplier_id", *properties).distinct()
+        return self.loadable(self._inputs.facts, "contract_id", "agency_id", "supplier_id", *properties)
+
+    def loadable(self, facts: DataFrame, *columns: str) -> DataFrame:
+        """The distinct ``columns`` of the fact rows whose parties are all known.
+
+        Copies go first, so they never reach a join's shuffle. If a dimension is small
+        enough to broadcast, Spark moves its check ahead on its own.
+        """
+        rows = among(facts, self.methods, [METHOD.key]).select(*columns).distinct()
+        for party in (AGENCY, SUPPLIER):
+            rows = among(rows, self.party_ids(party), [party.key])
+        return rows
 
     def party_ids(self, party: Node) -> DataFrame:
         """The ids of one dimension, each once."""
@@ -81,12 +88,14 @@ def denormalize(facts: DataFrame, agency_units: DataFrame, suppliers: DataFrame,
 def orphan_contracts(inputs: Inputs) -> DataFrame:
     """The contracts a load would drop, in full, with a status for each of their three parties."""
     graph = WarehouseGraph(inputs)
-    facts = inputs.facts
+    keys = [party.key for party in PARTIES]
+    checked = inputs.facts.select(*keys).distinct()
     for party in PARTIES:
         known = graph.party_ids(party).selectExpr(party.key, "true AS _known")
         status = f"CASE WHEN {party.key} IS NULL THEN 'missing' WHEN _known THEN 'ok' ELSE 'unknown' END"
-        facts = lookup(facts, known, [party.key]).selectExpr(*facts.columns, f"{status} AS {party.label}_status")
-    return facts.where(" OR ".join(f"{party.label}_status <> 'ok'" for party in PARTIES)).distinct()
+        checked = lookup(checked, known, [party.key]).selectExpr(*checked.columns, f"{status} AS {party.label}_status")
+    faulty = pin_as_table(checked.where(" OR ".join(f"{party.label}_status <> 'ok'" for party in PARTIES)))
+    return lookup(among(inputs.facts.distinct(), faulty, keys), faulty, keys)
 
 
 def widest_sellers(facts: DataFrame, limit: int = SAMPLE_SUPPLIERS) -> DataFrame:
@@ -105,5 +114,6 @@ def widest_sellers(facts: DataFrame, limit: int = SAMPLE_SUPPLIERS) -> DataFrame
 
 def audit_sample(inputs: Inputs, suppliers: int = SAMPLE_SUPPLIERS, contracts: int = SAMPLE_CONTRACTS) -> DataFrame:
     """The most valuable loadable contracts of the `widest_sellers`. Unknown values count as highest."""
-    chosen = among(WarehouseGraph(inputs).attached_facts, widest_sellers(inputs.facts, suppliers), ["supplier_id"])
-    return chosen.distinct().orderBy(F.desc_nulls_first("total_value"), "contract_id").limit(contracts)
+    of_sellers = among(inputs.facts, widest_sellers(inputs.facts, suppliers), ["supplier_id"])
+    loadable = WarehouseGraph(inputs).loadable(of_sellers, "*")
+    return loadable.orderBy(F.desc_nulls_first("total_value"), "contract_id").limit(contracts)

@@ -9,10 +9,16 @@ from tendertrace.storage.store import Store, Target
 
 
 def same_address_links(
-    spark: SparkSession, source: Source, *, graph_at: Target = None, target: Target = None
+    spark: SparkSession, source: Source, *, graph_at: Target = None, target: Target = None, id_prefix: str | None = None
 ) -> DataFrame:
-    """Link every two suppliers at exactly the same address, adding to the link table only new pairs."""
-    pairs = links.same_address_links(open_graph(spark, source, graph_at).addresses)
+    """Link every two suppliers at exactly the same address, adding to the link table only new pairs.
+
+    All suppliers take part, unless ``id_prefix`` singles out one load, such as the practice data.
+    """
+    addresses = open_graph(spark, source, graph_at).addresses
+    if id_prefix:
+        addresses = addresses.where(addresses["supplier_id"].startswith(id_prefix))
+    pairs = links.same_address_links(addresses)
     return Store(spark, target).insert_absent("same_address_links", pairs, ["src", "dst"])
 
 

@@ -7,14 +7,14 @@ one-row ``load_report`` table beside the graph.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendertrace.execution import concurrently, pin, pin_as_table
+from tendertrace.execution import concurrently, pin_as_table
 from tendertrace.functions.values import pairs_among, total
-from tendertrace.model import NODES, SAMPLE_CONTRACTS, SAMPLE_SUPPLIERS, GraphRecords
+from tendertrace.model import NODES, SAMPLE_CONTRACTS, SAMPLE_SUPPLIERS, Graph, GraphRecords
 from tendertrace.operators import quality, staging
 from tendertrace.operators.addresses import pending_lookups
 from tendertrace.operators.joins import lookup, union_all
 from tendertrace.operators.links import with_link_counts
-from tendertrace.operators.warehouse import WarehouseGraph, audit_sample
+from tendertrace.operators.warehouse import WarehouseGraph
 from tendertrace.sources import schemas
 from tendertrace.sources.inputs import Inputs, Source, open_inputs
 from tendertrace.storage import graph as stored
@@ -45,7 +45,7 @@ _CONTRACT_COLUMNS = (
 def load_graph_registry(spark: SparkSession, source: Source, *, target: Target = None) -> DataFrame:
     """Load the whole warehouse with registry addresses; return each stored contract with its parties."""
     inputs = _verified(spark, source, schemas.REGISTRY)
-    records = staging.registry_load(inputs, WarehouseGraph(inputs).attached_facts)
+    records = staging.registry_load(inputs, WarehouseGraph(inputs))
     return _contracts_with_parties(_load(Store(spark, target), records))
 
 
@@ -59,7 +59,7 @@ def load_sample_registry(
 ) -> DataFrame:
     """Load the most valuable contracts of the widest-selling suppliers, with registry addresses."""
     inputs = _verified(spark, source, schemas.REGISTRY)
-    records = staging.registry_load(inputs, audit_sample(inputs, suppliers, contracts))
+    records = staging.registry_load(inputs, staging.sample_records(inputs, suppliers, contracts))
     return _contracts_with_parties(_load(Store(spark, target), records)).drop("unit_code", "method", "subject")
 
 
@@ -69,7 +69,7 @@ def load_graph_lookups(spark: SparkSession, source: Source, *, target: Target =
     The stored companies that were never looked up are written to ``pending_lookups``.
     """
     inputs = _verified(spark, source, schemas.RESPONSES)
-    records = staging.lookup_load(inputs, WarehouseGraph(inputs).attached_facts)
+    records = staging.lookup_load(inputs, WarehouseGraph(inputs))
     return _suppliers_with_totals(_load(Store(spark, target), records, inputs.responses))
 
 
@@ -83,7 +83,7 @@ def load_sample_lookups(
 ) -> DataFrame:
     """Load the same sample as `load_sample_registry`, with legal names and looked-up addresses."""
     inputs = _verified(spark, source, schemas.RESPONSES)
-    records = staging.lookup_load(inputs, pin(audit_sample(inputs, suppliers, contracts)))
+    records = staging.lookup_load(inputs, staging.sample_records(inputs, suppliers, contracts))
     return _suppliers_with_totals(_load(Store(spark, target), records, inputs.responses)).drop("n_agencies")
 
 
@@ -95,9 +95,9 @@ def resume_graph_load(spark: SparkSession, source: Source, *, target: Target = N
     """
     inputs = _verified(spark, source, schemas.REGISTRY)
     store = Store(spark, target)
-    facts = WarehouseGraph(inputs).attached_facts
-    records = staging.registry_load(inputs, facts)
-    batches, suppliers = concurrently(spark, lambda: _batches(facts), lambda: pin_as_table(records.suppliers))
+    graph = WarehouseGraph(inputs)
+    records = staging.registry_load(inputs, graph)
+    batches, suppliers = concurrently(spark, lambda: _batches(graph), lambda: pin_as_table(records.suppliers))
     for name, belongs in batches.items():
         with store.change() as change:
             finished = change.notes.get(LOAD_BATCHES, [])
@@ -157,9 +157,10 @@ def _suppliers_with_totals(graph: GraphRecords) -> DataFrame:
     return suppliers.select(*graph.suppliers.columns, "n_contracts", "n_agencies", "total_value", "n_links")
 
 
-def _batches(facts: DataFrame) -> dict[str, Column]:
+def _batches(graph: Graph) -> dict[str, Column]:
     """Each batch's name and filter, in loading order. Ranges, unlike ``year()``, reach the scan."""
-    years = [row.year for row in facts.selectExpr("year(published_on) AS year").distinct().collect()]
+    published = graph.contracts("published_on").selectExpr("year(published_on) AS year")
+    years = [row.year for row in published.distinct().collect()]
     batches = {
         str(year): F.expr(f"published_on BETWEEN make_date({year}, 1, 1) AND make_date({year}, 12, 31)")
         for year in sorted(year for year in years if year is not None)

@@ -106,10 +106,11 @@ def upsert_suppliers(
     """Run the lookup load and then the registry load into one supplier table; the first to create a row fixes it."""
     inputs = open_inputs(spark, source)
     store = Store(spark, target)
-    facts = WarehouseGraph(inputs).attached_facts
+    graph = WarehouseGraph(inputs)
+    early = graph.contracts("published_on").where(F.col("published_on") < registry_since)
     loads = {
-        "lookup": (staging.lookup_suppliers(inputs), facts.where(F.col("published_on") < registry_since)),
-        "registry": (staging.registry_suppliers(inputs), facts),
+        "lookup": (staging.lookup_suppliers(inputs), early),
+        "registry": (staging.registry_suppliers(inputs), graph.dealings),
     }
     for load, (suppliers, contracts) in loads.items():
         with store.change() as change:

@@ -16,6 +16,7 @@ CSV_DIALECT = {
     "multiLine": "true",
     "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

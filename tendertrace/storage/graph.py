@@ -51,20 +51,15 @@ def rebuild(change: Change, records: GraphRecords) -> GraphRecords:
     if records.link_rows is not None:
         steps.append(partial(change.replace, HAND_LINKS, records.link_rows))
     concurrently(change.spark, *steps)
-
-    stored = read_graph(change)
-    repeated = repeated_keys(union_all(*(node_keys(stored.nodes(node), node) for node in NODES)))
-    if not repeated.isEmpty():
-        failed = key_verdicts(repeated).where("NOT passed").orderBy("label").collect()
-        raise RepeatedKeysError("Repeated keys: " + ", ".join(f"{row.n_repeated_keys} {row.label}" for row in failed))
-    return stored
+    return _checked(read_graph(change))
 
 
 def merge(change: Change, records: GraphRecords) -> GraphRecords:
     """Insert the absent contracts of ``records`` and the absent parties they name; return what is new.
 
     Whoever creates a node fixes its properties for good. A party that ``records`` does
-    not describe is created with its key alone.
+    not describe is created with its key alone. Raises `RepeatedKeysError` if two records
+    disagree about a new node.
     """
     contracts = change.insert_absent(CONTRACT.table, _clustered(records.contract_rows), [CONTRACT.key])
 
@@ -77,34 +72,53 @@ def merge(change: Change, records: GraphRecords) -> GraphRecords:
     *parties, _ = concurrently(
         change.spark, *(partial(add_parties, party) for party in PARTIES), partial(_append_edges, change, contracts)
     )
-    return GraphRecords(*parties, contracts)
+    return _checked(GraphRecords(*parties, contracts))
 
 
 def merge_suppliers(change: Change, suppliers: DataFrame) -> DataFrame:
     """Insert the absent ``suppliers`` with their address links, and return them."""
     stored = change.read(SUPPLIER.table, or_like=suppliers)
-    return _append_nodes(change, SUPPLIER, absent(suppliers, stored, [SUPPLIER.key]))
+    return _append_suppliers(change, absent(suppliers, stored, [SUPPLIER.key]))
 
 
 def insert_contracts(change: Change, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add the new contracts whose parties are stored; return the screened ``feed`` and those added."""
     graph = read_graph(change)
     screened = screen(feed, graph)
-    return screened, _append_nodes(change, CONTRACT, admitted(screened, graph))
+    return screened, _append_contracts(change, admitted(screened, graph))
+
+
+def _checked(written: GraphRecords) -> GraphRecords:
+    repeated = repeated_keys(union_all(*(node_keys(written.nodes(node), node) for node in NODES)))
+    if not repeated.isEmpty():
+        failed = key_verdicts(repeated).where("NOT passed").orderBy("label").collect()
+        raise RepeatedKeysError("Repeated keys: " + ", ".join(f"{row.n_repeated_keys} {row.label}" for row in failed))
+    return written
 
 
 def _append_nodes(change: Change, node: Node, rows: DataFrame) -> DataFrame:
+    """Append nodes of any kind with the edges or links they bring, and return them as written."""
     if node is CONTRACT:
-        written = change.append(node.table, _clustered(rows))
-        _append_edges(change, written)
-    elif node is SUPPLIER:
-        typed = rows if "person_type" in rows.columns else rows.withColumn("person_type", person_type(node.key))
-        earlier = change.read(node.table, or_like=node.conform(typed))
-        written = change.append(node.table, node.conform(typed))
-        if "address" in rows.columns:
-            _link_addresses(change, written, earlier)
-    else:
-        written = change.append(node.table, node.conform(rows))
+        return _append_contracts(change, rows)
+    if node is SUPPLIER:
+        return _append_suppliers(change, rows)
+    return change.append(node.table, node.conform(rows))
+
+
+def _append_contracts(change: Change, contracts: DataFrame) -> DataFrame:
+    written = change.append(CONTRACT.table, _clustered(contracts))
+    _append_edges(change, written)
+    return written
+
+
+def _append_suppliers(change: Change, suppliers: DataFrame) -> DataFrame:
+    if "person_type" not in suppliers.columns:
+        suppliers = suppliers.withColumn("person_type", person_type(SUPPLIER.key))
+    rows = SUPPLIER.conform(suppliers)
+    earlier = change.read(SUPPLIER.table, or_like=rows)
+    written = change.append(SUPPLIER.table, rows)
+    if "address" in suppliers.columns:
+        _link_addresses(change, written, earlier)
     return written
 
 

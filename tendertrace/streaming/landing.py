@@ -56,8 +56,8 @@ def follow(inputs: Inputs, table: Table, consume: Consumer, workspace: str, deli
 def _ranges(rows: DataFrame, sequence: str, count: int) -> Iterator[DataFrame]:
     """Cut ``rows`` into up to ``count`` consecutive ranges of about equal size; always at least one."""
     fractions = [part / count for part in range(1, count)]
-    quantiles = rows.approxQuantile(sequence, fractions, 0.1 / count) if fractions else []
-    for cut in sorted({int(quantile) for quantile in quantiles}):
+    cuts = rows.agg(F.percentile_approx(sequence, fractions)).first()[0] if fractions else None
+    for cut in sorted(set(cuts or ())):
         yield rows.where(F.col(sequence) <= cut)
         rows = rows.where(F.col(sequence) > cut)
     yield rows

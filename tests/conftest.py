@@ -16,6 +16,7 @@ LOW_SKEW_LIMITS = (
     (joins, "ESTIMATE_FROM", 1),
     (ties, "LARGE_HUB", 2),
     (ties, "HUBS_PER_PROFILE", 2),
+    (ties, "CHAIN", 1),
     (paths, "WIDE_STEP", 2),
     (paths, "LANDMARKS", 2),
     (subjects, "CROWDED_BLOCK", 2),

@@ -92,6 +92,14 @@ def test_a_rebuild_leaves_nothing_of_the_earlier_graph_and_refuses_repeated_keys
     assert store.read("methods").count() == 2
 
 
+def test_a_load_refuses_two_versions_of_one_contract(spark, tmp_path):
+    facts = [contract("C01", INSTITUTE, supplier, 1, "2026-01-01") for supplier in (ALFA, BETA)]
+    tables = write_tables(tmp_path / "in", **seed.TABLES | {"facts": facts})
+    with pytest.raises(stored.RepeatedKeysError, match="1 contract"):
+        loading.load_graph_registry(spark, tables, target=tmp_path / "out")
+    assert Store(spark, tmp_path / "out").version == 0
+
+
 def test_checks_write_verdicts_and_the_orphans_in_full(spark, tmp_path):
     orphan = contract("C99", INSTITUTE, "nobody", 1, "2026-01-01", subject="Paper")
     tables = write_tables(tmp_path / "in", **seed.TABLES | {"facts": [orphan, orphan]})

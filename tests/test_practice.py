@@ -3,6 +3,7 @@
 import pytest
 
 from tendertrace.operators import links, neighbours, spending, splitting
+from tendertrace.plans.links import same_address_links
 from tendertrace.plans.maintenance import add_practice_data
 from tendertrace.sources.practice import PLANTED_PREFIX, PREFIX, WAIVER, Sizes, practice_graph
 from tests.comparing import rows
@@ -30,9 +31,12 @@ def test_detectors_find_the_planted_pairs_and_no_others(graph, detector):
     assert rows(detector(graph), "contract_id_1", "contract_id_2", "gap_days") == planted
 
 
-def test_keys_stay_unique_beyond_four_digits_and_apart_from_real_ones(spark, seed_tables):
-    assert rows(add_practice_data(spark, seed_tables, scale=30)) == [
+def test_keys_stay_unique_beyond_four_digits_and_apart_from_real_ones(spark, seed_tables, tmp_path):
+    assert rows(add_practice_data(spark, seed_tables, target=tmp_path, scale=30)) == [
         ("", 3003, 12005, 33010, 48018),
         (PREFIX, 3000, 12000, 33000, 48000),
         (PLANTED_PREFIX, 0, 0, 3000, 3000),
     ]
+    companies = same_address_links(spark, seed_tables, graph_at=tmp_path, id_prefix=f"{PREFIX}COMPANY")
+    # One address in fifteen holds only individuals.
+    assert companies.count() == 30 * 800 * 14 // 15

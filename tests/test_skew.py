@@ -141,6 +141,13 @@ def test_a_giant_bidder_with_many_links_is_not_multiplied_by_them(spark):
     assert rows(bidding.linked_entries(entered, links), "supplier_id", "n_links") == [(-1, 1), (HUGE - 1, 1)]
 
 
+def test_a_chain_with_many_partners_is_not_multiplied_by_them(spark):
+    numbers = spark.range(1, HUGE + 1)
+    suppliers = numbers.selectExpr("explode(array(lpad(id, 14, 0), format_string('%08d000100', id))) AS supplier_id")
+    partners = numbers.selectExpr("explode(array('00000000', lpad(id, 8, 0))) AS root", "string(id) AS partner_id")
+    assert ties.partner_memberships(suppliers, partners).count() <= 5 * HUGE
+
+
 def test_components_of_long_chains_take_few_steps(spark):
     two_chains = spark.range(2000).where("id <> 700").selectExpr("id AS src", "id + 1 AS dst")
     spans = connected_components(two_chains).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
