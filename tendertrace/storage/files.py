@@ -27,8 +27,11 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         with closing(self._files.create(self._at(name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name, which must be free."""
