@@ -133,7 +133,7 @@ def _tokenizer(name: str) -> _Tokenizer:
     tokens = {number: token for token, number in definition["model"]["vocab"].items()}
     tokens |= {token["id"]: token["content"] for token in definition["added_tokens"]}
     spellings = pa.array([tokens[number] for number in range(len(tokens))], pa.large_string())
-    return _Tokenizer(Splitter(definition), Merger(definition["model"]), spellings, bool(definition["decoder"]))
+    return _Tokenizer(Splitter(definition), Merger(definition), spellings, bool(definition["decoder"]))
 
 
 @lru_cache(maxsize=1)

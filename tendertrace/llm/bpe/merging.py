@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tendertrace.llm.arrays import lists, offsets_of, ranges
+from tendertrace.llm.arrays import lists, offsets_of, positions_in, ranges
 from tendertrace.llm.words import utf8
 
 # Words are merged side by side, one merge per step. Longer words would hold up the batch and use a heap.
@@ -20,9 +20,12 @@ def byte_alphabet() -> list[str]:
 
 
 class Merger:
-    """The merge rules of a tokenizer file's ``model``."""
+    """The merge rules of a tokenizer file, and its added tokens, which are never taken apart."""
 
-    def __init__(self, model: dict):
+    def __init__(self, definition: dict):
+        model, added = definition["model"], definition["added_tokens"]
+        self._added = pa.array([token["content"] for token in added], pa.large_string())
+        self._added_ids = np.array([token["id"] for token in added], np.int64)
         ids = model["vocab"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._n_ids = max(ids.values()) + 1
@@ -38,6 +41,8 @@ class Merger:
         starts, lengths = offsets[:-1], np.diff(offsets)
         symbols = self._inner[data]
         symbols[offsets[1:] - 1] = self._last[data[offsets[1:] - 1]]
+        added = positions_in(self._added, words)
+        symbols[starts[added >= 0]], lengths[added >= 0] = self._added_ids[added[added >= 0]], 1
         short = lengths <= SHORT_WORD
         lengths[short] = self._merge_together(symbols, starts[short], lengths[short])
         for word in np.flatnonzero(~short):
