@@ -8,9 +8,9 @@ from functools import lru_cache
 
 # HTML elements by the part that they play here.
 CONTAINERS = set("article aside center details dialog div fieldset footer form header main menu nav section table".split())
-BLOCKS = CONTAINERS | set(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre summary td th tr ul".split()
-)
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = set("address blockquote caption dd dl dt figcaption figure hr li ol p pre summary td th tr ul".split())
+BLOCKS = CONTAINERS | HEADINGS | PARAGRAPHS
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = set("iframe noembed noframes noscript script style textarea title".split())
 UNSEEN = set("audio button canvas datalist label object select svg template video".split())
@@ -140,9 +140,12 @@ class _Reader:
 
         outer, depth = self.stack[-1], len(self.stack)
         step, suspect, hidden, weight = _described(tag, attributes)
+        # A heading's id repeats its words, and classes inside code only colour it.
+        suspect = suspect and not (tag in HEADINGS or self.n_open["pre"] or self.n_open["code"])
+        in_article = self.n_open["article"] > 0
         element = _Open(tag, outer.container, outer.furniture, outer.standing)
         element.unseen = outer.unseen or hidden or (suspect and tag not in BLOCKS)
-        if tag in FURNITURE and not (tag == "header" and self.n_open["article"]):
+        if (tag in FURNITURE and not (tag == "header" and in_article)) or (suspect and in_article):
             element.furniture, element.standing = depth, 0.0
         elif suspect:
             element.furniture, element.standing = depth, outer.standing * SUSPECT_WEIGHT
