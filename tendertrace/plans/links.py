@@ -13,7 +13,7 @@ def same_address_links(
 ) -> DataFrame:
     """Link every two suppliers at exactly the same address, adding to the link table only new pairs.
 
-    All suppliers take part, unless ``id_prefix`` singles out one load, such as the practice data.
+    All suppliers take part, unless ``id_prefix`` singles out some of them.
     """
     addresses = open_graph(spark, source, graph_at).addresses
     if id_prefix:

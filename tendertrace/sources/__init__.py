@@ -1 +1 @@
-"""Reading the input tables: declared schemas, warehouse exports and practice data."""
+"""The input tables: their schemas, and readers for files and databases."""
