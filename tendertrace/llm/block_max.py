@@ -1,4 +1,4 @@
-"""Exact nearest neighbours among sparse, non-negative unit vectors, by a block-max inverted index (Ding and Suel, 2011).
+"""Exact nearest neighbours among sparse, non-negative vectors, by a block-max inverted index (Ding and Suel, 2011).
 
 Each term's postings are cut at fixed ranges of examples, the blocks, and each piece knows its largest
 weight. Those maxima bound the cosine of everything in a block, so blocks are scored in order of their
@@ -15,7 +15,9 @@ BLOCK_SIZE = 64
 class BlockMaxIndex:
     """Built from parallel arrays, with one entry for each term of each example."""
 
-    def __init__(self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, block_size: int = BLOCK_SIZE):
+    def __init__(
+        self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, block_size: int = BLOCK_SIZE
+    ):
         order = np.lexsort((examples, terms))
         self._block_size = block_size
         self._n_blocks = examples.max(initial=0) // block_size + 1
@@ -30,7 +32,7 @@ class BlockMaxIndex:
         self._first_piece = np.searchsorted(piece_term, np.arange(n_terms + 1))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of the highest cosine above 0, best first and the lower number on a tie, and the cosines."""
+        """The ``k`` examples of the highest cosine above 0, best first and by number on a tie, and the cosines."""
         n_pieces = self._first_piece[terms + 1] - self._first_piece[terms]
         pieces, factors = ranges(self._first_piece[terms], n_pieces), np.repeat(weights, n_pieces)
         blocks = self._piece_block[pieces]
@@ -49,7 +51,9 @@ class BlockMaxIndex:
                 waiting = waiting[bounds[waiting] >= cosines[-1]]
         return examples, cosines
 
-    def _score(self, visited: np.ndarray, blocks: np.ndarray, pieces: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _score(
+        self, visited: np.ndarray, blocks: np.ndarray, pieces: np.ndarray, factors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The examples of the visited blocks that share a term with the query, and their cosines."""
         turn = np.full(self._n_blocks, -1)
         turn[visited] = np.arange(len(visited))

@@ -65,7 +65,9 @@ def compile_lexicon(docs: DataFrame, codec: Codec, max_words: int = LEXICON_WORD
         .where("uses > 1")
     )
     frequent = counts.where(F.col("uses") > _most_uses_left_out(counts, max_words)).select("word")
-    merged = with_computed(frequent, "word", "ids array<int>", lambda words: [_tokenizer(codec.tokenizer).merger.encode(words)])
+    merged = with_computed(
+        frequent, "word", "ids array<int>", lambda words: [_tokenizer(codec.tokenizer).merger.encode(words)]
+    )
     lexicon = Lexicon.compile(dict(merged.collect()))
     return Codec(codec.tokenizer, distribute(docs.sparkSession, lexicon.to_bytes(), ".arrow"))
 

@@ -16,7 +16,9 @@ from tendertrace.llm.words import code_points, cut, per_byte, starts_character,
 # The steps of a tokenizer file that this module reproduces.
 ENDINGS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 WORD_PATTERN = "|".join(ENDINGS) + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+NORMALIZERS = [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}
+]
 PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},

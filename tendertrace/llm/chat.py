@@ -68,7 +68,9 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 def _messages(turns: DataFrame) -> DataFrame:
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
-    filled = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", role.alias("role"), text_of("text").alias("text"))
+    filled = turns.where("conv_id IS NOT NULL").select(
+        "conv_id", "turn", role.alias("role"), text_of("text").alias("text")
+    )
     speaker = F.nullifzero(F.array_position(F.lit(list(SPEAKING_ORDER)), F.col("role")))
     place = F.struct(
         F.isnull("turn").alias("unnumbered"),
@@ -88,7 +90,9 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     places = _messages(turns).select("conv_id", "place").distinct()
     counted = places.withColumn("n_turns", F.count("*").over(so_far))
-    hashes = (F.bit_xor(F.xxhash64(F.lit(name), "n_turns", "place.digest")).over(so_far).alias(name) for name in PREFIX[1:])
+    hashes = (
+        F.bit_xor(F.xxhash64(F.lit(name), "n_turns", "place.digest")).over(so_far).alias(name) for name in PREFIX[1:]
+    )
     return counted.select("conv_id", "n_turns", *hashes, F.lead("n_turns").over(in_order).isNull().alias("is_whole"))
 
 

@@ -29,7 +29,8 @@ WORD_BYTES = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 WINDOW = 10
 # A benchmark is broadcast in blocks of at most this size, with one pass over the documents for each.
 BLOCK_BYTES = 16 << 20
-OVERLAP = "n_words long, longest_match long, longest_start long, spans array<struct<start long, end long, item_id string>>"
+SPAN = "struct<start long, end long, item_id string>"
+OVERLAP = f"n_words long, longest_match long, longest_start long, spans array<{SPAN}>"
 
 
 def find_overlaps(

@@ -95,7 +95,10 @@ def secret_spans(spark: SparkSession, source: str) -> DataFrame:
     by_rule = F.filter("secrets", lambda span: span["kind"] != CANDIDATE.kind)
     return find_secrets(docs, RandomnessModel.fit(labelled_samples(docs))).select(
         "doc_id",
-        *(F.expr(f"bigint(size(filter(secrets, span -> span.kind = '{rule.kind}'))) AS n_{rule.kind}") for rule in RULES),
+        *(
+            F.expr(f"bigint(size(filter(secrets, span -> span.kind = '{rule.kind}'))) AS n_{rule.kind}")
+            for rule in RULES
+        ),
         _digest(written(by_rule), ",").alias("base_sha256"),
         F.array_join(written(F.col("secrets")), ",").alias("spans"),
     )
@@ -117,7 +120,9 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or repetitive, and whether all the rules keep it."""
     docs = read_table(spark, source, "documents").select("doc_id", "text")
-    judged = quality.apply_rules(docs, quality.order_rules(quality.RULES, quality.estimate_rules(docs)), QUALITY_MEASURES)
+    judged = quality.apply_rules(
+        docs, quality.order_rules(quality.RULES, quality.estimate_rules(docs)), QUALITY_MEASURES
+    )
     # These two rules read only measures that are columns here.
     base_failed = quality.TOO_SHORT.rejects(judged) | quality.REPETITIVE.rejects(judged)
     return judged.select("doc_id", *QUALITY_MEASURES, base_failed.alias("base_failed"), "kept")

@@ -62,7 +62,9 @@ class LanguageModel:
         number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
 
         words = with_computed(sample, "text", "words array<string>", lambda texts: [_words(texts)])
-        word_counts = words.select(number.alias("language"), F.explode("words").alias("word")).groupBy("language", "word").count()
+        word_counts = words.select(
+            number.alias("language"), F.explode("words").alias("word")
+        ).groupBy("language", "word").count()
         grams = [f"grams_{n}" for n in GRAM_LENGTHS]
         with_grams = with_computed(
             word_counts,
@@ -98,7 +100,9 @@ class LanguageModel:
         unscored = np.arange(len(words))
         for n, level in zip((None, *GRAM_LENGTHS), self.levels):
             pending = words.take(unscored)
-            groups = character_grams(pending, n) if n else pa.LargeListArray.from_arrays(np.arange(len(pending) + 1), pending)
+            groups = character_grams(pending, n) if n else pa.LargeListArray.from_arrays(
+                np.arange(len(pending) + 1), pending
+            )
             means, known = level.mean_gains(groups, len(self.languages))
             gains[:, unscored] = means.T
             unscored = unscored[~known]
@@ -125,5 +129,9 @@ def _frequencies(counts: pa.Table) -> Frequencies:
     language, count = counts["language"].to_numpy(), counts["count"].to_numpy()
     total = np.bincount(language, count, 1)
     gain = np.log(count / total[language] * total.max() / UNSEEN_COUNT)
-    entries = pa.record_batch({"language": language.astype(np.int32), "gain": gain.astype(np.float32)}).to_struct_array()
-    return Frequencies(features, pa.LargeListArray.from_arrays(np.searchsorted(feature, np.arange(len(features) + 1)), entries))
+    entries = pa.record_batch(
+        {"language": language.astype(np.int32), "gain": gain.astype(np.float32)}
+    ).to_struct_array()
+    return Frequencies(
+        features, pa.LargeListArray.from_arrays(np.searchsorted(feature, np.arange(len(features) + 1)), entries)
+    )

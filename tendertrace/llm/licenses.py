@@ -21,7 +21,18 @@ from tendertrace.operators.joins import lookup
 MIN_COSINE = 0.7
 UNRECOGNISED = "NOASSERTION"
 # Parts of words of which every licence notice has at least one.
-CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain", "gpl", "cc by", "cc-by", "cc0")
+CUES = (
+    "licen",
+    "copyright",
+    "rights reserved",
+    "permission",
+    "redistribut",
+    "public domain",
+    "gpl",
+    "cc by",
+    "cc-by",
+    "cc0",
+)
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?\z"
 TERM = r"[0-9]+(?:\.[0-9]+)?|[a-z][a-z0-9]*"
 COMMENT_LINE = r"^\s*(#|//|/\*|\*|--|;)"
@@ -56,7 +67,9 @@ def scan_licenses(
     )
     governing = _nearest_above(scanned.select("directory").dropna().distinct(), license_files)
 
-    own = F.struct(F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"), "cosine", F.col("path").alias("license_path"))
+    own = F.struct(
+        F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"), "cosine", F.col("path").alias("license_path")
+    )
     origin = F.when(F.col("is_license_file"), "license_file").when(F.isnotnull("license"), "notice")
     return (
         lookup(lookup(scanned.drop("passages"), stated, ["digest"]), pin_as_table(governing), ["directory"])
@@ -125,7 +138,9 @@ def _best_matches(passages: DataFrame, vectors: DataFrame) -> DataFrame:
     idf = F.broadcast(vectors.select("term", "idf").distinct())
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
     normed = terms.join(idf, "term", "left").select(
-        "passage_id", "term", (weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("passage_id")))).alias("own")
+        "passage_id", "term", (
+            weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("passage_id")))
+        ).alias("own")
     )
     return (
         normed.join(F.broadcast(vectors), "term")

@@ -50,7 +50,9 @@ class RandomnessModel:
         """Learn from rows of ``token`` and boolean ``is_random``. Nulls are skipped; without rows all scores are 0."""
         steps = samples.dropna(subset="is_random").select("is_random", F.explode(_transitions(F.col("token"))))
         counts = steps.groupBy(*steps.columns).count().collect()
-        random, ordinary = (_smoothed({step: n for label, step, n in counts if label == kind}) for kind in (True, False))
+        random, ordinary = (
+            _smoothed({step: n for label, step, n in counts if label == kind}) for kind in (True, False)
+        )
         return cls(tuple(round(MILLIBITS * math.log2(p / q)) for p, q in zip(random, ordinary)))
 
     def bits(self, token: Column) -> Column:
@@ -60,7 +62,9 @@ class RandomnessModel:
         return total / MILLIBITS
 
 
-def labelled_samples(docs: DataFrame, max_docs: int = 2000, max_chars: int = 1_000_000, text: str = "text") -> DataFrame:
+def labelled_samples(
+    docs: DataFrame, max_docs: int = 2000, max_chars: int = 1_000_000, text: str = "text"
+) -> DataFrame:
     """Training rows for a corpus that has no labelled secrets, from a sample of at most that many texts and characters.
 
     Runs of the corpus's own words, and of `CODE_WORDS`, written in the usual identifier styles are the
@@ -91,7 +95,9 @@ def _transitions(token: Column) -> Column:
     """The number of each step from one state of a token to the next."""
 
     def steps(states: Column) -> Column:
-        return F.transform(states, lambda state, place: F.coalesce(F.get(states, place - 1), F.lit(0)) * len(STATES) + state)
+        return F.transform(
+            states, lambda state, place: F.coalesce(F.get(states, place - 1), F.lit(0)) * len(STATES) + state
+        )
 
     characters = F.filter(F.split(token, ""), lambda character: character != "")
     return let(F.transform(characters, lambda character: F.position(character, F.lit(ALPHABET))), steps)

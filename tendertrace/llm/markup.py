@@ -7,7 +7,9 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 
 # HTML elements by the part that they play here.
-CONTAINERS = set("article aside center details dialog div fieldset footer form header main menu nav section table".split())
+CONTAINERS = set(
+    "article aside center details dialog div fieldset footer form header main menu nav section table".split()
+)
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = set("address blockquote caption dd dl dt figcaption figure hr li ol p pre summary td th tr ul".split())
 BLOCKS = CONTAINERS | HEADINGS | PARAGRAPHS
@@ -16,7 +18,15 @@ RAW_TEXT = set("iframe noembed noframes noscript script style textarea title".sp
 UNSEEN = set("audio button canvas datalist label object select svg template video".split())
 FURNITURE = set("aside dialog footer header menu nav".split())
 # The open elements that each element ends without an end tag.
-ENDS_OPEN = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",), "a": ("a",)}
+ENDS_OPEN = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("tr",),
+    "a": ("a",),
+}
 
 # Words in a class, id or role that mark what surrounds an article.
 FURNITURE_WORDS = set(
@@ -27,8 +37,13 @@ FURNITURE_WORDS = set(
 )
 
 TAG = re.compile(
-    r"""<(?:!--(?:-?>|.*?(?:-->|\Z))|(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)(?:>|\Z)|[!?][^>]*>?)""",
-    re.DOTALL,
+    r"""<(?:
+        !--(?:-?>|.*?(?:-->|\Z))                            # a comment
+      | (/?)([a-zA-Z][^\s/>]*)                              # an element's name
+        ((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)(?:>|\Z)     # and attributes, whose quotes may hold a bracket
+      | [!?][^>]*>?                                         # a declaration
+    )""",
+    re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
@@ -90,7 +105,9 @@ class Page:
         kept, done = [], 0
         for box in self.containers:
             if box.score > 0 and box.path == path:
-                kept += [text for text, furniture in self.blocks[max(box.first, done) : box.last] if furniture <= box.depth]
+                kept += [
+                    text for text, furniture in self.blocks[max(box.first, done) : box.last] if furniture <= box.depth
+                ]
                 done = max(done, box.last)
         return "\n\n".join(kept)
 

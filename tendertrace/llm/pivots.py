@@ -65,7 +65,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, cell_rows: int =
 
 def _deal(bits: Column, n_hands: int) -> Column:
     """Deal the set bits of a number in turn into ``n_hands`` masks."""
-    singles = F.filter(F.expr("transform(sequence(0, 63), n -> shiftleft(1L, n))"), lambda bit: bit.bitwiseAND(bits) != 0)
+    singles = F.filter(
+        F.expr("transform(sequence(0, 63), n -> shiftleft(1L, n))"), lambda bit: bit.bitwiseAND(bits) != 0
+    )
 
     def hand(cards: Column, number: int) -> Column:
         own = F.filter(cards, lambda _, place: place % n_hands == number)

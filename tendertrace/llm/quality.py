@@ -69,7 +69,9 @@ def order_rules(rules: Sequence[Rule], estimates: DataFrame) -> list[Rule]:
     return sorted(rules, key=lambda rule: -rates.get(rule.name, 0))
 
 
-def apply_rules(docs: DataFrame, cascade: Sequence[Rule], measures: Sequence[str] = (), text: str = "text") -> DataFrame:
+def apply_rules(
+    docs: DataFrame, cascade: Sequence[Rule], measures: Sequence[str] = (), text: str = "text"
+) -> DataFrame:
     """Add ``kept``, ``rejected_by`` (the first rule that failed, or null) and the named `Profile` counts.
 
     Those ``measures`` are taken of every text; any other is taken only of the texts that reach a rule that

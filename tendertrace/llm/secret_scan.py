@@ -25,7 +25,9 @@ class Rule:
 
 
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -45,7 +47,9 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = MIN_
     return docs.withColumn("secrets", let(text_of(text), lambda whole: _spans(whole, model, min_bits)))
 
 
-def redact_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = MIN_BITS, text: str = "text") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, model: RandomnessModel, min_bits: float = MIN_BITS, text: str = "text"
+) -> DataFrame:
     """Put `MASK` in place of each secret, once for spans that overlap or touch.
 
     All rows and other columns stay, and so does a text without secrets, null included.
@@ -76,7 +80,9 @@ def _spans(text: Column, model: RandomnessModel, min_bits: float) -> Column:
         )
 
     def named(span: Column) -> Column:
-        return F.struct(F.lit(KINDS)[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+        return F.struct(
+            F.lit(KINDS)[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
+        )
 
     by_kind = let(F.array(*(_places(_matches(text, rule)) for rule in RULES)), with_random)
     return F.transform(F.sort_array(F.flatten(F.transform(by_kind, unpacked))), named)

@@ -128,12 +128,19 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_chars:
     texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
     labelled = texts.join(F.broadcast(pin_as_table(sample_rows(known, max_examples))), "doc_id")
     sample = sample_texts(labelled, max_examples, max_chars)
-    worded = with_computed(sample, "text", "words array<string>", lambda batch: [lower_case_runs(batch, WORD_CHARACTERS)])
+    worded = with_computed(
+        sample, "text", "words array<string>", lambda batch: [lower_case_runs(batch, WORD_CHARACTERS)]
+    )
 
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - COPY_RUN, F.lit(0)))
     runs = F.transform(starts, lambda start: F.xxhash64("toxic", *(F.get("words", start + n) for n in range(COPY_RUN))))
-    signatures = {f"signature_{seed}": F.expr(f"array_min(transform(runs, run -> xxhash64(run, {seed})))") for seed in range(COPY_SEEDS)}
-    signed = worded.withColumns({"runs": runs, "example": F.xxhash64("doc_id", "toxic", "text")}).withColumns(signatures)
+    signatures = {
+        f"signature_{seed}": F.expr(f"array_min(transform(runs, run -> xxhash64(run, {seed})))")
+        for seed in range(COPY_SEEDS)
+    }
+    signed = worded.withColumns(
+        {"runs": runs, "example": F.xxhash64("doc_id", "toxic", "text")}
+    ).withColumns(signatures)
     signed = pin_as_table(signed.drop("runs"))
     kept = signed.select("example", *signatures)
     for signature in signatures:
@@ -165,7 +172,9 @@ def _telling_words(examples: DataFrame, n_clean: int, n_toxic: int, min_evidence
 
 def _with_vectors(rows: DataFrame, space: TermSpace) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(space)
-    return with_computed(rows, "text", "terms array<long>, weights array<double>", lambda texts: shared.value.vectors(texts))
+    return with_computed(
+        rows, "text", "terms array<long>, weights array<double>", lambda texts: shared.value.vectors(texts)
+    )
 
 
 def _with_idf(space: TermSpace, docs: DataFrame) -> TermSpace:
@@ -182,7 +191,9 @@ def _indexed(examples: DataFrame, space: TermSpace) -> tuple[BlockMaxIndex, np.n
     rows = (
         _with_vectors(examples, space)
         .where("size(terms) > 0")
-        .select("example", "doc_id", "toxic", "terms", "weights", F.expr("array_max(arrays_zip(weights, terms)) AS top"))
+        .select(
+            "example", "doc_id", "toxic", "terms", "weights", F.expr("array_max(arrays_zip(weights, terms)) AS top")
+        )
         .selectExpr("*", "top.terms AS top_term", "top.weights AS top_weight")
         .toArrow()
         .sort_by([(name, "ascending") for name in ("top_term", "top_weight", "example")])

@@ -38,7 +38,9 @@ def prose(seed: int, n_words: int = 80, lang: str = "aa") -> str:
 
 def documents(spark: SparkSession, texts: list[str | None], ids: list[int | None] | None = None) -> DataFrame:
     """A row for each text, numbered from 0 unless ``ids`` are given."""
-    rows = [(doc_id, text, "aa", "web", text and len(text) or 0) for doc_id, text in zip(ids or range(len(texts)), texts)]
+    rows = [
+        (doc_id, text, "aa", "web", text and len(text) or 0) for doc_id, text in zip(ids or range(len(texts)), texts)
+    ]
     return frame(spark, rows, DOCUMENTS)
 
 

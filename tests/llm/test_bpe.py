@@ -35,7 +35,9 @@ def own_ids(tokenizer_file):
     splitter, merger = Splitter(definition), Merger(definition)
 
     def ids(texts):
-        return [merger.encode(words.values).flatten().to_pylist() for words in splitter.words(pa.array(texts, pa.string()))]
+        return [
+            merger.encode(words.values).flatten().to_pylist() for words in splitter.words(pa.array(texts, pa.string()))
+        ]
 
     return ids
 
@@ -51,7 +53,9 @@ def test_splitting_and_merging_match_the_library(library, own_ids, texts):
 
 
 def test_characters_of_all_scripts_match_the_library(library, own_ids):
-    points = [*range(0x3400), *range(0x3400, 0xD800, 17), *range(0xF900, 0x20000, 3), *range(0x20000, sys.maxunicode, 997)]
+    points = [
+        *range(0x3400), *range(0x3400, 0xD800, 17), *range(0xF900, 0x20000, 3), *range(0x20000, sys.maxunicode, 997)
+    ]
     texts = ["".join(map(chr, points[start : start + 40])) for start in range(0, len(points), 40)]
     assert own_ids(texts) == library_ids(library, texts)
 
@@ -73,7 +77,9 @@ def test_lexicon_knows_exactly_its_entries(entries, others):
 
 
 def test_lexicon_shares_suffixes_and_is_mapped_without_copying(tmp_path):
-    entries = {stem + ending: [n, 10 + m] for n, stem in enumerate(("walk", "talk")) for m, ending in enumerate(("ed", "ing"))}
+    entries = {
+        stem + ending: [n, 10 + m] for n, stem in enumerate(("walk", "talk")) for m, ending in enumerate(("ed", "ing"))
+    }
     (tmp_path / "lexicon").write_bytes(Lexicon.compile(entries).to_bytes())
     lexicon = Lexicon.map_file(str(tmp_path / "lexicon"))
     # The start, one state before each of "alk", the fork, three inside the endings, the word's end and the sink.
@@ -103,7 +109,9 @@ def test_empty_table_and_odd_ids(spark, tokenizer_file):
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark, tokenizer_file, tmp_path):
-    (tmp_path / "cased.json").write_text(json.dumps(json.loads(Path(tokenizer_file).read_bytes()) | {"normalizer": None}))
+    (tmp_path / "cased.json").write_text(
+        json.dumps(json.loads(Path(tokenizer_file).read_bytes()) | {"normalizer": None})
+    )
     with pytest.raises(ValueError, match="word ends"):
         load_codec(spark, tmp_path / "cased.json")
 
@@ -111,7 +119,12 @@ def test_other_kinds_of_tokenizer_are_refused(spark, tokenizer_file, tmp_path):
 def test_job_matches_the_library_on_the_sample(spark, library, sample_tables, sample_rows):
     docs = sample_rows("documents")
     expected = {
-        (doc["doc_id"], len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids, skip_special_tokens=False)))
+        (
+            doc["doc_id"],
+            len(ids),
+            digest(" ".join(map(str, ids))),
+            digest(library.decode(ids, skip_special_tokens=False)),
+        )
         for doc, ids in zip(docs, library_ids(library, [doc["text"] for doc in docs]))
     }
     assert bag(token_digests(spark, str(sample_tables))) == dict.fromkeys(expected, 1)

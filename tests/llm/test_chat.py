@@ -16,7 +16,15 @@ def turns(spark, conversations: dict[int, list[str]]):
 
 
 def test_only_maximal_conversations_are_rendered(spark):
-    logged = {1: ["hi"], 2: ["hi", "yes"], 3: ["hi", "yes", "bye"], 4: ["hi", "no"], 5: ["hi", "no"], 6: ["h"], 7: ["yes", "hi"]}
+    logged = {
+        1: ["hi"],
+        2: ["hi", "yes"],
+        3: ["hi", "yes", "bye"],
+        4: ["hi", "no"],
+        5: ["hi", "no"],
+        6: ["h"],
+        7: ["yes", "hi"],
+    }
     chats = format_chats(turns(spark, logged))
     assert set(bag(chats.select("conv_id", "n_turns", "n_copies"))) == {(3, 3, 1), (4, 2, 2), (6, 1, 1), (7, 2, 1)}
     assert chats.where("conv_id = 4").first()["text"] == (
@@ -52,7 +60,9 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
         (2, 40, None, "first"),
     ]
     chats = format_chats(with_clashing_columns(frame(spark, rows, TURNS)), Template("", ":", ";"))
-    assert bag(chats.select("conv_id", "n_turns", "text")) == {(1, 4, "unknown:first;user:tied;assistant:;user:last;"): 1}
+    assert bag(chats.select("conv_id", "n_turns", "text")) == {
+        (1, 4, "unknown:first;user:tied;assistant:;user:last;"): 1
+    }
 
 
 def test_empty_table(spark):

@@ -42,8 +42,12 @@ def window_counter(items, window):
 
 def longest_match(text, items):
     words = words_of(text)
-    runs = {other[a:b] for other in (words_of(item) for _, item in items) for b in range(len(other) + 1) for a in range(b)}
-    length, start = max(((b - a, -a) for b in range(len(words) + 1) for a in range(b) if words[a:b] in runs), default=(0, None))
+    runs = {
+        other[a:b] for other in (words_of(item) for _, item in items) for b in range(len(other) + 1) for a in range(b)
+    }
+    length, start = max(
+        ((b - a, -a) for b in range(len(words) + 1) for a in range(b) if words[a:b] in runs), default=(0, None)
+    )
     return length, None if start is None else -start
 
 
@@ -76,7 +80,9 @@ def test_overlaps_agree_with_brute_force_however_the_benchmark_is_cut(spark, blo
 def test_ten_words_are_a_quote_and_nine_are_not(spark):
     item = [f"w{n}" for n in range(30)]
     texts = [" ".join(["x", "y", *item[4:end], "z"]).upper() for end in (13, 14, 30)]
-    rows = find_overlaps(documents(spark, texts), frame(spark, [(7, ", ".join(item))], ITEMS)).orderBy("doc_id").collect()
+    rows = find_overlaps(
+        documents(spark, texts), frame(spark, [(7, ", ".join(item))], ITEMS)
+    ).orderBy("doc_id").collect()
     assert [(row["longest_match"], [tuple(span) for span in row["spans"]]) for row in rows] == [
         (9, []),
         (10, [(2, 12, "7")]),
@@ -103,6 +109,8 @@ def test_empty_tables(spark):
 def test_job_agrees_with_brute_force_on_the_sample(spark, sample_tables, sample_rows):
     count = window_counter([(item["item_id"], item["text"]) for item in sample_rows("benchmark")], 10)
     counted = {doc["doc_id"]: count(doc["text"]) for doc in sample_rows("documents")}
-    expected = {(key, n, hit, len(items), digest(",".join(items)), hit > 0): 1 for key, (n, hit, items) in counted.items()}
+    expected = {
+        (key, n, hit, len(items), digest(",".join(items)), hit > 0): 1 for key, (n, hit, items) in counted.items()
+    }
     assert bag(benchmark_overlap(spark, str(sample_tables)).drop("longest_match", "longest_start")) == expected
     assert any(row[-1] for row in expected)

@@ -24,18 +24,38 @@ def own_text(source):
 @pytest.mark.parametrize(
     ("source", "expected"),
     [
-        ("<article><h1>A &amp; B</h1><p><b>one\n two<br><p>th<i>r</i>ee&nbsp;&#x34;<br>five</article>", "A & B\n\none two\n\nthree 4 five"),
+        (
+            "<article><h1>A &amp; B</h1><p><b>one\n two<br><p>th<i>r</i>ee&nbsp;&#x34;<br>five</article>",
+            "A & B\n\none two\n\nthree 4 five",
+        ),
         ("<head><title>t</title><style>p{}</style></head><p>a<script>x='</p>'</script>b<!-- <p>c -->", "ab"),
         ("<P TITLE='a > b'>1 < 2 &lt;p&gt;</P>", "1 < 2 <p>"),
         (f"<nav>{LONG}</nav><main><p>short</p></main><aside>{LONG}</aside><footer>{LONG}", "short"),
-        (f"<div class='cookie-notice'>{LONG}</div><article><p>a<div class='ad'>buy</div><p>b<form>c</form></article>", "a\n\nb"),
+        (
+            f"<div class='cookie-notice'>{LONG}</div>"
+            "<article><p>a<div class='ad'>buy</div><p>b<form>c</form></article>",
+            "a\n\nb",
+        ),
         (f"<article><p>post</p><section id='comments'><article><p>{LONG}</article></section></article>", "post"),
-        ("<header>site</header><article><header><h1>title</h1></header><ul><li>a<li>b</ul></article>", "title\n\na\n\nb"),
-        (f"<div class='post'><h1>title</h1><div><p>{LONG}</div></div><div><a href=x>{LONG}</a></div>", f"title\n\n{LONG}"),
+        (
+            "<header>site</header><article><header><h1>title</h1></header><ul><li>a<li>b</ul></article>",
+            "title\n\na\n\nb",
+        ),
+        (
+            f"<div class='post'><h1>title</h1><div><p>{LONG}</div></div><div><a href=x>{LONG}</a></div>",
+            f"title\n\n{LONG}",
+        ),
         ("<body class='sidebar'><form><div class='has-sidebar'><article>wrapped</article></div></form>", "wrapped"),
-        (f"<form><div class='layout sidebar-left'><div class='content'><h1>title</h1><p>{LONG}</div></div></form>", f"title\n\n{LONG}"),
+        (
+            f"<form><div class='layout sidebar-left'><div class='content'><h1>title</h1><p>{LONG}</div></div></form>",
+            f"title\n\n{LONG}",
+        ),
         ("<p>seen<span hidden>not</span><p style='display: none'>nor<p>see <a href=x>this</a>", "seen\n\nsee this"),
-        ("<article><h2 id='related-work'>Related work</h2><pre>x <span class='hljs-comment'># y</span></pre></article>", "Related work\n\nx # y"),
+        (
+            "<article><h2 id='related-work'>Related work</h2>"
+            "<pre>x <span class='hljs-comment'># y</span></pre></article>",
+            "Related work\n\nx # y",
+        ),
         ("<nav>menu</nav><div class='ad'>buy</div><article></article>", ""),
         ("</div></p>bare <a href='cut", "bare"),
         ("&#" + "9" * 5000 + ";", "�"),
@@ -51,7 +71,9 @@ def test_long_malformed_pages_take_linear_time(piece):
     own_text(piece * 50_000)
 
 
-@given(st.lists(st.sampled_from("<div> </div> <p> </p> <a> </a> <nav> <li> <svg> </svg> <h1> <article> < > ' x &".split())))
+@given(
+    st.lists(st.sampled_from("<div> </div> <p> </p> <a> </a> <nav> <li> <svg> </svg> <h1> <article> < > ' x &".split()))
+)
 def test_any_markup_gives_tidy_blocks(pieces):
     text = own_text(" ".join(pieces))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
@@ -67,12 +89,21 @@ def test_the_host_corrects_a_misleading_page(spark):
     rows += [(n, f"http://news.example/{n}", f"<section><p>other layout {n}</section>") for n in (4, 5)]
     rows += [(6, "http://news.example?x", misleading), (7, "http://alone.example/", misleading), (8, None, misleading)]
     pages = frame(spark, rows, PAGES)
-    assert [tuple(row) for row in winning_paths(pages).collect()] == [("news.example", ["body>section", "body>div.story"])]
-    assert by_id(extract_main_text(pages), "text") == [LONG] * 4 + ["other layout 4", "other layout 5", "brief", LONG, LONG]
+    assert [tuple(row) for row in winning_paths(pages).collect()] == [
+        ("news.example", ["body>section", "body>div.story"])
+    ]
+    assert by_id(extract_main_text(pages), "text") == [LONG] * 4 + [
+        "other layout 4", "other layout 5", "brief", LONG, LONG
+    ]
 
 
 def test_nulls_repeats_long_pages_and_clashing_columns(spark):
-    rows = [(None, None, None), (1, "not a url", ""), *[(2, "http://a.example", "<p>twice")] * 2, (3, "//b", "<p>x" * 50_000)]
+    rows = [
+        (None, None, None),
+        (1, "not a url", ""),
+        *[(2, "http://a.example", "<p>twice")] * 2,
+        (3, "//b", "<p>x" * 50_000),
+    ]
     result = extract_main_text(with_clashing_columns(frame(spark, rows, PAGES)))
     assert bag(result.select("page_id", "text", "host", "page")) == {
         (None, "", "mine", "mine"): 1,

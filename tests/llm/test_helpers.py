@@ -42,7 +42,9 @@ def test_invalid_utf8_reaches_python_repaired(spark):
 
 def test_samples_keep_their_bounds_and_ignore_partitioning(spark):
     varied = [("big", prose(seed, 5)) for seed in range(3000)]
-    rows = frame(spark, [*varied, *[("copies", "always the same")] * 3000, ("rare", "once")], "lang string, text string")
+    rows = frame(
+        spark, [*varied, *[("copies", "always the same")] * 3000, ("rare", "once")], "lang string, text string"
+    )
     sample = bag(sample_texts(rows, 60, 100_000, by="lang"))
     assert sorted(lang for lang, _ in sample.elements()) == ["big"] * 20 + ["copies", "rare"]
     assert sample == bag(sample_texts(rows.repartition(5), 60, 100_000, by="lang"))

@@ -24,12 +24,17 @@ def features(word, n):
 def plain_gains(word):
     for n in (None, *GRAM_LENGTHS):
         counts = [
-            Counter(part for text, label in TRAINING if label == lang for seen in text.split() for part in features(seen, n))
+            Counter(
+                part for text, label in TRAINING if label == lang for seen in text.split() for part in features(seen, n)
+            )
             for lang in sorted(SYLLABLES)
         ]
         unseen = UNSEEN_COUNT / max(count.total() for count in counts)
         if known := [part for part in features(word, n) if any(part in count for count in counts)]:
-            return [sum(math.log((count[part] / count.total() or unseen) / unseen) for part in known) / len(known) for count in counts]
+            return [
+                sum(math.log((count[part] / count.total() or unseen) / unseen) for part in known) / len(known)
+                for count in counts
+            ]
     return [0] * len(SYLLABLES)
 
 

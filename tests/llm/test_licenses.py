@@ -47,7 +47,10 @@ def test_cosine_agrees_with_plain_arithmetic(spark):
     text = "the red sun license, red and new"
 
     def vector(wording):
-        using = {term: sum(term in other.split() for _, other in templates) or len(templates) for term in re.findall(TERM, wording)}
+        using = {
+            term: sum(term in other.split() for _, other in templates) or len(templates)
+            for term in re.findall(TERM, wording)
+        }
         counts = Counter(re.findall(TERM, wording))
         weights = {term: (1 + math.log(n)) * (1 + math.log(len(templates) / using[term])) for term, n in counts.items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
@@ -77,7 +80,13 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
 
 
 def test_nulls_repeats_and_clashing_columns(spark):
-    rows = [(None, "LICENSE", MIT), (1, None, GPL), (1, None, GPL), (2, None, None), *((3, "a/b", text) for text in ODD_TEXTS)]
+    rows = [
+        (None, "LICENSE", MIT),
+        (1, None, GPL),
+        (1, None, GPL),
+        (2, None, None),
+        *((3, "a/b", text) for text in ODD_TEXTS),
+    ]
     found = bag(scan_licenses(with_clashing_columns(frame(spark, rows, FILES))).select("doc_id", "license"))
     assert found == {(None, "MIT"): 1, (1, "GPL-3.0"): 2, (2, None): 1, (3, "MIT"): len(ODD_TEXTS)}
 

@@ -26,7 +26,9 @@ def corpus(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     tables = {
         "documents": documents(spark, [*LABELLED, *PLANTED.values()], [*range(len(LABELLED)), *PLANTED]),
-        "labels": frame(spark, [(n, 1, int(n % 4 == 0)) for n in range(len(LABELLED))], "doc_id long, quality int, toxic int"),
+        "labels": frame(
+            spark, [(n, 1, int(n % 4 == 0)) for n in range(len(LABELLED))], "doc_id long, quality int, toxic int"
+        ),
         "benchmark": frame(spark, [(0, ITEM)], "item_id long, text string"),
     }
     for name, rows in tables.items():

@@ -37,7 +37,11 @@ def plain_measures(text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "é ", "a\n", "#", "\n", "\r", " ", " "]), max_size=25).map("".join), max_size=5))
+@given(
+    st.lists(
+        st.lists(st.sampled_from(["a ", "é ", "a\n", "#", "\n", "\r", " ", " "]), max_size=25).map("".join), max_size=5
+    )
+)
 def test_measures_agree_with_plain_python(texts):
     profile = Profile(pa.array(texts, pa.string()))
     assert list(zip(*(getattr(profile, name) for name in QUALITY_MEASURES))) == [plain_measures(text) for text in texts]
@@ -58,7 +62,9 @@ def test_rejected_texts_never_reach_later_rules(spark):
 
 def test_rules_are_measured_alone_and_ordered_by_rejections_per_cost(spark):
     estimates = estimate_rules(documents(spark, ["a", "b", "c c c c", prose(1)]), RULES[:2]).collect()
-    assert {row["rule"]: (row["n_tried"], row["n_rejected"]) for row in estimates} == {"too_short": (4, 3), "repetitive": (4, 1)}
+    assert {row["rule"]: (row["n_tried"], row["n_rejected"]) for row in estimates} == {
+        "too_short": (4, 3), "repetitive": (4, 1)
+    }
     assert all(row["seconds"] > 0 for row in estimates)
 
     figures = [("too_short", 10, 1.0), ("repetitive", 30, 6.0), ("symbols", 2, 0.1)]

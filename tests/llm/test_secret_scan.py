@@ -37,9 +37,27 @@ def model(spark):
 
 def test_rule_spans_agree_with_python(spark, model):
     rng = random.Random(0)
-    pieces = ["token", "PassWord", "api_key", "secret", "=", ": ", "'", " ", "\n", "\U0001f600", "é", "AKIA", "AB12CD7", "abcdef12", "ſ"]
+    pieces = [
+        "token",
+        "PassWord",
+        "api_key",
+        "secret",
+        "=",
+        ": ",
+        "'",
+        " ",
+        "\n",
+        "\U0001f600",
+        "é",
+        "AKIA",
+        "AB12CD7",
+        "abcdef12",
+        "ſ",
+    ]
     texts = ["".join(rng.choices(pieces, k=40)) for _ in range(400)]
-    texts += [*ODD_TEXTS, HEX[1:], HEX, ACCESS[:17], ACCESS[:18], "token=" + "x" * 11, f"token={ACCESS}", f"é {HEX} " * 3000]
+    texts += [
+        *ODD_TEXTS, HEX[1:], HEX, ACCESS[:17], ACCESS[:18], "token=" + "x" * 11, f"token={ACCESS}", f"é {HEX} " * 3000
+    ]
     result = find_secrets(with_clashing_columns(documents(spark, texts)), model)
     found = [[tuple(span) for span in spans if span["kind"] != "random"] for spans in by_id(result, "secrets")]
     assert found == [rule_spans(text) for text in texts]
@@ -48,7 +66,9 @@ def test_rule_spans_agree_with_python(spark, model):
 
 def test_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     rng = random.Random(1)
-    alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", string.ascii_lowercase + string.digits]
+    alphabets = [
+        string.ascii_letters + string.digits, string.ascii_uppercase + "234567", string.ascii_lowercase + string.digits
+    ]
     keys = ["".join(rng.choices(alphabets[n % 3], k=rng.randint(20, 48))) for n in range(300)]
     names = [
         *"internationalization getElementsByTagName MAX_RETRY_ATTEMPTS_ALLOWED src/main/java/org/example".split(),
@@ -61,9 +81,15 @@ def test_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
 
 
 def test_model_follows_its_labels(spark):
-    samples = frame(spark, [("abab" * 50, True), ("aabb" * 50, False), (None, True), ("zz", None)], "token string, is_random boolean")
+    samples = frame(
+        spark,
+        [("abab" * 50, True), ("aabb" * 50, False), (None, True), ("zz", None)],
+        "token string, is_random boolean",
+    )
     model = RandomnessModel.fit(samples)
-    alternating, doubled, nothing = spark.range(1).select(*(model.bits(F.lit(token)) for token in ("ababab", "aaabbb", ""))).first()
+    alternating, doubled, nothing = spark.range(1).select(
+        *(model.bits(F.lit(token)) for token in ("ababab", "aaabbb", ""))
+    ).first()
     assert doubled < nothing == 0 < alternating
 
 
@@ -91,7 +117,9 @@ def test_job_agrees_with_python_on_the_sample(spark, sample_tables, sample_rows)
     def report(doc):
         spans = rule_spans(doc["text"])
         written = ",".join("{}:{}:{}".format(*span) for span in spans)
-        return doc["doc_id"], *(sum(span[0] == kind for span in spans) for kind in PLAIN_RULES), digest(written), written
+        return doc["doc_id"], *(
+            sum(span[0] == kind for span in spans) for kind in PLAIN_RULES
+        ), digest(written), written
 
     # The sample's secrets all have a rule's shape, so the model must add nothing.
     assert bag(secret_spans(spark, str(sample_tables))) == {report(doc): 1 for doc in sample_rows("documents")}

@@ -28,7 +28,9 @@ def index_of(vectors, block_size):
 @pytest.fixture(scope="module")
 def model(spark):
     """A third of the labelled rows are near copies of one insulting text."""
-    texts = [insulting(n) if n % 5 == 0 else prose(n) for n in range(300)] + [f"{insulting(0, 400)} {n}" for n in range(150)]
+    texts = [insulting(n) if n % 5 == 0 else prose(n) for n in range(300)] + [
+        f"{insulting(0, 400)} {n}" for n in range(150)
+    ]
     labels = [(n, int(n % 5 == 0 or n >= 300)) for n in range(450)]
     odd = [(None, 1), (1, None), (2, 7), (9999, 1), *labels[:20]]
     return ToxicityModel.fit(with_clashing_columns(documents(spark, texts)), frame(spark, labels + odd, LABELS))
@@ -58,7 +60,9 @@ def test_a_much_copied_example_makes_none_of_its_plain_words_telling(model):
 
 
 def test_unseen_texts_are_judged_whole_and_with_evidence(spark, model):
-    clean, toxic = [*ODD_TEXTS, prose(0, 400), prose(900), prose(900)], [insulting(901), insulting(902, 60_000), "Fnord."]
+    clean, toxic = [*ODD_TEXTS, prose(0, 400), prose(900), prose(900)], [
+        insulting(901), insulting(902, 60_000), "Fnord."
+    ]
     docs = with_clashing_columns(documents(spark, clean + toxic))
     rows = score_toxicity(docs, model).orderBy("doc_id").collect()
     assert all(0 < row["score"] < 0.1 and row["predicted"] == 0 and not row["evidence"] for row in rows[: len(clean)])
@@ -84,7 +88,11 @@ def test_empty_table(spark):
 
 def test_job_is_accurate_on_held_out_documents(spark, sample_tables, sample_rows):
     truth = {label["doc_id"]: label["toxic"] for label in sample_rows("labels")}
-    rows = [row for row in toxicity_scores(spark, str(sample_tables)).collect() if row["held_out"] and row["doc_id"] in truth]
+    rows = [
+        row
+        for row in toxicity_scores(spark, str(sample_tables)).collect()
+        if row["held_out"] and row["doc_id"] in truth
+    ]
     flagged = [[row["predicted"] for row in rows if truth[row["doc_id"]] == label] for label in (0, 1)]
     assert np.mean(flagged[0]) <= 0.02
     assert np.mean(flagged[1]) >= 0.6
