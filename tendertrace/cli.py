@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tendertrace.model import Amount
 from tendertrace.plans.catalog import JOBS
 from tendertrace.session import build_session
-from tendertrace.sources.inputs import Inputs
+from tendertrace.sources.inputs import Inputs, read_mapping
 from tendertrace.sources.readers import CsvExport, Database, Reader
 from tendertrace.sources.schemas import LAYOUTS
 from tendertrace.storage.store import Store
@@ -76,7 +76,9 @@ def _result_options() -> argparse.ArgumentParser:
 def _input_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("source", help="folder of Parquet input tables")
-    options.add_argument("--layout", choices=LAYOUTS, default="full", help="the warehouse's column layout")
+    options.add_argument(
+        "--layout", default="full", help=f"the warehouse's names: {', '.join(LAYOUTS)}, or a JSON file of your own"
+    )
     elsewhere = options.add_mutually_exclusive_group()
     elsewhere.add_argument("--warehouse-csv", help="read the warehouse tables from this folder of CSV exports")
     elsewhere.add_argument("--warehouse-jdbc", help="read the warehouse tables from this JDBC URL")
@@ -117,6 +119,7 @@ def _warehouse(arguments: argparse.Namespace) -> Reader | None:
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    inputs = Inputs(spark, arguments.source, _warehouse(arguments), LAYOUTS[arguments.layout])
+    layout = LAYOUTS.get(arguments.layout) or read_mapping(spark, arguments.layout)
+    inputs = Inputs(spark, arguments.source, _warehouse(arguments), layout)
     options = {option.name: getattr(arguments, option.name) for option in _job_options(arguments.job)}
     return arguments.job(spark, inputs, **options)

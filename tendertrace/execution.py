@@ -66,10 +66,15 @@ def pin_step(rows: DataFrame, step: int, measure: str = "count(*)") -> tuple[Dat
     A checkpoint inherits the size estimate of its plan, and joins multiply estimates
     until planning itself crawls. Every few steps a written table resets the figure.
     """
+    return measured(pin_as_table if (step + 1) % STEPS_PER_TABLE == 0 else pin, rows, measure)
+
+
+def measured(
+    pinning: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: str = "count(*)"
+) -> tuple[DataFrame, Any]:
+    """Pin ``rows`` in the given way, and take the aggregate ``measure`` of them in the same pass."""
     observation = Observation()
-    observed = rows.observe(observation, F.expr(f"{measure} AS measure"))
-    pinned = pin_as_table(observed) if (step + 1) % STEPS_PER_TABLE == 0 else pin(observed)
-    return pinned, observation.get["measure"]
+    return pinning(rows.observe(observation, F.expr(f"{measure} AS measure"))), observation.get["measure"]
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -14,7 +14,7 @@ ANSWER_FIELDS = {
 }
 
 _ANSWER = ", ".join(f"{field}: string" for field in ANSWER_FIELDS.values())
-_ENVELOPE = f"answers array<struct<{_ANSWER}>>, closed boolean, unreadable string"
+_CLOSED = "closed boolean, unreadable string"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
 
 
@@ -27,13 +27,19 @@ def parse_answer(body: str) -> Column:
     """Parse a JSON body for `complete_answer`.
 
     Spark's parser salvages fields from cut-off text and ignores whatever follows the
-    first value. Parsing the body inside an envelope makes both defects visible.
+    first value. Parsing the body inside an envelope makes both defects visible. A crafted
+    body could close an envelope itself, but not two that end with different brackets.
     """
-    envelope = F.concat(F.lit('{"answers":['), body, F.lit('],"closed":true}'))
-    return F.from_json(envelope, _ENVELOPE, _JSON_OPTIONS)
+
+    def parsed(opening: str, closing: str, schema: str) -> Column:
+        return F.from_json(F.concat(F.lit(opening), body, F.lit(closing + ',"closed":true}')), schema, _JSON_OPTIONS)
+
+    in_list = parsed('{"answers":[', "]", f"answers array<struct<{_ANSWER}>>, {_CLOSED}")
+    return F.struct(in_list.alias("in_list"), parsed('{"answers":{"only":', "}", _CLOSED).alias("in_object"))
 
 
 def complete_answer(parsed: str) -> Column:
     """The answer's address fields, or null unless the body was exactly one JSON object."""
-    whole = f"{parsed}.closed AND {parsed}.unreadable IS NULL AND size({parsed}.answers) = 1"
-    return F.expr(f"CASE WHEN {whole} THEN get({parsed}.answers, 0) END")
+    closed = (f"{parsed}.{name}.closed AND {parsed}.{name}.unreadable IS NULL" for name in ("in_list", "in_object"))
+    answers = f"{parsed}.in_list.answers"
+    return F.expr(f"CASE WHEN {' AND '.join(closed)} AND size({answers}) = 1 THEN get({answers}, 0) END")

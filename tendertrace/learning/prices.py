@@ -1,7 +1,7 @@
 """What a purchase of its kind usually costs."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tendertrace.execution import pin
 from tendertrace.functions.text import words
 
-# Up to 4,096 terms Spark solves the regression in one pass; beyond that it iterates.
-VOCABULARY = 1000
-RIDGE = 0.01
+# Every term is hashed into one of this many features, which fixes the model's size whatever the vocabulary.
+TERM_FEATURES = 2**16
+# The penalty weighs as much as this many examples, so a term must be seen a few times to move a price.
+RIDGE_EXAMPLES = 10
+TOLERANCE = 1e-4
 # Predictions are kept within what an amount can hold.
 LOWEST, HIGHEST = 0.01, 1e16
 
@@ -25,17 +27,18 @@ def _with_terms(contracts: DataFrame) -> DataFrame:
     return contracts.withColumn("terms", F.concat(F.coalesce(words("subject"), F.array()), kinds))
 
 
-def train(contracts: DataFrame, vocabulary: int = VOCABULARY) -> PipelineModel | None:
+def train(contracts: DataFrame) -> PipelineModel | None:
     """Ridge regression of the logarithm of a positive ``total_value``; None without rows.
 
     Prices span orders of magnitude, and on that scale each term is a factor.
     """
     examples = pin(_with_terms(contracts).selectExpr("terms", "ln(total_value) AS label"))
-    if examples.isEmpty():
+    n_examples = examples.count()
+    if not n_examples:
         return None
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary, binary=True),
-        LinearRegression(regParam=RIDGE),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_FEATURES, binary=True),
+        LinearRegression(regParam=RIDGE_EXAMPLES / n_examples, standardization=False, tol=TOLERANCE, maxIter=2**31 - 1),
     ]
     return Pipeline(stages=stages).fit(examples)
 

@@ -119,6 +119,10 @@ class Graph(Protocol):
     def contract_rows(self) -> DataFrame:
         """One row per contract, with all its properties."""
 
+    @property
+    def contract_ids(self) -> DataFrame:
+        """The ``contract_id`` of each of the `contract_rows`."""
+
     @property
     def dealings(self) -> DataFrame:
         """Each ``agency_id`` and ``supplier_id`` that have a contract, once."""
@@ -147,6 +151,10 @@ class GraphRecords:
     def addresses(self) -> DataFrame:
         return self.suppliers.where("address IS NOT NULL").select("supplier_id", "address")
 
+    @property
+    def contract_ids(self) -> DataFrame:
+        return self.contract_rows.select(CONTRACT.key)
+
     @property
     def dealings(self) -> DataFrame:
         return self.contracts().select("agency_id", "supplier_id").distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tendertrace.functions.addresses import ANSWER_FIELDS, address_line, complete_answer, parse_answer
 from tendertrace.functions.tax_ids import is_company, tax_digits
 from tendertrace.functions.text import words
-from tendertrace.operators.joins import absent, lookup
+from tendertrace.operators.joins import absent, among, lookup
 from tendertrace.operators.ranking import first_per_key
 
 HTTP_OK = 200
@@ -18,12 +18,20 @@ SITE_FIELDS = ("street", "house_number", "district", "town", "state")
 
 def registry_sites(registry: DataFrame) -> DataFrame:
     """Each establishment once: ``tax_digits``, its non-null `SITE_FIELDS` and ``address``."""
-    sites = registry.selectExpr(
+    return _once_with_address(_site_fields(registry))
+
+
+def _site_fields(registry: DataFrame) -> DataFrame:
+    return registry.selectExpr(
         "concat(root, branch, check_digits) AS tax_digits",
         "trim(concat_ws(' ', street_type, street_name)) AS street",
         *(f"coalesce({field}, '') AS {field}" for field in SITE_FIELDS[1:]),
-    ).distinct()
-    return sites.withColumn("address", F.when(F.expr("street <> '' OR town <> ''"), address_line(*SITE_FIELDS)))
+    )
+
+
+def _once_with_address(sites: DataFrame) -> DataFrame:
+    located = F.expr("street <> '' OR town <> ''")
+    return sites.distinct().withColumn("address", F.when(located, address_line(*SITE_FIELDS)))
 
 
 def registry_addresses(registry: DataFrame) -> DataFrame:
@@ -31,15 +39,18 @@ def registry_addresses(registry: DataFrame) -> DataFrame:
     return registry_sites(registry).select("tax_digits", "address")
 
 
-def supplier_sites(suppliers: DataFrame, registry: DataFrame, how: str = "inner") -> DataFrame:
-    """Suppliers beside the `registry_sites` row of the very branch their id names."""
-    keyed = suppliers.withColumn("tax_digits", tax_digits("supplier_id"))
-    return lookup(keyed, registry_sites(registry), ["tax_digits"], how)
+def supplier_sites(suppliers: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each ``supplier_id`` beside the `registry_sites` row of the very branch it names.
+
+    Most of the registry is no supplier, so copies are dropped only after the join.
+    """
+    keyed = suppliers.select("supplier_id", tax_digits("supplier_id").alias("tax_digits"))
+    return _once_with_address(_site_fields(registry).join(keyed, "tax_digits"))
 
 
 def enrich_addresses(suppliers: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``in_registry`` and the registry's ``address`` to every supplier."""
-    sites = supplier_sites(suppliers, registry, "left")
+    sites = suppliers.join(supplier_sites(suppliers, registry), "supplier_id", "left")
     return sites.selectExpr(*suppliers.columns, "street IS NOT NULL AS in_registry", "address")
 
 
@@ -66,7 +77,7 @@ def company_ids(suppliers: DataFrame) -> DataFrame:
 
 def enrich_from_answers(suppliers: DataFrame, responses: DataFrame) -> DataFrame:
     """Add the looked-up ``address`` to every supplier. Only companies can have one."""
-    answers = first_answers(responses.where(is_company("tax_digits"))).select("tax_digits", "address")
+    answers = first_answers(among(responses, company_ids(suppliers), ["tax_digits"])).select("tax_digits", "address")
     keyed = suppliers.withColumn("tax_digits", tax_digits("supplier_id"))
     return lookup(keyed, answers, ["tax_digits"]).drop("tax_digits")
 

@@ -1,14 +1,12 @@
 """Signs of collusion in tenders."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.execution import concurrently, pin, pin_as_table, pin_step
+from tendertrace.execution import concurrently, pin, pin_as_table
 from tendertrace.functions.tax_ids import company_root
 from tendertrace.operators.joins import among, common_items, lookup, shared_holdings, union_all
-from tendertrace.operators.links import ENDS, both_ways
+from tendertrace.operators.links import ENDS
 from tendertrace.operators.pairing import match, smaller_first
 from tendertrace.operators.ranking import number_rows, top_per_group
 from tendertrace.operators.ties import count_links, partner_memberships, prune
@@ -16,8 +14,6 @@ from tendertrace.operators.ties import count_links, partner_memberships, prune
 ROTATION_TENDERS = 3
 ROTATION_RATE = 0.5
 COVER_WINS = 3
-COMPANION_TENDERS = 2
-CORE_COMPANIONS = 3
 
 
 def entries(bids: DataFrame) -> DataFrame:
@@ -26,14 +22,11 @@ def entries(bids: DataFrame) -> DataFrame:
     return offers.agg(F.expr("bool_or(won IS TRUE) AS won"))
 
 
-def bid_rotation(
-    bids: DataFrame,
-    suppliers: DataFrame,
-    partners: DataFrame,
-    min_tenders: int = ROTATION_TENDERS,
-    min_switch_rate: float = ROTATION_RATE,
-) -> DataFrame:
-    """Suppliers with a common partner that take turns in the dated tenders exactly one of them wins."""
+def duels(bids: DataFrame, suppliers: DataFrame, partners: DataFrame, min_tenders: int = ROTATION_TENDERS) -> DataFrame:
+    """The dated tenders that exactly one of two suppliers with a common partner won, for `bid_rotation`.
+
+    Pairs with fewer than ``min_tenders`` of them may be left out.
+    """
     dates = bids.groupBy("tender_id").agg(F.expr("min(held_on) AS held_on")).where("held_on IS NOT NULL")
     dated, memberships = concurrently(
         bids.sparkSession,
@@ -41,18 +34,24 @@ def bid_rotation(
         lambda: pin_as_table(partner_memberships(suppliers, partners).withColumn("root", company_root("supplier_id"))),
     )
     contenders = pin(among(dated, memberships.select("supplier_id").distinct(), ["supplier_id"]))
-    contenders = _set_largest_aside(contenders, min_tenders).drop("aside")
+    contenders = set_largest_aside(contenders, min_tenders).drop("aside")
     seated = pin(shared_holdings(contenders, memberships, "tender_id", "hub"))
     meetings = match(seated.where("won AND facing"), seated.where("NOT won AND inside"), ["tender_id", "hub"])
     rivals = smaller_first(meetings.where("root_1 <> root_2"), "supplier_id").selectExpr(*ENDS).distinct()
 
-    duels = (
+    return (
         common_items(rivals, dated, "tender_id")
         .join(dated.selectExpr("tender_id", "supplier_id AS src", "won AS src_won", "held_on"), ["tender_id", "src"])
         .join(dated.selectExpr("tender_id", "supplier_id AS dst", "won AS dst_won"), ["tender_id", "dst"])
         .where("src_won <> dst_won")
     )
-    turns = number_rows(duels, ["src", "dst"], ["held_on", "tender_id"])
+
+
+def bid_rotation(
+    fought: DataFrame, min_tenders: int = ROTATION_TENDERS, min_switch_rate: float = ROTATION_RATE
+) -> DataFrame:
+    """The pairs that take turns winning the `duels` they ``fought``."""
+    turns = number_rows(fought, ["src", "dst"], ["held_on", "tender_id"])
     before = turns.selectExpr("src", "dst", "position + 1 AS position", "src_won AS src_won_before")
     return (
         turns.join(before, ["src", "dst", "position"], "left")
@@ -110,7 +109,7 @@ def _fields(entered: DataFrame) -> DataFrame:
     return entered.groupBy("tender_id").agg(F.expr("count(*) AS n_bidders"))
 
 
-def _set_largest_aside(entered: DataFrame, times: int, *role: str) -> DataFrame:
+def set_largest_aside(entered: DataFrame, times: int, *role: str) -> DataFrame:
     """The entries, but for each supplier's ``times - 1`` largest tenders, which ``aside`` lists; pinned.
 
     Of ``times`` or more tenders that two suppliers share, the smallest is among the
@@ -125,13 +124,13 @@ def _set_largest_aside(entered: DataFrame, times: int, *role: str) -> DataFrame:
     return pin(rest.where("NOT array_contains(aside, tender_id)"))
 
 
-def _meeting_often(first: DataFrame, second: DataFrame, times: int, condition: str) -> DataFrame:
+def meeting_often(first: DataFrame, second: DataFrame, times: int, condition: str) -> DataFrame:
     """``src`` of the ``first`` entries and ``dst`` of the ``second`` that share ``n_met`` >= ``times`` tenders."""
     roles = union_all(
         first.selectExpr("tender_id", "supplier_id", "true AS is_first"),
         second.selectExpr("tender_id", "supplier_id", "false AS is_first"),
     )
-    rest = _set_largest_aside(roles, times, "is_first")
+    rest = set_largest_aside(roles, times, "is_first")
     met = (
         match(rest.where("is_first"), rest.where("NOT is_first"), ["tender_id"])
         .selectExpr(*ENDS, "aside_1", "aside_2")
@@ -150,7 +149,7 @@ def cover_bidders(bids: DataFrame, min_wins: int = COVER_WINS) -> DataFrame:
     """Pairs in which one supplier won ``min_wins`` or more of their shared tenders and the other none."""
     entered = pin_as_table(entries(bids))
     wins = entered.where("won")
-    beaten = pin_as_table(_meeting_often(wins, entered.where("NOT won"), min_wins, "src <> dst"))
+    beaten = pin_as_table(meeting_often(wins, entered.where("NOT won"), min_wins, "src <> dst"))
     cover_wins = wins.selectExpr("tender_id", "supplier_id AS dst", "won")
     never_winning = (
         lookup(common_items(beaten, entered, "tender_id"), cover_wins, ["tender_id", "dst"])
@@ -167,28 +166,3 @@ def cover_bidders(bids: DataFrame, min_wins: int = COVER_WINS) -> DataFrame:
         "cover_tenders",
         "n_shared / cover_tenders AS overlap",
     )
-
-
-def companions(entered: DataFrame, min_tenders: int = COMPANION_TENDERS) -> DataFrame:
-    """Pairs ``src`` < ``dst`` that entered ``n_met`` tenders together, at least ``min_tenders``."""
-    return _meeting_often(entered, entered, min_tenders, "src < dst")
-
-
-def cobidding_core(
-    bids: DataFrame, min_tenders: int = COMPANION_TENDERS, min_companions: int = CORE_COMPANIONS
-) -> DataFrame:
-    """The largest set of suppliers in which each has ``min_companions`` or more `companions`.
-
-    Suppliers with too few are peeled off, lowering their companions' counts, until none is left to peel.
-    """
-    pairs = pin_as_table(both_ways(companions(pin_as_table(entries(bids)), min_tenders)))
-    changes = pairs.selectExpr("supplier_id", "1L AS n_companions", "1L AS core_companions")
-    is_weak = f"core_companions < {min_companions}"
-    for step in count():
-        totals = changes.groupBy("supplier_id").sum().toDF(*changes.columns).where("n_companions IS NOT NULL")
-        members, n_weak = pin_step(totals, step, f"count_if({is_weak})")
-        if n_weak == 0:
-            break
-        losses = among(pairs, members.where(is_weak).selectExpr("supplier_id AS other_id"), ["other_id"])
-        changes = members.where(f"NOT {is_weak}").union(losses.selectExpr("supplier_id", "NULL", "-1L"))
-    return members

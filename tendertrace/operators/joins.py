@@ -23,10 +23,11 @@ def union_all(*parts: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash rows that are about to multiply over all partitions, which Spark would merge for being small."""
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many parts the session cuts a shuffle into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -67,7 +68,7 @@ def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFram
     """The keys that repeat on both sides and overfill a tile, with the stripes each side needs."""
 
     def stripes(side: str) -> str:
-        most = TILES_PER_PARTITION * _shuffle_partitions(left)
+        most = TILES_PER_PARTITION * shuffle_partitions(left)
         return f"least(ceil(n_{side} * {ESTIMATE_FROM} / {TILE_ROWS}), {most}) AS _{side}_stripes"
 
     return (
@@ -114,7 +115,8 @@ def common_items(pairs: DataFrame, holdings: DataFrame, item: str) -> DataFrame:
     """For each supplier pair ``(src, dst)``, a row for every ``item`` that both hold.
 
     ``holdings`` has distinct ``(supplier_id, item)`` rows. Only the items of the less
-    busy supplier are tried, so a link to a giant costs no more than any other link.
+    busy supplier are tried, so a link to a giant costs no more than any other link,
+    and the links among several giants are tiled.
     """
     holdings = holdings.select("supplier_id", item)
     sizes = holdings.groupBy("supplier_id").count()
@@ -125,7 +127,7 @@ def common_items(pairs: DataFrame, holdings: DataFrame, item: str) -> DataFrame:
         "if(_src_items <= _dst_items, src, dst) AS _quiet",
         "if(_src_items <= _dst_items, dst, src) AS _busy",
     )
-    tried = oriented.join(holdings.toDF("_quiet", item), "_quiet")
+    tried = grid_join(pin(oriented), holdings.toDF("_quiet", item), ["_quiet"])
     return among(tried, holdings.toDF("_busy", item), ["_busy", item]).select(*pairs.columns, item)
 
 

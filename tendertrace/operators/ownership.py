@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.execution import pin, pin_step
+from tendertrace.execution import pin, pin_as_table, pin_step
 from tendertrace.functions.tax_ids import COMPANY_DIGITS, PERSON_DIGITS, ROOT_DIGITS
 from tendertrace.operators.joins import among, grid_join, union_all
 from tendertrace.operators.links import branches
@@ -25,12 +25,9 @@ def common_owners(suppliers: DataFrame, partners: DataFrame) -> DataFrame:
 def _owners_by_root(suppliers: DataFrame, partners: DataFrame) -> DataFrame:
     people = partners.where(_has_digits(PERSON_DIGITS)).selectExpr("root AS company", "partner_id AS owner_id")
     holdings = partners.where(_has_digits(COMPANY_DIGITS)).selectExpr(
-        "root", f"left(partner_id, {ROOT_DIGITS}) AS company", "1L AS height"
-    )
-    roots = branches(suppliers).select("root").distinct()
-    above = union_all(
-        roots.selectExpr("root", "root AS company", "0L AS height"), among(_holding_chains(holdings), roots, ["root"])
+        "root AS company", f"left(partner_id, {ROOT_DIGITS}) AS holder"
     )
+    above = _companies_above(branches(suppliers).select("root"), pin_as_table(holdings.distinct()))
     owners = grid_join(above, people.distinct(), ["company"]).groupBy("root", "owner_id")
     return pin(owners.agg(F.expr("min(height) + 1 AS depth")))
 
@@ -39,21 +36,19 @@ def _has_digits(count: int) -> Column:
     return F.col("partner_id").rlike(rf"\A[0-9]{{{count}}}\z")
 
 
-def _holding_chains(holdings: DataFrame) -> DataFrame:
-    """Each ``company`` at its least ``height`` over each other ``root`` it holds, directly or not.
+def _companies_above(roots: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Each ``company`` at its least ``height`` over each of the ``roots``, which stand at 0 over themselves.
 
-    Each step extends the longest chains known by all the known ones, which doubles the
-    height covered. Only companies are carried up, since people and branches multiply the
-    rows, and only the least height is kept, which ends loops.
+    The walk goes up from the suppliers, so holdings that own none cost nothing. Only
+    companies are carried, since people and branches multiply the rows, and only those
+    reached for the first time lead on, which ends loops.
     """
-    chains = holdings
-    for step in count():
-        shortest = chains.where("root <> company").groupBy("root", "company").agg(F.expr("min(height) AS height"))
-        is_longest = f"height = {2**step}"
-        chains, n_longest = pin_step(shortest, step, f"count_if({is_longest})")
-        if n_longest == 0:
+    reached = roots.selectExpr("root", "root AS company", "0L AS height")
+    for height in count():
+        lowest = reached.groupBy("root", "company").agg(F.expr("min(height) AS height"))
+        reached, n_new = pin_step(lowest, height, f"count_if(height = {height})")
+        if n_new == 0:
             break
-        lower, upper = chains.where(is_longest).toDF("root", "via", "below"), chains.toDF("via", "company", "above")
-        longer = grid_join(lower, upper, ["via"]).selectExpr("root", "company", "below + above AS height")
-        chains = union_all(chains, longer)
-    return chains
+        higher = grid_join(reached.where(f"height = {height}"), holdings, ["company"])
+        reached = union_all(reached, higher.selectExpr("root", "holder AS company", "height + 1 AS height"))
+    return reached

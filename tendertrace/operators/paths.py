@@ -1,105 +1,146 @@
-"""Shortest chains of address links, for many pairs of suppliers at once.
+"""Shortest chains of links, for many pairs of suppliers at once.
 
 Every pair is searched breadth first from both ends, all pairs in the same Spark jobs.
-A search moves between *stops*: a supplier, whose hand-entered links lead on, and an
-address, whose tenants do. The two sides meet at a stop, so reaching a crowded address
-from both sides ends a search without listing its tenants.
+A search moves between *stops*, which are the hubs of `tendertrace.operators.ties`. The two
+sides meet at a hub whose members are all linked, so reaching a crowded address from both
+sides ends a search without listing its tenants. Across other hubs they meet at a supplier.
 
 A search's state has a row per pair and stop, with a *visit* for each side: the ``hops``
-and the ``trail`` of ids that reached the stop, and how many suppliers lie ``ahead`` of it
-untried.
+and the ``trail`` of ids that reached the stop, and how many moves lie ``ahead`` of it untried.
 
-The very busiest stops are *landmarks*, at which a pair's search halts. Paths through a
-landmark come from one search out of it that serves every pair, as in the highway cover
-of Farhan, Wang, Lin and McKay (EDBT 2019).
+Work that many pairs would repeat is shared. Once it would cost more than a search of the
+whole network, the busy end or stop becomes a *landmark*: pairs halt there, and one search
+out of it serves them all, as in the highway cover of Farhan, Wang, Lin and McKay (EDBT 2019).
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendertrace.execution import concurrently, pin_as_table, pin_step
+from tendertrace.execution import measured, pin, pin_as_table, pin_step
 from tendertrace.model import Graph
-from tendertrace.operators.joins import among, grid_join, lookup, union_all
-from tendertrace.operators.links import both_ways
+from tendertrace.operators.joins import absent, among, common_items, grid_join, lookup, union_all
 from tendertrace.operators.ranking import first_per_key
+from tendertrace.operators.ties import address_memberships, is_evidence
 
-# A step that tries more suppliers than this is wide. A side waits rather than take one
+# A step that tries more moves than this is wide. A side waits rather than take one
 # while the other side has a cheaper step, and one that is taken is spread over all tasks.
-WIDE_STEP = 256
-# Of the stops that make a step wide on their own, so many become landmarks.
-LANDMARKS = 16
+WIDE_STEP = 512
+# What a landmark's search costs, in moves for each membership of the network.
+LANDMARK_COST = 4
 
 _PAIR = ("origin", "target")
 _SIDES = ("out", "back")
 # A search can come back to a stop within this many hops at most, so older visits are forgotten.
-_MEMORY = 3
+_MEMORY = 4
+# A stop's name begins with its sort: a hub of mutual links, a hub that others face, or a supplier.
+_MUTUAL, _FACED, _SUPPLIER = "m", "f", "s"
+
+
+@dataclass(frozen=True)
+class _Network:
+    """``stops`` has a row per supplier and stop, and a landmark's search is reckoned at ``search_cost`` moves."""
+
+    stops: DataFrame
+    search_cost: int
+
+    @property
+    def faced(self) -> DataFrame:
+        """The stops that each ``supplier_id`` can move to, and what lies ``ahead`` of them."""
+        return self.stops.where("facing").select("supplier_id", "stop", "ahead")
+
+    @property
+    def exits(self) -> DataFrame:
+        """The suppliers worth moving on to ``via`` each stop."""
+        return self.stops.where("moves > 0").selectExpr("stop AS via", "supplier_id")
 
 
-def shortest_paths(graph: Graph, requests: DataFrame) -> DataFrame:
+def shortest_paths(memberships: DataFrame, suppliers: DataFrame, requests: DataFrame) -> DataFrame:
     """One shortest ``path`` of ids, and its ``hops``, from each request's ``supplier_id`` to its ``target_id``.
 
-    Requests whose ends are unknown or unconnected give no row. Paths may be of any length.
+    Requests whose ends are not among ``suppliers`` or are unconnected give no row. Paths may be of any length.
     """
-    stops, moves = _stops_and_moves(graph)
+    network = _network(memberships)
     asked = requests.selectExpr("request_id", "supplier_id AS origin", "target_id AS target")
     pairs = asked.select(*_PAIR).distinct()
-    ends = pairs.selectExpr(*_PAIR, "stack(2, origin, 'out', target, 'back') AS (supplier_id, side)")
-    ends = lookup(ends, stops, ["supplier_id"], "inner")
-
-    searches = [lambda: _search_from_both_ends(ends, moves)]
-    landmarks = stops.where("is_landmark")
-    if not landmarks.isEmpty():
-        searches.append(lambda: _through_landmarks(ends, _search_from_landmarks(landmarks, stops, moves)))
-    meetings = union_all(*concurrently(requests.sparkSession, *searches))
-
-    # Trails that meet at a supplier both end with it; those that meet at an address do not.
+    ends = pairs.where("origin <> target").selectExpr(
+        "*", "stack(2, origin, 'out', target, 'back') AS (supplier_id, side)"
+    )
+    ends = lookup(ends, ends.groupBy("supplier_id").count(), ["supplier_id"])
+    is_busy = f"count > 1 AND count * {WIDE_STEP} > {network.search_cost}"
+    ends, any_busy = measured(pin, ends, f"bool_or({is_busy})")
+
+    searched, seeds = ends, []
+    if any_busy:
+        searched = absent(ends, ends.where(is_busy), _PAIR)
+        own = f"concat('{_SUPPLIER}', supplier_id) AS landmark"
+        seeds.append(ends.where(is_busy).selectExpr(own, "supplier_id", "true AS inside").distinct())
+    meetings, halts = _search_from_both_ends(searched, network)
+    if halts:
+        at_halts = among(network.stops, union_all(*halts).toDF("stop"), ["stop"])
+        seeds.append(at_halts.selectExpr("stop AS landmark", "supplier_id", "inside"))
+    if seeds:
+        meetings = union_all(meetings, _through_landmarks(ends, _search_from_landmarks(union_all(*seeds), network)))
+
+    # Trails that meet at a supplier both end with it; those that meet at a hub do not.
     paths = meetings.selectExpr(*_PAIR, "array_distinct(concat(out, reverse(back))) AS path").dropna()
-    return lookup(asked, first_per_key(paths, _PAIR, ["size(path)", "path"]), _PAIR, "inner").selectExpr(
+    standing = among(pairs.where("origin = target"), suppliers.selectExpr("supplier_id AS origin"), ["origin"])
+    paths = first_per_key(paths, _PAIR, ["size(path)", "path"]).union(standing.selectExpr(*_PAIR, "array(origin)"))
+    return lookup(asked, paths, _PAIR, "inner").selectExpr(
         "request_id", "origin AS supplier_id", "target AS target_id", "size(path) - 1L AS hops", "path"
     )
 
 
-def _stops_and_moves(graph: Graph) -> tuple[DataFrame, DataFrame]:
-    """Each supplier's one or two stops, and the moves from a stop (``via``) to those of the next supplier.
+def address_paths(graph: Graph, requests: DataFrame) -> DataFrame:
+    """The `shortest_paths` over equal addresses and hand-entered links."""
+    return shortest_paths(address_memberships(graph), graph.suppliers, requests)
 
-    Two address links in a row can always be cut to one, so a shortest path only passes
-    through suppliers with a hand-entered link. No move leads to any other tenant.
-    """
-    own_stops = graph.suppliers.selectExpr("supplier_id", "concat('s', supplier_id) AS stop")
-    address_stops, exits = concurrently(
-        own_stops.sparkSession,
-        lambda: pin_as_table(graph.addresses.selectExpr("supplier_id", "concat('a', address) AS stop")),
-        lambda: pin_as_table(both_ways(graph.hand_links).selectExpr("supplier_id", "concat('s', other_id) AS stop")),
-    )
-    leads_to = union_all(exits, among(address_stops, exits.select("supplier_id").distinct(), ["supplier_id"]))
-    fan_outs = leads_to.groupBy("stop").count()
-    landmarks = fan_outs.where(f"count > {WIDE_STEP}").orderBy(F.desc("count"), "stop").limit(LANDMARKS)
-
-    stops = lookup(union_all(own_stops, address_stops), fan_outs, ["stop"])
-    stops = pin_as_table(
-        lookup(stops, landmarks.selectExpr("stop", "true AS is_landmark"), ["stop"]).selectExpr(
-            "supplier_id", "stop", "is_landmark", "if(is_landmark, 0, coalesce(count, 0)) AS ahead"
+
+def _network(memberships: DataFrame) -> _Network:
+    """Two links in a row within a mutual hub can be cut to one, so no move leads to a member with no other hub."""
+    n_hubs = memberships.groupBy("supplier_id").agg(F.expr("count(*) AS n_hubs"))
+    members = pin(
+        lookup(memberships, n_hubs, ["supplier_id"]).selectExpr(
+            "supplier_id",
+            f"concat(if(inside AND facing, '{_MUTUAL}', '{_FACED}'), hub) AS stop",
+            "inside",
+            "facing",
+            "if(inside, n_hubs - int(facing), 0) AS moves",
         )
     )
-    # One way on leads straight back, unless the move came by address and goes on by hand.
-    ahead = "greatest(ahead - int(startswith(via, 's') OR startswith(stop, 'a')), 0) AS ahead"
-    moves = lookup(leads_to.withColumnRenamed("stop", "via"), stops, ["supplier_id"]).where("stop <> via")
-    return stops, pin_as_table(moves.selectExpr("via", "stop", "supplier_id", ahead))
+    totals = members.groupBy("stop").agg(
+        F.expr("sum(moves) AS all_moves"), F.expr("count(*) AS size")
+    ).where("size > 1")
+    hubs = lookup(members, totals, ["stop"], "inner").selectExpr(*members.columns, "all_moves - moves AS ahead")
+    own = members.where("NOT facing").selectExpr("supplier_id", f"concat('{_SUPPLIER}', supplier_id)").distinct()
+    stops, size = measured(pin_as_table, hubs.union(own.selectExpr("*", "false", "true", "0L", "0L")))
+    return _Network(stops, LANDMARK_COST * size)
 
 
-def _search_from_both_ends(ends: DataFrame, moves: DataFrame) -> DataFrame:
-    """The trails, ``out`` and ``back``, with which each pair reached each stop."""
+def _search_from_both_ends(ends: DataFrame, network: _Network) -> tuple[DataFrame, list[DataFrame]]:
+    """The trails, ``out`` and ``back``, with which each pair's sides met, and the stops that became landmarks."""
     starts = (_visit(side, f"side = '{side}'", "0", "array(supplier_id)", "ahead") for side in _SIDES)
-    visits = ends.selectExpr(*_PAIR, "stop", *starts)
-    states = []
+    visits = ends.join(network.faced, "supplier_id").selectExpr(*_PAIR, "stop", *starts)
+    states, halts = [], []
     wide = False
     while True:
         state, widest_step = pin_step(_assess(visits, wide), len(states), "max(step_size)")
         states.append(state)
         if widest_step is None:
-            return union_all(*states).selectExpr(*_PAIR, "out.trail AS out", "back.trail AS back")
+            meetings = union_all(*states).where(f"NOT startswith(stop, '{_FACED}')")
+            return meetings.selectExpr(*_PAIR, "out.trail AS out", "back.trail AS back"), halts
         wide = wide or widest_step > WIDE_STEP
-        visits = _advance(state.where("step_size IS NOT NULL"), moves, wide)
+        undecided = state.where("step_size IS NOT NULL")
+        departures = _departures(undecided)
+        if wide:
+            demand = departures.groupBy("via").agg(F.expr("sum(nvl(out.ahead, 0) + nvl(back.ahead, 0)) AS cost"))
+            costly = pin_as_table(demand.where(F.col("cost") > network.search_cost).select("via"))
+            halts += [] if costly.isEmpty() else [costly]
+        if halts:
+            departures = absent(departures, union_all(*halts), ["via"])
+        # A halt can block a link in one direction only, and a search that forgot could then go in circles.
+        visits = union_all(_arrivals(departures, network, wide), _staying(undecided, forget=not halts))
 
 
 def _visit(side: str, condition: str, hops: str, trail: str, ahead: str) -> str:
@@ -112,7 +153,7 @@ def _assess(visits: DataFrame, wide: bool) -> DataFrame:
     That is null once the sides have met, or once either has nowhere left to go. Until
     some step has been wide, every pair's rows are few and one shuffle does it all.
     """
-    figures = {"met": F.expr("bool_or(out IS NOT NULL AND back IS NOT NULL)")}
+    figures = {"met": F.expr(f"bool_or(out IS NOT NULL AND back IS NOT NULL AND NOT startswith(stop, '{_FACED}'))")}
     for side in _SIDES:
         figures |= {f"{side}_ahead": F.expr(f"sum({side}.ahead)"), f"{side}_hops": F.expr(f"max({side}.hops)")}
 
@@ -129,52 +170,84 @@ def _assess(visits: DataFrame, wide: bool) -> DataFrame:
     return state.selectExpr("*", f"CASE WHEN {undecided} THEN {step_size} END AS step_size")
 
 
-def _advance(state: DataFrame, moves: DataFrame, wide: bool) -> DataFrame:
-    """The visits after one hop on each side that can afford it."""
-    leaving, arriving, staying = [], [], []
-    for side in _SIDES:
-        hops, trail, moving = f"{side}.hops", f"{side}.trail", f"{side}_ahead <= step_size"
-        leaving.append(f"CASE WHEN {moving} AND {side}.ahead > 0 THEN {side} END AS {side}")
-        longer_trail = f"array_append({trail}, supplier_id)"
-        arriving.append(_visit(side, f"{side} IS NOT NULL", f"{hops} + 1", longer_trail, "ahead"))
-        remembered = f"{hops} > {side}_hops - {_MEMORY}"
-        staying.append(_visit(side, remembered, hops, trail, f"if({moving}, 0, {side}.ahead)"))
-
-    visited = "out IS NOT NULL OR back IS NOT NULL"
-    departures = state.selectExpr(*_PAIR, "stop AS via", *leaving).where(visited)
-    arrivals = grid_join(departures, moves, ["via"]) if wide else departures.join(moves, "via")
-    return union_all(
-        arrivals.selectExpr(*_PAIR, "stop", *arriving), state.selectExpr(*_PAIR, "stop", *staying).where(visited)
+def _departures(state: DataFrame) -> DataFrame:
+    """The visits that move on: those with something ahead, on each side that can afford its step."""
+    leaving = (f"if({side}_ahead <= step_size AND {side}.ahead > 0, {side}, NULL) AS {side}" for side in _SIDES)
+    return state.selectExpr(*_PAIR, "stop AS via", *leaving).dropna("all", subset=_SIDES)
+
+
+def _arrivals(departures: DataFrame, network: _Network, wide: bool) -> DataFrame:
+    """The visits one hop further."""
+    if wide:
+        reached = grid_join(pin(departures), network.exits, ["via"]).groupBy(*_PAIR, "supplier_id")
+        reached = pin(reached.agg(*(F.min(side).alias(side) for side in _SIDES)))
+        moved = grid_join(reached, network.faced, ["supplier_id"])
+    else:
+        moved = departures.join(network.exits, "via").join(network.faced, "supplier_id").where("stop <> via")
+    arriving = (
+        _visit(side, f"{side} IS NOT NULL", f"{side}.hops + 1", f"array_append({side}.trail, supplier_id)", "ahead")
+        for side in _SIDES
     )
+    return moved.selectExpr(*_PAIR, "stop", *arriving)
 
 
-def _search_from_landmarks(landmarks: DataFrame, stops: DataFrame, moves: DataFrame) -> DataFrame:
-    """A shortest ``trail`` from every stop it is connected with to each ``landmark``."""
-    addresses = landmarks.where("startswith(stop, 'a')").selectExpr("stop AS landmark", "stop", "array() AS trail")
-    suppliers = landmarks.where("startswith(stop, 's')").selectExpr("supplier_id", "stop AS landmark")
-    suppliers = suppliers.join(stops, "supplier_id").selectExpr("landmark", "stop", "array(supplier_id) AS trail")
+def _staying(state: DataFrame, forget: bool) -> DataFrame:
+    """The visits so far, with nothing left ahead of those that moved on."""
 
+    def kept(side: str) -> str:
+        remembered = f"{side}.hops > {side}_hops - {_MEMORY}" if forget else f"{side} IS NOT NULL"
+        return _visit(
+            side, remembered, f"{side}.hops", f"{side}.trail", f"if({side}_ahead <= step_size, 0, {side}.ahead)"
+        )
+
+    return state.selectExpr(*_PAIR, "stop", *map(kept, _SIDES)).dropna("all", subset=_SIDES)
+
+
+def _search_from_landmarks(seeds: DataFrame, network: _Network) -> DataFrame:
+    """Each connected supplier's shortest ``trail`` to those ``inside`` a ``landmark``, and to those only facing it."""
+    search = ["landmark", "inside"]
+    insiders = network.stops.where("inside").select("stop", "supplier_id")
     levels = []
-    reached = union_all(suppliers, addresses.distinct()).selectExpr("*", "0 AS hops")
+    reached = seeds.selectExpr("*", "array(supplier_id) AS trail", "0 AS hops")
     while True:
         level, size = pin_step(reached, len(levels))
         levels.append(level)
         if size == 0:
             return union_all(*levels)
-        further = lookup(moves, level.withColumnRenamed("stop", "via"), ["via"], "inner").selectExpr(
-            "landmark", "stop", "array_prepend(trail, supplier_id) AS trail", "hops + 1 AS hops"
+        at_stops = lookup(network.faced, level, ["supplier_id"], "inner").select(*search, "stop", "trail", "hops")
+        further = lookup(insiders, first_per_key(at_stops, [*search, "stop"], ["trail"]), ["stop"], "inner")
+        further = further.selectExpr(
+            *search, "supplier_id", "array_prepend(trail, supplier_id) AS trail", "hops + 1 AS hops"
         )
-        best = first_per_key(union_all(*levels[-_MEMORY:], further), ["landmark", "stop"], ["hops", "trail"])
+        # Links are undirected, so a level can only lead back to itself and the one before.
+        best = first_per_key(union_all(*levels[-2:], further), [*search, "supplier_id"], ["hops", "trail"])
         reached = best.where(f"hops = {len(levels)}")
 
 
 def _through_landmarks(ends: DataFrame, trails: DataFrame) -> DataFrame:
-    """The shortest trails, ``out`` and ``back``, from each pair's ends to each landmark."""
-    reached = lookup(ends, trails, ["stop"], "inner")
-    whole = reached.withColumn("trail", F.expr("array_distinct(array_prepend(trail, supplier_id))"))
-    shortest = "min_by(trail, struct(size(trail), trail))"
-    per_side = (F.expr(f"{shortest} FILTER (WHERE side = '{side}') AS {side}") for side in _SIDES)
-    return whole.groupBy(*_PAIR, "landmark").agg(*per_side).drop("landmark")
+    """The trails, ``out`` and ``back``, from each pair's ends to each landmark; to opposite sides if it has two."""
+    crossing = F.expr(f"startswith(landmark, '{_FACED}') AND inside = (side = 'out') AS crossing")
+    per_side = (F.expr(f"min(trail) FILTER (WHERE side = '{side}') AS {side}") for side in _SIDES)
+    reached = lookup(ends, trails, ["supplier_id"], "inner")
+    return reached.groupBy(*_PAIR, "landmark", crossing).agg(*per_side).select(*_PAIR, *_SIDES)
+
+
+def with_evidence(paths: DataFrame, ties: DataFrame) -> DataFrame:
+    """Add ``evidence``: for each link of a ``path``, its kinds in alphabetical order and joined by commas."""
+    paths = pin(paths)
+    steps = paths.selectExpr("request_id", "path", "posexplode(slice(path, 2, size(path))) AS (step, dst)")
+    steps = steps.selectExpr("request_id", "step", "path[step] AS src", "dst")
+    shared = common_items(steps.select("src", "dst").distinct(), ties, "hub")
+    shared = among(shared, ties.where("inside").selectExpr("supplier_id AS dst", "hub"), ["dst", "hub"])
+    kinds = (
+        shared.join(ties.where("facing").selectExpr("supplier_id AS src", "hub", "kind"), ["src", "hub"])
+        .where(is_evidence())
+        .groupBy("src", "dst")
+        .agg(F.expr("array_join(sort_array(collect_set(kind)), ',') AS kinds"))
+    )
+    in_order = F.expr("sort_array(collect_list(struct(step, kinds))).kinds AS evidence")
+    evidence = lookup(steps, kinds, ["src", "dst"]).groupBy("request_id").agg(in_order)
+    return paths.join(evidence, "request_id", "left").withColumn("evidence", F.expr("coalesce(evidence, array())"))
 
 
 def name_paths(paths: DataFrame, suppliers: DataFrame) -> DataFrame:

@@ -53,8 +53,25 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
 
 
 def rank_descending(rows: DataFrame, group: Sequence[str], measure: str, identity: str) -> DataFrame:
-    """``position`` is 1 plus the number of the group's rows with a greater ``measure``."""
-    numbered = number_rows(rows, group, [F.desc(measure), identity])
-    ties = numbered.groupBy(*group, measure).agg(F.expr("min(position) AS _shared"), F.expr("count(*) AS _n_tied"))
-    ranked = lookup(numbered, ties.where("_n_tied > 1"), [*group, measure])
-    return ranked.selectExpr(*rows.columns, "coalesce(_shared, position) AS position")
+    """``position`` is 1 plus the number of the group's rows with a greater ``measure``, which is never null.
+
+    Rows are ranked within range slices as in `number_rows`. A huge tie may run over several
+    slices, and is then the last value of each but the final one, which their summaries show.
+    """
+    sliced = pin(
+        rows.repartitionByRange(*group, F.desc(measure), identity).withColumn("_slice", F.spark_partition_id())
+    )
+    in_slice = Window.partitionBy(*group, "_slice").orderBy(F.desc(measure))
+    ranked = sliced.withColumn("_rank", F.rank().over(in_slice))
+
+    slices = Window.partitionBy(*group).orderBy("_slice")
+    summaries = (
+        ranked.groupBy(*group, "_slice")
+        .agg(F.expr("count(*) AS n_rows"), F.expr(f"min({measure}) AS last"), F.expr("max(_rank) AS last_rank"))
+        .withColumn("_before", F.sum("n_rows").over(slices) - F.col("n_rows"))
+        .withColumn("last_position", F.min(F.expr("_before + last_rank")).over(Window.partitionBy(*group, "last")))
+        .select(*group, "_slice", "_before", F.lag(F.struct("last", "last_position")).over(slices).alias("_carried"))
+    )
+    position = f"if({measure} = _carried.last, _carried.last_position, _before + _rank) AS position"
+    continued = lookup(ranked, summaries.where("_before > 0"), [*group, "_slice"])
+    return continued.fillna(0, "_before").selectExpr(*rows.columns, position)

@@ -10,7 +10,10 @@ from tendertrace.functions.tax_ids import company_root
 from tendertrace.functions.values import just_over, just_under, share, total, under
 from tendertrace.model import THRESHOLD, Amount, Graph
 from tendertrace.operators.joins import among, grid_join, lookup, shared_holdings
+from tendertrace.operators.links import ENDS
+from tendertrace.operators.pairing import match
 from tendertrace.operators.ranking import number_rows, rank_descending
+from tendertrace.operators.ties import is_evidence
 
 
 def with_agency_name(rows: DataFrame, graph: Graph) -> DataFrame:
@@ -56,7 +59,7 @@ def contracts_in_periods(graph: Graph, requests: DataFrame) -> DataFrame:
     wanted = among(dated, requests.select("agency_id").distinct(), ["agency_id"])
     contracts = pin(wanted.drop("supplier_id").withColumn("month", F.trunc("signed_on", "month")))
 
-    months = requests.join(contracts.select("agency_id", "month").distinct(), "agency_id").where(
+    months = grid_join(requests, contracts.select("agency_id", "month").distinct(), ["agency_id"]).where(
         "coalesce(last_day(month) >= date_from, true) AND coalesce(month <= date_to, true)"
     )
     answers = grid_join(pin(months), contracts, ["agency_id", "month"]).where(
@@ -174,3 +177,25 @@ def method_spend_rollup(graph: Graph, threshold: Amount = THRESHOLD) -> DataFram
         *(F.expr(f"sum({name}) AS {name}") for name in counts),
     )
     return levels.select("level", "agency_id", "method_id", "n_contracts", "n_suppliers", "total_value", *bands)
+
+
+def linked_exposure(graph: Graph, ties: DataFrame) -> DataFrame:
+    """What each agency bought from both ``src`` and ``dst`` of a link, and the link's ``kinds`` in alphabetical order.
+
+    Suppliers are paired within a hub and an agency, so links without a common buyer are never listed.
+    """
+    sellers = pin(shared_holdings(pin(_sales(graph)), ties.drop("hub_size"), "agency_id", "hub"))
+    return (
+        match(sellers.where("facing"), sellers.where("inside"), ["agency_id", "hub", "kind"])
+        .selectExpr(
+            *ENDS,
+            "agency_id",
+            "kind",
+            "struct(n_contracts_1 AS src_contracts, n_contracts_2 AS dst_contracts,"
+            " total_value_1 AS src_value, total_value_2 AS dst_value) AS figures",
+        )
+        .where((F.col("src") < F.col("dst")) & is_evidence())
+        .groupBy("src", "dst", "agency_id", "figures")
+        .agg(F.expr("sort_array(collect_set(kind)) AS kinds"))
+        .select("src", "dst", "agency_id", "kinds", "figures.*")
+    )

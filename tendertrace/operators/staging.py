@@ -5,10 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.execution import pin
-from tendertrace.model import CONTRACT, PARTIES, Graph, GraphRecords
+from tendertrace.execution import pin_as_table
+from tendertrace.model import CONTRACT, PARTIES, GraphRecords
 from tendertrace.operators.addresses import enrich_addresses, enrich_from_answers
 from tendertrace.operators.cleansing import fill_amounts, type_dates
+from tendertrace.operators.joins import among
 from tendertrace.operators.links import hand_links
 from tendertrace.operators.ranking import first_per_key
 from tendertrace.operators.warehouse import WarehouseGraph, audit_sample
@@ -18,7 +19,7 @@ from tendertrace.sources.inputs import Inputs
 def warehouse_records(inputs: Inputs) -> GraphRecords:
     """Every dimension row and every loadable contract, values as they are and suppliers unlinked."""
     graph = WarehouseGraph(inputs)
-    return GraphRecords(graph.agencies, graph.suppliers, graph.methods, graph.contract_rows)
+    return GraphRecords(graph.agencies, inputs.suppliers, graph.methods, graph.contract_rows)
 
 
 def hand_linked_records(inputs: Inputs) -> GraphRecords:
@@ -31,29 +32,34 @@ def audit_records(inputs: Inputs) -> GraphRecords:
     return replace(hand_linked_records(inputs), suppliers=registry_suppliers(inputs))
 
 
-def registry_suppliers(inputs: Inputs) -> DataFrame:
-    """Suppliers under the name on their contracts, at their registry address."""
-    return enrich_addresses(inputs.suppliers.select("supplier_id", "supplier"), inputs.registry).drop("in_registry")
+def registry_suppliers(inputs: Inputs, suppliers: DataFrame | None = None) -> DataFrame:
+    """All suppliers, or the given ones, under the name on their contracts and with registry addresses."""
+    named = (inputs.suppliers if suppliers is None else suppliers).select("supplier_id", "supplier")
+    return enrich_addresses(named, inputs.registry).drop("in_registry")
 
 
-def lookup_suppliers(inputs: Inputs) -> DataFrame:
-    """Suppliers under their legal name where one is known, at their looked-up address."""
-    named = inputs.suppliers.selectExpr("supplier_id", "coalesce(legal_name, supplier) AS supplier")
+def lookup_suppliers(inputs: Inputs, suppliers: DataFrame | None = None) -> DataFrame:
+    """Like `registry_suppliers`, but under the legal name where one is known, and with looked-up addresses."""
+    rows = inputs.suppliers if suppliers is None else suppliers
+    named = rows.selectExpr("supplier_id", "coalesce(legal_name, supplier) AS supplier")
     return enrich_from_answers(named, inputs.responses)
 
 
 def sample_records(inputs: Inputs, suppliers: int, contracts: int) -> GraphRecords:
-    """The `warehouse_records` with only the contracts of the `audit_sample`."""
-    return replace(warehouse_records(inputs), contract_rows=pin(audit_sample(inputs, suppliers, contracts)))
+    """The `warehouse_records` with only the contracts of the `audit_sample` and their suppliers."""
+    sample = pin_as_table(audit_sample(inputs, suppliers, contracts))
+    sellers = pin_as_table(among(inputs.suppliers, sample, ["supplier_id"]))
+    return replace(warehouse_records(inputs), suppliers=sellers, contract_rows=sample)
 
 
-def registry_load(inputs: Inputs, graph: Graph) -> GraphRecords:
-    """The contracts of ``graph``, unknown amounts as 0, with the `registry_suppliers`."""
-    return GraphRecords(graph.agencies, registry_suppliers(inputs), graph.methods, fill_amounts(graph.contract_rows))
+def registry_load(inputs: Inputs, graph: GraphRecords) -> GraphRecords:
+    """The contracts of ``graph``, unknown amounts as 0, with its `registry_suppliers`."""
+    suppliers = registry_suppliers(inputs, graph.suppliers)
+    return GraphRecords(graph.agencies, suppliers, graph.methods, fill_amounts(graph.contract_rows))
 
 
-def lookup_load(inputs: Inputs, graph: Graph) -> GraphRecords:
-    """The contracts of ``graph``, unknown amounts as 0, with the `lookup_suppliers`.
+def lookup_load(inputs: Inputs, graph: GraphRecords) -> GraphRecords:
+    """The contracts of ``graph``, unknown amounts as 0, with its `lookup_suppliers`.
 
     Supplier ids lose their outer spaces. Where that merges ids, the one with the most
     valuable contract names the supplier; an unknown value counts as the highest.
@@ -61,7 +67,8 @@ def lookup_load(inputs: Inputs, graph: Graph) -> GraphRecords:
     trimmed_id = F.trim("supplier_id")
     precedence = F.expr("min(struct(-total_value, contract_id)) AS precedence")
     leading = graph.contracts("total_value").groupBy("supplier_id").agg(precedence)
-    spellings = leading.join(lookup_suppliers(inputs), "supplier_id").withColumn("supplier_id", trimmed_id)
+    spellings = leading.join(lookup_suppliers(inputs, graph.suppliers), "supplier_id")
+    spellings = spellings.withColumn("supplier_id", trimmed_id)
     suppliers = first_per_key(spellings, ["supplier_id"], ["precedence"]).drop("precedence")
     contracts = fill_amounts(graph.contract_rows).withColumn("supplier_id", trimmed_id)
     return GraphRecords(graph.agencies, suppliers, graph.methods, contracts)

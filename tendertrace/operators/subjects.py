@@ -1,5 +1,7 @@
 """Small contracts whose subjects are nearly the same, by the Jaccard similarity of their words."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tendertrace.operators.splitting import PAIR_IDS, PARTY_IDS, small_contracts
 SAME_SUBJECT = 0.5
 NEAR_IDENTICAL = 0.8
 
-# A block of one agency's contracts is divided when it has more rows than this,
+# A block of contracts that could pair is divided when it has more rows than this,
 CROWDED_BLOCK = 96
 # provided that multiplies them by no more than this,
 BLOCK_GROWTH = 6
@@ -24,18 +26,14 @@ BLOCK_WORDS = 4
 _DETAILS = ("contract_id", *PARTY_IDS, "signed_on")
 
 
-def _alike(pairs: DataFrame, least: float) -> DataFrame:
-    return pairs.withColumn("similarity", jaccard("words_1", "words_2")).where(F.col("similarity") >= least)
-
-
 def split_same_subject(
     graph: Graph, threshold: Amount = THRESHOLD, days: int = WINDOW_DAYS, similarity: float = SAME_SUBJECT
 ) -> DataFrame:
-    """The split pairs with similar subjects. The words are compared inside the join, as each pair forms."""
+    """The split pairs with similar subjects. Only contracts in the same one of the `_blocks` are compared."""
     small = pin(small_contracts(graph, threshold, "subject").where("subject IS NOT NULL"))
-    repeated = among(small, small.groupBy(*PARTY_IDS).count().where("count > 1"), PARTY_IDS)
-    pairs = close_pairs(repeated.select(*_DETAILS, word_set("subject").alias("words")), PARTY_IDS, days)
-    return _alike(pairs, similarity).select(*PAIR_IDS, *PARTY_IDS, "gap_days", "similarity")
+    contracts = _worded(among(small, small.groupBy(*PARTY_IDS).count().where("count > 1"), PARTY_IDS))
+    pairs = close_pairs(_blocks(contracts, PARTY_IDS, similarity), [*PARTY_IDS, "block"], days)
+    return _alike(pairs.select(*PAIR_IDS, *PARTY_IDS, "gap_days"), contracts, similarity)
 
 
 def similar_subject_pairs(
@@ -45,25 +43,33 @@ def similar_subject_pairs(
 
     No pair is missed, yet only contracts in the same one of the `_blocks` are compared.
     """
-    if not 0 < similarity <= 1:
-        raise ValueError(f"The similarity must be above 0 and at most 1, not {similarity}.")
-    subjects = facts.where(under(threshold)).select(*_DETAILS, "subject").dropna().distinct()
-    worded = pin(subjects.select(*_DETAILS, word_set("subject").alias("words")))
-    mentions = worded.selectExpr(*_DETAILS, "explode(words) AS word")
-    contracts = pin_as_table(
+    contracts = _worded(facts.where(under(threshold)).select(*_DETAILS, "subject").dropna().distinct())
+    blocks = _blocks(contracts, ["agency_id"], similarity)
+    pairs = close_pairs_across(blocks, ["agency_id", "block"], "supplier_id", days)
+    return _alike(pairs.select(*PAIR_IDS, "agency_id", "gap_days"), contracts, similarity)
+
+
+def _worded(subjects: DataFrame) -> DataFrame:
+    """The contracts that have ``words``, with those ordered from the rarest; pinned."""
+    mentions = pin(subjects.select(*_DETAILS, word_set("subject").alias("words")))
+    mentions = mentions.selectExpr(*_DETAILS, "explode(words) AS word")
+    return pin_as_table(
         lookup(mentions, pin_as_table(mentions.groupBy("word").count()), ["word"])
         .groupBy(*_DETAILS)
         .agg(F.expr("sort_array(collect_list(struct(count, word))).word AS words"))
     )
-    found = (*PAIR_IDS, "agency_id", "gap_days")
-    pairs = close_pairs_across(_blocks(contracts, similarity), ["agency_id", "block"], "supplier_id", days)
-    pairs = pairs.select(*found).distinct()
+
+
+def _alike(candidates: DataFrame, contracts: DataFrame, least: float) -> DataFrame:
+    """Each candidate pair once, if its ``similarity`` is at ``least`` that."""
+    pairs = candidates.distinct()
     for number in (1, 2):
         pairs = lookup(pairs, side(contracts.select("contract_id", "words"), [], number), [f"contract_id_{number}"])
-    return _alike(pairs, similarity).select(*found, "similarity")
+    measured = pairs.select(*candidates.columns, jaccard("words_1", "words_2").alias("similarity"))
+    return measured.where(F.col("similarity") >= least)
 
 
-def _blocks(contracts: DataFrame, similarity: float) -> DataFrame:
+def _blocks(contracts: DataFrame, keys: Sequence[str], similarity: float) -> DataFrame:
     """Put each contract, its ``words`` ordered from the rarest, in blocks of which any similar one shares one.
 
     A subject can spare only so many words, so the first word two similar subjects have
@@ -71,6 +77,8 @@ def _blocks(contracts: DataFrame, similarity: float) -> DataFrame:
     Each of those names a block. A crowded block is divided in the same way by the second
     common word, then the third, unless its subjects are so long that dividing costs more.
     """
+    if not 0 < similarity <= 1:
+        raise ValueError(f"The similarity must be above 0 and at most 1, not {similarity}.")
     spare = f"size(words) - int(ceil({similarity} * size(words)))"
     settled = []
     undivided = contracts.selectExpr("*", "0L AS block", "0 AS place")
@@ -84,11 +92,11 @@ def _blocks(contracts: DataFrame, similarity: float) -> DataFrame:
                 f"{spare} + {depth} + 1 - next AS n_choices",
             )
         )
-        sizes = blocks.groupBy("agency_id", "block").agg(F.expr("count(*) AS n"), F.expr("avg(n_choices) AS growth"))
+        sizes = blocks.groupBy(*keys, "block").agg(F.expr("count(*) AS n"), F.expr("avg(n_choices) AS growth"))
         crowded = sizes.where(f"n > {CROWDED_BLOCK} AND growth <= {BLOCK_GROWTH}")
         if depth == BLOCK_WORDS or (crowded := pin_as_table(crowded)).isEmpty():
             break
-        settled.append(absent(blocks, crowded, ["agency_id", "block"]))
-        undivided = among(blocks, crowded, ["agency_id", "block"])
+        settled.append(absent(blocks, crowded, [*keys, "block"]))
+        undivided = among(blocks, crowded, [*keys, "block"])
         undivided = lookup(undivided, contracts.select("contract_id", "words"), ["contract_id"])
     return union_all(*settled, blocks).select(*_DETAILS, "block")

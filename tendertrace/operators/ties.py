@@ -11,13 +11,16 @@ numbers, by contrast, a supplier is inside its own door and faces the doors near
 ``hub_size`` counts those inside.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.execution import concurrently, pin, pin_as_table, pin_step
+from tendertrace.functions.tax_ids import ROOT_DIGITS, company_root
 from tendertrace.model import Graph
 from tendertrace.operators.addresses import supplier_sites
-from tendertrace.operators.joins import absent, among, grid_join, lookup, union_all
+from tendertrace.operators.joins import absent, among, grid_join, lookup, union_all, with_figures
 from tendertrace.operators.links import NEAR_GAP, STREET, branches, hand_links, numbered_doors, shared_seats
 from tendertrace.operators.ranking import first_per_key, top_per_group
 from tendertrace.sources.inputs import Inputs
@@ -32,28 +35,58 @@ HUBS_PER_PROFILE = 256
 CHAIN = 16
 
 
+def address_memberships(graph: Graph) -> DataFrame:
+    """The address network, of equal addresses and hand-entered links, with hubs that link nobody still in it."""
+    return union_all(_members(graph.addresses, "same_address", "address"), _by_hand(graph.hand_links))
+
+
 def address_ties(graph: Graph) -> DataFrame:
-    """The ties of the address network: equal addresses and hand-entered links."""
-    return prune(pin(union_all(_members(graph.addresses, "same_address", "address"), _by_hand(graph.hand_links))))
+    """The ties of the address network."""
+    return prune(pin(address_memberships(graph)))
 
 
-def all_ties(inputs: Inputs) -> DataFrame:
-    """The ties of all five `KINDS`."""
+def all_ties(inputs: Inputs, kinds: Sequence[str] = KINDS) -> DataFrame:
+    """The ties of the given ``kinds``, by default all five."""
+    if not kinds or not set(kinds) <= set(KINDS):
+        raise ValueError(f"Choose one or more of {', '.join(KINDS)}, not {list(kinds)}.")
     suppliers = inputs.suppliers.select("supplier_id")
-    sites, by_partner, by_hand = concurrently(
-        inputs.spark,
-        lambda: pin(supplier_sites(suppliers, inputs.registry)),
-        lambda: pin(partner_memberships(suppliers, inputs.partners)),
-        lambda: pin(hand_links(inputs.manual_links, suppliers)),
-    )
-    memberships = union_all(
-        _members(sites.where("address IS NOT NULL"), "same_address", "address"),
-        _doors(numbered_doors(sites)),
-        _members(branches(suppliers), "corporate_group", "root"),
-        by_partner,
-        _by_hand(by_hand),
-    )
-    return prune(memberships)
+
+    def by_place() -> DataFrame:
+        sites = pin(supplier_sites(suppliers, inputs.registry))
+        at_addresses = _members(sites.where("address IS NOT NULL"), "same_address", "address")
+        return union_all(at_addresses, _doors(numbered_doors(sites)))
+
+    def by_partner() -> DataFrame:
+        memberships = pin(partner_memberships(suppliers, inputs.partners))
+        return memberships if "corporate_group" in kinds else _between_companies(memberships)
+
+    sources = {
+        "same_address": by_place,
+        "near_address": by_place,
+        "corporate_group": lambda: _members(branches(suppliers), "corporate_group", "root"),
+        "shared_partner": by_partner,
+        "hand_entered": lambda: _by_hand(pin(hand_links(inputs.manual_links, suppliers))),
+    }
+    memberships = union_all(*concurrently(inputs.spark, *dict.fromkeys(sources[kind] for kind in kinds)))
+    return prune(memberships.where(F.col("kind").isin(*kinds)))
+
+
+def is_evidence() -> Column:
+    """Whether a hub's ``kind`` counts for ``src`` and ``dst``. Branches share their partners as a matter of course."""
+    return (F.col("kind") != "shared_partner") | (company_root("src") != company_root("dst"))
+
+
+def _between_companies(memberships: DataFrame) -> DataFrame:
+    """Partner hubs that do not link the branches of one company.
+
+    Two different roots differ in some bit. So a hub becomes two for each bit, and a supplier
+    is inside the one for its own value and faces the other.
+    """
+    bits = F.explode(F.sequence(F.lit(0), F.lit((10**ROOT_DIGITS).bit_length() - 1))).alias("bit")
+    sides = memberships.where("inside AND facing").select("*", bits).selectExpr("*", "explode(array(0, 1)) AS side")
+    is_own = F.bit_get(company_root("supplier_id").cast("int"), "bit") == F.col("side")
+    divided = sides.select("supplier_id", "kind", F.concat_ws(" ", "hub", "bit", "side"), is_own, ~is_own)
+    return memberships.where("inside <> facing").union(divided)
 
 
 def partner_memberships(suppliers: DataFrame, partners: DataFrame) -> DataFrame:
@@ -119,10 +152,9 @@ def link_table(ties: DataFrame) -> DataFrame:
     flags = (F.expr(f"bool_or(kind = '{kind}') AS {kind}") for kind in KINDS)
     return (
         pairs.where("src < dst")
+        .where(is_evidence())
         .groupBy("src", "dst")
         .agg(*flags)
-        # Branches of one company have the same partners as a matter of course.
-        .withColumn("shared_partner", F.expr("shared_partner AND NOT corporate_group"))
         .withColumn("n_kinds", F.expr(" + ".join(f"CAST({kind} AS bigint)" for kind in KINDS)))
     )
 
@@ -141,9 +173,10 @@ def pass_along(values: DataFrame, ties: DataFrame, column: str, combine: str) ->
 def count_links(ties: DataFrame, member: str = "supplier_id") -> DataFrame:
     """``n_links``, the exact number of distinct others linked to each ``member`` with ties.
 
-    Members facing the same large hubs share a *profile*, whose crowd is worked out once.
-    Only the neighbours from a member's remaining hubs are listed, and those already in
-    its crowd are struck out.
+    Members facing the same large hubs share a *profile*, whose crowd is worked out once:
+    its largest hub counts by size alone, and only those outside that one are listed. Only
+    the neighbours from a member's remaining hubs are listed for it alone, and those
+    already in its crowd are struck out.
     """
     insiders = ties.where("inside").selectExpr("hub", f"{member} AS other")
     facing = ties.where("facing").select(member, "hub", "hub_size")
@@ -157,15 +190,22 @@ def count_links(ties: DataFrame, member: str = "supplier_id") -> DataFrame:
 
     large = pin(top_per_group(large, [member], [F.desc("hub_size"), "hub"], HUBS_PER_PROFILE))
     profile = F.expr("sha2(to_json(sort_array(collect_list(hub))), 256) AS profile")
-    profiles = pin(large.groupBy(member).agg(profile))
-    profile_hubs = pin(large.join(profiles, member).select("profile", "hub").distinct())
-    crowds = pin(grid_join(profile_hubs, insiders, ["hub"]).select("profile", "other").distinct())
+    largest = F.expr("min_by(hub, position) AS largest"), F.expr("max(hub_size) AS largest_size")
+    profiles = pin(large.groupBy(member).agg(profile, *largest))
+    in_largest = insiders.toDF("largest", "other")
+    lesser = pin(large.where("position > 1").join(profiles, member).select("profile", "largest", "hub").distinct())
+    outside = grid_join(lesser.select("largest", "hub").distinct(), insiders, ["hub"])
+    outside = pin(absent(outside, in_largest, ["largest", "other"]))
+    fringes = pin(grid_join(lesser, outside, ["largest", "hub"]).select("profile", "other").distinct())
 
     remaining = pin(absent(facing, large, [member, "hub"]))
     listed = union_all(grid_join(remaining, insiders, ["hub"]).select(member, "other"), selves).distinct()
-    beyond_crowd = absent(lookup(listed, profiles, [member]), crowds, ["profile", "other"])
-    in_crowd = lookup(profiles, crowds.groupBy("profile").count(), ["profile"])
-    counts = union_all(beyond_crowd.selectExpr(member, "1L AS count"), in_crowd.select(member, "count"))
+    beyond_crowd = absent(lookup(listed, profiles, [member]), in_largest, ["largest", "other"])
+    beyond_crowd = absent(beyond_crowd, fringes, ["profile", "other"])
+    in_crowd = with_figures(profiles, fringes.groupBy("profile").count(), ["profile"])
+    counts = union_all(
+        beyond_crowd.selectExpr(member, "1L AS count"), in_crowd.selectExpr(member, "largest_size + count AS count")
+    )
     return counts.groupBy(member).agg(F.expr("sum(count) - 1 AS n_links"))
 
 

@@ -45,7 +45,7 @@ class WarehouseGraph:
     @cached_property
     def addresses(self) -> DataFrame:
         sites = supplier_sites(self.suppliers, self._inputs.registry)
-        return sites.where("address IS NOT NULL").select("supplier_id", "address")
+        return pin_as_table(sites.where("address IS NOT NULL").select("supplier_id", "address"))
 
     @cached_property
     def hand_links(self) -> DataFrame:
@@ -55,6 +55,10 @@ class WarehouseGraph:
     def contract_rows(self) -> DataFrame:
         return self.loadable(self._inputs.facts, "*")
 
+    @property
+    def contract_ids(self) -> DataFrame:
+        return self.contracts().select("contract_id")
+
     @property
     def dealings(self) -> DataFrame:
         return self.loadable(self._inputs.facts, "agency_id", "supplier_id")

@@ -7,11 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendertrace.execution import concurrently
+from tendertrace.execution import concurrently, pin
 from tendertrace.functions.values import total
 from tendertrace.model import THRESHOLD, WINDOW_DAYS, Amount, Graph
 from tendertrace.operators import neighbours, paths, reports, spending, splitting, staging
 from tendertrace.operators.joins import union_all
+from tendertrace.operators.scorecard import scorecard
+from tendertrace.operators.split_counts import dealing_summary
+from tendertrace.operators.ties import KINDS, all_ties
+from tendertrace.plans.bidding import bid_rotation, cover_bidders
 from tendertrace.plans.context import open_graph, path_requests
 from tendertrace.sources import schemas
 from tendertrace.sources.inputs import Source, open_inputs
@@ -146,5 +150,28 @@ def agency_risk_report(
     return Store(spark, target).replace("agency_risk_report", report)
 
 
+def detector_scorecard(
+    spark: SparkSession, source: Source, *, threshold: Amount = THRESHOLD, days: int = WINDOW_DAYS
+) -> DataFrame:
+    """Score every detector against closed audits: how often its flags are confirmed, and how much it finds."""
+    inputs = open_inputs(spark, source)
+    contracts = open_graph(spark, inputs).contracts("signed_on", "total_value")
+    ties, dealings, rotating, covering = concurrently(
+        spark,
+        lambda: all_ties(inputs),
+        lambda: pin(dealing_summary(contracts, threshold, days).where("n_repeat_pairs > 0")),
+        lambda: bid_rotation(spark, inputs),
+        lambda: cover_bidders(spark, inputs),
+    )
+    # Every member of a hub has a link of its kind, so no pair needs listing.
+    flagged = {kind: ties.where(F.col("kind") == kind) for kind in KINDS} | {
+        "repeat_contract_pairs": dealings,
+        "split_purchase_pairs": dealings.where("n_split_pairs > 0"),
+        "bid_rotation": rotating.selectExpr("explode(array(src, dst)) AS supplier_id"),
+        "cover_bidders": covering.selectExpr("explode(array(winner_id, cover_id)) AS supplier_id"),
+    }
+    return scorecard(flagged, inputs.suppliers, inputs.outcomes)
+
+
 def _named_paths(graph: Graph, requests: DataFrame) -> DataFrame:
-    return paths.name_paths(paths.shortest_paths(graph, requests), graph.suppliers)
+    return paths.name_paths(paths.address_paths(graph, requests), graph.suppliers)

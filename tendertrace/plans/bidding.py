@@ -1,11 +1,17 @@
 """Looking for collusion in tenders."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tendertrace.operators import bidding
+from tendertrace.execution import concurrently, pin
+from tendertrace.operators import bidding, companions, tenders
+from tendertrace.operators.joins import among
 from tendertrace.operators.ownership import common_owners
 from tendertrace.operators.ties import all_ties
+from tendertrace.sources import schemas
 from tendertrace.sources.inputs import Source, open_inputs
+from tendertrace.storage.store import Store, Target
 
 
 def bid_rotation(
@@ -17,7 +23,8 @@ def bid_rotation(
 ) -> DataFrame:
     """Find suppliers with a partner in common that take turns winning the tenders they both enter."""
     inputs = open_inputs(spark, source)
-    return bidding.bid_rotation(inputs.bids, inputs.suppliers, inputs.partners, min_tenders, min_switch_rate)
+    duels = bidding.duels(inputs.bids, inputs.suppliers, inputs.partners, min_tenders)
+    return bidding.bid_rotation(duels, min_tenders, min_switch_rate)
 
 
 def linked_bidders(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,8 +48,36 @@ def cobidding_cores(
     spark: SparkSession,
     source: Source,
     *,
-    min_tenders: int = bidding.COMPANION_TENDERS,
-    min_companions: int = bidding.CORE_COMPANIONS,
+    min_tenders: int = companions.COMPANION_TENDERS,
+    min_companions: int = companions.CORE_COMPANIONS,
 ) -> DataFrame:
     """Isolate the tight circles of suppliers that keep meeting each other in tenders."""
-    return bidding.cobidding_core(open_inputs(spark, source).bids, min_tenders, min_companions)
+    return companions.cobidding_core(open_inputs(spark, source).bids, min_tenders, min_companions)
+
+
+def collusion_audit_run(spark: SparkSession, source: Source, *, target: Target = None) -> DataFrame:
+    """Run all four tender detectors and write one case per suspect tender, with the money at stake.
+
+    Each detector's full result, ``collusion_cases`` and ``cases_per_agency`` replace earlier ones together.
+    """
+    inputs = open_inputs(spark, source)
+    inputs.verify(schemas.BIDS, schemas.SUPPLIERS, schemas.REGISTRY, schemas.PARTNERS, schemas.MANUAL_LINKS)
+    with Store(spark, target).change() as change:
+
+        def written(detector: Callable[[SparkSession, Source], DataFrame]) -> DataFrame:
+            return change.replace(detector.__name__, detector(spark, inputs))
+
+        def rotated() -> DataFrame:
+            duels = pin(bidding.duels(inputs.bids, inputs.suppliers, inputs.partners))
+            return among(duels, change.replace("bid_rotation", bidding.bid_rotation(duels)), ["src", "dst"])
+
+        signs = {
+            "linked": lambda: written(linked_bidders),
+            "common_owner": lambda: written(common_owner_bidders),
+            "rotation": rotated,
+            "cover": lambda: tenders.covered_tenders(written(cover_bidders), pin(bidding.entries(inputs.bids))),
+        }
+        suspects = dict(zip(signs, concurrently(spark, *signs.values())))
+        cases = change.replace("collusion_cases", tenders.collusion_cases(inputs.bids, suspects))
+        change.replace("cases_per_agency", tenders.cases_per_agency(cases))
+    return cases

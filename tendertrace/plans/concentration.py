@@ -1,12 +1,14 @@
 """How much of an agency's money goes to few hands."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tendertrace.model import THRESHOLD, Amount
 from tendertrace.operators import spending
 from tendertrace.operators.components import clusters
 from tendertrace.operators.ownership import common_owners
-from tendertrace.operators.ties import address_ties
+from tendertrace.operators.ties import KINDS, address_ties, all_ties
 from tendertrace.plans.context import open_graph
 from tendertrace.sources.inputs import Source, open_inputs
 from tendertrace.storage.store import Target
@@ -45,3 +47,11 @@ def method_spend_rollup(
 ) -> DataFrame:
     """Total the spending by agency and method, and count the contracts close to the threshold."""
     return spending.method_spend_rollup(open_graph(spark, source, graph_at), threshold)
+
+
+def related_suppliers_exposure(
+    spark: SparkSession, source: Source, *, graph_at: Target = None, kinds: Sequence[str] = KINDS
+) -> DataFrame:
+    """Show what each agency bought from both sides of any link of the given ``kinds``."""
+    inputs = open_inputs(spark, source)
+    return spending.linked_exposure(open_graph(spark, inputs, graph_at), all_ties(inputs, kinds))

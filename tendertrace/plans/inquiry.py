@@ -48,7 +48,7 @@ def path_subgraph(
 ) -> DataFrame:
     """Return each requested shortest supplier chain as numbered edges, with the evidence for each step."""
     graph = open_graph(spark, source, graph_at)
-    return paths.path_steps(paths.shortest_paths(graph, path_requests(spark, source, between)), graph.addresses)
+    return paths.path_steps(paths.address_paths(graph, path_requests(spark, source, between)), graph.addresses)
 
 
 def repeat_pairs_subgraph(

@@ -4,25 +4,28 @@ A load only inserts what is absent, so running one again changes nothing. It lea
 one-row ``load_report`` table beside the graph.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendertrace.execution import concurrently, pin_as_table
+from tendertrace.execution import concurrently, fresh_folder, pin_as_table
 from tendertrace.functions.values import pairs_among, total
-from tendertrace.model import NODES, SAMPLE_CONTRACTS, SAMPLE_SUPPLIERS, Graph, GraphRecords
+from tendertrace.model import CONTRACT, NODES, SAMPLE_CONTRACTS, SAMPLE_SUPPLIERS, GraphRecords
 from tendertrace.operators import quality, staging
 from tendertrace.operators.addresses import pending_lookups
 from tendertrace.operators.joins import lookup, union_all
 from tendertrace.operators.links import with_link_counts
-from tendertrace.operators.warehouse import WarehouseGraph
 from tendertrace.sources import schemas
-from tendertrace.sources.inputs import Inputs, Source, open_inputs
+from tendertrace.sources.inputs import Inputs, Source, open_inputs, read_mapping
 from tendertrace.storage import graph as stored
-from tendertrace.storage.store import Store, Target
+from tendertrace.storage.files import Folder
+from tendertrace.storage.store import Snapshot, Store, Target
 
 LOAD_REPORT = "load_report"
 LOAD_BATCHES = "load_batches"
 PENDING_LOOKUPS = "pending_lookups"
+UNDATED = "undated"
 
 _CONTRACT_COLUMNS = (
     "contract_id",
@@ -45,7 +48,7 @@ _CONTRACT_COLUMNS = (
 def load_graph_registry(spark: SparkSession, source: Source, *, target: Target = None) -> DataFrame:
     """Load the whole warehouse with registry addresses; return each stored contract with its parties."""
     inputs = _verified(spark, source, schemas.REGISTRY)
-    records = staging.registry_load(inputs, WarehouseGraph(inputs))
+    records = staging.registry_load(inputs, staging.warehouse_records(inputs))
     return _contracts_with_parties(_load(Store(spark, target), records))
 
 
@@ -63,13 +66,26 @@ def load_sample_registry(
     return _contracts_with_parties(_load(Store(spark, target), records)).drop("unit_code", "method", "subject")
 
 
+def load_mapped_source(
+    spark: SparkSession, source: Source, *, mapping: str | None = None, target: Target = None
+) -> DataFrame:
+    """Load the graph from a source that holds warehouse and registry under its own names; return each stored supplier.
+
+    ``mapping`` is the JSON file of those names. Without it, the source's layout applies as it is.
+    """
+    inputs = open_inputs(spark, source)
+    inputs = _verified(spark, inputs.laid_out(read_mapping(spark, mapping)) if mapping else inputs, schemas.REGISTRY)
+    graph = _load(Store(spark, target), staging.registry_load(inputs, staging.warehouse_records(inputs)))
+    return _supplier_figures(graph).drop("person_type")
+
+
 def load_graph_lookups(spark: SparkSession, source: Source, *, target: Target = None) -> DataFrame:
     """Load the whole warehouse with legal names and looked-up addresses; return each stored supplier.
 
     The stored companies that were never looked up are written to ``pending_lookups``.
     """
     inputs = _verified(spark, source, schemas.RESPONSES)
-    records = staging.lookup_load(inputs, WarehouseGraph(inputs))
+    records = staging.lookup_load(inputs, staging.warehouse_records(inputs))
     return _suppliers_with_totals(_load(Store(spark, target), records, inputs.responses))
 
 
@@ -91,23 +107,24 @@ def resume_graph_load(spark: SparkSession, source: Source, *, target: Target = N
     """Load the warehouse one publication year at a time; return what each batch added.
 
     A batch and its row in ``load_batches`` are published together, so after a stop the
-    job goes on with the first batch that has no row.
+    job goes on with the first batch that has no row. The warehouse is read once, into a
+    folder for each batch.
     """
     inputs = _verified(spark, source, schemas.REGISTRY)
     store = Store(spark, target)
-    graph = WarehouseGraph(inputs)
-    records = staging.registry_load(inputs, graph)
-    batches, suppliers = concurrently(spark, lambda: _batches(graph), lambda: pin_as_table(records.suppliers))
-    for name, belongs in batches.items():
+    records = staging.registry_load(inputs, staging.warehouse_records(inputs))
+    batches, agencies, suppliers = concurrently(
+        spark,
+        lambda: _staged_batches(records.contract_rows, store.snapshot()),
+        lambda: pin_as_table(records.agencies),
+        lambda: pin_as_table(records.suppliers),
+    )
+    for name, contracts in batches.items():
         with store.change() as change:
-            finished = change.notes.get(LOAD_BATCHES, [])
-            if name in finished:
-                continue
-            batch = GraphRecords(records.agencies, suppliers, records.methods, records.contract_rows.where(belongs))
-            added = stored.merge(change, batch)
+            added = stored.add(change, GraphRecords(agencies, suppliers, records.methods, contracts))
             change.append(LOAD_BATCHES, _batch_figures(name, added, stored.read_graph(change)))
-            change.notes[LOAD_BATCHES] = [*finished, name]
-    return store.read(LOAD_BATCHES) if batches else _batch_figures("", records, records).limit(0)
+            change.notes[LOAD_BATCHES] = [*change.notes.get(LOAD_BATCHES, []), name]
+    return store.snapshot().read(LOAD_BATCHES, or_like=_batch_figures("", records, records))
 
 
 def rebuild_graph(spark: SparkSession, source: Source, *, target: Target = None) -> DataFrame:
@@ -134,40 +151,63 @@ def _load(store: Store, records: GraphRecords, responses: DataFrame | None = Non
         graph = stored.read_graph(change)
         if change.modified:
             suppliers = lookup(graph.suppliers, quality.contracts_per_supplier(graph), ["supplier_id"])
-            reports = {LOAD_REPORT: quality.load_figures(suppliers)}
-            if responses is not None:
-                reports[PENDING_LOOKUPS] = pending_lookups(graph.suppliers, responses)
-            change.replace_all(reports)
+            change.replace(LOAD_REPORT, quality.load_figures(suppliers))
+        if responses is not None:
+            # New answers shorten the list even if the graph stays as it is.
+            pending = pin_as_table(pending_lookups(graph.suppliers, responses))
+            if PENDING_LOOKUPS not in change or _differ(pending, change.read(PENDING_LOOKUPS)):
+                change.replace(PENDING_LOOKUPS, pending)
     return graph
 
 
+def _differ(one: DataFrame, other: DataFrame) -> bool:
+    return not union_all(one.exceptAll(other), other.exceptAll(one)).isEmpty()
+
+
 def _contracts_with_parties(graph: GraphRecords) -> DataFrame:
     contracts = lookup(graph.contract_rows, graph.methods, ["method_id"])
     contracts = lookup(contracts, graph.agencies, ["agency_id"])
     return lookup(contracts, with_link_counts(graph.suppliers), ["supplier_id"]).select(*_CONTRACT_COLUMNS)
 
 
-def _suppliers_with_totals(graph: GraphRecords) -> DataFrame:
-    totals = graph.contract_rows.groupBy("supplier_id").agg(
-        F.expr("count(*) AS n_contracts"),
-        F.expr("count(DISTINCT agency_id) AS n_agencies"),
-        total("total_value").alias("total_value"),
+def _supplier_figures(graph: GraphRecords) -> DataFrame:
+    # Two distinct counts in one aggregation would triple the rows, so contracts are reduced first.
+    totals = (
+        graph.contract_rows.groupBy("supplier_id", "agency_id", "method_id")
+        .agg(F.expr("count(*) AS n"), F.expr("sum(total_value) AS paid"), F.expr("max(signed_on) AS last_signed"))
+        .groupBy("supplier_id")
+        .agg(
+            F.expr("sum(n) AS n_contracts"),
+            F.expr("count(DISTINCT agency_id) AS n_agencies"),
+            F.expr("count(DISTINCT method_id) AS n_methods"),
+            total("paid").alias("total_value"),
+            F.expr("max(last_signed) AS last_signed"),
+        )
     )
-    suppliers = with_link_counts(graph.suppliers).join(totals, "supplier_id")
-    return suppliers.select(*graph.suppliers.columns, "n_contracts", "n_agencies", "total_value", "n_links")
-
-
-def _batches(graph: Graph) -> dict[str, Column]:
-    """Each batch's name and filter, in loading order. Ranges, unlike ``year()``, reach the scan."""
-    published = graph.contracts("published_on").selectExpr("year(published_on) AS year")
-    years = [row.year for row in published.distinct().collect()]
-    batches = {
-        str(year): F.expr(f"published_on BETWEEN make_date({year}, 1, 1) AND make_date({year}, 12, 31)")
-        for year in sorted(year for year in years if year is not None)
-    }
-    if None in years:
-        batches["undated"] = F.isnull("published_on")
-    return batches
+    return with_link_counts(graph.suppliers).join(totals, "supplier_id")
+
+
+def _suppliers_with_totals(graph: GraphRecords) -> DataFrame:
+    figures = ("n_contracts", "n_agencies", "total_value", "n_links")
+    return _supplier_figures(graph).select(*graph.suppliers.columns, *figures)
+
+
+def _staged_batches(contracts: DataFrame, snapshot: Snapshot) -> dict[str, DataFrame]:
+    """The unstored contracts of each unfinished batch, in loading order."""
+    spark = snapshot.spark
+    batch = F.expr(f"coalesce(string(year(published_on)), '{UNDATED}')")
+    waiting = contracts.withColumn("batch", batch).where(~batch.isin(snapshot.notes.get(LOAD_BATCHES, [])))
+    # Stored contracts are marked, not dropped, so that a batch which adds nothing still gets its row.
+    stored_ids = snapshot.read(CONTRACT.table, or_like=contracts).selectExpr(CONTRACT.key, "true AS is_stored")
+    folder = Folder(spark, fresh_folder(spark, "batches"))
+    marked = lookup(waiting, stored_ids, [CONTRACT.key])
+    marked.write.partitionBy("batch").parquet(folder.path("staged"))
+
+    staged = spark.read.schema(marked.schema).parquet(folder.path("staged")).where("is_stored IS NULL")
+    stored.require_unique(quality.node_keys(staged, CONTRACT))
+    names = [part.removeprefix("batch=") for part in folder.subfolders("staged")]
+    names.sort(key=lambda name: math.inf if name == UNDATED else int(name))
+    return {name: staged.where(F.col("batch") == name) for name in names}
 
 
 def _batch_figures(name: str, added: GraphRecords, graph: GraphRecords) -> DataFrame:

@@ -1,19 +1,23 @@
 """Changing a stored graph. Where the ``target`` has no graph yet, it is first built from the warehouse."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tendertrace.execution import concurrently
 from tendertrace.model import CONTRACT, SUPPLIER, THRESHOLD, WINDOW_DAYS, Amount
 from tendertrace.operators import arrivals, staging
 from tendertrace.operators.cleansing import fill_amounts
 from tendertrace.operators.evidence import EDGE_COLUMNS
-from tendertrace.operators.joins import among, lookup, with_figures
+from tendertrace.operators.joins import absent, among, lookup, with_figures
 from tendertrace.operators.quality import node_keys
 from tendertrace.operators.split_counts import dealing_summary
+from tendertrace.operators.tenders import tender_edges
 from tendertrace.operators.warehouse import WarehouseGraph
 from tendertrace.plans.context import store_with_graph
+from tendertrace.sources import schemas
 from tendertrace.sources.inputs import Source, open_inputs
 from tendertrace.storage import graph as stored
 from tendertrace.storage.store import Snapshot, Store, Target
@@ -40,21 +44,22 @@ def insert_recheck_undo(
     threshold: Amount = THRESHOLD,
     days: int = WINDOW_DAYS,
 ) -> DataFrame:
-    """Insert the feed's new contracts and delete them again; return each agency's split pairs at each stage."""
+    """Insert the feed's new contracts and delete them again; return each agency's split pairs at each stage.
+
+    Both steps are one change, so neither a reader nor a stop can catch the trial halfway.
+    """
     inputs = open_inputs(spark, source)
-    store = store_with_graph(inputs, target)
-    stages = {"pairs_before": store.snapshot()}
-    with store.change() as change:
+    with store_with_graph(inputs, target).change() as change:
+        stages = {"pairs_before": stored.read_graph(change)}
         _, new = stored.insert_contracts(change, inputs.feed)
-    stages["pairs_after"] = store.snapshot()
-    with store.change() as change:
+        stages["pairs_after"] = stored.read_graph(change)
         stored.delete_nodes(change, node_keys(new, CONTRACT))
-    stages["pairs_undone"] = store.snapshot()
+        stages["pairs_undone"] = stored.read_graph(change)
 
     agencies = new.groupBy("agency_id").agg(F.expr("count(*) AS n_inserted"))
     report = agencies
-    for stage, snapshot in stages.items():
-        contracts = among(stored.read_graph(snapshot).contracts("signed_on", "total_value"), agencies, ["agency_id"])
+    for stage, graph in stages.items():
+        contracts = among(graph.contracts("signed_on", "total_value"), agencies, ["agency_id"])
         dealings = dealing_summary(contracts, threshold, days)
         pairs = dealings.groupBy("agency_id").agg(F.sum("n_split_pairs").alias(stage))
         report = with_figures(report, pairs, ["agency_id"])
@@ -118,3 +123,26 @@ def upsert_suppliers(
             change.append(SUPPLIER_ORIGINS, created.select("supplier_id", F.lit(load).alias("created_by")))
     suppliers = store.read(SUPPLIER.table).select("supplier_id", "supplier", "address")
     return lookup(suppliers, store.read(SUPPLIER_ORIGINS), ["supplier_id"])
+
+
+def load_tender_graph(spark: SparkSession, source: Source, *, target: Target = None) -> DataFrame:
+    """Extend the stored graph with tenders and partners; return the edges that say who bid where and who holds whom.
+
+    Only what is absent is added. Bids of null or unknown suppliers go to ``bid_quarantine``, each once.
+    """
+    inputs = open_inputs(spark, source)
+    inputs.verify(schemas.BIDS, schemas.PARTNERS)
+    with store_with_graph(inputs, target, staging.hand_linked_records).change() as change:
+        graph = stored.read_graph(change)
+        edges = tender_edges(graph, inputs.bids, inputs.partners)
+        added = change.insert_absent(stored.TENDER_EDGES, edges, ["src", "rel", "dst"])
+        tables = {
+            "tenders": inputs.bids.select("tender_id"),
+            "partners": added.where("src_label = 'partner'").selectExpr("src AS partner_id"),
+            "bid_quarantine": absent(inputs.bids, graph.suppliers, ["supplier_id"]),
+        }
+        inserts = (
+            partial(change.insert_absent, table, rows.distinct(), rows.columns) for table, rows in tables.items()
+        )
+        concurrently(spark, *inserts)
+    return change.read(stored.TENDER_EDGES).drop("src_label", "dst_label")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tendertrace.execution import concurrently, pin, pin_as_table
 from tendertrace.learning import anomalies, categories, communities, prices, segments
 from tendertrace.operators.bidding import entries
+from tendertrace.operators.joins import union_all
 from tendertrace.operators.ties import all_ties
 from tendertrace.plans.context import open_graph
 from tendertrace.sources.inputs import Source, open_inputs
@@ -62,12 +63,13 @@ def supplier_segments(
     return segmented
 
 
-def bidding_communities(spark: SparkSession, source: Source, *, sweeps: int = communities.SWEEPS) -> DataFrame:
+def bidding_communities(spark: SparkSession, source: Source) -> DataFrame:
     """Divide suppliers into communities that bid together or are linked, as candidate cartels."""
     inputs = open_inputs(spark, source)
     entered = pin_as_table(entries(inputs.bids))
-    bonds, ties = concurrently(spark, lambda: communities.bidding_bonds(entered), lambda: all_ties(inputs))
-    return communities.describe(communities.propagate_labels(bonds, ties, sweeps), entered, inputs.suppliers)
+    (pairs, crowds), ties = concurrently(spark, lambda: communities.bidding_bonds(entered), lambda: all_ties(inputs))
+    hubs = pin_as_table(union_all(communities.tie_hubs(ties), *crowds))
+    return communities.describe(communities.propagate_labels(pairs, hubs), entered, inputs.suppliers)
 
 
 def supplier_anomaly_ranking(spark: SparkSession, source: Source, *, target: Target = None) -> DataFrame:

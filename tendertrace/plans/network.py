@@ -1,14 +1,17 @@
 """Following links over any distance."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tendertrace.execution import concurrently, pin
 from tendertrace.model import THRESHOLD, WINDOW_DAYS, Amount
 from tendertrace.operators import centrality, ownership
 from tendertrace.operators.components import clusters
+from tendertrace.operators.paths import shortest_paths, with_evidence
 from tendertrace.operators.split_counts import flagged_suppliers
-from tendertrace.operators.ties import all_ties, distance_from
-from tendertrace.plans.context import open_graph
+from tendertrace.operators.ties import KINDS, all_ties, distance_from
+from tendertrace.plans.context import open_graph, path_requests
 from tendertrace.sources.inputs import Source, open_inputs
 from tendertrace.storage.store import Target
 
@@ -21,6 +24,15 @@ def supplier_clusters(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def explain_supplier_connection(
+    spark: SparkSession, source: Source, *, kinds: Sequence[str] = KINDS, between: Sequence[str] | None = None
+) -> DataFrame:
+    """Find a shortest chain of links of the given ``kinds`` for each path request, with each step's evidence."""
+    inputs = open_inputs(spark, source)
+    ties = all_ties(inputs, kinds)
+    return with_evidence(shortest_paths(ties, inputs.suppliers, path_requests(spark, inputs, between)), ties)
+
+
 def distance_to_flagged(
     spark: SparkSession, source: Source, *, threshold: Amount = THRESHOLD, days: int = WINDOW_DAYS
 ) -> DataFrame:

@@ -1,25 +1,28 @@
 """Streaming jobs. Each takes in the rows it has not seen, then returns its whole output table.
 
 Run one again with the same ``target`` to go on after a stop or when the input has grown.
-``deliveries`` is the number of micro-batches the waiting rows are divided into; it never
-changes the result.
+``deliveries`` is the least number of micro-batches the waiting rows are divided into; it
+never changes the result. With ``graph_at``, arrivals are checked against that stored graph
+as it is when the run starts; otherwise against the warehouse as it was at the first run.
 """
 
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tendertrace.model import THRESHOLD, WINDOW_DAYS, Amount
+from tendertrace.model import CONTRACT, THRESHOLD, WINDOW_DAYS, Amount, Graph
 from tendertrace.operators.arrivals import LATENESS_DAYS
 from tendertrace.plans.context import open_graph, store_with_graph
 from tendertrace.sources.inputs import Source, open_inputs
-from tendertrace.sources.schemas import FEED, RESPONSES, Table
+from tendertrace.storage.graph import read_graph
 from tendertrace.storage.store import Store, Target
 from tendertrace.streaming.feed_monitors import AddressLinker, AgencySpend, RecentSplitAlerts
+from tendertrace.streaming.findings import FindingChanges, graph_events
 from tendertrace.streaming.graph_monitors import CommonAgencyAlerts, GraphInserter, MultiAgencyAlerts, SplitAlerts
-from tendertrace.streaming.landing import DELIVERIES, follow
-from tendertrace.streaming.live import live_split_alerts
+from tendertrace.streaming.landing import DELIVERIES, Arrivals, follow
+from tendertrace.streaming.live import STRIPES, Stragglers, live_split_alerts
 from tendertrace.streaming.monitor import Monitor, attach
 
 
@@ -28,7 +31,7 @@ def stream_graph_insert(
 ) -> DataFrame:
     """Insert arriving contracts into the stored graph, each once, and quarantine those that cannot be attached."""
     store = store_with_graph(open_inputs(spark, source), target)
-    arrived = _watch(GraphInserter(), source, store, deliveries).where("feed_id IS NOT NULL")
+    arrived = _watch(GraphInserter(), _feed(spark, source), store, deliveries).where("feed_id IS NOT NULL")
     return arrived.select(
         "contract_id", "feed_id", "agency_id", "supplier_id", "method_id", "total_value", "signed_on", "published_on"
     )
@@ -38,13 +41,36 @@ def stream_split_alerts(
     spark: SparkSession,
     source: Source,
     *,
+    graph_at: Target = None,
     target: Target = None,
     deliveries: int = DELIVERIES,
     threshold: Amount = THRESHOLD,
     days: int = WINDOW_DAYS,
 ) -> DataFrame:
     """Raise each split pair when its second contract arrives, checking history and earlier arrivals."""
-    return _watch(SplitAlerts(open_graph(spark, source), threshold, days), source, Store(spark, target), deliveries)
+    monitor = SplitAlerts(*_graph_and_edition(spark, source, graph_at), threshold, days)
+    return _watch(monitor, _feed(spark, source), Store(spark, target), deliveries)
+
+
+def stream_finding_changes(
+    spark: SparkSession,
+    source: Source,
+    *,
+    target: Target = None,
+    deliveries: int = DELIVERIES,
+    threshold: Amount = THRESHOLD,
+    days: int = WINDOW_DAYS,
+) -> DataFrame:
+    """Apply inserts and deletes to the stored graph in order of time, raising and withdrawing split findings.
+
+    Each run ends by checking that its changes account for the graph's findings.
+    """
+    inputs = open_inputs(spark, source)
+    store = store_with_graph(inputs, target)
+    monitor, before = FindingChanges(threshold, days), store.snapshot()
+    changes = _watch(monitor, graph_events(inputs.feed, inputs.delete_requests), store, deliveries)
+    monitor.reconcile(before, store.snapshot())
+    return changes
 
 
 def stream_recent_split_alerts(
@@ -58,7 +84,8 @@ def stream_recent_split_alerts(
     lateness: int = LATENESS_DAYS,
 ) -> DataFrame:
     """Watch the feed alone for split pairs, sending contracts that arrive too late to a backfill table."""
-    return _watch(RecentSplitAlerts(threshold, days, lateness), source, Store(spark, target), deliveries)
+    monitor = RecentSplitAlerts(threshold, days, lateness)
+    return _watch(monitor, _feed(spark, source), Store(spark, target), deliveries)
 
 
 def stream_live_split_alerts(
@@ -70,16 +97,25 @@ def stream_live_split_alerts(
     threshold: Amount = THRESHOLD,
     days: int = WINDOW_DAYS,
     lateness: int = LATENESS_DAYS,
+    stripes: int = STRIPES,
 ) -> DataFrame:
-    """Check every timely version of every contract for split pairs, with state that a watermark bounds."""
-    workspace = Store(spark, target).workspace("live_split_alerts_stream")
+    """Check every timely version of every contract for split pairs, with state that a watermark bounds.
+
+    Rows behind the watermark go to ``live_backfill``, and their alerts are returned too. More ``stripes``
+    spread two busy parties over more tasks; keep the number for as long as the ``target`` lives.
+    """
+    store = Store(spark, target)
+    workspace = store.workspace("live_split_alerts_stream")
+    stragglers = Stragglers(threshold, days, lateness)
 
     def to_files(feed: DataFrame) -> DataStreamWriter:
-        alerts = live_split_alerts(feed, threshold, days, lateness)
+        alerts = live_split_alerts(feed, threshold, days, lateness, stripes)
         return alerts.writeStream.format("parquet").option("path", f"{workspace}/alerts")
 
-    follow(open_inputs(spark, source), FEED, to_files, workspace, deliveries)
-    return spark.read.parquet(f"{workspace}/alerts")
+    consumers = {"checkpoint": to_files, "backfill_checkpoint": partial(attach, stragglers, store)}
+    feed = follow(_feed(spark, source), consumers, workspace, deliveries)
+    raised, late = spark.read.parquet(f"{workspace}/alerts"), store.read(stragglers.name)
+    return raised if late.isEmpty() else raised.union(stragglers.missed_alerts(late, feed, raised))
 
 
 def stream_agency_spend(
@@ -91,32 +127,47 @@ def stream_agency_spend(
     threshold: Amount = THRESHOLD,
 ) -> DataFrame:
     """Keep each agency's monthly totals current as contracts arrive, late and resent ones included."""
-    return _watch(AgencySpend(threshold), source, Store(spark, target), deliveries)
+    return _watch(AgencySpend(threshold), _feed(spark, source), Store(spark, target), deliveries)
 
 
 def stream_multi_agency_alerts(
-    spark: SparkSession, source: Source, *, target: Target = None, deliveries: int = DELIVERIES
+    spark: SparkSession, source: Source, *, graph_at: Target = None, target: Target = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Alert the moment a supplier starts serving a second agency."""
-    return _watch(MultiAgencyAlerts(open_graph(spark, source)), source, Store(spark, target), deliveries)
+    monitor = MultiAgencyAlerts(*_graph_and_edition(spark, source, graph_at))
+    return _watch(monitor, _feed(spark, source), Store(spark, target), deliveries)
 
 
 def stream_common_agency_alerts(
-    spark: SparkSession, source: Source, *, target: Target = None, deliveries: int = DELIVERIES
+    spark: SparkSession, source: Source, *, graph_at: Target = None, target: Target = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Alert when an arriving contract first gives two address-linked suppliers an agency in common."""
-    return _watch(CommonAgencyAlerts(open_graph(spark, source)), source, Store(spark, target), deliveries)
+    monitor = CommonAgencyAlerts(*_graph_and_edition(spark, source, graph_at))
+    return _watch(monitor, _feed(spark, source), Store(spark, target), deliveries)
 
 
 def stream_address_links(
     spark: SparkSession, source: Source, *, target: Target = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Grow the same-address links as lookup answers come in."""
-    linker = AddressLinker(open_inputs(spark, source).suppliers)
-    return _watch(linker, source, Store(spark, target), deliveries, RESPONSES)
+    inputs = open_inputs(spark, source)
+    answers = Arrivals(inputs.responses, "response_id", ["response_id"])
+    return _watch(AddressLinker(inputs.suppliers), answers, Store(spark, target), deliveries)
+
+
+def _feed(spark: SparkSession, source: Source) -> Arrivals:
+    return Arrivals(open_inputs(spark, source).feed, "feed_id", ["feed_id"])
+
+
+def _graph_and_edition(spark: SparkSession, source: Source, graph_at: Target) -> tuple[Graph, str]:
+    """The graph, and a name that changes whenever a stored graph's contracts do."""
+    if not graph_at:
+        return open_graph(spark, source), "warehouse"
+    snapshot = Store(spark, graph_at).snapshot()
+    return read_graph(snapshot), sha256("\n".join(snapshot.paths(CONTRACT.table)).encode()).hexdigest()
 
 
-def _watch(monitor: Monitor, source: Source, store: Store, deliveries: int, table: Table = FEED) -> DataFrame:
-    inputs = open_inputs(store.spark, source)
-    follow(inputs, table, partial(attach, monitor, store), store.workspace(f"{monitor.name}_stream"), deliveries)
+def _watch(monitor: Monitor, arrivals: Arrivals, store: Store, deliveries: int) -> DataFrame:
+    workspace = store.workspace(f"{monitor.name}_stream")
+    follow(arrivals, {"checkpoint": partial(attach, monitor, store)}, workspace, deliveries)
     return store.read(monitor.name)

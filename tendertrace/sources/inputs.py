@@ -1,5 +1,6 @@
 """All inputs of an audit behind one object. A table is only opened when a job uses it."""
 
+import json
 from functools import cached_property, partial
 from os import PathLike
 
@@ -9,13 +10,14 @@ from tendertrace.execution import concurrently
 from tendertrace.sources import schemas
 from tendertrace.sources.readers import ParquetFolder, Reader
 from tendertrace.sources.schemas import FULL_LAYOUT, Layout, Table
+from tendertrace.storage.files import Folder
 
 
 class Inputs:
     """The input tables under the library's column names.
 
-    Everything is read from the Parquet ``folder``, except that the four warehouse tables
-    come from ``warehouse`` if it is given. ``layout`` describes those four.
+    Everything is read from the Parquet ``folder``, except that the tables which ``layout``
+    holds and describes come from ``warehouse`` if it is given.
     """
 
     def __init__(
@@ -26,19 +28,23 @@ class Inputs:
         self._warehouse = warehouse or self._files
         self._layout = layout
 
+    def laid_out(self, layout: Layout) -> "Inputs":
+        """The same sources under another layout."""
+        return Inputs(self.spark, self._files.folder, self._warehouse, layout)
+
     def _locate(self, table: Table) -> tuple[Reader, Table]:
-        if table in schemas.WAREHOUSE:
+        if table in self._layout.holds:
             return self._warehouse, self._layout.apply(table)
         return self._files, table
 
     def verify(self, *tables: Table) -> None:
-        """Fail on a missing column, which a Parquet scan would quietly fill with nulls."""
+        """Fail, naming every missing table and column. A Parquet scan would quietly fill a column with nulls."""
         located = [self._locate(table) for table in tables]
         headers = concurrently(
             self.spark, *(partial(reader.columns, self.spark, table) for reader, table in located)
         )
-        for (_, table), header in zip(located, headers):
-            table.require(header)
+        if faults := [fault for (_, table), header in zip(located, headers) for fault in table.faults(header)]:
+            raise schemas.MissingColumnsError("; ".join(faults))
 
     def untranslated(self, table: Table) -> DataFrame:
         """A table under its source column names."""
@@ -98,6 +104,11 @@ class Inputs:
     def delete_requests(self) -> DataFrame:
         return self._read(schemas.DELETE_REQUESTS)
 
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """Closed audits of suppliers."""
+        return self._read(schemas.AUDIT_OUTCOMES)
+
     def requests(self, kind: str) -> DataFrame:
         """Auditors' requests of one kind: period, path, network or search."""
         requests = self._read(schemas.AUDIT_REQUESTS)
@@ -110,3 +121,9 @@ Source = str | PathLike | Inputs
 def open_inputs(spark: SparkSession, source: Source) -> Inputs:
     """Accept either a folder of Parquet tables or inputs configured by the caller."""
     return source if isinstance(source, Inputs) else Inputs(spark, str(source))
+
+
+def read_mapping(spark: SparkSession, path: str | PathLike) -> Layout:
+    """The layout in a JSON file, written as `Layout.from_mapping` describes, on any file system that Spark reads."""
+    folder, slash, name = str(path).rpartition("/")
+    return Layout.from_mapping(json.loads(Folder(spark, f"{folder}{slash}.").read_text(name)))

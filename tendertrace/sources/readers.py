@@ -1,13 +1,17 @@
 """Where input tables come from: Parquet files, CSV exports or a database."""
 
+import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tendertrace.sources.schemas import Table
+from tendertrace.sources.schemas import Table, quoted
 
 # The dialect of a database export: a header, doubled quotes, null as an empty field
 # and empty text as "". Values keep their outer spaces and line breaks.
@@ -21,10 +25,12 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+Header = dict[str, str] | None
+
 
 class Reader(Protocol):
-    def columns(self, spark: SparkSession, table: Table) -> list[str]:
-        """The columns the table really has."""
+    def columns(self, spark: SparkSession, table: Table) -> Header:
+        """The columns and types that the table really has, or None if it does not exist."""
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The table's rows under their source names."""
@@ -39,8 +45,8 @@ class ParquetFolder:
     def _path(self, table: Table) -> str:
         return f"{self.folder.rstrip('/')}/{table.name}.parquet"
 
-    def columns(self, spark: SparkSession, table: Table) -> list[str]:
-        return spark.read.parquet(self._path(table)).columns
+    def columns(self, spark: SparkSession, table: Table) -> Header:
+        return _header(lambda: spark.read.parquet(self._path(table)))
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         return spark.read.schema(table.source_schema).parquet(self._path(table))
@@ -58,14 +64,14 @@ class CsvExport:
     def _path(self, table: Table) -> str:
         return f"{self.folder.rstrip('/')}/{table.name}.csv"
 
-    def columns(self, spark: SparkSession, table: Table) -> list[str]:
-        return spark.read.options(**CSV_DIALECT).csv(self._path(table)).columns
+    def columns(self, spark: SparkSession, table: Table) -> Header:
+        return _header(lambda: spark.read.options(**CSV_DIALECT).csv(self._path(table)))
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """Columns may come in any order; a malformed value stops the read."""
-        header = [column.lower() for column in self.columns(spark, table)]
+        header = self.columns(spark, table)
         table.require(header)
-        schema = ", ".join(f"`{column}` {table.source_types.get(column, 'string')}" for column in header)
+        schema = ", ".join(f"{quoted(column)} {table.source_types.get(column.lower(), 'string')}" for column in header)
         # Spark turns whatever equals nullValue into null, so the default would swallow "".
         reader = spark.read.options(**CSV_DIALECT, nullValue=uuid.uuid4().hex, mode="FAILFAST", enforceSchema=False)
         return reader.schema(schema).csv(self._path(table))
@@ -87,8 +93,8 @@ class Database:
     def _options(self, table: Table) -> dict[str, str]:
         return {"url": self.url, "dbtable": table.name, "fetchsize": "10000"} | self.options
 
-    def columns(self, spark: SparkSession, table: Table) -> list[str]:
-        return spark.read.format("jdbc").options(**self._options(table)).load().columns
+    def columns(self, spark: SparkSession, table: Table) -> Header:
+        return _header(spark.read.format("jdbc").options(**self._options(table)).load)
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         options = self._options(table)
@@ -102,5 +108,15 @@ class Database:
                 "numPartitions": str(self.connections),
             }
         rows = spark.read.format("jdbc").options(**options).load()
-        table.require(rows.columns)
+        table.require(dict(rows.dtypes))
         return rows
+
+
+def _header(open_table: Callable[[], DataFrame]) -> Header:
+    try:
+        return dict(open_table().dtypes)
+    except (AnalysisException, Py4JJavaError) as error:
+        # File systems and databases have no common error for this, only common words.
+        if re.search(r"(?i)(path|table|view|relation)\b.*(does not|doesn't) exist|invalid object name", str(error)):
+            return None
+        raise

@@ -1,6 +1,6 @@
 """The input tables as their owners name them, and the names this library gives their columns."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from tendertrace.model import MONEY
 
 
 class MissingColumnsError(ValueError):
-    """An input table lacks columns that its layout requires."""
+    """The input lacks tables or columns that its layout requires, or holds a key in a type that loses zeros."""
 
 
 @dataclass(frozen=True)
@@ -19,6 +19,7 @@ class Field:
     source: str | None
     name: str
     kind: str = "string"
+    must_be_text: bool = False
 
 
 @dataclass(frozen=True)
@@ -28,24 +29,40 @@ class Table:
 
     @property
     def source_types(self) -> dict[str, str]:
-        return {column.source: column.kind for column in self.fields if column.source}
+        """The type of each source column, by its name in lower case."""
+        return {column.source.lower(): column.kind for column in self.fields if column.source}
 
     @property
     def source_schema(self) -> str:
-        return ", ".join(f"{source} {kind}" for source, kind in self.source_types.items())
-
-    def require(self, found: Iterable[str]) -> None:
-        """Raise `MissingColumnsError` unless ``found`` names every source column."""
-        present = {column.lower() for column in found}
-        missing = [source for source in self.source_types if source not in present]
-        if missing:
-            raise MissingColumnsError(f"{self.name} lacks required columns: {', '.join(missing)}")
+        return ", ".join(f"{quoted(source)} {kind}" for source, kind in self.source_types.items())
+
+    def faults(self, found: Mapping[str, str] | None) -> list[str]:
+        """What is wrong with a table that has the ``found`` columns and types, or with one that does not exist."""
+        if found is None:
+            return [f"{self.name} is missing"]
+        present = {column.lower(): kind for column, kind in found.items()}
+        sourced = [column for column in self.fields if column.source]
+        missing = [column.source for column in sourced if column.source.lower() not in present]
+        keys = [column.source for column in sourced if column.must_be_text]
+        numeric = [source for source in keys if present.get(source.lower(), "string") != "string"]
+        complaints = {"lacks required columns": missing, "has key columns that are not text": numeric}
+        return [f"{self.name} {complaint}: {', '.join(names)}" for complaint, names in complaints.items() if names]
+
+    def require(self, found: Mapping[str, str] | None) -> None:
+        """Raise `MissingColumnsError` if there are `faults`."""
+        if faults := self.faults(found):
+            raise MissingColumnsError("; ".join(faults))
 
     def translate(self, rows: DataFrame) -> DataFrame:
         """Give source rows the library's names and types; columns the layout lacks are null."""
-        return rows.selectExpr(
-            *(f"CAST({column.source or 'NULL'} AS {column.kind}) AS {column.name}" for column in self.fields)
-        )
+        sources = (quoted(column.source) if column.source else "NULL" for column in self.fields)
+        casts = (f"CAST({source} AS {column.kind}) AS {column.name}" for source, column in zip(sources, self.fields))
+        return rows.selectExpr(*casts)
+
+
+def quoted(column: str) -> str:
+    """A column's name as SQL, whatever characters it has."""
+    return f"`{column.replace('`', '``')}`"
 
 
 def _same_names(**kinds: str) -> tuple[Field, ...]:
@@ -98,9 +115,9 @@ WAREHOUSE = (FACTS, AGENCY_UNITS, SUPPLIERS, METHODS)
 REGISTRY = Table(
     "estabelecimento",
     (
-        Field("cnpj_basico", "root"),
-        Field("cnpj_ordem", "branch"),
-        Field("cnpj_dv", "check_digits"),
+        Field("cnpj_basico", "root", must_be_text=True),
+        Field("cnpj_ordem", "branch", must_be_text=True),
+        Field("cnpj_dv", "check_digits", must_be_text=True),
         Field("tipo_logradouro", "street_type"),
         Field("logradouro", "street_name"),
         Field("numero", "house_number"),
@@ -157,17 +174,47 @@ AUDIT_REQUESTS = Table(
         term="string",
     ),
 )
+AUDIT_OUTCOMES = Table(
+    "audit_outcomes", _same_names(audit_id="bigint", closed_at="timestamp_ntz", supplier_id="string", outcome="string")
+)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a warehouse departs from the full set of columns: each maps to its name there, or None."""
+    """Which tables a warehouse holds, and how it departs from their usual names.
+
+    ``columns`` maps a column, written ``column`` or ``table.column``, to its name there, or to None if it is lacking.
+    """
 
     columns: dict[str, str | None] = field(default_factory=dict)
+    tables: dict[str, str] = field(default_factory=dict)
+    holds: tuple[Table, ...] = WAREHOUSE
+
+    @classmethod
+    def from_mapping(cls, mapping: Mapping[str, Mapping]) -> "Layout":
+        """The layout of a source that holds the registry too.
+
+        ``mapping`` reads ``{usual table: {"table": own name, "columns": {usual column: own name}}}``,
+        and whatever it leaves out keeps its usual name.
+        """
+        held = (*WAREHOUSE, REGISTRY)
+        tables = {table: entry.get("table", table) for table, entry in mapping.items()}
+        columns = {
+            f"{table}.{usual}": own for table, entry in mapping.items() for usual, own in entry.get(
+                "columns", {}
+            ).items()
+        }
+        known = {name for table in held for name in (table.name, *(f"{table.name}.{c.source}" for c in table.fields))}
+        if unknown := sorted({*tables, *columns} - known):
+            raise ValueError(f"The mapping names unknown tables or columns: {', '.join(unknown)}")
+        return cls(columns, tables, held)
 
     def apply(self, table: Table) -> Table:
-        moved = (replace(column, source=self.columns.get(column.source, column.source)) for column in table.fields)
-        return Table(table.name, tuple(moved))
+        def own_name(usual: str) -> str | None:
+            return self.columns.get(f"{table.name}.{usual}", self.columns.get(usual, usual))
+
+        moved = (replace(column, source=own_name(column.source)) for column in table.fields)
+        return Table(self.tables.get(table.name, table.name), tuple(moved))
 
 
 FULL_LAYOUT = Layout()

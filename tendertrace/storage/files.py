@@ -22,6 +22,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def subfolders(self, name: str) -> list[str]:
+        entries = self._files.listStatus(self._at(name))
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -4,6 +4,7 @@ Each function works inside a `Change`, so nodes, edges and links are always publ
 together, along with anything else the caller writes.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,20 +15,16 @@ from tendertrace.functions.tax_ids import person_type
 from tendertrace.model import CONTRACT, LABELS, NODES, PARTIES, SUPPLIER, GraphRecords, Node
 from tendertrace.operators.arrivals import admitted, screen
 from tendertrace.operators.evidence import contract_edges
-from tendertrace.operators.joins import absent, among, lookup, union_all, with_figures
-from tendertrace.operators.links import ENDS, same_address_links, with_link_counts
-from tendertrace.operators.pairing import side
+from tendertrace.operators.joins import absent, lookup, union_all, with_figures
+from tendertrace.operators.links import ENDS, with_link_counts
+from tendertrace.operators.pairing import new_pairs_within
 from tendertrace.operators.quality import key_verdicts, node_keys, repeated_keys
 from tendertrace.storage.store import Change, Snapshot
 
 EDGES = "edges"
 HAND_LINKS = "hand_links"
 ADDRESS_LINKS = "address_links"
-CROWDED_ADDRESSES = "crowded_addresses"
-
-# The links of an address with more tenants than this are stored as one row that stands
-# for all of them. `address_links` gives both forms back as pairs.
-CROWD = 512
+TENDER_EDGES = "tender_edges"
 
 
 class RepeatedKeysError(ValueError):
@@ -61,7 +58,15 @@ def merge(change: Change, records: GraphRecords) -> GraphRecords:
     not describe is created with its key alone. Raises `RepeatedKeysError` if two records
     disagree about a new node.
     """
-    contracts = change.insert_absent(CONTRACT.table, _clustered(records.contract_rows), [CONTRACT.key])
+    if has_graph(change):
+        unstored = absent(records.contract_rows, change.read(CONTRACT.table), [CONTRACT.key])
+        records = replace(records, contract_rows=unstored)
+    return add(change, records)
+
+
+def add(change: Change, records: GraphRecords) -> GraphRecords:
+    """Like `merge`, for contracts that are known not to be stored yet."""
+    contracts = change.append(CONTRACT.table, _clustered(records.contract_rows))
 
     def add_parties(party: Node) -> DataFrame:
         named = contracts.select(party.key).distinct()
@@ -85,27 +90,33 @@ def insert_contracts(change: Change, feed: DataFrame) -> tuple[DataFrame, DataFr
     """Add the new contracts whose parties are stored; return the screened ``feed`` and those added."""
     graph = read_graph(change)
     screened = screen(feed, graph)
-    return screened, _append_contracts(change, admitted(screened, graph))
+    return screened, append_contracts(change, admitted(screened, graph))
 
 
-def _checked(written: GraphRecords) -> GraphRecords:
-    repeated = repeated_keys(union_all(*(node_keys(written.nodes(node), node) for node in NODES)))
+def require_unique(keys: DataFrame) -> None:
+    """Raise `RepeatedKeysError` if a ``label`` and ``node_key`` occur twice."""
+    repeated = repeated_keys(keys)
     if not repeated.isEmpty():
         failed = key_verdicts(repeated).where("NOT passed").orderBy("label").collect()
         raise RepeatedKeysError("Repeated keys: " + ", ".join(f"{row.n_repeated_keys} {row.label}" for row in failed))
+
+
+def _checked(written: GraphRecords) -> GraphRecords:
+    require_unique(union_all(*(node_keys(written.nodes(node), node) for node in NODES)))
     return written
 
 
 def _append_nodes(change: Change, node: Node, rows: DataFrame) -> DataFrame:
     """Append nodes of any kind with the edges or links they bring, and return them as written."""
     if node is CONTRACT:
-        return _append_contracts(change, rows)
+        return append_contracts(change, rows)
     if node is SUPPLIER:
         return _append_suppliers(change, rows)
     return change.append(node.table, node.conform(rows))
 
 
-def _append_contracts(change: Change, contracts: DataFrame) -> DataFrame:
+def append_contracts(change: Change, contracts: DataFrame) -> DataFrame:
+    """Add new contracts of stored parties with their edges, and return them as written."""
     written = change.append(CONTRACT.table, _clustered(contracts))
     _append_edges(change, written)
     return written
@@ -123,8 +134,9 @@ def _append_suppliers(change: Change, suppliers: DataFrame) -> DataFrame:
 
 
 def _clustered(contracts: DataFrame) -> DataFrame:
-    """Sorted files let a question about one agency skip most row groups."""
-    return CONTRACT.conform(contracts).sortWithinPartitions("agency_id", "supplier_id", "signed_on")
+    """With a range of agencies in each file, a question or a deletion about one touches few files."""
+    order = ("agency_id", "supplier_id", "signed_on", CONTRACT.key)
+    return CONTRACT.conform(contracts).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def _append_edges(change: Change, contracts: DataFrame) -> None:
@@ -133,32 +145,8 @@ def _append_edges(change: Change, contracts: DataFrame) -> None:
 
 def _link_addresses(change: Change, new: DataFrame, earlier: DataFrame) -> None:
     """Store the links that the ``new`` suppliers have with each other and with the ``earlier`` ones."""
-    tenants = union_all(
-        new.selectExpr("supplier_id", "address", "true AS is_new"),
-        earlier.selectExpr("supplier_id", "address", "false AS is_new"),
-    ).where("address IS NOT NULL")
-    growing = (
-        tenants.groupBy("address")
-        .agg(F.expr("count(*) > 1 AND bool_or(is_new) AS grows"), F.expr(f"count(*) > {CROWD} AS crowded"))
-        .where("grows")
-    )
-    # No group here exceeds CROWD, so the pairs need no tiling.
-    few = lookup(tenants, growing.where("NOT crowded").select("address"), ["address"], "inner")
-    pairs = side(few, ["address"], 1).join(side(few, ["address"], 2), "address")
-    links = pairs.where("supplier_id_1 < supplier_id_2 AND (is_new_1 OR is_new_2)").selectExpr(*ENDS, "address")
-    concurrently(
-        change.spark,
-        lambda: change.append(ADDRESS_LINKS, links),
-        lambda: change.insert_absent(CROWDED_ADDRESSES, growing.where("crowded").select("address"), ["address"]),
-    )
-
-
-def address_links(snapshot: Snapshot) -> DataFrame:
-    """Every stored same-address link as a pair ``src`` < ``dst``, those of crowded addresses included."""
-    addresses = read_graph(snapshot).addresses
-    crowded = snapshot.read(CROWDED_ADDRESSES, or_like=addresses)
-    spelled_out = same_address_links(among(addresses, crowded, ["address"]))
-    return union_all(spelled_out, absent(snapshot.read(ADDRESS_LINKS, or_like=spelled_out), crowded, ["address"]))
+    tenants = (rows.select("supplier_id", "address").where("address IS NOT NULL") for rows in (new, earlier))
+    change.append(ADDRESS_LINKS, new_pairs_within(*tenants, ["address"], "supplier_id").selectExpr(*ENDS, "address"))
 
 
 def delete_nodes(change: Change, keys: DataFrame) -> None:
@@ -173,7 +161,8 @@ def delete_nodes(change: Change, keys: DataFrame) -> None:
         return
 
     dropped = {node.table: [gone[node.label]] for node in NODES if node.label in gone}
-    dropped[EDGES] = [doomed.toDF("src_label", "src"), doomed.toDF("dst_label", "dst")]
+    edge_ends = [doomed.toDF("src_label", "src"), doomed.toDF("dst_label", "dst")]
+    dropped |= {table: edge_ends for table in (EDGES, TENDER_EDGES) if table in change}
     if SUPPLIER.label in gone:
         ends = [gone[SUPPLIER.label].toDF(end) for end in ("src", "dst")]
         dropped |= {table: ends for table in (HAND_LINKS, ADDRESS_LINKS) if table in change}

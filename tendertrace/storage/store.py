@@ -1,11 +1,14 @@
 """A folder of Parquet tables that change together or not at all.
 
     <root>/<table>/<write>/      plain Parquet, never changed once written
-    <root>/_versions/<n>.json    which writes make up each table in version n
+    <root>/_versions/<n>.json    which writes, or parts of writes, make up each table in version n
 
 A change writes new folders and then publishes the next version. Until then readers
 see the last one, so a job that stops midway leaves nothing half done. Nothing is ever
 deleted; replaced tables merely stop being listed. One writer at a time is assumed.
+
+A table may be *sharded*: its writes are partitioned by a hash of some key columns, so
+that a few keys can be read or updated without the rest.
 """
 
 import json
@@ -17,16 +20,18 @@ from functools import partial
 from os import PathLike
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tendertrace.execution import concurrently, fresh_folder
-from tendertrace.operators.joins import absent, among, union_all
+from tendertrace.operators.joins import absent, among, shuffle_partitions, union_all
 from tendertrace.storage.files import Folder
 
 Target = str | PathLike | None
 
+SHARD = "shard"
+
 
 class Snapshot:
     """The tables of one version, and its ``notes``: small facts such as the last batch done."""
@@ -48,17 +53,26 @@ class Snapshot:
         return table in self.manifest["tables"]
 
     def paths(self, table: str) -> list[str]:
-        """The table's Parquet folders, for reading it with any other tool."""
+        """The table's Parquet folders and files, for reading it with any other tool."""
         return [self._folder.path(write) for write in self._writes(table)]
 
     def read(self, table: str, or_like: DataFrame | None = None) -> DataFrame:
         """The table's rows. With ``or_like``, a table not yet written is empty and has its columns."""
         if table not in self and or_like is not None:
             return or_like.limit(0)
-        return self._scan(table, self.paths(table))
+        return self._scan(table, self._writes(table))
+
+    def read_near(self, table: str, rows: DataFrame) -> DataFrame:
+        """The shards in which the keys of ``rows`` would lie. An unwritten table is empty and has their columns."""
+        return self._scan(table, self._writes_near(table, rows)) if table in self else rows.limit(0)
+
+    def _writes_near(self, table: str, rows: DataFrame) -> list[str]:
+        shards = rows.select(_shard(**self.manifest["tables"][table]["sharding"])).distinct().collect()
+        wanted = {f"{SHARD}={number}" for (number,) in shards}
+        return [write for write in self._writes(table) if wanted.intersection(write.split("/"))]
 
-    def _scan(self, table: str, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self._schema(table)).parquet(*paths)
+    def _scan(self, table: str, writes: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self._schema(table)).parquet(*map(self._folder.path, writes))
 
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self.manifest["tables"][table]["schema"]).toNullable()
@@ -80,23 +94,26 @@ class Change(Snapshot):
     def modified(self) -> bool:
         return self.manifest != self._published
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written."""
-        self.manifest["tables"][table] = {"schema": rows.schema.jsonValue(), "writes": [self._write(table, rows)]}
+    def replace(self, table: str, rows: DataFrame, shard_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as written. It has a shard per shuffle partition, if any."""
+        entry = self.manifest["tables"][table] = {"schema": rows.schema.jsonValue()}
+        if shard_by:
+            entry["sharding"] = {"keys": list(shard_by), "count": shuffle_partitions(rows)}
+        entry["writes"] = self._write(table, rows)
         return self.read(table)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
         concurrently(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return them as written."""
+    def append(self, table: str, rows: DataFrame, shard_by: Sequence[str] = ()) -> DataFrame:
+        """Add ``rows`` to the table, and return them as written. ``shard_by`` applies if the table is new."""
         if table not in self:
-            return self.replace(table, rows)
-        write = self._write(table, rows.to(self._schema(table)))
-        written = self._scan(table, [self._folder.path(write)])
+            return self.replace(table, rows, shard_by)
+        writes = self._write(table, rows.to(self._schema(table)))
+        written = self._scan(table, writes)
         if not written.isEmpty():
-            self._writes(table).append(write)
+            self._writes(table).extend(writes)
         return written
 
     def insert_absent(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -106,21 +123,34 @@ class Change(Snapshot):
     def revise(self, table: str, key_sets: Sequence[DataFrame], revision: Callable[[DataFrame], DataFrame]) -> None:
         """Apply a ``revision`` that only alters or removes rows with a key in one of the ``key_sets``.
 
-        Writes without such a row stay as they are, so taking back a small batch does not
-        rewrite the history before it.
+        Only the files that hold such a row are rewritten.
         """
+        # A file's place in the store is the end of its full path.
+        place = F.regexp_extract("_metadata.file_path", rf"/({table}/\w+/({SHARD}=\d+/)?[^/]+)\z", 1)
+        rows = self.read(table).withColumn("_file", place)
+        hits = union_all(*(among(rows, keys, keys.columns).select("_file") for keys in key_sets))
+        affected = {file for (file,) in hits.distinct().collect()}
         writes = self._writes(table)
-        affected = self._writes_holding(table, key_sets) if len(writes) > 1 else writes
-        if len(affected) == len(writes):
-            self.replace(table, revision(self.read(table)))
-        elif affected:
-            writes[:] = [write for write in writes if write not in affected]
-            self.append(table, revision(self._scan(table, [self._folder.path(write) for write in affected])))
-
-    def _writes_holding(self, table: str, key_sets: Sequence[DataFrame]) -> list[str]:
-        rows = self.read(table).withColumn("_write", F.expr("split_part(_metadata.file_path, '/', -2)"))
-        hits = union_all(*(among(rows, keys, keys.columns).select("_write") for keys in key_sets))
-        return [f"{table}/{row._write}" for row in hits.distinct().collect()]
+        for folder in sorted({file.rpartition("/")[0] for file in affected}.intersection(writes)):
+            # Spark's empty placeholder file has no row and so is not listed.
+            files = self._scan(table, [folder]).select(place).distinct().collect()
+            writes.remove(folder)
+            writes.extend(sorted(file for (file,) in files))
+        if affected:
+            self._rewrite(table, sorted(affected), revision)
+
+    def revise_near(self, table: str, rows: DataFrame, revision: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace what `read_near` gives by its ``revision``."""
+        self._rewrite(table, self._writes_near(table, rows), revision)
+
+    def _rewrite(self, table: str, old: Sequence[str], revision: Callable[[DataFrame], DataFrame]) -> None:
+        writes, retired = self._writes(table), set(old)
+        writes[:] = [write for write in writes if write not in retired]
+        self.append(table, revision(self._scan(table, old)))
+
+    def compact(self, table: str) -> None:
+        """Rewrite the table in files of even size."""
+        self._rewrite(table, list(self._writes(table)), lambda rows: rows.hint("rebalance"))
 
     def clear(self) -> None:
         """Start this version from nothing."""
@@ -131,10 +161,16 @@ class Change(Snapshot):
         self.notes[name] = self._folder.path(f"{name}/{uuid.uuid4().hex}")
         return self.notes[name]
 
-    def _write(self, table: str, rows: DataFrame) -> str:
+    def _write(self, table: str, rows: DataFrame) -> list[str]:
         write = f"{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder.path(write))
-        return write
+        sharding = self.manifest["tables"][table].get("sharding")
+        if not sharding:
+            rows.write.parquet(self._folder.path(write))
+            return [write]
+        # Rebalancing gathers each shard into few files, yet splits a hot one over many tasks.
+        sharded = rows.withColumn(SHARD, _shard(**sharding)).hint("rebalance", SHARD)
+        sharded.write.partitionBy(SHARD).parquet(self._folder.path(write))
+        return [f"{write}/{name}" for name in self._folder.subfolders(write)]
 
 
 class Store:
@@ -193,7 +229,11 @@ class Store:
         with self.change() as change:
             for table in change.tables:
                 if len(change.paths(table)) > 1:
-                    change.replace(table, change.read(table).hint("rebalance"))
+                    change.compact(table)
+
+
+def _shard(keys: Sequence[str], count: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(count))
 
 
 def _blank_manifest() -> dict:

@@ -12,7 +12,7 @@ from tendertrace.model import THRESHOLD, WINDOW_DAYS, Amount
 from tendertrace.operators.addresses import company_ids, first_answers
 from tendertrace.operators.arrivals import LATENESS_DAYS, first_arrivals, is_timely
 from tendertrace.operators.cleansing import type_dates
-from tendertrace.operators.joins import lookup, union_all, unseen
+from tendertrace.operators.joins import absent, lookup, union_all, unseen
 from tendertrace.operators.links import ENDS
 from tendertrace.operators.pairing import new_pairs_within
 from tendertrace.operators.splitting import PAIR_IDS, PARTY_IDS, new_split_pairs
@@ -44,10 +44,9 @@ class RecentSplitAlerts:
         timely = type_dates(batch.where(in_time)).selectExpr(
             "contract_id", *PARTY_IDS, "signed_on", "total_value", "feed_id", "date(received_at) AS received_on"
         )
-        archive = change.read(TIMELY_CONTRACTS, or_like=timely)
         new, _ = concurrently(
             change.spark,
-            lambda: change.append(TIMELY_CONTRACTS, first_arrivals(timely, archive)),
+            lambda: _remember_first_arrivals(change, TIMELY_CONTRACTS, timely),
             lambda: change.append(BACKFILL, batch.where(~in_time)),
         )
 
@@ -58,7 +57,7 @@ class RecentSplitAlerts:
             f"greatest(unix_date(max(received_on)) - {self.lateness + self.days}, {held_since})",
         ).first()
         held = change.read(HELD_CONTRACTS, or_like=timely)
-        earlier = archive if needed_since < held_since else held
+        earlier = absent(change.read(TIMELY_CONTRACTS), new, ["contract_id"]) if needed_since < held_since else held
         change.notes[note] = matchable_since
 
         small = union_all(held, new).where(under(self.threshold))
@@ -82,10 +81,8 @@ class AgencySpend:
     threshold: Amount = THRESHOLD
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        memory = f"{self.name}_contracts"
         needed = ("contract_id", "feed_id", "agency_id", "signed_on", "total_value", "received_at")
-        rows = type_dates(batch.select(*needed))
-        new = change.append(memory, first_arrivals(rows, change.read(memory, or_like=rows)))
+        new = _remember_first_arrivals(change, f"{self.name}_contracts", type_dates(batch.select(*needed)))
         increments = new.dropna(subset=["agency_id", "signed_on"]).select(
             "agency_id",
             F.trunc("signed_on", "month").alias("month_start"),
@@ -94,14 +91,20 @@ class AgencySpend:
             under(self.threshold).cast("bigint").alias("n_under"),
             F.expr("CAST(datediff(date(received_at), signed_on) AS bigint) AS max_lag_days"),
         )
-        months = union_all(change.read(self.name, or_like=increments), increments).groupBy("agency_id", "month_start")
-        totals = months.agg(
-            F.expr("sum(n_contracts) AS n_contracts"),
-            total("total_value").alias("total_value"),
-            F.expr("sum(n_under) AS n_under"),
-            F.expr("max(max_lag_days) AS max_lag_days"),
-        )
-        change.replace(self.name, totals)
+        month = ["agency_id", "month_start"]
+
+        def added_to(totals: DataFrame) -> DataFrame:
+            return union_all(totals, increments).groupBy(*month).agg(
+                F.expr("sum(n_contracts) AS n_contracts"),
+                total("total_value").alias("total_value"),
+                F.expr("sum(n_under) AS n_under"),
+                F.expr("max(max_lag_days) AS max_lag_days"),
+            )
+
+        if self.name in change:
+            change.revise_near(self.name, increments, added_to)
+        else:
+            change.replace(self.name, added_to(increments.limit(0)), shard_by=month)
 
 
 @dataclass(frozen=True)
@@ -112,12 +115,18 @@ class AddressLinker:
     suppliers: DataFrame
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        answered = change.read("answered_companies", or_like=batch)
-        answers = change.append("answered_companies", first_answers(unseen(batch, answered, "tax_digits")))
+        unanswered = unseen(batch, change.read_near("answered_companies", batch), "tax_digits")
+        answers = change.append("answered_companies", first_answers(unanswered), shard_by=["tax_digits"])
         located = answers.where("address IS NOT NULL").select("tax_digits", "address", "response_id")
         tenants = lookup(company_ids(self.suppliers), located, ["tax_digits"], "inner").drop("tax_digits")
 
-        earlier = change.read("located_suppliers", or_like=tenants)
-        pairs = new_pairs_within(change.append("located_suppliers", tenants), earlier, ["address"], "supplier_id")
+        earlier = change.read_near("located_suppliers", tenants)
+        new = change.append("located_suppliers", tenants, shard_by=["address"])
+        pairs = new_pairs_within(new, earlier, ["address"], "supplier_id")
         links = pairs.selectExpr(*ENDS, "address", "greatest(response_id_1, response_id_2) AS raised_by")
         change.append(self.name, links)
+
+
+def _remember_first_arrivals(change: Change, table: str, rows: DataFrame) -> DataFrame:
+    """Append each contract whose id the table lacks, and return those. Only the batch's own shards are read."""
+    return change.append(table, first_arrivals(rows, change.read_near(table, rows)), shard_by=["contract_id"])

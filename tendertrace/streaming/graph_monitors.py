@@ -1,15 +1,14 @@
 """Monitors that check arriving contracts against a graph. No contract is ever too late."""
 
 from abc import ABC, abstractmethod
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.execution import concurrently, pin_as_table
-from tendertrace.model import CONTRACT, THRESHOLD, WINDOW_DAYS, Amount, Graph
-from tendertrace.operators.arrivals import history, new_contracts
-from tendertrace.operators.joins import among, common_items, lookup, union_all
+from tendertrace.execution import concurrently, pin, pin_as_table
+from tendertrace.model import CONTRACT, THRESHOLD, WINDOW_DAYS, Amount, Graph, GraphRecords
+from tendertrace.operators.arrivals import admitted, screen
+from tendertrace.operators.joins import absent, among, common_items, lookup, union_all
 from tendertrace.operators.links import ENDS, both_ways
 from tendertrace.operators.neighbours import distant_links, shared_addresses
 from tendertrace.operators.pairing import new_pairs_within
@@ -34,40 +33,60 @@ class GraphInserter:
 class ContractAlerts(ABC):
     """Appends to the table ``name`` the alerts that each batch of new contracts raises.
 
-    The graph is read once, when the monitor is made. Contracts that arrive later are
-    remembered in a table of the monitor's own.
+    The monitor remembers the graph's contracts and those that arrive, in two sharded tables:
+    one by id and one by ``meets_by``, the columns in which an alert's contracts agree. A batch
+    reads only its own shards. The graph's contracts are copied there once for each ``edition``.
     """
 
     name: str
+    meets_by: tuple[str, ...]
     properties: tuple[str, ...] = ()
 
-    def __init__(self, graph: Graph):
-        self._history = history(graph, *self.properties)
+    def __init__(self, graph: Graph, edition: str):
+        self._graph = graph
+        self._edition = edition
+        self._contracts, self._ids = f"{self.name}_contracts", f"{self.name}_contract_ids"
 
     @abstractmethod
     def alerts(self, new: DataFrame, earlier: DataFrame) -> DataFrame:
         """The alerts that ``new`` contracts raise. ``feed_id`` is null for those of the graph itself."""
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        memory = f"{self.name}_contracts"
-        loaded = self._history.contract_rows
-        earlier = union_all(loaded, change.read(memory, or_like=loaded))
-        new = new_contracts(batch, replace(self._history, contract_rows=earlier))
+        self._remember_graph(change)
+        graph = self._graph
+        known = GraphRecords(graph.agencies, graph.suppliers, graph.methods, change.read_near(self._ids, batch))
+        columns = (CONTRACT.key, *PARTY_IDS, *self.properties, "feed_id")
+        new = pin(admitted(screen(batch.select(*columns, "method_id"), known), known).select(*columns))
+        earlier = change.read_near(self._contracts, new)
         concurrently(
             change.spark,
-            lambda: change.append(memory, new),
+            lambda: change.append(self._ids, new),
+            lambda: change.append(self._contracts, new),
             lambda: change.append(self.name, self.alerts(new, earlier)),
         )
 
+    def _remember_graph(self, change: Change) -> None:
+        note = f"{self.name}.edition"
+        if change.notes.get(note) == self._edition:
+            return
+        contracts = self._graph.contracts(*self.properties).withColumn("feed_id", F.expr("bigint(NULL)"))
+        arrived = change.read(self._contracts, or_like=contracts).where("feed_id IS NOT NULL")
+        change.replace(self._contracts, union_all(absent(contracts, arrived, [CONTRACT.key]), arrived), self.meets_by)
+        # A contract that outlived its agency or supplier pairs with nothing, but its id is still taken.
+        ids = self._graph.contract_ids.union(arrived.select(CONTRACT.key))
+        change.replace(self._ids, ids, [CONTRACT.key])
+        change.notes[note] = self._edition
+
 
 class SplitAlerts(ContractAlerts):
     """A split pair, as soon as its second contract arrives."""
 
     name = "split_alerts"
+    meets_by = PARTY_IDS
     properties = ("signed_on", "total_value")
 
-    def __init__(self, graph: Graph, threshold: Amount = THRESHOLD, days: int = WINDOW_DAYS):
-        super().__init__(graph)
+    def __init__(self, graph: Graph, edition: str, threshold: Amount = THRESHOLD, days: int = WINDOW_DAYS):
+        super().__init__(graph, edition)
         self._threshold = threshold
         self._days = days
 
@@ -80,6 +99,7 @@ class MultiAgencyAlerts(ContractAlerts):
     """A supplier, at the contract that brings its second agency."""
 
     name = "multi_agency_alerts"
+    meets_by = ("supplier_id",)
 
     def alerts(self, new: DataFrame, earlier: DataFrame) -> DataFrame:
         history = among(earlier, new.select("supplier_id").distinct(), ["supplier_id"])
@@ -98,9 +118,10 @@ class CommonAgencyAlerts(ContractAlerts):
     """Two address-linked suppliers, at the contract that first gives them an agency in common."""
 
     name = "common_agency_alerts"
+    meets_by = ("agency_id",)
 
-    def __init__(self, graph: Graph):
-        super().__init__(graph)
+    def __init__(self, graph: Graph, edition: str):
+        super().__init__(graph, edition)
         self._tenants = shared_addresses(graph).drop("n_tenants")
         self._by_hand = pin_as_table(distant_links(graph, self._tenants))
         linked = (rows.select("supplier_id") for rows in (self._tenants, both_ways(self._by_hand)))

@@ -1,63 +1,78 @@
-"""Reading an append-only table as a stream in order of arrival.
+"""Reading a growing table as a stream in order of arrival.
 
-The table's first column rises with arrival, but its files need not be in that order.
-So new rows are copied to a landing folder as consecutive ranges, and the stream takes
-in each range before the next is landed.
+A table's files need not be in that order. So its new rows are copied to a landing folder
+as consecutive ranges, and the stream takes in each range before the next is landed. A row
+is new if its id has not been landed: one that a slow writer commits after higher ids is
+taken in by the next run, as arriving then.
 """
 
+import math
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from tendertrace.sources.inputs import Inputs
-from tendertrace.sources.schemas import Table
+from tendertrace.operators.joins import absent
 from tendertrace.storage.files import Folder
 
 DELIVERIES = 2
+# A backlog is cut into more deliveries than asked for if they would be larger than this.
+DELIVERY_ROWS = 100_000_000
 
 Consumer = Callable[[DataFrame], DataStreamWriter]
 
 
-def follow(inputs: Inputs, table: Table, consume: Consumer, workspace: str, deliveries: int = DELIVERIES) -> None:
-    """Stream the rows not seen before through ``consume``, in up to ``deliveries`` micro-batches.
+@dataclass(frozen=True)
+class Arrivals:
+    """A growing table's ``rows``, a numeric expression that rises with ``arrival``, and the columns of their id."""
 
-    ``workspace`` holds the landed rows and the stream's checkpoint from one call to the next.
+    rows: DataFrame
+    arrival: str
+    identity: Sequence[str]
+
+
+def follow(
+    table: Arrivals, consumers: Mapping[str, Consumer], workspace: str, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Stream the rows not seen before through each consumer in ``deliveries`` micro-batches; return all rows seen.
+
+    ``workspace`` holds the landed rows, and a checkpoint under each consumer's name, from one call to the next.
     """
-    spark = inputs.spark
+    spark = table.rows.sparkSession
     folder = Folder(spark, workspace)
 
     def landed(reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.schema(table.source_schema).parquet(folder.path("landing"), recursiveFileLookup=True)
+        return reader.schema(table.rows.schema).parquet(folder.path("landing"), recursiveFileLookup=True)
 
     def catch_up() -> None:
-        writer = consume(table.translate(landed(spark.readStream)))
-        query = writer.option("checkpointLocation", folder.path("checkpoint")).trigger(availableNow=True).start()
-        query.awaitTermination()
+        for name, consume in consumers.items():
+            writer = consume(landed(spark.readStream)).option("checkpointLocation", folder.path(name))
+            writer.trigger(availableNow=True).start().awaitTermination()
 
-    rows = inputs.untranslated(table)
-    sequence = table.fields[0].source
-    if folder.exists("landing"):
+    resuming = folder.exists("landing")
+    if resuming:
         catch_up()
-        latest = landed(spark.read).agg(F.max(sequence)).first()[0]
-        if latest is not None:
-            rows = rows.where(F.col(sequence) > latest)
-        if rows.isEmpty():
-            return
-    for delivery in _ranges(rows, sequence, deliveries):
-        name = uuid.uuid4().hex
-        delivery.write.parquet(folder.path(f"drafts/{name}"))
-        folder.publish(f"drafts/{name}", f"landing/{name}")
+    waiting = absent(table.rows, landed(spark.read), table.identity) if resuming else table.rows
+    draft = f"drafts/{uuid.uuid4().hex}"
+    _in_deliveries(waiting, table.arrival, deliveries).write.partitionBy("delivery").parquet(folder.path(draft))
+    parts = sorted(folder.subfolders(draft), key=lambda part: int(part.removeprefix("delivery=")))
+    if not parts and not resuming:
+        # One empty batch lets the consumers create their tables.
+        parts = ["empty"]
+        waiting.limit(0).write.parquet(folder.path(f"{draft}/empty"))
+    for part in parts:
+        folder.publish(f"{draft}/{part}", f"landing/{uuid.uuid4().hex}")
         catch_up()
+    return landed(spark.read)
 
 
-def _ranges(rows: DataFrame, sequence: str, count: int) -> Iterator[DataFrame]:
-    """Cut ``rows`` into up to ``count`` consecutive ranges of about equal size; always at least one."""
+def _in_deliveries(rows: DataFrame, arrival: str, at_least: int) -> DataFrame:
+    """Number consecutive ranges of about equal size in ``delivery``."""
+    count = max(at_least, math.ceil(rows.count() / DELIVERY_ROWS))
     fractions = [part / count for part in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(sequence, fractions)).first()[0] if fractions else None
-    for cut in sorted(set(cuts or ())):
-        yield rows.where(F.col(sequence) <= cut)
-        rows = rows.where(F.col(sequence) > cut)
-    yield rows
+    cuts = rows.agg(F.percentile_approx(F.expr(arrival), fractions)).first()[0] if fractions else None
+    passed = F.filter(F.lit(cuts or []).cast("array<bigint>"), lambda cut: cut < F.expr(arrival))
+    return rows.withColumn("delivery", F.size(passed))

@@ -3,8 +3,14 @@
 Unlike a monitor, this never reads history, so a micro-batch costs the same on the
 thousandth day as on the first. The price is that it cannot know which version of a
 resent contract came first: every distinct version is checked.
+
+Spark drops a row whose time of receipt lies behind the watermark, as after a clock that
+jumped ahead. `Stragglers` sets those rows aside and pairs them afterwards.
 """
 
+from dataclasses import dataclass
+from typing import ClassVar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +18,17 @@ from tendertrace.functions.values import under
 from tendertrace.model import THRESHOLD, WINDOW_DAYS, Amount
 from tendertrace.operators.arrivals import LATENESS_DAYS, is_timely
 from tendertrace.operators.cleansing import type_dates
+from tendertrace.operators.joins import absent, among
 from tendertrace.operators.pairing import side
-from tendertrace.operators.splitting import COMBINED_VALUE, PAIR_IDS, PARTY_IDS
+from tendertrace.operators.splitting import COMBINED_VALUE, PAIR_IDS, PARTY_IDS, new_split_pairs
+from tendertrace.storage.store import Change
 
-# A stream cannot be measured beforehand, so every two parties' state is cut into this many parts.
+# A stream cannot be measured beforehand, so two parties' state for one period is cut into this many parts.
 STRIPES = 4
 
+_VERSION = ["contract_id", *PARTY_IDS, "signed_on", "total_value"]
+_ALERT = (*PAIR_IDS, *PARTY_IDS, "signed_on_1", "signed_on_2", "total_value_1", "total_value_2", COMBINED_VALUE)
+
 
 def live_split_alerts(
     feed: DataFrame,
@@ -32,16 +43,20 @@ def live_split_alerts(
     version is timely for ``lateness`` days and its partner may be signed ``days`` later,
     which bounds both the memory of copies and the join's state.
     """
-    version = ["contract_id", *PARTY_IDS, "signed_on", "total_value"]
     contracts = (
-        type_dates(feed.where(is_timely(lateness) & under(threshold)))
-        .selectExpr(*version, "CAST(received_at AS timestamp) AS received_at")
+        _candidates(feed, threshold, lateness)
         .withWatermark("received_at", f"{lateness + 2} days")
-        .dropDuplicatesWithinWatermark(version)
+        .dropDuplicatesWithinWatermark(_VERSION)
     )
-    keys = [*PARTY_IDS, "stripe"]
-    first = side(contracts.withColumn("stripe", F.expr(f"pmod(hash(contract_id), {stripes})")), keys, 1)
-    second = side(contracts.withColumn("stripe", F.expr(f"explode(sequence(0, {stripes - 1}))")), [], 2)
+
+    def period(shift: int) -> str:
+        return f"floor((unix_date(signed_on) + {shift}) / {2 * days + 1})"
+
+    keys = [*PARTY_IDS, "stripe", "period"]
+    within_reach = f"sequence({period(-days)}, {period(days)})"
+    asking = f"pmod(hash(contract_id), {stripes}) AS stripe", f"explode({within_reach}) AS period"
+    waiting = f"explode(sequence(0, {stripes - 1})) AS stripe", f"{period(0)} AS period"
+    first, second = side(contracts.selectExpr("*", *asking), keys, 1), side(contracts.selectExpr("*", *waiting), [], 2)
     reach = f"INTERVAL {lateness + days + 2} DAYS"
     conditions = [
         *(f"{key} = {key}_2" for key in keys),
@@ -50,6 +65,36 @@ def live_split_alerts(
         "contract_id_1 < contract_id_2",
         f"abs(datediff(signed_on_1, signed_on_2)) <= {days}",
     ]
-    return first.join(second, F.expr(" AND ".join(conditions))).selectExpr(
-        *PAIR_IDS, *PARTY_IDS, "signed_on_1", "signed_on_2", "total_value_1", "total_value_2", COMBINED_VALUE
-    )
+    return first.join(second, F.expr(" AND ".join(conditions))).selectExpr(*_ALERT)
+
+
+@dataclass(frozen=True)
+class Stragglers:
+    """Keeps the rows that `live_split_alerts` may drop: those received long before a row of an earlier batch."""
+
+    name: ClassVar[str] = "live_backfill"
+    threshold: Amount = THRESHOLD
+    days: int = WINDOW_DAYS
+    lateness: int = LATENESS_DAYS
+
+    def process(self, batch: DataFrame, change: Change) -> None:
+        rows = _candidates(batch, self.threshold, self.lateness).withColumn(
+            "day", F.expr("unix_date(date(received_at))")
+        )
+        note = f"{self.name}.latest_day"
+        latest = F.lit(change.notes.get(note)).cast("int")
+        change.append(self.name, rows.where(F.col("day") < latest - self.lateness).select(*_VERSION).distinct())
+        change.notes[note] = rows.agg(F.greatest(F.max("day"), latest)).first()[0]
+
+    def missed_alerts(self, stragglers: DataFrame, feed: DataFrame, raised: DataFrame) -> DataFrame:
+        """The pairs of ``stragglers`` with the ``feed`` so far that are not among the alerts ``raised``."""
+        late = stragglers.distinct()
+        versions = _candidates(feed, self.threshold, self.lateness).select(*_VERSION)
+        others = absent(among(versions, late, PARTY_IDS).distinct(), late, _VERSION)
+        pairs = new_split_pairs(late, others, self.threshold, self.days).where("contract_id_1 <> contract_id_2")
+        return absent(pairs.selectExpr(*_ALERT), raised, raised.columns)
+
+
+def _candidates(feed: DataFrame, threshold: Amount, lateness: int) -> DataFrame:
+    timely = type_dates(feed.where(is_timely(lateness) & under(threshold)))
+    return timely.selectExpr(*_VERSION, "CAST(received_at AS timestamp) AS received_at")

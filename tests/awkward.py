@@ -33,7 +33,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
     ids = [*branches, *punctuated, *padded, PEOPLE[1], "000.000.000-01", "EX-0000001", ROOTS[1], "", "no digits"]
     draw = _Draw(random, ids, regulars=[ids[0], padded[0], *random.sample(branches, 4)])
     shared_manager = [{"root": tax_id[:8], "partner_id": PEOPLE[2]} for tax_id in draw.regulars[2:]]
-    return {
+    drawn = {
         "agency_units": [draw.unit(agency) for agency in AGENCIES for _ in range(random.randint(1, 2))],
         "suppliers": [{"supplier_id": id_, "supplier": draw.name(), "legal_name": draw.name()} for id_ in ids],
         "methods": [{"method_id": number, "method": name} for number, name in enumerate(["", "Pregão", None, "Livre"])],
@@ -46,7 +46,13 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "manual_links": draw.copies([{"src": draw.anyone(), "dst": draw.anyone()} for _ in range(24)]),
         "delete_requests": [draw.deletion(number) for number in range(40)],
         "requests": [draw.request(number) for number in range(140)],
+        "outcomes": [draw.outcome(number) for number in random.sample(range(50), 50)],
     }
+    for bid in drawn["bids"]:
+        bid |= {"agency_id": draw.agency(), "bid_value": draw.one_of(*VALUES)}
+    for deletion in drawn["delete_requests"]:
+        deletion["requested_at"] = draw.one_of(*drawn["feed"])["received_at"]
+    return drawn
 
 
 class _Draw:
@@ -140,7 +146,11 @@ class _Draw:
     def deletion(self, number: int) -> dict:
         label = self.one_of("agency", "supplier", "method", "contract", "Contract", None)
         key = self.one_of(self.agency(), self.anyone(), self.one_of("1", "02", " 2"), f"c{self.random.randrange(300)}")
-        return {"delete_id": number, "requested_at": START, "label": label, "node_key": key}
+        return {"delete_id": number, "label": label, "node_key": key}
+
+    def outcome(self, number: int) -> dict:
+        outcome = self.one_of("confirmed", "confirmed", "cleared", "inconclusive", "Cleared", None)
+        return {"audit_id": number, "closed_at": START, "supplier_id": self.supplier(), "outcome": outcome}
 
     def request(self, number: int) -> dict:
         return {

@@ -23,6 +23,7 @@ TABLES = {
     "feed": schemas.FEED,
     "delete_requests": schemas.DELETE_REQUESTS,
     "requests": schemas.AUDIT_REQUESTS,
+    "outcomes": schemas.AUDIT_OUTCOMES,
 }
 ARROW_TYPES = {
     "string": pa.string(),

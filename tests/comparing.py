@@ -6,6 +6,16 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+# Small jobs spend their time waiting on the scheduler, so several are run at once.
+AT_ONCE = 6
+RESULT_COLUMNS = dict(
+    line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()[1:]
+)
+
+
+def columns_of(result: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in result.dtypes)
+
 
 def run_sql(text: str, folder: Path | str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a statement over the Parquet tables in ``folder``."""

@@ -4,9 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from tendertrace.operators import centrality, joins, paths, subjects, ties
+from tendertrace.operators import centrality, companions, joins, paths, subjects, ties
 from tendertrace.session import build_session
-from tendertrace.storage import graph
 from tests import awkward, seed
 from tests.building import write_tables
 
@@ -18,10 +17,10 @@ LOW_SKEW_LIMITS = (
     (ties, "HUBS_PER_PROFILE", 2),
     (ties, "CHAIN", 1),
     (paths, "WIDE_STEP", 2),
-    (paths, "LANDMARKS", 2),
+    (paths, "LANDMARK_COST", 0.1),
     (subjects, "CROWDED_BLOCK", 2),
     (centrality, "EDGES_PER_SHARD", 3),
-    (graph, "CROWD", 3),
+    (companions, "LARGE_TENDER", 3),
 )
 
 # On so few rows the time goes into compiling code, starting processes and opening files.
@@ -60,6 +59,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """About nine thousand contracts and the tables around them."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 

@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from tendertrace.learning import categories
+from tendertrace.learning import categories, communities
+from tendertrace.operators import companions
 from tendertrace.plans import models, sql
 from tendertrace.storage.store import Store
 from tests import seed
 from tests.building import contract, establishment, write_tables
 from tests.comparing import rows, run_sql
+from tests.worked_examples import tenders
 
 LEARNING_JOBS = [
     models.category_classifier,
@@ -124,3 +126,42 @@ def test_awkward_and_empty_tables_give_one_sound_row_per_key(spark, awkward_tabl
     found = rows(job(spark, awkward_tables))
     assert len({row[0] for row in found}) == len(found) > 0
     assert all(math.isfinite(value) for row in found for value in row if isinstance(value, float))
+
+
+def test_a_word_beyond_the_thousand_commonest_still_moves_a_price(spark, tmp_path):
+    common = " ".join(f"w{number}" for number in range(1500))
+    facts = [contract(str(n), "a", "s", 100, "2025-01-01", subject=common) for n in range(80)]
+    facts += [contract(f"gold {n}", "a", "s", 10**6, "2025-01-01", subject=f"{common} gold") for n in range(40)]
+    facts += [
+        contract(subject[-4:], "a", "s", 1, "2026-01-01", subject=subject) for subject in (common, f"{common} gold")
+    ]
+    prices = dict(
+        rows(models.expected_value_model(spark, write_tables(tmp_path, facts=facts)), "contract_id", "expected_value")
+    )
+    assert prices["gold"] > 100 * prices["1499"]
+
+
+def test_two_sides_that_only_meet_each_other_settle_as_one_community(spark, tmp_path):
+    meetings = [[f"left {a}", f"right {b}"] for a in range(3) for b in range(4)]
+    found = models.bidding_communities(spark, write_tables(tmp_path, bids=tenders(*meetings * 2)))
+    assert set(rows(found, "community_id", "community_size")) == {("left 0", 7)}
+
+
+@pytest.mark.parametrize("leading", [2, 16])
+def test_a_label_that_is_third_in_several_hubs_can_win(spark, monkeypatch, leading):
+    monkeypatch.setattr(communities, "LEADING_LABELS", leading)
+    # In each of three hubs, two local labels have 5 and 4 votes and the common one 3. Only one supplier listens.
+    voters = [(f"{hub}{n}", hub, n, f"{hub}{n}" if n > 3 else "common") for hub in "abc" for n in (5, 4, 3)]
+    memberships = [(*voter[:3], 0) for voter in voters] + [("listener", hub, 1, 1) for hub in "abc"]
+    hubs = spark.createDataFrame(memberships, "supplier_id string, hub string, voice long, ear long")
+    start = spark.createDataFrame(
+        [*((voter[0], voter[3]) for voter in voters), ("listener", "own")], "supplier_id string, label string"
+    )
+    no_pairs = spark.createDataFrame([], "supplier_id string, other_id string, weight long")
+    assert dict(rows(communities.propagate_labels(no_pairs, hubs, start)))["listener"] == "common"
+
+
+def test_communities_do_not_depend_on_which_tenders_count_as_large(spark, awkward_tables, monkeypatch):
+    listed = rows(models.bidding_communities(spark, awkward_tables))
+    monkeypatch.setattr(companions, "LARGE_TENDER", 3)
+    assert rows(models.bidding_communities(spark, awkward_tables)) == listed

@@ -4,15 +4,17 @@ from dataclasses import replace
 
 import pytest
 
+from tendertrace.execution import concurrently
 from tendertrace.operators.staging import warehouse_records
-from tendertrace.plans import checks, loading, sql
+from tendertrace.plans import audit, checks, loading, sql
 from tendertrace.sources.inputs import open_inputs
 from tendertrace.storage import graph as stored
 from tendertrace.storage.store import Store
 from tests import seed
-from tests.building import contract, write_tables
+from tests.building import contract, establishment, write_tables
 from tests.comparing import assert_matches_sql, rows
 from tests.seed import ALFA, BETA, DELTA, GAMA, INSTITUTE, SHARED_ADDRESS
+from tests.worked_examples import answers, body, ids, warehouse
 
 
 def test_registry_load_stores_edges_links_and_a_report_once(spark, seed_tables, tmp_path):
@@ -52,17 +54,16 @@ def test_an_unknown_value_leads_the_sample_and_is_stored_as_zero(spark, tmp_path
 
 
 def test_a_stopped_load_resumes_with_the_unfinished_batch(spark, awkward_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "CROWD", 3)
-    merge = stored.merge
+    add = stored.add
     attempts = []
 
-    def merge_but_stop_in_the_second_batch(change, records):
-        attempts.append(merge(change, records))
+    def add_but_stop_in_the_second_batch(change, records):
+        attempts.append(add(change, records))
         if len(attempts) == 2:
             raise KeyboardInterrupt
         return attempts[-1]
 
-    monkeypatch.setattr(stored, "merge", merge_but_stop_in_the_second_batch)
+    monkeypatch.setattr(stored, "add", add_but_stop_in_the_second_batch)
     with pytest.raises(KeyboardInterrupt):
         loading.resume_graph_load(spark, awkward_tables, target=tmp_path)
     store = Store(spark, tmp_path)
@@ -74,8 +75,7 @@ def test_a_stopped_load_resumes_with_the_unfinished_batch(spark, awkward_tables,
     loaded = sql.complete("SELECT contract_id FROM loaded_contracts")
     assert_matches_sql(store.read("contracts").select("contract_id"), loaded, awkward_tables)
     assert store.read("edges").count() == 3 * store.read("contracts").count()
-    assert not store.read("crowded_addresses").isEmpty()
-    assert_matches_sql(stored.address_links(store.snapshot()), sql.statement("links_among_loaded"), awkward_tables)
+    assert_matches_sql(store.read("address_links"), sql.statement("links_among_loaded"), awkward_tables)
 
 
 def test_a_rebuild_leaves_nothing_of_the_earlier_graph_and_refuses_repeated_keys(
@@ -109,3 +109,41 @@ def test_checks_write_verdicts_and_the_orphans_in_full(spark, tmp_path):
     verdicts = dict(rows(store.read("key_verdicts"), "label", "passed"))
     assert verdicts == {"agency": True, "supplier": True, "method": True, "contract": False}
     assert rows(store.read("orphan_contracts"), "supplier_id", "subject") == [("nobody", "Paper")]
+
+
+def test_every_load_stores_all_links_of_a_crowded_address(spark, tmp_path):
+    tenants = [f"{number:08d}000100" for number in range(600)]
+    # The resumed load meets 400 of them in its first batch and the rest in its second.
+    facts = [
+        contract(tax_id, "X", tax_id, 1, None, published_on=f"{2024 + n // 400}-01-01")
+        for n, tax_id in enumerate(tenants)
+    ]
+    crowded = warehouse(
+        *facts,
+        suppliers=ids(*tenants),
+        registry=[establishment(tax_id, "A", "1") for tax_id in tenants],
+        responses=answers(*((tax_id, 200, body()) for tax_id in tenants)),
+    )
+    tables = write_tables(tmp_path / "in", **crowded)
+
+    def check(job) -> None:
+        job(spark, tables, target=tmp_path / job.__name__)
+        store = Store(spark, tmp_path / job.__name__).snapshot()
+        links = store.read("address_links")
+        assert links.count() == links.where("src < dst").distinct().count() == 179_700
+        assert "load_report" not in store or store.read("load_report").first().n_links == 179_700
+        assert "load_batches" not in store or rows(store.read("load_batches"), "new_links") == [(79_800,), (99_900,)]
+
+    jobs = loading.load_graph_registry, loading.load_graph_lookups, loading.resume_graph_load, audit.full_audit_run
+    concurrently(spark, *(lambda job=job: check(job) for job in jobs))
+
+
+def test_pending_lookups_follow_the_answers_even_if_the_graph_does_not_change(spark, tmp_path):
+    source, target = write_tables(tmp_path / "in", **seed.TABLES), tmp_path / "out"
+    loading.load_graph_registry(spark, source, target=target)
+    loading.load_graph_lookups(spark, source, target=target)
+    assert Store(spark, target).read("pending_lookups").count() == 4
+
+    write_tables(source, **seed.TABLES, responses=answers(*((company, 404, "") for company in (ALFA, BETA, GAMA))))
+    loading.load_graph_lookups(spark, source, target=target)
+    assert rows(Store(spark, target).read("pending_lookups"), "tax_digits") == [(DELTA,)]

@@ -3,11 +3,13 @@
 import pytest
 
 from tendertrace.plans import audit, links, loading, maintenance, splits
+from tendertrace.storage import graph as stored
 from tendertrace.storage.store import Store
 from tests import seed
 from tests.building import arriving, contract, write_tables
 from tests.comparing import rows
 from tests.seed import ALFA, BETA, GAMA, INSTITUTE, THIRD_PIECE
+from tests.worked_examples import seats, tenders
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +23,10 @@ def tables(tmp_path_factory):
         contract(None, INSTITUTE, ALFA, 1, "2026-03-01"),
     )
     deletions = [{"label": "supplier", "node_key": BETA}, {"label": "method", "node_key": "01"}]
-    return write_tables(tmp_path_factory.mktemp("changes"), **seed.TABLES, feed=feed, delete_requests=deletions)
+    more = {
+        "feed": feed, "delete_requests": deletions, "bids": tenders([ALFA, BETA, None]), "partners": seats((BETA, "p"))
+    }
+    return write_tables(tmp_path_factory.mktemp("changes"), **seed.TABLES, **more)
 
 
 def contents(store: Store) -> dict[str, list]:
@@ -83,9 +88,47 @@ def test_an_upsert_creates_absent_parties_and_never_updates(spark, tables, tmp_p
     assert store.version == version
 
 
-@pytest.mark.parametrize("job", [maintenance.upsert_suppliers, links.same_address_links, splits.new_split_alerts])
+@pytest.mark.parametrize(
+    "job",
+    [maintenance.upsert_suppliers, maintenance.load_tender_graph, links.same_address_links, splits.new_split_alerts],
+)
 def test_a_second_run_adds_nothing(spark, tables, tmp_path, job):
     first = rows(job(spark, tables, target=tmp_path))
     version = Store(spark, tmp_path).version
     assert first and rows(job(spark, tables, target=tmp_path)) == first
     assert Store(spark, tmp_path).version == version
+
+
+def test_a_trial_that_stops_before_its_undo_leaves_nothing_behind(spark, tables, tmp_path, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(stored, "delete_nodes", stop)
+    with pytest.raises(KeyboardInterrupt):
+        maintenance.insert_recheck_undo(spark, tables, target=tmp_path)
+    assert Store(spark, tmp_path).read("contracts").count() == 10
+
+
+def test_deleting_one_contract_keeps_all_files_but_its_own(spark, sample_tables, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    loading.rebuild_graph(session, sample_tables, target=tmp_path)
+    store = Store(session, tmp_path)
+    before = store.snapshot()
+    with store.change() as change:
+        stored.delete_nodes(
+            change, before.read("contracts").selectExpr("'contract' AS label", "max(contract_id) AS node_key")
+        )
+    for table, n_gone in {"contracts": 1, "edges": 3}.items():
+        old, new = before.read(table), store.read(table)
+        assert old.count() - new.count() == n_gone
+        assert len(set(old.inputFiles()) - set(new.inputFiles())) == 1 < len(old.inputFiles())
+
+
+def test_tenders_join_the_graph_and_lose_their_edges_with_a_supplier(spark, tables, tmp_path):
+    assert maintenance.load_tender_graph(spark, tables, target=tmp_path).count() == 3
+    store = Store(spark, tmp_path)
+    assert (rows(store.read("tenders")), rows(store.read("partners"))) == ([("t0",)], [("p",)])
+    assert rows(store.read("bid_quarantine"), "tender_id", "supplier_id") == [("t0", None)]
+    maintenance.delete_cascade(spark, tables, target=tmp_path)
+    assert rows(store.read("tender_edges"), "src", "rel", "dst") == [(ALFA, "ENTERED", "t0")]

@@ -6,9 +6,12 @@ from random import Random
 import pytest
 
 from tendertrace.operators import paths
+from tendertrace.operators.ties import KINDS
 from tendertrace.plans import sql
 from tendertrace.plans.audit import shortest_supplier_path
 from tendertrace.plans.inquiry import path_subgraph
+from tendertrace.plans.network import explain_supplier_connection
+from tests import awkward
 from tests.building import establishment, write_tables
 from tests.comparing import run_sql
 
@@ -63,11 +66,11 @@ def test_no_requests_give_no_paths(spark, empty_tables):
     assert assert_shortest_paths(spark, empty_tables) == []
 
 
-@pytest.mark.parametrize(("wide_step", "landmarks"), [(256, 16), (2, 0), (2, 3)])
-def test_every_pair_of_a_random_network(spark, tmp_path, monkeypatch, wide_step, landmarks):
+@pytest.mark.parametrize(("wide_step", "landmark_cost"), [(512, 10**6), (2, 10**6), (2, 2), (2, 0)])
+def test_every_pair_of_a_random_network(spark, tmp_path, monkeypatch, wide_step, landmark_cost):
     monkeypatch.setattr(paths, "WIDE_STEP", wide_step)
-    monkeypatch.setattr(paths, "LANDMARKS", landmarks)
-    random = Random(landmarks)
+    monkeypatch.setattr(paths, "LANDMARK_COST", landmark_cost)
+    random = Random(wide_step + landmark_cost)
     everyone = range(45)
     homes = [random.choice([None, 1, *random.sample(range(2, 25), 5)]) for _ in everyone]
     by_hand = [(random.choice([0, *random.sample(everyone, 5)]), random.choice(everyone)) for _ in range(28)]
@@ -93,3 +96,66 @@ def test_steps_join_up_and_name_their_evidence(spark, awkward_tables):
         assert [(row.step, row.hops) for row in path] == [(step + 1, len(path)) for step in range(len(path))]
         assert all(earlier.dst == later.src for earlier, later in pairwise(path))
         assert all(links[row.src, row.dst] == row.kind for row in path)
+
+
+def test_requests_with_a_common_end_share_one_search(spark, tmp_path, monkeypatch):
+    search, searched = paths._search_from_both_ends, []
+    monkeypatch.setattr(
+        paths, "_search_from_both_ends", lambda ends, *rest: searched.extend(ends.collect()) or search(ends, *rest)
+    )
+    asked = [(0, 2), (4, 0), (0, 5), (1, 3)]
+    assert len(
+        assert_shortest_paths(spark, network_tables(tmp_path, [1, 1, 2, 2, 3, None], [(1, 2), (3, 4)], asked))
+    ) == 3
+    assert {(row.origin, row.target) for row in searched} == {(tax_id(1), tax_id(3))}
+
+
+def assert_explained(spark, tables, kinds) -> None:
+    evidence = {}
+    for src, dst, all_kinds in run_sql(sql.statement("link_kinds"), tables)[1]:
+        if followed := ",".join(kind for kind in all_kinds if kind in kinds):
+            evidence[src, dst] = evidence[dst, src] = followed
+
+    def distance(origin: str, target: str) -> int | None:
+        reached, frontier, hops = set(), {origin}, 0
+        while frontier and target not in frontier:
+            reached |= frontier
+            frontier, hops = {dst for src, dst in evidence if src in frontier} - reached, hops + 1
+        return hops if frontier else None
+
+    known = "SELECT cnpj_contratada FROM dim_fornecedores"
+    asked = run_sql(
+        "SELECT request_id, supplier_id, target_id FROM audit_requests"
+        f" WHERE kind = 'path' AND supplier_id IN ({known})",
+        tables,
+    )[1]
+    found = explain_supplier_connection(spark, tables, kinds=kinds).collect()
+    expected = [(*request, distance(*request[1:])) for request in asked]
+    assert sorted(row[:4] for row in found) == sorted(row for row in expected if row[3] is not None)
+    for row in found:
+        assert (row.path[0], row.path[-1], len(row.path)) == (row.supplier_id, row.target_id, row.hops + 1)
+        assert row.evidence == [evidence[step] for step in pairwise(row.path)]
+
+
+@pytest.mark.parametrize("kinds", [KINDS, ["shared_partner"], ["near_address", "hand_entered"]], ids=len)
+def test_connections_over_the_chosen_kinds_of_link(spark, tmp_path, monkeypatch, kinds):
+    monkeypatch.setattr(paths, "LANDMARK_COST", 10**6)
+    tables = awkward.tables(seed=2)
+    everyone = [row["supplier_id"] for row in tables["suppliers"]]
+    pairs = ({"supplier_id": origin, "target_id": target} for origin in everyone[::2] for target in everyone)
+    requests = [pair | {"request_id": number, "kind": "path"} for number, pair in enumerate(pairs)]
+    assert_explained(spark, write_tables(tmp_path, **tables | {"requests": requests}), kinds)
+
+
+def test_connections_through_crowded_doors_that_become_landmarks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(paths, "WIDE_STEP", 2)
+    monkeypatch.setattr(paths, "LANDMARK_COST", 0.2)
+    random = Random(5)
+    everyone = random.sample(range(120), 120)
+    homes = [random.choice([None, 10, 30, *random.sample(range(1, 70), 6)]) for _ in everyone]
+    by_hand = [random.sample(everyone, 2) for _ in range(25)]
+    assert_explained(spark, network_tables(tmp_path, homes, by_hand, zip(everyone[:60], everyone[60:])), KINDS)
+
+
+def test_connections_on_the_sample_tables(spark, sample_tables):
+    assert_explained(spark, sample_tables, KINDS)

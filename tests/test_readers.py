@@ -1,16 +1,18 @@
 """Warehouse exports and databases read into one schema. All rows are made up for the tests."""
 
+import json
 from datetime import date
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tendertrace.plans.loading import load_graph_registry
+from tendertrace.plans.loading import load_graph_registry, load_mapped_source
 from tendertrace.plans.preparation import read_warehouse
 from tendertrace.sources.inputs import Inputs
 from tendertrace.sources.readers import CsvExport, Database
-from tendertrace.sources.schemas import FACTS, LAYOUTS, MissingColumnsError
+from tendertrace.sources.schemas import FACTS, LAYOUTS, REGISTRY, WAREHOUSE, Layout, MissingColumnsError
 from tests import seed
 from tests.building import write_tables
 from tests.comparing import rows
@@ -67,3 +69,40 @@ def test_a_parallel_database_read_leaves_no_row_out(spark, awkward_tables):
     facts = Inputs(spark, str(awkward_tables), database).facts
     assert facts.select(F.spark_partition_id()).distinct().count() == 3
     assert rows(facts) == rows(files.facts)
+
+
+def test_warehouse_and_registry_load_from_one_database_under_its_own_names(spark, seed_tables, tmp_path):
+    url = "jdbc:derby:memory:own;create=true"
+    files = Inputs(spark, str(seed_tables))
+    mapping = {
+        table.name: {"table": f"own_{number}", "columns": {field.source: f"My {field.name}" for field in table.fields}}
+        for number, table in enumerate((*WAREHOUSE, REGISTRY))
+    }
+    (tmp_path / "names.json").write_text(json.dumps(mapping))
+    database = Inputs(spark, str(tmp_path / "no files"), Database(url))
+    with pytest.raises(MissingColumnsError, match="own_0 is missing; own_1 is missing"):
+        load_mapped_source(spark, database, mapping=tmp_path / "names.json")
+
+    for table in (*WAREHOUSE, REGISTRY):
+        own = mapping[table.name]
+        files.untranslated(table).withColumnsRenamed(own["columns"]).write.jdbc(url, own["table"])
+    loaded = load_mapped_source(spark, database, mapping=tmp_path / "names.json")
+    assert rows(loaded.where("n_links > 0"), "supplier", "address") == [
+        (name, seed.SHARED_ADDRESS) for name in ("Alfa", "Beta")
+    ]
+
+
+def test_all_faults_of_a_mapped_source_are_named_before_anything_is_written(spark, tmp_path):
+    source = write_tables(tmp_path / "in", **seed.TABLES)
+    registry = pq.read_table(source / "estabelecimento.parquet")
+    pq.write_table(
+        registry.set_column(0, "cnpj_basico", registry[0].cast(pa.int64())), source / "estabelecimento.parquet"
+    )
+    layout = Layout.from_mapping(
+        {"dim_orgaos": {"table": "buyers"}, "fato_contratos": {"columns": {"processo": "file"}}}
+    )
+    with pytest.raises(MissingColumnsError, match="columns: file; buyers is missing; .* not text: cnpj_basico"):
+        load_mapped_source(spark, Inputs(spark, str(source), layout=layout), target=tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+    with pytest.raises(ValueError, match="unknown tables or columns: dim_orgaos.nome"):
+        Layout.from_mapping({"dim_orgaos": {"columns": {"nome": "name"}}})

@@ -9,11 +9,13 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.operators import bidding, pairing, ranking, split_counts, ties
+from tendertrace.model import GraphRecords
+from tendertrace.operators import bidding, companions, pairing, ranking, split_counts, ties
 from tendertrace.operators.components import clusters, connected_components
-from tendertrace.operators.joins import lookup
+from tendertrace.operators.joins import lookup, union_all
 from tendertrace.operators.ownership import ultimate_owners
 from tendertrace.operators.splitting import small_contracts
+from tendertrace.operators.subjects import split_same_subject
 from tendertrace.plans.context import open_graph
 from tests.comparing import rows
 
@@ -128,7 +130,44 @@ def test_links_through_two_huge_hubs_are_counted_and_followed_without_listing_th
 def test_a_tender_everyone_entered_counts_without_being_paired_out(spark):
     everyone = spark.range(HUGE).selectExpr("'open' AS tender_id", "id AS supplier_id")
     three = spark.range(3).selectExpr("'small'", "id")
-    assert rows(bidding.companions(everyone.union(three))) == [(0, 1, 2), (0, 2, 2), (1, 2, 2)]
+    pairs = companions.companions(everyone.union(three)).pairs
+    assert rows(pairs.where("supplier_id < other_id")) == [(0, 1, 2), (0, 2, 2), (1, 2, 2)]
+
+
+def test_the_bidders_of_two_huge_tenders_are_counted_without_being_paired_out(spark):
+    def tender(name: str, first: int, end: int) -> DataFrame:
+        return spark.range(first, end).selectExpr(f"'{name}' AS tender_id", "id AS supplier_id", "false AS won")
+
+    bids = union_all(tender("a", -9, HUGE), tender("b", 0, HUGE + 9), tender("c", -1, 2))
+    # Supplier -1 meets 0 and 1 twice, which is too few companions for the core.
+    core = companions.cobidding_core(bids).groupBy("n_companions", "core_companions").count()
+    assert rows(core) == [(HUGE - 1, HUGE - 1, HUGE - 2), (HUGE, HUGE - 1, 2)]
+
+
+def test_a_giant_hub_is_not_listed_again_for_each_large_hub_that_crosses_it(spark):
+    giant = spark.range(10 * HUGE).selectExpr("id AS supplier_id", "'giant' AS hub")
+    # Each of 100 hubs has 300 members inside the giant and one outside.
+    crossing = spark.range(-100, 30_000).selectExpr("id", "string(pmod(id, 100))")
+    crossed = ties.prune(giant.union(crossing).selectExpr("*", "true AS inside", "true AS facing"))
+    link_counts = ties.count_links(crossed).groupBy("n_links").count()
+    assert rows(link_counts) == [(300, 100), (10 * HUGE - 1, 10 * HUGE - 30_000), (10 * HUGE, 30_000)]
+
+
+def test_unlike_subjects_of_two_busy_parties_are_never_compared(spark):
+    contracts = spark.range(HUGE + 1).selectExpr(
+        "id AS contract_id",
+        *("'a' AS agency_id", "'s' AS supplier_id", "DATE '2026-01-01' AS signed_on", "1 AS total_value"),
+        f"format_string('compra x%1$d y%1$d z%1$d', id % {HUGE}) AS subject",
+    )
+    pairs = split_same_subject(GraphRecords(None, None, None, contracts))
+    assert rows(pairs, "contract_id_1", "contract_id_2", "similarity") == [(0, HUGE, 1)]
+
+
+def test_holdings_that_own_no_supplier_cost_nothing(spark):
+    chain = spark.range(HUGE).selectExpr("lpad(id, 8, 0) AS root", "format_string('%08d000100', id + 1) AS partner_id")
+    person = spark.range(1).selectExpr(f"lpad({HUGE}, 8, 0)", "'00000000001'")
+    near_the_top = spark.range(HUGE - 2, HUGE - 1).selectExpr("format_string('%08d000100', id) AS supplier_id")
+    assert rows(ultimate_owners(near_the_top, chain.union(person)), "depth") == [(3,)]
 
 
 def test_a_giant_bidder_with_many_links_is_not_multiplied_by_them(spark):

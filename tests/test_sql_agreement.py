@@ -6,11 +6,9 @@ import pytest
 
 from tendertrace.plans import sql
 from tendertrace.plans.catalog import JOBS
-from tests.comparing import assert_matches_sql
+from tests.comparing import AT_ONCE, RESULT_COLUMNS, assert_matches_sql, columns_of
 
 STATED_JOBS = [name for name in JOBS if name in sql.NAMES]
-# Small jobs spend their time waiting on the scheduler, so several are run at once.
-AT_ONCE = 6
 
 
 class Agreement:
@@ -20,7 +18,9 @@ class Agreement:
     @classmethod
     def comparisons(cls, request, spark, tables):
         def compare(name: str) -> None:
-            assert_matches_sql(JOBS[name](spark, tables), sql.statement(name), tables)
+            result = JOBS[name](spark, tables)
+            assert columns_of(result) == RESULT_COLUMNS[name]
+            assert_matches_sql(result, sql.statement(name), tables)
 
         selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
         pool = ThreadPoolExecutor(AT_ONCE)
@@ -51,3 +51,8 @@ class TestOnEmptyTables(Agreement):
     @classmethod
     def tables(cls, empty_tables):
         return empty_tables
+
+
+@pytest.mark.parametrize("name", [name for name in RESULT_COLUMNS if name not in STATED_JOBS])
+def test_jobs_without_a_statement_have_their_columns(spark, empty_tables, name):
+    assert columns_of(JOBS[name](spark, empty_tables)) == RESULT_COLUMNS[name]

@@ -77,3 +77,18 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_sharded_table_is_read_and_revised_near_the_keys_only(spark, tmp_path):
+    store, seven = Store(spark, tmp_path), spark.range(7, 8)
+    with store.change() as change:
+        change.replace("numbers", spark.range(100), shard_by=["id"])
+        before = set(change.paths("numbers"))
+        near = rows(change.read_near("numbers", seven))
+        change.revise_near("numbers", seven, lambda numbers: numbers.where("id <> 7"))
+        assert change.read_near("numbers", spark.range(0)).isEmpty()
+    assert (7,) in near and len(near) < 50
+    assert len(before - set(store.snapshot().paths("numbers"))) == 1
+    store.compact()
+    assert rows(store.snapshot().read_near("numbers", seven)) == [row for row in near if row != (7,)]
+    assert store.read("numbers").count() == 99

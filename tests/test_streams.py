@@ -1,6 +1,8 @@
 """Streams give the batch answer wherever batches, stops and restarts fall."""
 
 from datetime import datetime
+from itertools import combinations
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,14 +11,17 @@ from tendertrace.execution import concurrently
 from tendertrace.plans import sql, streams
 from tendertrace.plans.catalog import JOBS
 from tendertrace.plans.loading import rebuild_graph
+from tendertrace.plans.maintenance import delete_cascade, insert_contracts
 from tendertrace.storage.files import Folder
-from tendertrace.storage.store import Store
+from tendertrace.storage.store import Snapshot, Store
+from tendertrace.streaming.findings import FindingChanges, UnbalancedFindingsError
 from tests import awkward, seed
 from tests.building import arriving, contract, write_tables
 from tests.comparing import assert_matches_sql, rows
 from tests.seed import ALFA, INSTITUTE, THIRD_PIECE
+from tests.worked_examples import A, B, C, at, day, warehouse
 
-STREAMS = [name for name in JOBS if name.startswith("stream_")]
+STREAMS = [name for name in JOBS if name.startswith("stream_") and name in sql.NAMES]
 
 
 def sent(contract_id: str, signed_on: str, received_on: str) -> dict:
@@ -110,4 +115,145 @@ def test_live_alerts_let_state_go_once_the_watermark_has_passed(spark, tmp_path)
     assert rows(alerts, "contract_id_1", "contract_id_2") == [("as late as a partner can be", "early")]
     workspace = Store(spark, tmp_path / "out").workspace("live_split_alerts_stream")
     state = spark.read.format("statestore").option("joinSide", "left").load(f"{workspace}/checkpoint")
-    assert rows(state, "value.contract_id_1") == [("years later",)]
+    # The one contract that is left waits in both periods that its window reaches.
+    assert rows(state, "value.contract_id_1") == [("years later",)] * 2
+
+
+def test_live_alerts_lose_no_row_behind_the_watermark(spark, tmp_path):
+    feed = arriving(
+        sent("first", "2026-01-01", "2026-01-01"),
+        sent("much later", "2026-12-01", "2026-12-01"),
+        sent("held up in a queue", "2026-01-02", "2026-01-02"),
+    )
+    tables = write_tables(tmp_path, feed=feed)
+
+    def alerts(deliveries: int) -> list[tuple]:
+        return rows(
+            streams.stream_live_split_alerts(spark, tables, deliveries=deliveries), "contract_id_1", "contract_id_2"
+        )
+
+    assert concurrently(spark, *(lambda n=n: alerts(n) for n in (1, 2, 3))) == [[("first", "held up in a queue")]] * 3
+
+
+def test_a_lower_id_committed_late_is_taken_in(spark, tmp_path):
+    first, second, third = arriving(*(sent(name, "2026-01-01", "2026-01-01") for name in "abc"))
+    for feed in ([first, third], [first, third, second]):
+        totals = streams.stream_agency_spend(spark, write_tables(tmp_path / "in", feed=feed), target=tmp_path / "out")
+        assert rows(totals, "n_contracts") == [(len(feed),)]
+
+
+def test_a_one_row_batch_reads_only_its_shards_of_a_history_built_once(spark, tmp_path, monkeypatch):
+    source, target = tmp_path / "in", tmp_path / "out"
+    streams.stream_split_alerts(spark, write_tables(source, **seed.TABLES), target=target)
+    before = Store(spark, target).snapshot()
+    read_near, files_read = Snapshot.read_near, {}
+
+    def recorded(snapshot: Snapshot, table: str, keys):
+        near = read_near(snapshot, table, keys)
+        files_read[table] = near.inputFiles()
+        return near
+
+    monkeypatch.setattr(Snapshot, "read_near", recorded)
+    alerts = streams.stream_split_alerts(
+        spark, write_tables(source, **seed.TABLES, feed=arriving(THIRD_PIECE)), target=target
+    )
+    assert rows(alerts, "contract_id_1") == [("C01",), ("C02",)]
+    for table in ("split_alerts_contracts", "split_alerts_contract_ids"):
+        assert len(files_read[table]) <= 1 < len(before.paths(table))
+        assert set(before.paths(table)) < set(Store(spark, target).snapshot().paths(table))
+
+
+def test_alerts_follow_inserts_and_deletes_in_a_stored_graph(spark, tmp_path):
+    source, graph = tmp_path / "in", tmp_path / "graph"
+    feed = arriving(THIRD_PIECE, THIRD_PIECE | {"contract_id": "C12"}, THIRD_PIECE | {"contract_id": "C13"})
+    insert_contracts(spark, write_tables(source, **seed.TABLES, feed=feed[:1]), target=graph)
+
+    def partners_of(contract_id: str, n_rows: int) -> list[str]:
+        write_tables(source, feed=feed[:n_rows])
+        alerts = streams.stream_split_alerts(spark, source, graph_at=graph, target=tmp_path / "out", deliveries=1)
+        return [first for first, second in rows(alerts, "contract_id_1", "contract_id_2") if second == contract_id]
+
+    assert partners_of("C12", 2) == ["C01", "C02", "C11"]
+    delete_cascade(
+        spark, write_tables(source, delete_requests=[{"label": "contract", "node_key": "C01"}]), target=graph
+    )
+    assert partners_of("C13", 3) == ["C02", "C11", "C12"]
+
+
+def replayed(tables: dict) -> tuple[list[tuple], dict]:
+    """The changes of findings and the final contracts, from applying one event at a time."""
+    parties = {"agency": "agency_units", "supplier": "suppliers", "method": "methods"}
+    known = {(label, str(row[f"{label}_id"])) for label, table in parties.items() for row in tables[table]}
+    stored = {row["contract_id"]: row for row in tables["facts"]}
+
+    def findings() -> set[tuple]:
+        return {
+            (a, b)
+            for (a, one), (b, other) in combinations(sorted(stored.items()), 2)
+            if all(one[f"{x}_id"] == other[f"{x}_id"] and (x, one[f"{x}_id"]) in known for x in ("agency", "supplier"))
+            and max(one["total_value"], other["total_value"]) < 10_000
+            and abs(datetime.fromisoformat(one["signed_on"]) - datetime.fromisoformat(other["signed_on"])).days <= 30
+        }
+
+    events = [(row["received_at"], False, row["feed_id"], row) for row in tables["feed"]]
+    events += [(row["requested_at"], True, row["delete_id"], row) for row in tables["delete_requests"]]
+    changes = []
+    for _, deletes, event_id, row in sorted(events):
+        before = findings()
+        if deletes:
+            known.discard((row["label"], row["node_key"]))
+            stored.pop(row["node_key"] if row["label"] == "contract" else None, None)
+        elif all((label, str(row[f"{label}_id"])) in known for label in parties):
+            stored.setdefault(row["contract_id"], row)
+        changes += [("raised", event_id, *pair) for pair in findings() - before]
+        changes += [("withdrawn", event_id, *pair) for pair in before - findings()]
+    return sorted(changes), stored
+
+
+@pytest.mark.parametrize("stops", [[60], [25, 60]], ids=["one batch", "resumed"])
+def test_finding_changes_match_applying_one_event_at_a_time(spark, tmp_path, stops):
+    random = Random(len(stops))
+
+    def drawn(number: int, **others) -> dict:
+        parties, value = (random.choice("XY"), random.choice([A, B, C])), random.choice([1, 1, 1, 10_000])
+        return contract(
+            f"c{number}", *parties, value, str(day(random.randrange(50))), method_id=random.choice([1, 2]), **others
+        )
+
+    doomed = [("contract", f"c{random.randrange(30)}", random.randrange(60)) for _ in range(50)]
+    doomed += [("supplier", C, 20), ("supplier", C, 50), ("method", "02", 5), ("method", "1", 40), ("agency", "Y", 50)]
+    facts = [drawn(number) for number in range(15)]
+    feed = arriving(*(drawn(random.randrange(30), received_at=at(random.randrange(60))) for _ in range(90)))
+    deletes = [
+        {"delete_id": n, "requested_at": at(minute), "label": label, "node_key": key}
+        for n, (label, key, minute) in enumerate(doomed)
+    ]
+
+    for stop in stops:
+        tables = warehouse(
+            *facts,
+            feed=[row for row in feed if row["received_at"].minute < stop],
+            delete_requests=[row for row in deletes if row["requested_at"].minute < stop],
+        )
+        source = write_tables(tmp_path / "in", **tables)
+        result = streams.stream_finding_changes(spark, source, target=tmp_path / "out", deliveries=len(stops))
+    changes, contracts = replayed(tables)
+    assert rows(result, "change", "event_id", "contract_id_1", "contract_id_2") == changes
+    store = Store(spark, tmp_path / "out")
+    assert rows(store.read("contracts"), "contract_id", "feed_id") == sorted(
+        (key, row.get("feed_id")) for key, row in contracts.items()
+    )
+    attached = [
+        (row["agency_id"] != "Y") + (row["supplier_id"] != C) + (row["method_id"] != 1) for row in contracts.values()
+    ]
+    assert store.read("edges").count() == sum(attached)
+
+
+def test_a_finding_that_no_change_explains_is_reported(spark, tmp_path):
+    source = write_tables(tmp_path / "in", **seed.TABLES, feed=arriving(THIRD_PIECE))
+    rebuild_graph(spark, source, target=tmp_path / "out")
+    store = Store(spark, tmp_path / "out")
+    before = store.snapshot()
+    insert_contracts(spark, source, target=tmp_path / "out")
+    with pytest.raises(UnbalancedFindingsError, match="off by 2"):
+        FindingChanges().reconcile(before, store.snapshot())
