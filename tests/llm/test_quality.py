@@ -8,7 +8,9 @@ from hypothesis import strategies as st
 
 from tendertrace.llm.jobs import QUALITY_MEASURES, quality_verdicts
 from tendertrace.llm.quality import RULES, TOO_SHORT, Rule, apply_rules, estimate_rules, order_rules
+from tendertrace.llm.statements import QUALITY_VERDICTS
 from tendertrace.llm.text_profile import Profile
+from tests.comparing import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, with_clashing_columns
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -87,3 +89,7 @@ def test_job_measures_the_sample_and_follows_its_labels(spark, sample_tables, sa
     judged = [(rows[label["doc_id"]], label["quality"]) for label in sample_rows("labels")]
     agreeing = [row["kept"] == good for row, good in judged if not row["base_failed"]]
     assert sum(agreeing) >= 0.97 * len(agreeing)
+
+
+def test_job_matches_its_statement_on_the_sample(spark, sample_tables):
+    assert_matches_sql(quality_verdicts(spark, str(sample_tables)), QUALITY_VERDICTS, sample_tables)
