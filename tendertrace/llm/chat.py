@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from tendertrace.execution import pin_as_table
 from tendertrace.llm.expressions import let, running
-from tendertrace.llm.tasks import text_of
+from tendertrace.llm.tasks import text_of, with_fields
+from tendertrace.operators.ranking import number_rows
 
 SPEAKING_ORDER = ("system", "user", "assistant")
+PART_TURNS = 10_000
 PREFIX = ["n_turns", "hash_1", "hash_2"]
 
 
@@ -32,35 +34,35 @@ class Template:
     trained_role: str = "assistant"
 
 
-def format_chats(turns: DataFrame, template: Template = Template()) -> DataFrame:
-    """A row for each maximal conversation: ``conv_id``, ``n_turns``, ``n_copies``, ``text`` and ``loss_spans``.
+def format_chats(turns: DataFrame, template: Template = Template(), part_turns: int = PART_TURNS) -> DataFrame:
+    """The conversations that are no proper prefix of another, as ``text`` with ``loss_spans``.
 
-    ``loss_spans`` says where in ``text`` the trained role speaks, closing marker included, in code
-    points with the end exclusive. Texts are rendered unchanged, so a conversation must fit in a row.
+    The smallest ``conv_id`` stands for its ``n_copies`` equal conversations, and branches that part after
+    a common start all stay. Each is one row, ``part`` 0, unless its ``n_turns`` exceed ``part_turns``: then
+    it goes on in further parts, so that no task holds a huge one whole. ``loss_spans`` says where in ``text``
+    the trained role speaks, closing marker included, in code points with the end exclusive.
     """
-    maximal = maximal_conversations(turns)
-    # Joining and grouping share one shuffle of the texts.
-    spoken = (
-        _messages(turns)
-        .join(maximal, "conv_id")
-        .groupBy(*maximal.columns)
-        .agg(F.sort_array(F.collect_set(F.struct("place", "role", "text"))).alias("messages"))
-    )
-    return spoken.select(*maximal.columns, _rendered(F.col("messages"), template).alias("chat")).select(
-        *maximal.columns, "chat.*"
-    )
-
-
-def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """``conv_id``, ``n_turns`` and ``n_copies`` of the conversations that are no proper prefix of another.
-
-    The smallest id stands for equal conversations. Branches that part after a common start all stay.
-    """
-    prefixes = pin_as_table(_prefix_hashes(turns))
-    whole = prefixes.where("is_whole").groupBy(*PREFIX)
+    messages = _messages(turns)
+    numbered = number_rows(messages.select("conv_id", "place").distinct(), ["conv_id"], ["place"])
+    numbered = pin_as_table(numbered.selectExpr("*", f"(position - 1) DIV {part_turns} AS part"))
+    maximal = _maximal(_prefix_hashes(numbered))
+    parts = maximal.selectExpr("*", f"explode(sequence(0L, (n_turns - 1) DIV {part_turns})) AS part")
+
+    overflow = pin_as_table(numbered.where("part > 0").drop("position"))
+    placed = messages.join(overflow, ["conv_id", "place"], "left").fillna(0, "part")
+    # Grouping and joining share one shuffle of the texts.
+    spoken = placed.groupBy("conv_id", "part").agg(F.collect_set(F.struct("place", "role", "text")).alias("messages"))
+    rendered = let(F.sort_array("messages"), lambda in_order: _rendered(in_order, template))
+    return with_fields(spoken.join(parts, ["conv_id", "part"]), rendered).drop("messages")
+
+
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    """Both sides are reduced to one row per hash before they meet, however common an opening is."""
     continued = prefixes.where("NOT is_whole").select(*PREFIX).distinct()
     return (
-        whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+        prefixes.where("is_whole")
+        .groupBy(*PREFIX)
+        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
         .join(continued, PREFIX, "left_anti")
         .select("conv_id", "n_turns", "n_copies")
     )
@@ -76,24 +78,29 @@ def _messages(turns: DataFrame) -> DataFrame:
         F.isnull("turn").alias("unnumbered"),
         "turn",
         F.coalesce(speaker, F.lit(len(SPEAKING_ORDER) + 1)).alias("speaker"),
-        F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256).alias("digest"),
+        F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text"))).alias("digest"),
     )
     return filled.select("conv_id", place.alias("place"), "role", "text")
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """A 128-bit hash of each conversation up to each of its turns. Only digests are shuffled.
+def _prefix_hashes(numbered: DataFrame) -> DataFrame:
+    """A 128-bit hash of each conversation up to each of its turns; pinned. Only digests are shuffled.
 
-    The hash rolls: it is the previous one XOR a hash of the turn's position and content.
+    The hash rolls: it is the previous one XOR a hash of the turn's position and content. So each
+    part can be rolled on its own, and then take in what the parts before it came to.
     """
-    in_order = Window.partitionBy("conv_id").orderBy("place")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    places = _messages(turns).select("conv_id", "place").distinct()
-    counted = places.withColumn("n_turns", F.count("*").over(so_far))
-    hashes = (
-        F.bit_xor(F.xxhash64(F.lit(name), "n_turns", "place.digest")).over(so_far).alias(name) for name in PREFIX[1:]
+    steps = {name: F.xxhash64(F.lit(name), "position", "place.digest") for name in PREFIX[1:]}
+    parts = Window.partitionBy("conv_id").orderBy("part")
+    carried = (
+        numbered.groupBy("conv_id", "part")
+        .agg(F.max("position").alias("end"), *(F.bit_xor(step).alias(name) for name, step in steps.items()))
+        .withColumns({name: F.bit_xor(name).over(parts).bitwiseXOR(F.col(name)) for name in steps})
+        .withColumn("is_last", F.lead("part").over(parts).isNull())
     )
-    return counted.select("conv_id", "n_turns", *hashes, F.lead("n_turns").over(in_order).isNull().alias("is_whole"))
+    in_part = Window.partitionBy("conv_id", "part").orderBy("position")
+    rolled = (F.bit_xor(step).over(in_part).bitwiseXOR(F.col(name)).alias(name) for name, step in steps.items())
+    ends = F.expr("position AS n_turns"), F.expr("is_last AND position = end AS is_whole")
+    return pin_as_table(numbered.join(carried, ["conv_id", "part"]).select("conv_id", *ends, *rolled))
 
 
 def _rendered(messages: Column, template: Template) -> Column:

@@ -49,8 +49,9 @@ def codec_for(docs: DataFrame, tokenizer_file: str | None = None) -> Codec:
 
 
 def chat_transcripts(spark: SparkSession, source: str) -> DataFrame:
-    """Every logged conversation that no other continues, rendered as ChatML with its loss spans."""
-    return format_chats(read_table(spark, source, "conversations"))
+    """Every logged conversation that no other continues, as ChatML with its loss spans written ``start:end``."""
+    spans = F.transform("loss_spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return format_chats(read_table(spark, source, "conversations")).withColumn("loss_spans", F.array_join(spans, ","))
 
 
 def token_digests(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:

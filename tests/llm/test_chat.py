@@ -2,8 +2,12 @@
 
 import random
 
+import pytest
+
 from tendertrace.llm.chat import Template, format_chats
 from tendertrace.llm.jobs import chat_transcripts
+from tendertrace.llm.statements import CHAT_TRANSCRIPTS
+from tests.comparing import assert_matches_sql
 from tests.llm.corpus import bag, frame, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -32,7 +36,8 @@ def test_only_maximal_conversations_are_rendered(spark):
     )
 
 
-def test_collapse_agrees_with_comparing_all_pairs(spark):
+@pytest.mark.parametrize("part_turns", [2, 100])
+def test_collapse_agrees_with_comparing_all_pairs(spark, part_turns):
     rng = random.Random(0)
     logged = {key: rng.choices("ab", k=rng.randint(1, 7)) for key in range(300)}
     maximal = {
@@ -40,7 +45,18 @@ def test_collapse_agrees_with_comparing_all_pairs(spark):
         for texts in logged.values()
         if not any(len(other) > len(texts) and other[: len(texts)] == texts for other in logged.values())
     }
-    assert sorted(row["conv_id"] for row in format_chats(turns(spark, logged)).collect()) == sorted(maximal)
+    chats = format_chats(turns(spark, logged), part_turns=part_turns)
+    assert bag(chats.where("part = 0").select("conv_id")) == {(key,): 1 for key in maximal}
+
+
+def test_a_huge_conversation_goes_on_in_parts(spark):
+    logged = turns(spark, {1: list("abcde"), 2: list("abcd")})
+    parts = format_chats(logged.union(logged), Template("", "=", " "), part_turns=2).orderBy("part").collect()
+    assert [tuple(row[:5]) for row in parts] == [
+        (1, 0, 5, 1, "user=a assistant=b "),
+        (1, 1, 5, 1, "user=c assistant=d "),
+        (1, 2, 5, 1, "user=e "),
+    ]
 
 
 def test_loss_spans_cover_the_answers_of_a_long_conversation(spark):
@@ -69,6 +85,5 @@ def test_empty_table(spark):
     assert format_chats(frame(spark, [], TURNS)).collect() == []
 
 
-def test_job_keeps_every_turn_of_the_sample(spark, sample_tables, sample_rows):
-    rendered = "".join(row["text"] for row in chat_transcripts(spark, str(sample_tables)).collect())
-    assert all(turn["text"] in rendered for turn in sample_rows("conversations"))
+def test_job_matches_its_statement_on_the_sample(spark, sample_tables):
+    assert_matches_sql(chat_transcripts(spark, str(sample_tables)), CHAT_TRANSCRIPTS, sample_tables)
