@@ -138,10 +138,10 @@ def _search_shard(texts: pa.Array, items: _Items) -> list:
     shard = SuffixArray(_with_gaps(positions_in(items.vocabulary, words.values), n_words))
     doc_starts = offsets_of(n_words + 1)[:-1]
 
-    # A suffix of the shard lies in one range for each of its words that match, so counting ranges gives its match.
+    # The start of a match lies in one range for each of its words, so counting ranges gives its length.
     steps = np.zeros(len(shard.suffixes) + 1, np.int64)
     windows = [np.zeros((0, 4), np.int64)]
-    for length, starts, low, high in shard.search(items.words):
+    for length, starts, low, high in shard.search(items.words, items.window.max(initial=1)):
         steps[np.unique(low)] += 1
         steps[np.unique(high)] -= 1
         found = np.column_stack([items.item[starts], low, high, items.window[starts]])

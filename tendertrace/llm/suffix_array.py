@@ -27,16 +27,22 @@ class SuffixArray:
         self.words = words
         self.suffixes = _sorted_suffixes(words)
 
-    def search(self, query: np.ndarray) -> Iterator[Matches]:
-        """Follow every suffix of ``query``, which must end in a gap, a word at a time for as long as it occurs."""
+    def search(self, query: np.ndarray, full_depth: int) -> Iterator[Matches]:
+        """Follow every suffix of ``query``, which must end in a gap, a word at a time for as long as it occurs.
+
+        Beyond ``full_depth`` words, a suffix is let go if all its occurrences continue those of the suffix
+        before it. Its matches are then parts of longer ones, and a long quote takes linear time.
+        """
         starts = np.flatnonzero(query != GAP)
         low, high = np.zeros_like(starts), np.full_like(starts, len(self.suffixes))
         length = 0
         while len(starts):
-            wanted = query[starts + length]
+            wanted, n_before = query[starts + length], high - low
             low = self._first_at_least(wanted, length, low, high)
             high = self._first_at_least(wanted + 1, length, low, high)
             found = (low < high) & (wanted != GAP)
+            if length >= full_depth:
+                found[1:] &= (np.diff(starts) > 1) | ((high - low)[:-1] != n_before[1:])
             starts, low, high, length = starts[found], low[found], high[found], length + 1
             yield Matches(length, starts, low, high)
 

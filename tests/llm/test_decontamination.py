@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 
 from tendertrace.llm.decontamination import find_overlaps, remove_contaminated
 from tendertrace.llm.jobs import benchmark_overlap
+from tendertrace.llm.statements import BENCHMARK_OVERLAP
 from tendertrace.llm.suffix_array import GAP, SuffixArray
+from tests.comparing import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, bag, digest, documents, frame, prose, with_clashing_columns
 
 ITEMS = "item_id long, text string"
@@ -90,6 +92,12 @@ def test_ten_words_are_a_quote_and_nine_are_not(spark):
     ]
 
 
+def test_a_very_long_item_is_matched_whole(spark):
+    item = prose(1, 30_000)
+    row = find_overlaps(documents(spark, [f"intro {item}"]), frame(spark, [(1, item)], ITEMS)).first()
+    assert (row["n_hit"], row["longest_match"], row["longest_start"]) == (30_000, 30_000, 1)
+
+
 def test_odd_long_and_repeated_rows_keep_their_columns(spark):
     item = prose(1, 12)
     texts = [*ODD_TEXTS, "ta " * 100_000, "clean", "clean", f"{prose(2, 100_000)} {item}", item, item]
@@ -114,3 +122,7 @@ def test_job_agrees_with_brute_force_on_the_sample(spark, sample_tables, sample_
     }
     assert bag(benchmark_overlap(spark, str(sample_tables)).drop("longest_match", "longest_start")) == expected
     assert any(row[-1] for row in expected)
+
+
+def test_job_matches_its_statement_on_the_sample(spark, sample_tables):
+    assert_matches_sql(benchmark_overlap(spark, str(sample_tables)), BENCHMARK_OVERLAP, sample_tables)
