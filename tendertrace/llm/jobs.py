@@ -17,6 +17,7 @@ from tendertrace.llm.chat import format_chats
 from tendertrace.llm.decontamination import find_overlaps
 from tendertrace.llm.extraction import extract_main_text
 from tendertrace.llm.language import LanguageModel, identify_languages
+from tendertrace.llm.licenses import scan_licenses
 from tendertrace.llm.markov import RandomnessModel, labelled_samples
 from tendertrace.llm.secret_scan import CANDIDATE, RULES, find_secrets
 from tendertrace.llm.simhash import near_duplicate_groups
@@ -27,7 +28,7 @@ QUALITY_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repe
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``."""
+    """One of ``documents``, ``labels``, ``benchmark``, ``pages``, ``conversations`` and ``files``."""
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
@@ -80,6 +81,11 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def file_licenses(spark: SparkSession, source: str) -> DataFrame:
+    """The licence of every file, stated in it or inherited from the nearest directory above."""
+    return scan_licenses(read_table(spark, source, "files"))
+
+
 def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near duplicates and itself."""
     groups = near_duplicate_groups(read_table(spark, source, "documents"))

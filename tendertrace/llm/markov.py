@@ -1,7 +1,7 @@
 """Tell random strings from ordinary identifiers by two Markov chains over characters.
 
 Counting and scoring are Spark expressions. Only the transition counts, a few thousand numbers
-whatever the samples, come to the driver to be smoothed.
+whatever the samples, are collected to be smoothed.
 """
 
 import math
