@@ -55,10 +55,10 @@ def drop_near_duplicates(
     """
     keyed = docs.select(_row_key().alias("key"), "text")
     prints = with_fingerprints(keyed, shingle_words).drop("text")
-    kept = _leaders(prints, max_distance).where("key = leader").select("key")
-    # Dropping repeated rows and joining share one shuffle of the texts.
-    rows = docs.select(_row_key().alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(kept, "key", "left_semi").select("row.*")
+    kept = _leaders(prints, max_distance).where("key = leader").select(F.to_json("key").alias("key"))
+    # With a plain key and an inner join, dropping repeated rows and joining share one shuffle of the texts.
+    rows = docs.select(F.to_json(_row_key()).alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    return rows.join(kept, "key").select("row.*")
 
 
 def _row_key() -> Column:
