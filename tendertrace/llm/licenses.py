@@ -1,8 +1,8 @@
 """Tell which licence each file of a tree is under. Everything runs as Spark expressions and joins.
 
 A file's passages are compared with licence templates by the cosine of sparse TF-IDF vectors. They
-are the lines that mention licensing, wherever in the text they stand, and the paragraphs and
-comment blocks around those lines; a licence file is also compared whole. A file without a notice of
+are the sentences, lines, paragraphs and comment blocks that mention licensing, wherever in the
+text they stand; a licence file is also compared whole. A file without a notice of
 its own inherits from the licence file in the nearest directory above it.
 """
 
@@ -36,6 +36,7 @@ CUES = (
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?\z"
 TERM = r"[0-9]+(?:\.[0-9]+)?|[a-z][a-z0-9]*"
 COMMENT_LINE = r"^\s*(#|//|/\*|\*|--|;)"
+SENTENCE_END = r"(?<=[.!?])\s+|\n"
 BLANK_LINE = r"\n[ \t\r#/*;-]*\n"
 
 
@@ -92,7 +93,8 @@ def _with_passages(files: DataFrame) -> DataFrame:
         lines = F.split(text, "\n")
         comments = F.array_join(F.transform(lines, lambda line: F.when(line.rlike(COMMENT_LINE), line)), "\n", "")
         whole = F.array(F.when(is_license_file, text))
-        pieces = F.concat(lines, F.split(text, BLANK_LINE), F.split(comments, "\n\n+"), whole)
+        blocks = F.concat(F.split(text, BLANK_LINE), F.split(comments, "\n\n+"))
+        pieces = F.concat(F.split(text, SENTENCE_END), lines, blocks, whole)
         return F.when(_has_cue(text), F.array_distinct(F.filter(pieces, _has_cue)))
 
     return files.select(

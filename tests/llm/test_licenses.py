@@ -25,6 +25,7 @@ def test_notices_are_recognised_wherever_they_stand(spark):
         f"{prose(1, 50_000)}\n{MIT}": "MIT",
         f"{prose(2)}\nLicensed under CC BY-NC 4.0.\n{prose(3)}": "CC-BY-NC-4.0",
         "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        f"{prose(5)}. {GPL} {prose(6)}": "GPL-3.0",
         f"# Copyright 2020 Some One\n{commented}\nimport os": "GPL-2.0",
         "// SPDX-License-Identifier: Apache-2.0\r\nint x;": "Apache-2.0",
         f"All rights reserved.\n\n{textwrap.fill(HEADERS['BSD-3-Clause'])}": "BSD-3-Clause",
