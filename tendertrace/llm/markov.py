@@ -25,7 +25,7 @@ STATES = range(len(CLASS_OF))
 BACKOFF = 0.2
 MILLIBITS = 1000
 
-# Everyday words of program text, so that a corpus of prose alone still teaches what identifiers look like.
+# Everyday words of program text, which teach what identifiers look like whatever the corpus is made of.
 CODE_WORDS = """
     abstract access account adapter address application array attribute authentication buffer builder cache callback
     channel check class client column config connection container content context controller count create current
@@ -37,6 +37,7 @@ CODE_WORDS = """
     session settings size source start status stream string system table template test thread timeout transaction
     type update user utility validation value version view window worker write
 """.split()
+CODE_PHRASES = 5000
 
 
 @dataclass(frozen=True)
@@ -73,8 +74,10 @@ def labelled_samples(
     texts = sample_texts(docs.select(text_of(text).alias("text")), max_docs, max_chars)
     run = r"(?<![\p{L}\p{N}+/=_-])[A-Za-z][a-z]{0,30}(?: [a-z]{1,30}){1,3}(?![\p{L}\p{N}+/=_-])"
     prose = texts.select(F.explode(F.regexp_extract_all("text", F.lit(run), 0)).alias("phrase"))
-    code = F.concat_ws(" ", *(_one_of([F.lit(word) for word in CODE_WORDS], f"word {place}") for place in range(3)))
-    phrases = prose.select(_one_of([F.lower("phrase"), F.lower("phrase"), code], "source").alias("phrase"))
+    picks = (F.lit(CODE_WORDS)[F.pmod(F.xxhash64("id", F.lit(place)), len(CODE_WORDS))] for place in range(3))
+    phrases = prose.select(F.lower("phrase").alias("phrase")).union(
+        docs.sparkSession.range(CODE_PHRASES).select(F.concat_ws(" ", *picks))
+    )
 
     phrase, digest = F.col("phrase"), F.sha2("phrase", 256)
     words = _one_of([phrase, phrase, F.initcap(phrase), F.upper(phrase)], "case")

@@ -29,7 +29,7 @@ CELL_ROWS = 2048
 def spanning_links(fingerprints: DataFrame, max_distance: int, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Pairs ``src``, ``dst`` that connect distinct ``fingerprint`` values exactly as all their links would.
 
-    A group of n mutual neighbours gives a few times n pairs, not n squared.
+    Each cell gives only a spanning forest, so the pairs of a group of mutual neighbours are never listed.
     """
     if cell_rows < 2**max_distance:
         raise ValueError(f"Cells must hold {2**max_distance} rows for a distance of {max_distance}.")

@@ -107,10 +107,13 @@ def test_redaction_masks_each_run_of_spans_once(spark, model):
     assert by_id(redacted, "text") == list(expected.values())
 
 
-def test_empty_table_gives_a_model_that_flags_nothing(spark):
-    model = RandomnessModel.fit(labelled_samples(documents(spark, [])))
-    assert set(model.log_ratios) == {0}
+def test_empty_tables(spark):
+    samples = labelled_samples(documents(spark, []))
+    assert set(RandomnessModel.fit(samples.limit(0)).log_ratios) == {0}
+    model = RandomnessModel.fit(samples)
     assert find_secrets(documents(spark, []), model).collect() == []
+    texts = [UNRULED, "getElementsByTagName"]
+    assert by_id(redact_secrets(documents(spark, texts), model), "text") == [MASK, texts[1]]
 
 
 def test_job_agrees_with_python_on_the_sample(spark, sample_tables, sample_rows):
