@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tendertrace.execution import pin
 from tendertrace.functions.values import TOTAL, pairs_among, total, under
 from tendertrace.model import THRESHOLD, WINDOW_DAYS, Amount, Graph
-from tendertrace.operators.joins import lookup, spread, union_all
+from tendertrace.operators.joins import lookup, spread, union_all, with_figures
 from tendertrace.operators.ranking import top_per_group
 from tendertrace.operators.splitting import PARTY_IDS, small_contracts
 
 SWEEP_THRESHOLDS = (5_000, 10_000, 20_000, 50_000)
 SWEEP_WINDOWS = (0, 7, 30, 90)
+AMOUNT_BANDS = 1024
 
 
 def _timeline(*also_by: str) -> WindowSpec:
@@ -180,7 +181,7 @@ def _strict_pairs_by_gap(values: DataFrame) -> DataFrame:
 
     Each contract asks each of its recent days how many values there exceed what it lacks
     to pass the threshold. Sorted in among that day's values, a question is answered by a
-    running count. There is a row per distinct amount, so cents bound a day's size.
+    running count. The count runs within bands of amounts, so a busy day spreads over many tasks.
     """
     valued = spread(values.where("total_value > 0"), [*PARTY_IDS, "signed_on", "total_value"])
     day = (*PARTY_IDS, "threshold", "day")
@@ -194,8 +195,14 @@ def _strict_pairs_by_gap(values: DataFrame) -> DataFrame:
         "count AS n_asking",
         "datediff(signed_on, day) AS gap",
     )
-    from_the_top = Window.partitionBy(*day).orderBy(F.desc("amount"), "n_offered")
-    answered = union_all(offered, asking).withColumn("n_above", F.sum("n_offered").over(from_the_top))
+    band = F.expr(f"floor({AMOUNT_BANDS} * double(amount) / threshold)")
+    banded = pin(union_all(offered, asking).withColumn("band", band))
+    higher_bands = Window.partitionBy(*day).orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = banded.groupBy(*day, "band").agg(F.expr("sum(n_offered) AS n"))
+    bands = bands.select(*day, "band", F.sum("n").over(higher_bands).alias("n_higher")).where("n_higher > 0")
+    from_the_top = Window.partitionBy(*day, "band").orderBy(F.desc("amount"), "n_offered")
+    n_above = F.col("n_higher") + F.sum("n_offered").over(from_the_top)
+    answered = with_figures(banded, bands, [*day, "band"]).withColumn("n_above", n_above)
     # On its own day a contract over half the threshold finds itself, and each pair is found from both ends.
     partners = "n_above - CAST(gap = 0 AND 2 * amount < threshold AS bigint)"
     return (

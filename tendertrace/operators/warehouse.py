@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tendertrace.execution import pin_as_table
 from tendertrace.model import AGENCY, METHOD, PARTIES, SAMPLE_CONTRACTS, SAMPLE_SUPPLIERS, SUPPLIER, Node
 from tendertrace.operators.addresses import supplier_sites
-from tendertrace.operators.joins import among, lookup
+from tendertrace.operators.joins import among, grid_join, lookup
 from tendertrace.operators.links import hand_links
 from tendertrace.operators.ranking import first_per_key, top_rows
 from tendertrace.sources.inputs import Inputs
@@ -86,7 +86,7 @@ class WarehouseGraph:
 
 def denormalize(facts: DataFrame, agency_units: DataFrame, suppliers: DataFrame, methods: DataFrame) -> DataFrame:
     """The plain star join. Copies stay, and an agency with several units repeats its contracts."""
-    return facts.join(methods, "method_id").join(suppliers, "supplier_id").join(agency_units, "agency_id")
+    return grid_join(facts, agency_units, ["agency_id"]).join(methods, "method_id").join(suppliers, "supplier_id")
 
 
 def orphan_contracts(inputs: Inputs) -> DataFrame:
