@@ -184,8 +184,10 @@ class Store:
     @property
     def version(self) -> int:
         """The number of the latest version; 0 before anything is published."""
-        while self.folder.exists(_version_file(self._version + 1)):
-            self._version += 1
+        stride = 1
+        while stride:
+            published = self.folder.exists(_version_file(self._version + stride))
+            self._version, stride = (self._version + stride, 2 * stride) if published else (self._version, stride // 2)
         return self._version
 
     def _manifest(self, version: int) -> dict:
