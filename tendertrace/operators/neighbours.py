@@ -61,25 +61,24 @@ def linked_suppliers_common_agency(graph: Graph) -> DataFrame:
         graph.suppliers.sparkSession, lambda: pin(graph.dealings), lambda: shared_addresses(graph)
     )
 
-    # Namesakes give identical rows, so they are merged before pairing. One name comes
-    # before another if any of its ids does.
-    names = pin(
-        lookup(dealings, with_supplier_name(tenants, graph), ["supplier_id"], "inner")
-        .groupBy("agency_id", "address", "supplier")
-        .agg(F.expr("min(supplier_id) AS first_id"), F.expr("max(supplier_id) AS last_id"))
-    )
-    by_address = (
-        match(names, names, ["agency_id", "address"])
-        .where("first_id_1 < last_id_2")
-        .selectExpr("supplier_1 AS supplier_a", "supplier_2 AS supplier_b", "address", "agency_id")
-    )
+    def by_address() -> DataFrame:
+        # Namesakes give identical rows, so they are merged before pairing. One name comes
+        # before another if any of its ids does.
+        names = pin(
+            lookup(dealings, with_supplier_name(tenants, graph), ["supplier_id"], "inner")
+            .groupBy("agency_id", "address", "supplier")
+            .agg(F.expr("min(supplier_id) AS first_id"), F.expr("max(supplier_id) AS last_id"))
+        )
+        pairs = match(names, names, ["agency_id", "address"]).where("first_id_1 < last_id_2")
+        return pairs.selectExpr("supplier_1 AS supplier_a", "supplier_2 AS supplier_b", "address", "agency_id")
 
-    by_hand = common_items(graph.hand_links, dealings, "agency_id")
-    by_hand = lookup(by_hand, graph.suppliers.selectExpr("supplier_id AS src", "supplier AS supplier_a"), ["src"])
-    by_hand = lookup(by_hand, graph.suppliers.selectExpr("supplier_id AS dst", "supplier AS supplier_b"), ["dst"])
-    by_hand = lookup(by_hand, graph.addresses.toDF("src", "address"), ["src"]).select(*by_address.columns)
+    def by_hand() -> DataFrame:
+        pairs = common_items(graph.hand_links, dealings, "agency_id")
+        pairs = lookup(pairs, graph.suppliers.selectExpr("supplier_id AS src", "supplier AS supplier_a"), ["src"])
+        pairs = lookup(pairs, graph.suppliers.selectExpr("supplier_id AS dst", "supplier AS supplier_b"), ["dst"])
+        return lookup(pairs, graph.addresses.toDF("src", "address"), ["src"]).drop("src", "dst")
 
-    named = with_agency_name(union_all(by_address, by_hand), graph)
+    named = with_agency_name(union_all(*concurrently(tenants.sparkSession, by_address, by_hand)), graph)
     return named.selectExpr("supplier_a", "supplier_b", "address", "agency AS common_agency").distinct()
 
 

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendertrace.execution import measured, pin, pin_as_table, pin_step
+from tendertrace.execution import concurrently, measured, pin, pin_as_table, pin_step
 from tendertrace.model import Graph
 from tendertrace.operators.joins import absent, among, common_items, grid_join, lookup, union_all
 from tendertrace.operators.ranking import first_per_key
@@ -61,18 +61,20 @@ def shortest_paths(memberships: DataFrame, suppliers: DataFrame, requests: DataF
 
     Requests whose ends are not among ``suppliers`` or are unconnected give no row. Paths may be of any length.
     """
-    network = _network(memberships)
     asked = requests.selectExpr("request_id", "supplier_id AS origin", "target_id AS target")
     pairs = asked.select(*_PAIR).distinct()
     ends = pairs.where("origin <> target").selectExpr(
         "*", "stack(2, origin, 'out', target, 'back') AS (supplier_id, side)"
     )
     ends = lookup(ends, ends.groupBy("supplier_id").count(), ["supplier_id"])
-    is_busy = f"count > 1 AND count * {WIDE_STEP} > {network.search_cost}"
-    ends, any_busy = measured(pin, ends, f"bool_or({is_busy})")
+    network, (ends, most_asked) = concurrently(
+        requests.sparkSession, lambda: _network(memberships), lambda: measured(pin, ends, "coalesce(max(count), 0)")
+    )
 
     searched, seeds = ends, []
-    if any_busy:
+    break_even = max(network.search_cost / WIDE_STEP, 1)
+    if most_asked > break_even:
+        is_busy = F.col("count") > break_even
         searched = absent(ends, ends.where(is_busy), _PAIR)
         own = f"concat('{_SUPPLIER}', supplier_id) AS landmark"
         seeds.append(ends.where(is_busy).selectExpr(own, "supplier_id", "true AS inside").distinct())

@@ -11,6 +11,11 @@ SETTINGS = {
     # The jobs chain many short stages, whose generated code overflows the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Each stage would otherwise format its whole plan for listeners, and each task clear pages of up to 64 MB.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "4m",
+    # No job adds classes of its own, so compiling need not ask a session's class loader for every name.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

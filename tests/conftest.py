@@ -32,10 +32,8 @@ SMALL_DATA_SETTINGS = {
     "spark.buffer.pageSize": "1m",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.shuffle.sort.bypassMergeThreshold": "0",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.shuffle.partitions": "4",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
 }
 
