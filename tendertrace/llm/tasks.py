@@ -18,7 +18,7 @@ from tendertrace.execution import fresh_folder
 from tendertrace.storage.files import Folder
 
 # A task's working arrays are some tens of times the size of its batch.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Compute = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
