@@ -37,7 +37,7 @@ def first_arrivals(rows: DataFrame, seen: DataFrame) -> DataFrame:
     return first_per_key(fresh, ["contract_id"], ["feed_id"])
 
 
-def screen(feed: DataFrame, graph: GraphRecords) -> DataFrame:
+def screen(feed: DataFrame, graph: Graph) -> DataFrame:
     """Add the ``fault`` that keeps a row from being attached to the graph, null if none; pinned.
 
     It is the first that applies of ``no_id``, ``unknown_agency``, ``unknown_supplier``
@@ -45,20 +45,21 @@ def screen(feed: DataFrame, graph: GraphRecords) -> DataFrame:
     """
     checked = feed
     for party in PARTIES:
-        checked = lookup(checked, graph.nodes(party).selectExpr(party.key, f"true AS _has_{party.label}"), [party.key])
+        known = getattr(graph, party.table).selectExpr(party.key, f"true AS _has_{party.label}")
+        checked = lookup(checked, known, [party.key])
     unknown = " ".join(f"WHEN _has_{party.label} IS NULL THEN 'unknown_{party.label}'" for party in PARTIES)
     return pin(checked.selectExpr(*feed.columns, f"CASE WHEN contract_id IS NULL THEN 'no_id' {unknown} END AS fault"))
 
 
-def admitted(screened: DataFrame, graph: GraphRecords) -> DataFrame:
-    """The new contracts among rows that went through `screen`, dates typed. A faulty row blocks no later one."""
-    return type_dates(first_arrivals(screened.where("fault IS NULL").drop("fault"), graph.contract_rows))
+def admitted(screened: DataFrame, taken: DataFrame) -> DataFrame:
+    """The contracts that passed `screen` and whose id is not ``taken``, dates typed. A faulty row blocks none."""
+    return type_dates(first_arrivals(screened.where("fault IS NULL").drop("fault"), taken))
 
 
 def new_contracts(feed: DataFrame, graph: GraphRecords) -> DataFrame:
     """The contracts that ``feed`` adds to a `history`, with the same columns."""
     columns = graph.contract_rows.columns
-    return pin(admitted(screen(feed.select(*columns, "method_id"), graph), graph).select(*columns))
+    return pin(admitted(screen(feed.select(*columns, "method_id"), graph), graph.contract_rows).select(*columns))
 
 
 def outcomes(screened: DataFrame, inserted: DataFrame) -> DataFrame:

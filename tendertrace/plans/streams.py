@@ -7,16 +7,15 @@ as it is when the run starts; otherwise against the warehouse as it was at the f
 """
 
 from functools import partial
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tendertrace.model import CONTRACT, THRESHOLD, WINDOW_DAYS, Amount, Graph
+from tendertrace.model import THRESHOLD, WINDOW_DAYS, Amount, Graph
 from tendertrace.operators.arrivals import LATENESS_DAYS
 from tendertrace.plans.context import open_graph, store_with_graph
 from tendertrace.sources.inputs import Source, open_inputs
-from tendertrace.storage.graph import read_graph
+from tendertrace.storage.graph import contracts_edition, read_graph
 from tendertrace.storage.store import Store, Target
 from tendertrace.streaming.feed_monitors import AddressLinker, AgencySpend, RecentSplitAlerts
 from tendertrace.streaming.findings import FindingChanges, graph_events
@@ -160,11 +159,10 @@ def _feed(spark: SparkSession, source: Source) -> Arrivals:
 
 
 def _graph_and_edition(spark: SparkSession, source: Source, graph_at: Target) -> tuple[Graph, str]:
-    """The graph, and a name that changes whenever a stored graph's contracts do."""
     if not graph_at:
         return open_graph(spark, source), "warehouse"
     snapshot = Store(spark, graph_at).snapshot()
-    return read_graph(snapshot), sha256("\n".join(snapshot.paths(CONTRACT.table)).encode()).hexdigest()
+    return read_graph(snapshot), contracts_edition(snapshot)
 
 
 def _watch(monitor: Monitor, arrivals: Arrivals, store: Store, deliveries: int) -> DataFrame:

@@ -6,6 +6,7 @@ together, along with anything else the caller writes.
 
 from dataclasses import replace
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,11 @@ def read_graph(snapshot: Snapshot) -> GraphRecords:
     return GraphRecords(*nodes, snapshot.read(HAND_LINKS) if HAND_LINKS in snapshot else None)
 
 
+def contracts_edition(snapshot: Snapshot) -> str:
+    """A name that changes whenever the stored contracts do."""
+    return sha256("\n".join(snapshot.paths(CONTRACT.table)).encode()).hexdigest()
+
+
 def rebuild(change: Change, records: GraphRecords) -> GraphRecords:
     """Replace all that is stored by ``records``; raise `RepeatedKeysError` if a key occurs twice."""
     change.clear()
@@ -90,7 +96,7 @@ def insert_contracts(change: Change, feed: DataFrame) -> tuple[DataFrame, DataFr
     """Add the new contracts whose parties are stored; return the screened ``feed`` and those added."""
     graph = read_graph(change)
     screened = screen(feed, graph)
-    return screened, append_contracts(change, admitted(screened, graph))
+    return screened, append_contracts(change, admitted(screened, graph.contract_ids))
 
 
 def require_unique(keys: DataFrame) -> None:

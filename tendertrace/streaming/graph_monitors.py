@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.execution import concurrently, pin, pin_as_table
-from tendertrace.model import CONTRACT, THRESHOLD, WINDOW_DAYS, Amount, Graph, GraphRecords
+from tendertrace.model import CONTRACT, THRESHOLD, WINDOW_DAYS, Amount, Graph
 from tendertrace.operators.arrivals import admitted, screen
 from tendertrace.operators.joins import absent, among, common_items, lookup, union_all
 from tendertrace.operators.links import ENDS, both_ways
@@ -18,16 +18,29 @@ from tendertrace.storage import graph as stored
 from tendertrace.storage.store import Change
 
 QUARANTINE = "feed_quarantine"
+CONTRACT_IDS = "contract_ids"
 
 
 class GraphInserter:
-    """Adds arriving contracts to the graph in the store, and quarantines those it cannot attach."""
+    """Adds arriving contracts to the graph in the store, and quarantines those it cannot attach.
+
+    A batch looks its ids up in its own shards of `CONTRACT_IDS`, which is rebuilt if another job changed the contracts.
+    """
 
     name = CONTRACT.table
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        screened, _ = stored.insert_contracts(change, batch)
-        change.append(QUARANTINE, screened.where("fault IS NOT NULL"))
+        graph = stored.read_graph(change)
+        if change.notes.get(CONTRACT_IDS) != stored.contracts_edition(change):
+            change.replace(CONTRACT_IDS, graph.contract_ids, [CONTRACT.key])
+        screened = screen(batch, graph)
+        new = stored.append_contracts(change, admitted(screened, change.read_near(CONTRACT_IDS, batch)))
+        concurrently(
+            change.spark,
+            lambda: change.append(CONTRACT_IDS, new),
+            lambda: change.append(QUARANTINE, screened.where("fault IS NOT NULL")),
+        )
+        change.notes[CONTRACT_IDS] = stored.contracts_edition(change)
 
 
 class ContractAlerts(ABC):
@@ -53,10 +66,9 @@ class ContractAlerts(ABC):
 
     def process(self, batch: DataFrame, change: Change) -> None:
         self._remember_graph(change)
-        graph = self._graph
-        known = GraphRecords(graph.agencies, graph.suppliers, graph.methods, change.read_near(self._ids, batch))
         columns = (CONTRACT.key, *PARTY_IDS, *self.properties, "feed_id")
-        new = pin(admitted(screen(batch.select(*columns, "method_id"), known), known).select(*columns))
+        screened = screen(batch.select(*columns, "method_id"), self._graph)
+        new = pin(admitted(screened, change.read_near(self._ids, batch)).select(*columns))
         earlier = change.read_near(self._contracts, new)
         concurrently(
             change.spark,

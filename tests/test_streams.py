@@ -21,7 +21,8 @@ from tests.comparing import assert_matches_sql, rows
 from tests.seed import ALFA, INSTITUTE, THIRD_PIECE
 from tests.worked_examples import A, B, C, at, day, warehouse
 
-STREAMS = [name for name in JOBS if name.startswith("stream_") and name in sql.NAMES]
+# The finding changes are ordered by time, not by id, and have a resumption test of their own.
+STREAMS = [name for name in JOBS if name.startswith("stream_") and name != "stream_finding_changes"]
 
 
 def sent(contract_id: str, signed_on: str, received_on: str) -> dict:
@@ -180,6 +181,20 @@ def test_alerts_follow_inserts_and_deletes_in_a_stored_graph(spark, tmp_path):
     assert partners_of("C13", 3) == ["C02", "C11", "C12"]
 
 
+def test_the_inserting_stream_notices_a_deletion_between_its_runs(spark, tmp_path):
+    source, target = tmp_path / "in", tmp_path / "out"
+    feed = arriving(THIRD_PIECE, THIRD_PIECE, THIRD_PIECE)
+    tables = seed.TABLES | {"delete_requests": [{"label": "contract", "node_key": "C11"}]}
+
+    def inserted(n_rows: int) -> list[tuple]:
+        write_tables(source, **tables, feed=feed[:n_rows])
+        return rows(streams.stream_graph_insert(spark, source, target=target), "feed_id")
+
+    assert inserted(2) == [(1,)]
+    delete_cascade(spark, source, target=target)
+    assert inserted(3) == [(3,)]
+
+
 def replayed(tables: dict) -> tuple[list[tuple], dict]:
     """The changes of findings and the final contracts, from applying one event at a time."""
     parties = {"agency": "agency_units", "supplier": "suppliers", "method": "methods"}
