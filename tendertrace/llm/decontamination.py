@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendertrace.execution import pin_as_table
@@ -28,7 +28,7 @@ from tendertrace.operators.joins import lookup, union_all
 WORD_BYTES = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 WINDOW = 10
 # A benchmark is broadcast in blocks of at most this size, with one pass over the documents for each.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SPAN = "struct<start long, end long, item_id string>"
 OVERLAP = f"n_words long, longest_match long, longest_start long, spans array<{SPAN}>"
 
@@ -109,8 +109,13 @@ def _searches(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[C
     spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), text_of("text").alias("text")).distinct()
     for block in _blocks(items, block_bytes):
-        shared = spark.sparkContext.broadcast(_Items.of(block.toArrow(), window))
-        yield computed(spark, text_of("text"), OVERLAP, lambda texts, shared=shared: _search_shard(texts, shared.value))
+        yield _search(spark, block.toArrow(), window)
+
+
+def _search(spark: SparkSession, block: pa.Table, window: int) -> Column:
+    """Shards are made as large as the block, so that a larger benchmark costs no more per byte of the corpus."""
+    shared = spark.sparkContext.broadcast(_Items.of(block, window))
+    return computed(spark, text_of("text"), OVERLAP, lambda texts: _search_shard(texts, shared.value), block.nbytes)
 
 
 def _blocks(items: DataFrame, block_bytes: int, depth: int = 0) -> Iterator[DataFrame]:

@@ -36,19 +36,25 @@ def prepare(spark: SparkSession) -> None:
     _ship_library(spark)
 
 
-def computed(spark: SparkSession, argument: Column, schema: str, compute: Compute) -> Column:
-    """A struct column whose fields, declared in ``schema``, ``compute`` makes from a batch of arguments."""
+def computed(spark: SparkSession, argument: Column, schema: str, compute: Compute, min_bytes: int = 0) -> Column:
+    """A struct column whose fields, declared in ``schema``, ``compute`` makes from a batch of arguments.
+
+    A task's batches are merged until they have ``min_bytes``.
+    """
     prepare(spark)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
-    def on_batch(arguments: pa.Array) -> pa.Array:
-        columns = [column if isinstance(column, pa.Array) else pa.array(column) for column in compute(arguments)]
-        typed = [column.cast(field.type) for column, field in zip(columns, fields, strict=True)]
-        return pa.StructArray.from_arrays(typed, fields=fields)
+    def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for arguments in batches:
+            while arguments.nbytes < min_bytes and (more := next(batches, None)) is not None:
+                arguments = pa.concat_arrays([arguments, more])
+            columns = [column if isinstance(column, pa.Array) else pa.array(column) for column in compute(arguments)]
+            typed = [column.cast(field.type) for column, field in zip(columns, fields, strict=True)]
+            yield pa.StructArray.from_arrays(typed, fields=fields)
 
     # The function is deterministic. The mark keeps the optimiser from copying it into each filter that uses it.
-    return F.arrow_udf(on_batch, struct).asNondeterministic()(argument)
+    return F.arrow_udf(on_batches, struct).asNondeterministic()(argument)
 
 
 def with_fields(rows: DataFrame, struct: Column, columns: str = "*") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tendertrace.llm.expressions import running
 from tendertrace.llm.sampling import sample_rows, sample_texts
-from tendertrace.llm.tasks import with_computed
+from tendertrace.llm.tasks import computed, with_computed, with_fields
 from tendertrace.llm.words import byte_runs, character_grams, lower_case_runs
 from tests.llm.corpus import bag, frame, prose
 
@@ -40,6 +40,15 @@ def test_invalid_utf8_reaches_python_repaired(spark):
     assert with_computed(broken, "text", "seen string", lambda texts: [texts]).first()["seen"] == "a�b"
 
 
+def test_merged_batches_keep_results_beside_their_rows(spark):
+    numbers = spark.range(0, 50_000, numPartitions=1)
+    echo = computed(
+        spark, F.col("id"), "echo long, size long", lambda batch: [batch, [len(batch)] * len(batch)], 150_000
+    )
+    found = with_fields(numbers, echo).select(F.col("id") == F.col("echo"), "size")
+    assert bag(found) == {(True, 20_000): 40_000, (True, 10_000): 10_000}
+
+
 def test_samples_keep_their_bounds_and_ignore_partitioning(spark):
     varied = [("big", prose(seed, 5)) for seed in range(3000)]
     rows = frame(
