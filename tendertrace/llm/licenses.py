@@ -2,8 +2,8 @@
 
 A file's passages are compared with licence templates by the cosine of sparse TF-IDF vectors. They
 are the sentences, lines, paragraphs and comment blocks that mention licensing, wherever in the
-text they stand; a licence file is also compared whole. A file without a notice of
-its own inherits from the licence file in the nearest directory above it.
+text they stand; a licence file is also compared whole. A file without a notice of its own inherits
+from the licence file in the nearest directory above it.
 """
 
 from collections.abc import Sequence
@@ -139,11 +139,8 @@ def _best_matches(passages: DataFrame, vectors: DataFrame) -> DataFrame:
     terms = _term_weights(named.repartition("passage_id"), "passage", "passage_id")
     idf = F.broadcast(vectors.select("term", "idf").distinct())
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
-    normed = terms.join(idf, "term", "left").select(
-        "passage_id", "term", (
-            weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("passage_id")))
-        ).alias("own")
-    )
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("passage_id")))
+    normed = terms.join(idf, "term", "left").select("passage_id", "term", (weight / length).alias("own"))
     return (
         normed.join(F.broadcast(vectors), "term")
         .groupBy("passage_id", "template", "license")

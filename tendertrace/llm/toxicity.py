@@ -138,10 +138,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_chars:
         f"signature_{seed}": F.expr(f"array_min(transform(runs, run -> xxhash64(run, {seed})))")
         for seed in range(COPY_SEEDS)
     }
-    signed = worded.withColumns(
-        {"runs": runs, "example": F.xxhash64("doc_id", "toxic", "text")}
-    ).withColumns(signatures)
-    signed = pin_as_table(signed.drop("runs"))
+    named = worded.withColumns({"runs": runs, "example": F.xxhash64("doc_id", "toxic", "text")})
+    signed = pin_as_table(named.withColumns(signatures).drop("runs"))
     kept = signed.select("example", *signatures)
     for signature in signatures:
         kept = kept.groupBy(signature).agg(F.min(F.struct("*")).alias("first")).select("first.*")
