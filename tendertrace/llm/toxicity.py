@@ -3,18 +3,21 @@
 Over all words, a text's nearest neighbours share its language and topic, not its few insults. So, as
 is usual for nearest-neighbour classifiers (Yang and Pedersen, 1997), vectors span the words whose use
 differs significantly between the labels, and a word's IDF is scaled by the size of that difference.
-In that space the cosines and the neighbours are exact.
+Words too rare to tell alone can tell together, as a stem. The bulk of a text is one more term, which no
+other text shares: without it, one stray word in a long text would point exactly where a text full of that
+word points. In that space the cosines and the neighbours are exact.
 """
 
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.execution import pin_as_table
-from tendertrace.llm.arrays import lists, owners, positions_in, sizes
+from tendertrace.llm.arrays import lists, numbered, owners, positions_in, sizes
 from tendertrace.llm.block_max import BlockMaxIndex
 from tendertrace.llm.sampling import sample_rows, sample_texts
 from tendertrace.llm.tasks import computed, text_of, with_computed, with_fields
@@ -25,6 +28,12 @@ NEIGHBOURS = 15
 THRESHOLD = 0.7
 # The G statistic that a word without any bearing on the label passes once in 100,000 times.
 MIN_EVIDENCE = 19.5
+# Among many examples even everyday words reach that. A word must also change the odds by this factor.
+MIN_ODDS_RATIO = 3.0
+# A stem is a word's first so many characters, followed by a mark that no word contains.
+STEM_LENGTHS, STEM_MARK = (5, 7), "-"
+# What a text's damped number of words weighs, as a share of the median telling word.
+BULK_WEIGHT = 0.15
 # The weight of a standing vote for "not toxic", which distant neighbours cannot outvote.
 DOUBT = 1.0
 # Examples are taken for copies if they agree on the least hash of their word runs under any of these seeds.
@@ -34,20 +43,31 @@ VERDICT = "score double, predicted int, evidence array<struct<doc_id long, toxic
 
 @dataclass(frozen=True)
 class TermSpace:
-    """The words that vectors span, in order, and what each one's damped count is multiplied by."""
+    """The words and stems that vectors span, in order, and what each one's damped count is multiplied by.
+
+    No word of a text can match two of them.
+    """
 
     words: pa.Array
     weights: np.ndarray
 
     def vectors(self, texts: pa.Array) -> list[pa.Array]:
-        """Each text's unit vector, as a list of terms and a list of their weights."""
+        """Each text's unit vector, as a list of terms and a list of their weights. The bulk is not listed."""
         words = lower_case_runs(texts, WORD_CHARACTERS)
-        found, width = positions_in(self.words, words.values), len(self.words) + 1
+        found, width = self._terms_of(words.values), len(self.words) + 1
         entries, counts = np.unique((owners(words) * width + found)[found >= 0], return_counts=True)
         text, term = np.divmod(entries, width)
         weight = (1 + np.log(counts)) * self.weights[term]
+        bulk = (1 + np.log(sizes(words)[text])) * BULK_WEIGHT * (np.median(self.weights) if len(self.words) else 0)
+        norm = np.sqrt(np.bincount(text, weight**2)[text] + bulk**2)
         n_terms = np.bincount(text, minlength=len(texts))
-        return [lists(term, n_terms), lists(weight / np.sqrt(np.bincount(text, weight**2))[text], n_terms)]
+        return [lists(term, n_terms), lists(weight / norm, n_terms)]
+
+    def _terms_of(self, words: pa.Array) -> np.ndarray:
+        """The term that each word matches, whole or by a stem, or -1."""
+        numbers, distinct = numbered(words)
+        stems = (pc.utf8_replace_slice(distinct, n, np.iinfo(np.int32).max, STEM_MARK) for n in STEM_LENGTHS)
+        return np.max([positions_in(self.words, form) for form in (distinct, *stems)], axis=0)[numbers]
 
 
 @dataclass(frozen=True)
@@ -147,7 +167,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_chars:
 
 
 def _telling_words(examples: DataFrame, n_clean: int, n_toxic: int, min_evidence: float) -> TermSpace:
-    """The words that pass a G-test of independence from the label, weighted by their absolute log odds ratio."""
+    """The words and stems that pass a G-test against the label, weighted by their absolute log odds ratio."""
 
     def entropy_terms(*counts: Column | int) -> Column:
         return sum(F.lit(count) * F.log(F.greatest(F.lit(count), F.lit(1))) for count in counts)
@@ -156,18 +176,37 @@ def _telling_words(examples: DataFrame, n_clean: int, n_toxic: int, min_evidence
     cells = entropy_terms(toxic, clean, n_toxic - toxic, n_clean - clean, n)
     evidence = 2 * (cells - entropy_terms(toxic + clean, n - toxic - clean, n_toxic, n_clean))
     log_odds = F.abs(F.log((toxic + 0.5) / (n_toxic - toxic + 0.5) / (clean + 0.5) * (n_clean - clean + 0.5)))
-    telling = (
-        examples.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
+    stems = (
+        F.expr(f"transform(filter(words, word -> length(word) >= {n}), word -> left(word, {n}) || '{STEM_MARK}')")
+        for n in STEM_LENGTHS
+    )
+    significant = (
+        examples.select("toxic", F.array_distinct("words").alias("words"))
+        .select("toxic", F.explode(F.array_distinct(F.concat("words", *stems))).alias("word"))
         .groupBy("word")
         .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
-        .where((evidence >= min_evidence) & (log_odds > 0))
-        .select("word", log_odds.alias("weight"))
+        .where((evidence >= min_evidence) & (F.exp(log_odds) >= MIN_ODDS_RATIO))
+        .select("word", log_odds.alias("weight"), evidence.alias("evidence"))
         .toArrow()
         .sort_by("word")
     )
+    telling = significant.filter(_unrivalled(significant["word"].to_pylist(), significant["evidence"].to_pylist()))
     return TermSpace(telling["word"].combine_chunks().cast(pa.large_string()), telling["weight"].to_numpy())
 
 
+def _unrivalled(terms: list[str], evidence: list[float]) -> pa.Array:
+    """Which terms stay when, of those that match the same word, the best attested wins, and the narrower on a tie."""
+    strength = dict(zip(terms, evidence))
+    kept, too_wide = set(), set()
+    for term in sorted(terms, key=lambda term: (-strength[term], term.endswith(STEM_MARK), -len(term))):
+        letters = term.removesuffix(STEM_MARK)
+        stems = {letters[:n] + STEM_MARK for n in STEM_LENGTHS if len(letters) >= n}
+        if term not in too_wide and kept.isdisjoint(stems):
+            kept.add(term)
+            too_wide |= stems
+    return pa.array([term in kept for term in terms], pa.bool_())
+
+
 def _with_vectors(rows: DataFrame, space: TermSpace) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(space)
     return with_computed(

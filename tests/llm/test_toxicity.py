@@ -3,13 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tendertrace.llm.block_max import BlockMaxIndex
 from tendertrace.llm.jobs import toxicity_scores
-from tendertrace.llm.toxicity import NEIGHBOURS, ToxicityModel, remove_toxic, score_toxicity
+from tendertrace.llm.toxicity import BULK_WEIGHT, NEIGHBOURS, TermSpace, ToxicityModel, remove_toxic, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
@@ -59,6 +60,40 @@ def test_a_much_copied_example_makes_none_of_its_plain_words_telling(model):
     assert model.space.words.to_pylist() == INSULTS
 
 
+def test_vectors_count_words_stems_and_bulk():
+    space = TermSpace(pa.array(["fnord", "grübn-"], pa.large_string()), np.array([2.0, 6.0]))
+    terms, weights = space.vectors(pa.array(["Fnord fnords grüb GRÜBN grübniks", "plain words", ""]))
+    expected = np.array([2, 6 * (1 + np.log(2)), 4 * BULK_WEIGHT * (1 + np.log(5))])
+    assert terms.to_pylist() == [[0, 1], [], []]
+    assert weights[0].as_py() == pytest.approx(expected[:2] / np.linalg.norm(expected))
+
+
+def fitted(spark, toxic, clean):
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))]
+    return ToxicityModel.fit(documents(spark, toxic + clean), frame(spark, labels, LABELS))
+
+
+def test_rare_forms_tell_by_their_stem_and_a_slightly_commoner_word_does_not(spark):
+    toxic = [f"{prose(n, 20)} grübnik{n} {'you' * (n % 3 > 0)}" for n in range(600)]
+    clean = [f"{prose(n, 20)} {'grübnau' * (n % 10 == 0)} {'you' * (n % 2)}" for n in range(600, 1800)]
+    model = fitted(spark, toxic, clean)
+    assert model.space.words.to_pylist() == ["grübnau", "grübnik-"]
+    unseen = documents(spark, [f"{prose(900)} Grübnikish", f"{prose(900)} grübnau"])
+    assert by_id(score_toxicity(unseen, model), "predicted") == [1, 0]
+
+
+def test_a_stray_word_in_a_long_text_is_told_from_a_text_full_of_it(spark):
+    def rant(seed):
+        return f"{prose(seed)} snerk snerk snerk snerk"
+
+    def mention(seed):
+        return f"{prose(seed, 400)} snerk"
+
+    clean = [mention(n) if n % 10 == 0 else prose(n) for n in range(40, 240)]
+    model = fitted(spark, [rant(n) for n in range(40)], clean)
+    assert by_id(score_toxicity(documents(spark, [rant(900), mention(901)]), model), "predicted") == [1, 0]
+
+
 def test_unseen_texts_are_judged_whole_and_with_evidence(spark, model):
     clean, toxic = [*ODD_TEXTS, prose(0, 400), prose(900), prose(900)], [
         insulting(901), insulting(902, 60_000), "Fnord."
