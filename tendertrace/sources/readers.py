@@ -5,10 +5,11 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import pairwise
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tendertrace.sources.schemas import Table, quoted
@@ -81,8 +82,11 @@ class CsvExport:
 class Database:
     """A JDBC database. ``options`` go to Spark's JDBC source, for example ``user``.
 
-    With ``signed_between``, the contracts are read over ``connections`` parallel ranges
-    of signing dates. The bounds only set the stride: no row is left out.
+    A table is read over ``connections`` parallel ranges of its key. Keys begin with a tax id, so
+    the ranges are cut at evenly spaced leading digits. With ``signed_between``, the contracts are
+    cut by signing date instead. Either way the first and last range are open: no row is left out.
+    One connection reads a table whose key is a number, as in the short list of methods, or a
+    large object that the database cannot compare.
     """
 
     url: str
@@ -97,19 +101,42 @@ class Database:
         return _header(spark.read.format("jdbc").options(**self._options(table)).load)
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        options = self._options(table)
+        reader = spark.read.format("jdbc").options(**self._options(table))
+        whole = reader.load()
+        table.require(dict(whole.dtypes))
+
         signed_on = next((column.source for column in table.fields if column.name == "signed_on"), None)
         if signed_on and self.signed_between:
-            first, last = self.signed_between
-            options |= {
-                "partitionColumn": signed_on,
-                "lowerBound": first.isoformat(),
-                "upperBound": last.isoformat(),
-                "numPartitions": str(self.connections),
-            }
-        rows = spark.read.format("jdbc").options(**options).load()
-        table.require(dict(rows.dtypes))
-        return rows
+            first, last = (day.isoformat() for day in self.signed_between)
+            return reader.load(
+                partitionColumn=signed_on, lowerBound=first, upperBound=last, numPartitions=self.connections
+            )
+
+        texts = {column.lower(): column for column, kind in whole.dtypes if kind == "string"}
+        key = texts.get(next(iter(table.source_types)))
+        if key is None or self.connections < 2:
+            return whole
+        key = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(key)
+        if not self._can_compare(spark, table, key):
+            return whole
+        return reader.jdbc(self.url, table.name, predicates=_digit_ranges(key, self.connections))
+
+    def _can_compare(self, spark: SparkSession, table: Table, key: str) -> bool:
+        """Have the database describe a query that compares the key, which reads no row."""
+        query = f"(SELECT {key} FROM {table.name} WHERE {key} < '0') compared"
+        try:
+            spark.read.format("jdbc").options(**self._options(table)).load(dbtable=query)
+        except (PySparkException, Py4JJavaError):
+            return False
+        return True
+
+
+def _digit_ranges(key: str, n_ranges: int) -> list[str]:
+    """Conditions of which every value meets exactly one. The database compares, so its collation may be any."""
+    width = len(str(n_ranges)) + 1
+    cuts = [f"'{n * 10**width // n_ranges:0{width}}'" for n in range(1, n_ranges)]
+    inner = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
+    return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
 
 
 def _header(open_table: Callable[[], DataFrame]) -> Header:

@@ -12,7 +12,7 @@ from tendertrace.plans.loading import load_graph_registry, load_mapped_source
 from tendertrace.plans.preparation import read_warehouse
 from tendertrace.sources.inputs import Inputs
 from tendertrace.sources.readers import CsvExport, Database
-from tendertrace.sources.schemas import FACTS, LAYOUTS, REGISTRY, WAREHOUSE, Layout, MissingColumnsError
+from tendertrace.sources.schemas import FACTS, LAYOUTS, REGISTRY, SUPPLIERS, WAREHOUSE, Layout, MissingColumnsError
 from tests import seed
 from tests.building import write_tables
 from tests.comparing import rows
@@ -71,6 +71,20 @@ def test_a_parallel_database_read_leaves_no_row_out(spark, awkward_tables):
     assert rows(facts) == rows(files.facts)
 
 
+@pytest.mark.parametrize(("connections", "sizes"), [(1, [108]), (4, [28, 28, 25, 27])])
+def test_a_database_table_is_read_in_ranges_of_its_key(spark, connections, sizes):
+    url = f"jdbc:derby:memory:ranges{connections};create=true"
+    ids = [f"{n:02}345678000100" for n in range(100)] + [None, "", " 99", "25", "25.000", "25.000", "EX-1234567", "é"]
+    suppliers = spark.createDataFrame([(tax_id, "a", "b") for tax_id in ids], SUPPLIERS.source_schema)
+    suppliers.dropna().write.option("createTableColumnTypes", "cnpj_contratada VARCHAR(20)").jdbc(url, SUPPLIERS.name)
+    # Derby takes a null in such a column only if the column is left out.
+    suppliers.where("cnpj_contratada IS NULL").drop("cnpj_contratada").write.jdbc(url, SUPPLIERS.name, "append")
+
+    read = Database(url, connections=connections).read(spark, SUPPLIERS)
+    assert rows(read) == rows(suppliers)
+    assert rows(read.groupBy(F.spark_partition_id()).count()) == list(enumerate(sizes))
+
+
 def test_warehouse_and_registry_load_from_one_database_under_its_own_names(spark, seed_tables, tmp_path):
     url = "jdbc:derby:memory:own;create=true"
     files = Inputs(spark, str(seed_tables))
