@@ -16,7 +16,7 @@ from tendertrace.llm.tasks import text_of
 
 @dataclass(frozen=True)
 class Rule:
-    """A secret is the ``group`` that ends a leftmost, non-overlapping match, if it has ``min_length`` characters."""
+    """A leftmost, non-overlapping match counts if its value, the ``group`` ending it, has ``min_length`` characters."""
 
     kind: str
     pattern: str
@@ -41,10 +41,11 @@ MASK = "[SECRET]"
 def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = MIN_BITS, text: str = "text") -> DataFrame:
     """Add ``secrets``, in place of any column of that name: each span's ``kind``, ``start`` and ``end``.
 
-    Spans are in order of start, and ties in the order of `KINDS`. Those of different kinds may overlap,
-    but the model repeats none that a rule found. A null or empty text has none; repeated rows repeat.
+    A rule's span is its whole match, so an assignment's begins at the name. Spans are in order of start,
+    and ties in the order of `KINDS`. Those of different kinds may overlap, but the model repeats no
+    value that a rule found. A null or empty text has none; repeated rows repeat.
     """
-    return docs.withColumn("secrets", let(text_of(text), lambda whole: _spans(whole, model, min_bits)))
+    return docs.withColumn("secrets", let(text_of(text), lambda whole: _spans(whole, model, min_bits, "match")))
 
 
 def redact_secrets(
@@ -52,24 +53,28 @@ def redact_secrets(
 ) -> DataFrame:
     """Put `MASK` in place of each secret, once for spans that overlap or touch.
 
-    All rows and other columns stay, and so does a text without secrets, null included.
+    An assignment keeps its name and loses its value. All rows and other columns stay, and so does
+    a text without secrets, null included.
     """
 
     def redacted(whole: Column) -> Column:
-        spans = _spans(whole, model, min_bits)
+        spans = _spans(whole, model, min_bits, "value")
         return let(spans, lambda found: F.when(F.size(found) > 0, _masked(whole, found)).otherwise(F.col(text)))
 
     return docs.withColumn(text, let(text_of(text), redacted))
 
 
-def _spans(text: Column, model: RandomnessModel, min_bits: float) -> Column:
+def _spans(text: Column, model: RandomnessModel, min_bits: float, part: str) -> Column:
+    """The spans in order. Each covers that ``part`` of its secret: the whole ``match``, or only the ``value``."""
+
     def looks_random(match: Column) -> Column:
         needed = F.greatest(F.lit(min_bits), F.length(match["value"]) * MIN_BITS_PER_CHARACTER)
         return model.bits(match["value"]) >= needed
 
     def with_random(by_rule: Column) -> Column:
-        random = _places(F.filter(_matches(text, CANDIDATE), looks_random))
-        return F.array_append(by_rule, F.array_except(random, F.flatten(by_rule)))
+        random = _places(F.filter(_matches(text, CANDIDATE), looks_random), "value")
+        unruled = F.array_except(random, _places(F.flatten(by_rule), "value"))
+        return F.array_append(F.transform(by_rule, lambda matches: _places(matches, part)), unruled)
 
     def unpacked(places: Column, rank: Column) -> Column:
         return F.transform(
@@ -84,28 +89,28 @@ def _spans(text: Column, model: RandomnessModel, min_bits: float) -> Column:
             F.lit(KINDS)[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
         )
 
-    by_kind = let(F.array(*(_places(_matches(text, rule)) for rule in RULES)), with_random)
+    by_kind = let(F.array(*(_matches(text, rule) for rule in RULES)), with_random)
     return F.transform(F.sort_array(F.flatten(F.transform(by_kind, unpacked))), named)
 
 
 def _matches(text: Column, rule: Rule) -> Column:
-    """The ``value`` and ``end`` of each secret. Spark tells no offsets, so they are summed from matches and gaps."""
+    """Each secret's ``match``, ``value`` and ``end``. Spark tells no offsets, so matches and gaps are summed."""
     pattern = F.lit(rule.pattern)
 
     def placed(whole_matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(whole_matches))
         ends = running(F.zip_with(gaps, whole_matches, lambda gap, match: F.length(gap) + F.length(match)))
         values = F.regexp_extract_all(text, pattern, rule.group) if rule.group else whole_matches
-        found = F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
+        found = F.arrays_zip(whole_matches, values, ends).cast("array<struct<match:string, value:string, end:long>>")
         return F.when(F.size(whole_matches) > 0, found).otherwise(F.array())
 
     matches = let(F.regexp_extract_all(text, pattern, 0), placed)
     return F.filter(matches, lambda match: F.length(match["value"]) >= rule.min_length)
 
 
-def _places(matches: Column) -> Column:
-    """Start and end of each match in one number, which Spark can compare by hashing."""
-    return F.transform(matches, lambda match: F.shiftleft(match["end"] - F.length(match["value"]), 32) + match["end"])
+def _places(matches: Column, part: str) -> Column:
+    """Start and end of that ``part`` of each match in one number, which Spark can compare by hashing."""
+    return F.transform(matches, lambda match: F.shiftleft(match["end"] - F.length(match[part]), 32) + match["end"])
 
 
 def _masked(text: Column, spans: Column) -> Column:

@@ -1,51 +1,83 @@
-"""PageRank over agencies and suppliers, joined by the contracts between them."""
+"""PageRank over agencies and suppliers, joined by the contracts between them.
+
+Agencies hear only from suppliers and the reverse, so the iterations form two chains that
+never meet. With one chain a step behind the other, both cross the edges in the same
+direction: a pass takes one side's ``earlier`` and latest ``score`` to the other side,
+and reads each edge once instead of twice.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tendertrace.execution import pin, pin_as_table
-from tendertrace.model import Graph
-from tendertrace.operators.joins import lookup
+from tendertrace.execution import concurrently, pin_as_table
+from tendertrace.model import AGENCY, SUPPLIER, Graph, Node
+from tendertrace.operators.joins import lookup, union_all
 
 DAMPING = 0.85
 ITERATIONS = 20
-# Iterations between checkpoints. Within one stretch Spark shuffles the edges only once.
+# Passes between pinned scores. Within one stretch Spark shuffles the edges only once for each side.
 STRETCH = 5
 # A node with more neighbours than this has its edges split over several join keys.
 EDGES_PER_SHARD = 10_000
 
+_SIDES = (AGENCY, SUPPLIER)
+
 
 def network_centrality(graph: Graph, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """Each node's ``n_contracts`` and its ``score`` after exactly ``iterations`` steps; scores sum to 1."""
-    nodes, flows = _nodes_and_flows(graph)
-    n_nodes, most_shards = nodes.selectExpr("greatest(count(*), 1)", "coalesce(max(shards), 1)").first()
-    new_score = (F.expr("sum(score * part)") * damping + (1 - damping) / n_nodes).alias("score")
-    scores = nodes.select("node", "shards", F.lit(1 / n_nodes).alias("score"))
-    for iteration in range(1, iterations + 1):
-        scores = _send(scores, flows, sharded=most_shards > 1).agg(F.expr("max(other_shards) AS shards"), new_score)
-        if iteration % STRETCH == 0:
-            scores = pin(scores)
-    return nodes.join(scores, "node").select("label", "node_key", "n_contracts", "score")
-
-
-def _nodes_and_flows(graph: Graph) -> tuple[DataFrame, DataFrame]:
-    """The nodes, numbered so that iterations shuffle no text, and the ``part`` of its score each sends to each."""
-    name = ["label", "node_key"]
-    weights = pin(graph.contracts().groupBy("agency_id", "supplier_id").count())
-    arcs = weights.selectExpr(
-        "stack(2, 'agency', agency_id, 'supplier', supplier_id, 'supplier', supplier_id, 'agency', agency_id)"
-        " AS (label, node_key, other_label, other_key)",
-        "count AS weight",
-    )
-    sizes = arcs.groupBy(*name).agg(
-        F.expr("sum(weight) AS n_contracts"), F.expr(f"ceil(count(*) / {EDGES_PER_SHARD}) AS shards")
-    )
-    nodes = pin_as_table(sizes.withColumn("node", F.monotonically_increasing_id()))
-    receivers = nodes.select(*name, "node", "shards").toDF("other_label", "other_key", "other", "other_shards")
-    flows = lookup(lookup(arcs, nodes, name), receivers, ["other_label", "other_key"]).selectExpr(
-        "node", "pmod(xxhash64(other), shards) AS shard", "other", "other_shards", "weight / n_contracts AS part"
+    weights = pin_as_table(graph.contracts().groupBy("agency_id", "supplier_id").count())
+    nodes = concurrently(weights.sparkSession, *(partial(_nodes, weights, side) for side in _SIDES))
+    n_nodes, most_shards = union_all(*nodes).selectExpr("greatest(count(*), 1)", "coalesce(max(shards), 1)").first()
+    flows, start = _flows(weights, nodes), F.lit(1 / n_nodes)
+
+    def cross(scores: DataFrame, step: int) -> DataFrame:
+        """From one side's scores up to iteration ``step`` to the other's up to the next."""
+        received = F.expr("sum(earlier * part)"), F.expr("sum(score * part)")
+        earlier, score = (total * damping + (1 - damping) / n_nodes for total in received)
+        return _send(scores, flows[step % 2], sharded=most_shards > 1).agg(
+            F.expr("max(other_shards) AS shards"), (earlier if step else start).alias("earlier"), score.alias("score")
+        )
+
+    last = max(iterations, 0)
+    scores = nodes[0].select("node", "shards", start.alias("earlier"), start.alias("score"))
+    for step in range(last):
+        scores = cross(scores, step)
+        if (last - 1 - step) % STRETCH == 0:
+            scores = pin_as_table(scores)
+    opposite = cross(scores, last).selectExpr("node", "earlier AS score")
+    scored = (nodes[last % 2].join(scores, "node"), nodes[1 - last % 2].join(opposite, "node"))
+    return union_all(*(side.select("label", "node_key", "n_contracts", "score") for side in scored))
+
+
+def _nodes(weights: DataFrame, side: Node) -> DataFrame:
+    """One side's nodes, numbered so that passes shuffle no text."""
+    sizes = weights.groupBy(F.col(side.key).alias("node_key")).agg(
+        F.expr("sum(count) AS n_contracts"), F.expr(f"ceil(count(*) / {EDGES_PER_SHARD}) AS shards")
     )
-    return nodes, pin(flows)
+    return pin_as_table(sizes.withColumns({"label": F.lit(side.label), "node": F.monotonically_increasing_id()}))
+
+
+def _flows(weights: DataFrame, nodes: list[DataFrame]) -> list[DataFrame]:
+    """For each side, the ``part`` of its score that each ``node`` sends to each ``other``."""
+    edges = weights
+    for side, numbered in zip(_SIDES, nodes):
+        ends = numbered.select("node_key", "node", "shards", "n_contracts")
+        ends = ends.toDF(side.key, side.label, f"{side.label}_shards", f"{side.label}_total")
+        edges = lookup(edges, ends, [side.key]).drop(side.key)
+    edges = pin_as_table(edges)
+    # Spark infers the null check in all passes but a stretch's last, which could then not share their shuffle.
+    return [
+        edges.selectExpr(
+            f"{own.label} AS node",
+            f"pmod(xxhash64({other.label}), {own.label}_shards) AS shard",
+            f"{other.label} AS other",
+            f"{other.label}_shards AS other_shards",
+            f"count / {own.label}_total AS part",
+        ).where("other IS NOT NULL")
+        for own, other in (_SIDES, reversed(_SIDES))
+    ]
 
 
 def _send(scores: DataFrame, flows: DataFrame, sharded: bool) -> GroupedData:
@@ -54,6 +86,6 @@ def _send(scores: DataFrame, flows: DataFrame, sharded: bool) -> GroupedData:
     Unsharded scores are already partitioned for the join, which saves a shuffle per step.
     """
     if sharded:
-        scores = scores.selectExpr("node", "score", "explode(sequence(0L, shards - 1)) AS shard")
+        scores = scores.selectExpr("node", "earlier", "score", "explode(sequence(0L, shards - 1)) AS shard")
     sent = flows.join(scores.hint("shuffle_hash"), ["node", "shard"] if sharded else ["node"])
     return sent.groupBy(F.expr("other AS node"))

@@ -7,6 +7,7 @@ sides ends a search without listing its tenants. Across other hubs they meet at
 
 A search's state has a row per pair and stop, with a *visit* for each side: the ``hops``
 and the ``trail`` of ids that reached the stop, and how many moves lie ``ahead`` of it untried.
+Pairs, stops and suppliers are numbered for the search, so that its steps shuffle no text.
 
 Work that many pairs would repeat is shared. Once it would cost more than a search of the
 whole network, the busy end or stop becomes a *landmark*: pairs halt there, and one search
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tendertrace.execution import concurrently, measured, pin, pin_as_table, pin_step
 from tendertrace.model import Graph
 from tendertrace.operators.joins import absent, among, common_items, grid_join, lookup, union_all
-from tendertrace.operators.ranking import first_per_key
+from tendertrace.operators.ranking import first_per_key, ordinals
 from tendertrace.operators.ties import address_memberships, is_evidence
 
 # A step that tries more moves than this is wide. A side waits rather than take one
@@ -34,14 +35,18 @@ _PAIR = ("origin", "target")
 _SIDES = ("out", "back")
 # A search can come back to a stop within this many hops at most, so older visits are forgotten.
 _MEMORY = 4
-# A stop's name begins with its sort: a hub of mutual links, a hub that others face, or a supplier.
-_MUTUAL, _FACED, _SUPPLIER = "m", "f", "s"
+# A stop's number modulo 3 is its sort: a hub of mutual links, a hub that others face, or a supplier.
+_MUTUAL, _FACED, _SUPPLIER = range(3)
 
 
 @dataclass(frozen=True)
 class _Network:
-    """``stops`` has a row per supplier and stop, and a landmark's search is reckoned at ``search_cost`` moves."""
+    """``stops`` has a row per supplier and stop, and a landmark's search is reckoned at ``search_cost`` moves.
 
+    ``names`` gives the id as written, ``name``, of each numbered ``supplier_id``. Both sort alike.
+    """
+
+    names: DataFrame
     stops: DataFrame
     search_cost: int
 
@@ -63,20 +68,21 @@ def shortest_paths(memberships: DataFrame, suppliers: DataFrame, requests: DataF
     """
     asked = requests.selectExpr("request_id", "supplier_id AS origin", "target_id AS target")
     pairs = asked.select(*_PAIR).distinct()
-    ends = pairs.where("origin <> target").selectExpr(
-        "*", "stack(2, origin, 'out', target, 'back') AS (supplier_id, side)"
-    )
-    ends = lookup(ends, ends.groupBy("supplier_id").count(), ["supplier_id"])
-    network, (ends, most_asked) = concurrently(
-        requests.sparkSession, lambda: _network(memberships), lambda: measured(pin, ends, "coalesce(max(count), 0)")
+    network, apart = concurrently(
+        requests.sparkSession,
+        lambda: _network(memberships),
+        lambda: ordinals(pairs.where("origin <> target"), _PAIR, "pair"),
     )
+    ends = apart.selectExpr("*", "stack(2, origin, 'out', target, 'back') AS (name, side)")
+    ends = lookup(ends, ends.groupBy("name").count().join(network.names, "name"), ["name"], "inner")
+    ends, most_asked = measured(pin_as_table, ends.drop("name"), "coalesce(max(count), 0)")
 
     searched, seeds = ends, []
     break_even = max(network.search_cost / WIDE_STEP, 1)
     if most_asked > break_even:
         is_busy = F.col("count") > break_even
-        searched = absent(ends, ends.where(is_busy), _PAIR)
-        own = f"concat('{_SUPPLIER}', supplier_id) AS landmark"
+        searched = absent(ends, ends.where(is_busy), ["pair"])
+        own = f"3 * supplier_id + {_SUPPLIER} AS landmark"
         seeds.append(ends.where(is_busy).selectExpr(own, "supplier_id", "true AS inside").distinct())
     meetings, halts = _search_from_both_ends(searched, network)
     if halts:
@@ -86,9 +92,10 @@ def shortest_paths(memberships: DataFrame, suppliers: DataFrame, requests: DataF
         meetings = union_all(meetings, _through_landmarks(ends, _search_from_landmarks(union_all(*seeds), network)))
 
     # Trails that meet at a supplier both end with it; those that meet at a hub do not.
-    paths = meetings.selectExpr(*_PAIR, "array_distinct(concat(out, reverse(back))) AS path").dropna()
+    paths = meetings.selectExpr("pair", "array_distinct(concat(out, reverse(back))) AS path").dropna()
+    paths = apart.join(_spelled_out(first_per_key(paths, ["pair"], ["size(path)", "path"]), network), "pair")
     standing = among(pairs.where("origin = target"), suppliers.selectExpr("supplier_id AS origin"), ["origin"])
-    paths = first_per_key(paths, _PAIR, ["size(path)", "path"]).union(standing.selectExpr(*_PAIR, "array(origin)"))
+    paths = paths.select(*_PAIR, "path").union(standing.selectExpr(*_PAIR, "array(origin)"))
     return lookup(asked, paths, _PAIR, "inner").selectExpr(
         "request_id", "origin AS supplier_id", "target AS target_id", "size(path) - 1L AS hops", "path"
     )
@@ -101,38 +108,48 @@ def address_paths(graph: Graph, requests: DataFrame) -> DataFrame:
 
 def _network(memberships: DataFrame) -> _Network:
     """Two links in a row within a mutual hub can be cut to one, so no move leads to a member with no other hub."""
-    n_hubs = memberships.groupBy("supplier_id").agg(F.expr("count(*) AS n_hubs"))
+    n_hubs = memberships.groupBy(F.expr("supplier_id AS name")).agg(F.expr("count(*) AS n_hubs"))
+    names = ordinals(n_hubs, ["name"], "supplier_id")
     members = pin(
-        lookup(memberships, n_hubs, ["supplier_id"]).selectExpr(
+        lookup(memberships.withColumnRenamed("supplier_id", "name"), names, ["name"]).selectExpr(
             "supplier_id",
-            f"concat(if(inside AND facing, '{_MUTUAL}', '{_FACED}'), hub) AS stop",
+            "hub",
+            f"if(inside AND facing, {_MUTUAL}, {_FACED}) AS sort",
             "inside",
             "facing",
             "if(inside, n_hubs - int(facing), 0) AS moves",
         )
     )
-    totals = members.groupBy("stop").agg(
-        F.expr("sum(moves) AS all_moves"), F.expr("count(*) AS size")
-    ).where("size > 1")
-    hubs = lookup(members, totals, ["stop"], "inner").selectExpr(*members.columns, "all_moves - moves AS ahead")
-    own = members.where("NOT facing").selectExpr("supplier_id", f"concat('{_SUPPLIER}', supplier_id)").distinct()
+    totals = members.groupBy("hub", "sort").agg(F.expr("sum(moves) AS all_moves"), F.expr("count(*) AS size"))
+    totals = pin_as_table(totals.where("size > 1").selectExpr("*", "3 * monotonically_increasing_id() + sort AS stop"))
+    hubs = lookup(members, totals, ["hub", "sort"], "inner").selectExpr(
+        "supplier_id", "stop", "inside", "facing", "moves", "all_moves - moves AS ahead"
+    )
+    own = members.where("NOT facing").selectExpr("supplier_id", f"3 * supplier_id + {_SUPPLIER}").distinct()
     stops, size = measured(pin_as_table, hubs.union(own.selectExpr("*", "false", "true", "0L", "0L")))
-    return _Network(stops, LANDMARK_COST * size)
+    return _Network(names.drop("n_hubs"), stops, LANDMARK_COST * size)
+
+
+def _spelled_out(paths: DataFrame, network: _Network) -> DataFrame:
+    """Each pair's ``path`` with the ids as written in place of their numbers."""
+    visits = paths.selectExpr("pair", "posexplode(path) AS (place, supplier_id)")
+    in_order = F.expr("sort_array(collect_list(struct(place, name))).name AS path")
+    return lookup(visits, network.names, ["supplier_id"]).groupBy("pair").agg(in_order)
 
 
 def _search_from_both_ends(ends: DataFrame, network: _Network) -> tuple[DataFrame, list[DataFrame]]:
     """The trails, ``out`` and ``back``, with which each pair's sides met, and the stops that became landmarks."""
     starts = (_visit(side, f"side = '{side}'", "0", "array(supplier_id)", "ahead") for side in _SIDES)
-    visits = ends.join(network.faced, "supplier_id").selectExpr(*_PAIR, "stop", *starts)
+    visits = ends.join(network.faced, "supplier_id").selectExpr("pair", "stop", *starts)
     states, halts = [], []
-    wide = False
+    wide, most_moves = False, 0
     while True:
-        state, widest_step = pin_step(_assess(visits, wide), len(states), "max(step_size)")
+        state, widest_step = pin_step(_assess(visits, most_moves > WIDE_STEP**2), len(states), "max(step_size)")
         states.append(state)
         if widest_step is None:
-            meetings = union_all(*states).where(f"NOT startswith(stop, '{_FACED}')")
-            return meetings.selectExpr(*_PAIR, "out.trail AS out", "back.trail AS back"), halts
-        wide = wide or widest_step > WIDE_STEP
+            meetings = union_all(*states).where(f"stop % 3 <> {_FACED}")
+            return meetings.selectExpr("pair", "out.trail AS out", "back.trail AS back"), halts
+        wide, most_moves = wide or widest_step > WIDE_STEP, most_moves + widest_step
         undecided = state.where("step_size IS NOT NULL")
         departures = _departures(undecided)
         if wide:
@@ -149,23 +166,24 @@ def _visit(side: str, condition: str, hops: str, trail: str, ahead: str) -> str:
     return f"CASE WHEN {condition} THEN struct({hops} AS hops, {trail} AS trail, {ahead} AS ahead) END AS {side}"
 
 
-def _assess(visits: DataFrame, wide: bool) -> DataFrame:
+def _assess(visits: DataFrame, vast: bool) -> DataFrame:
     """Keep each side's best visit to each stop, and give each pair the ``step_size`` it may take next.
 
     That is null once the sides have met, or once either has nowhere left to go. Until
-    some step has been wide, every pair's rows are few and one shuffle does it all.
+    some search is too ``vast`` for one task, one shuffle by pair does it all. That also keeps
+    a pair's trails together, and these compress well since they begin alike.
     """
-    figures = {"met": F.expr(f"bool_or(out IS NOT NULL AND back IS NOT NULL AND NOT startswith(stop, '{_FACED}'))")}
+    figures = {"met": F.expr(f"bool_or(out IS NOT NULL AND back IS NOT NULL AND stop % 3 <> {_FACED})")}
     for side in _SIDES:
         figures |= {f"{side}_ahead": F.expr(f"sum({side}.ahead)"), f"{side}_hops": F.expr(f"max({side}.hops)")}
 
-    by_stop = (visits if wide else visits.repartition(*_PAIR)).groupBy(*_PAIR, "stop")
+    by_stop = (visits if vast else visits.repartition("pair")).groupBy("pair", "stop")
     best = by_stop.agg(*(F.expr(f"min({side}) AS {side}") for side in _SIDES))
-    if wide:
-        per_pair = best.groupBy(*_PAIR).agg(*(figure.alias(name) for name, figure in figures.items()))
-        state = lookup(best, per_pair, _PAIR)
+    if vast:
+        per_pair = best.groupBy("pair").agg(*(figure.alias(name) for name, figure in figures.items()))
+        state = lookup(best, per_pair, ["pair"])
     else:
-        pair = Window.partitionBy(*_PAIR)
+        pair = Window.partitionBy("pair")
         state = best.withColumns({name: figure.over(pair) for name, figure in figures.items()})
     undecided = "NOT met AND out_ahead > 0 AND back_ahead > 0"
     step_size = f"greatest(least(out_ahead, back_ahead), {WIDE_STEP})"
@@ -175,13 +193,13 @@ def _assess(visits: DataFrame, wide: bool) -> DataFrame:
 def _departures(state: DataFrame) -> DataFrame:
     """The visits that move on: those with something ahead, on each side that can afford its step."""
     leaving = (f"if({side}_ahead <= step_size AND {side}.ahead > 0, {side}, NULL) AS {side}" for side in _SIDES)
-    return state.selectExpr(*_PAIR, "stop AS via", *leaving).dropna("all", subset=_SIDES)
+    return state.selectExpr("pair", "stop AS via", *leaving).dropna("all", subset=_SIDES)
 
 
 def _arrivals(departures: DataFrame, network: _Network, wide: bool) -> DataFrame:
     """The visits one hop further."""
     if wide:
-        reached = grid_join(pin(departures), network.exits, ["via"]).groupBy(*_PAIR, "supplier_id")
+        reached = grid_join(pin(departures), network.exits, ["via"]).groupBy("pair", "supplier_id")
         reached = pin(reached.agg(*(F.min(side).alias(side) for side in _SIDES)))
         moved = grid_join(reached, network.faced, ["supplier_id"])
     else:
@@ -190,7 +208,7 @@ def _arrivals(departures: DataFrame, network: _Network, wide: bool) -> DataFrame
         _visit(side, f"{side} IS NOT NULL", f"{side}.hops + 1", f"array_append({side}.trail, supplier_id)", "ahead")
         for side in _SIDES
     )
-    return moved.selectExpr(*_PAIR, "stop", *arriving)
+    return moved.selectExpr("pair", "stop", *arriving)
 
 
 def _staying(state: DataFrame, forget: bool) -> DataFrame:
@@ -202,7 +220,7 @@ def _staying(state: DataFrame, forget: bool) -> DataFrame:
             side, remembered, f"{side}.hops", f"{side}.trail", f"if({side}_ahead <= step_size, 0, {side}.ahead)"
         )
 
-    return state.selectExpr(*_PAIR, "stop", *map(kept, _SIDES)).dropna("all", subset=_SIDES)
+    return state.selectExpr("pair", "stop", *map(kept, _SIDES)).dropna("all", subset=_SIDES)
 
 
 def _search_from_landmarks(seeds: DataFrame, network: _Network) -> DataFrame:
@@ -228,10 +246,10 @@ def _search_from_landmarks(seeds: DataFrame, network: _Network) -> DataFrame:
 
 def _through_landmarks(ends: DataFrame, trails: DataFrame) -> DataFrame:
     """The trails, ``out`` and ``back``, from each pair's ends to each landmark; to opposite sides if it has two."""
-    crossing = F.expr(f"startswith(landmark, '{_FACED}') AND inside = (side = 'out') AS crossing")
+    crossing = F.expr(f"landmark % 3 = {_FACED} AND inside = (side = 'out') AS crossing")
     per_side = (F.expr(f"min(trail) FILTER (WHERE side = '{side}') AS {side}") for side in _SIDES)
     reached = lookup(ends, trails, ["supplier_id"], "inner")
-    return reached.groupBy(*_PAIR, "landmark", crossing).agg(*per_side).select(*_PAIR, *_SIDES)
+    return reached.groupBy("pair", "landmark", crossing).agg(*per_side).select("pair", *_SIDES)
 
 
 def with_evidence(paths: DataFrame, ties: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ def _of_agency(contracts: DataFrame, agency_id: str | None) -> DataFrame:
     return contracts if agency_id is None else contracts.where(F.col("agency_id") == agency_id)
 
 
-def _by_value(contracts: DataFrame, group: str) -> DataFrame:
-    return number_rows(contracts, [group], [F.desc_nulls_first("total_value"), "contract_id"])
+def _by_value(contracts: DataFrame, group: str, details: DataFrame | None = None) -> DataFrame:
+    return number_rows(contracts, [group], [F.desc_nulls_first("total_value"), "contract_id"], details)
 
 
 def agency_contracts(
@@ -44,7 +44,7 @@ def agency_contracts(
         contracts = contracts.where(F.col("signed_on") >= since)
     if until:
         contracts = contracts.where(F.col("signed_on") <= until)
-    return with_agency_name(_by_value(contracts.drop("supplier_id"), "agency_id"), graph).select(
+    return _by_value(contracts.drop("supplier_id"), "agency_id", graph.agencies.select("agency_id", "agency")).select(
         "agency_id", "agency", "position", "contract_id", "contract_no", "subject", "total_value", "signed_on"
     )
 

@@ -12,14 +12,14 @@ from tendertrace.operators.cleansing import fill_amounts, type_dates
 from tendertrace.operators.joins import among
 from tendertrace.operators.links import hand_links
 from tendertrace.operators.ranking import first_per_key
-from tendertrace.operators.warehouse import WarehouseGraph, audit_sample
+from tendertrace.operators.warehouse import WarehouseGraph, agencies, audit_sample
 from tendertrace.sources.inputs import Inputs
 
 
 def warehouse_records(inputs: Inputs) -> GraphRecords:
     """Every dimension row and every loadable contract, values as they are and suppliers unlinked."""
     graph = WarehouseGraph(inputs)
-    return GraphRecords(graph.agencies, inputs.suppliers, graph.methods, graph.contract_rows)
+    return GraphRecords(graph.agencies, inputs.suppliers, graph.methods, graph.contract_rows, in_ranges=True)
 
 
 def hand_linked_records(inputs: Inputs) -> GraphRecords:
@@ -49,13 +49,13 @@ def sample_records(inputs: Inputs, suppliers: int, contracts: int) -> GraphRecor
     """The `warehouse_records` with only the contracts of the `audit_sample` and their suppliers."""
     sample = pin_as_table(audit_sample(inputs, suppliers, contracts))
     sellers = pin_as_table(among(inputs.suppliers, sample, ["supplier_id"]))
-    return replace(warehouse_records(inputs), suppliers=sellers, contract_rows=sample)
+    return GraphRecords(agencies(inputs.agency_units), sellers, inputs.methods, sample)
 
 
 def registry_load(inputs: Inputs, graph: GraphRecords) -> GraphRecords:
     """The contracts of ``graph``, unknown amounts as 0, with its `registry_suppliers`."""
     suppliers = registry_suppliers(inputs, graph.suppliers)
-    return GraphRecords(graph.agencies, suppliers, graph.methods, fill_amounts(graph.contract_rows))
+    return replace(graph, suppliers=suppliers, contract_rows=fill_amounts(graph.contract_rows), link_rows=None)
 
 
 def lookup_load(inputs: Inputs, graph: GraphRecords) -> GraphRecords:
@@ -71,11 +71,11 @@ def lookup_load(inputs: Inputs, graph: GraphRecords) -> GraphRecords:
     spellings = spellings.withColumn("supplier_id", trimmed_id)
     suppliers = first_per_key(spellings, ["supplier_id"], ["precedence"]).drop("precedence")
     contracts = fill_amounts(graph.contract_rows).withColumn("supplier_id", trimmed_id)
-    return GraphRecords(graph.agencies, suppliers, graph.methods, contracts)
+    return replace(graph, suppliers=suppliers, contract_rows=contracts, link_rows=None)
 
 
 def feed_load(inputs: Inputs) -> GraphRecords:
     """The first feed row of each contract that names all its parties, known to the warehouse or not."""
     complete = inputs.feed.dropna(subset=[node.key for node in (CONTRACT, *PARTIES)])
     contracts = fill_amounts(type_dates(first_per_key(complete, ["contract_id"], ["feed_id"])))
-    return replace(warehouse_records(inputs), contract_rows=contracts)
+    return GraphRecords(agencies(inputs.agency_units), inputs.suppliers, inputs.methods, contracts)

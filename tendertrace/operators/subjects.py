@@ -1,11 +1,12 @@
 """Small contracts whose subjects are nearly the same, by the Jaccard similarity of their words."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.execution import pin, pin_as_table
+from tendertrace.execution import broadcast_if_few, measured, pin, pin_as_table
 from tendertrace.functions.text import jaccard, word_set
 from tendertrace.functions.values import under
 from tendertrace.model import THRESHOLD, WINDOW_DAYS, Amount, Graph
@@ -22,8 +23,13 @@ CROWDED_BLOCK = 96
 BLOCK_GROWTH = 6
 # until this many words name it.
 BLOCK_WORDS = 4
+# Words are counted in so many hashed cells. That only orders them, and any order finds every pair.
+WORD_CELLS = 2**16
 
 _DETAILS = ("contract_id", *PARTY_IDS, "signed_on")
+# In each of these numbers, every word of a subject sets one bit.
+_BITMAPS = ("bits_a", "bits_b")
+_SKETCH = ("n_words", *_BITMAPS)
 
 
 def split_same_subject(
@@ -33,7 +39,7 @@ def split_same_subject(
     small = pin(small_contracts(graph, threshold, "subject").where("subject IS NOT NULL"))
     contracts = _worded(among(small, small.groupBy(*PARTY_IDS).count().where("count > 1"), PARTY_IDS))
     pairs = close_pairs(_blocks(contracts, PARTY_IDS, similarity), [*PARTY_IDS, "block"], days)
-    return _alike(pairs.select(*PAIR_IDS, *PARTY_IDS, "gap_days"), contracts, similarity)
+    return _alike(_plausible(pairs, similarity).select(*PAIR_IDS, *PARTY_IDS, "gap_days"), contracts, similarity)
 
 
 def similar_subject_pairs(
@@ -46,18 +52,46 @@ def similar_subject_pairs(
     contracts = _worded(facts.where(under(threshold)).select(*_DETAILS, "subject").dropna().distinct())
     blocks = _blocks(contracts, ["agency_id"], similarity)
     pairs = close_pairs_across(blocks, ["agency_id", "block"], "supplier_id", days)
-    return _alike(pairs.select(*PAIR_IDS, "agency_id", "gap_days"), contracts, similarity)
+    return _alike(_plausible(pairs, similarity).select(*PAIR_IDS, "agency_id", "gap_days"), contracts, similarity)
 
 
 def _worded(subjects: DataFrame) -> DataFrame:
-    """The contracts that have ``words``, with those ordered from the rarest; pinned."""
-    mentions = pin(subjects.select(*_DETAILS, word_set("subject").alias("words")))
-    mentions = mentions.selectExpr(*_DETAILS, "explode(words) AS word")
-    return pin_as_table(
-        lookup(mentions, pin_as_table(mentions.groupBy("word").count()), ["word"])
-        .groupBy(*_DETAILS)
-        .agg(F.expr("sort_array(collect_list(struct(count, word))).word AS words"))
+    """The contracts that have ``words``, with those ordered from the rarest, and their `_SKETCH`; pinned."""
+    contracts = pin_as_table(subjects.select(*_DETAILS, word_set("subject").alias("words"))).where("size(words) > 0")
+    levels = F.lit(_frequency_levels(contracts))
+    rated = F.transform(
+        "words", lambda word: F.struct(F.substring(levels, _cell(word) + 1, 1).alias("level"), word.alias("word"))
     )
+    bitmaps = (
+        F.expr(f"aggregate(words, 0L, (bits, word) -> bits | shiftleft(1L, hash({seed}, word) & 63)) AS {name}")
+        for seed, name in enumerate(_BITMAPS)
+    )
+    ordered = F.sort_array(rated)["word"].alias("words")
+    return pin_as_table(contracts.select(*_DETAILS, F.size("words").alias("n_words"), *bitmaps, ordered))
+
+
+def _cell(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(WORD_CELLS))
+
+
+def _frequency_levels(contracts: DataFrame) -> bytes:
+    """A byte for each of the `WORD_CELLS` that rises with how often its words are used."""
+    cells = contracts.select(F.explode("words").alias("word")).groupBy(_cell(F.col("word"))).count()
+    levels = bytearray(WORD_CELLS)
+    for cell, n_mentions in cells.collect():
+        levels[cell] = min(round(6 * math.log2(n_mentions)), 255)
+    return bytes(levels)
+
+
+def _plausible(pairs: DataFrame, least: float) -> DataFrame:
+    """Drop, in the join that makes them, the pairs whose sketches show a similarity below ``least``.
+
+    A bit set in only one of two bitmaps stands for a word in only one of the subjects, so no
+    similar pair is lost (Sandes, Teodoro and Melo, Information Systems 2020).
+    """
+    unshared = f"greatest({', '.join(f'bit_count({name}_1 ^ {name}_2)' for name in _BITMAPS)})"
+    at_most = F.expr(f"(n_words_1 + n_words_2 - {unshared}) / (n_words_1 + n_words_2 + {unshared})")
+    return pairs.where(at_most >= least)
 
 
 def _alike(candidates: DataFrame, contracts: DataFrame, least: float) -> DataFrame:
@@ -65,8 +99,8 @@ def _alike(candidates: DataFrame, contracts: DataFrame, least: float) -> DataFra
     pairs = candidates.distinct()
     for number in (1, 2):
         pairs = lookup(pairs, side(contracts.select("contract_id", "words"), [], number), [f"contract_id_{number}"])
-    measured = pairs.select(*candidates.columns, jaccard("words_1", "words_2").alias("similarity"))
-    return measured.where(F.col("similarity") >= least)
+    scored = pairs.select(*candidates.columns, jaccard("words_1", "words_2").alias("similarity"))
+    return scored.where(F.col("similarity") >= least)
 
 
 def _blocks(contracts: DataFrame, keys: Sequence[str], similarity: float) -> DataFrame:
@@ -87,16 +121,20 @@ def _blocks(contracts: DataFrame, keys: Sequence[str], similarity: float) -> Dat
         blocks = pin(
             choices.selectExpr(
                 *_DETAILS,
+                *_SKETCH,
                 "xxhash64(block, try_element_at(words, next)) AS block",
                 "next AS place",
                 f"{spare} + {depth} + 1 - next AS n_choices",
             )
         )
         sizes = blocks.groupBy(*keys, "block").agg(F.expr("count(*) AS n"), F.expr("avg(n_choices) AS growth"))
-        crowded = sizes.where(f"n > {CROWDED_BLOCK} AND growth <= {BLOCK_GROWTH}")
-        if depth == BLOCK_WORDS or (crowded := pin_as_table(crowded)).isEmpty():
+        if depth == BLOCK_WORDS:
+            break
+        crowded, n_crowded = measured(pin_as_table, sizes.where(f"n > {CROWDED_BLOCK} AND growth <= {BLOCK_GROWTH}"))
+        if n_crowded == 0:
             break
+        crowded = broadcast_if_few(crowded, n_crowded)
         settled.append(absent(blocks, crowded, [*keys, "block"]))
-        undivided = among(blocks, crowded, [*keys, "block"])
-        undivided = lookup(undivided, contracts.select("contract_id", "words"), ["contract_id"])
-    return union_all(*settled, blocks).select(*_DETAILS, "block")
+        wordings = among(contracts, crowded.select(*keys).distinct(), keys).select("contract_id", "words")
+        undivided = lookup(among(blocks, crowded, [*keys, "block"]), wordings, ["contract_id"])
+    return union_all(*settled, blocks).select(*_DETAILS, *_SKETCH, "block")

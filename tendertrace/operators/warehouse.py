@@ -1,14 +1,23 @@
 """The warehouse's star schema: its view as a graph, its orphans, and the audit sample."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.execution import pin_as_table
-from tendertrace.model import AGENCY, METHOD, PARTIES, SAMPLE_CONTRACTS, SAMPLE_SUPPLIERS, SUPPLIER, Node
+from tendertrace.execution import concurrently, pin_as_table, pin_for_joins
+from tendertrace.model import (
+    AGENCY,
+    CONTRACT_ORDER,
+    METHOD,
+    PARTIES,
+    SAMPLE_CONTRACTS,
+    SAMPLE_SUPPLIERS,
+    SUPPLIER,
+    Node,
+)
 from tendertrace.operators.addresses import supplier_sites
-from tendertrace.operators.joins import among, grid_join, lookup
+from tendertrace.operators.joins import absent, among, grid_join, lookup
 from tendertrace.operators.links import hand_links
 from tendertrace.operators.ranking import first_per_key, top_rows
 from tendertrace.sources.inputs import Inputs
@@ -51,9 +60,22 @@ class WarehouseGraph:
     def hand_links(self) -> DataFrame:
         return hand_links(self._inputs.manual_links, self.suppliers)
 
-    @property
+    @cached_property
     def contract_rows(self) -> DataFrame:
-        return self.loadable(self._inputs.facts, "*")
+        """Every `loadable` row, partitioned by ranges of `CONTRACT_ORDER`.
+
+        Whole rows are costly to move. So unknown parties, normally few, are found from the ids alone,
+        and the one shuffle that makes the ranges also brings copies together.
+        """
+        facts, parties = self._inputs.steady_facts, (AGENCY, SUPPLIER)
+
+        def unknown(party: Node) -> DataFrame:
+            return pin_for_joins(absent(facts.groupBy(party.key).count(), self.party_ids(party), [party.key]))
+
+        rows = among(facts, self.methods, [METHOD.key])
+        for party, ids in zip(parties, concurrently(facts.sparkSession, *(partial(unknown, one) for one in parties))):
+            rows = absent(rows, ids, [party.key])
+        return rows.repartitionByRange(*CONTRACT_ORDER).distinct()
 
     @property
     def contract_ids(self) -> DataFrame:

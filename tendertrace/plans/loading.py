@@ -188,8 +188,15 @@ def _supplier_figures(graph: GraphRecords) -> DataFrame:
 
 
 def _suppliers_with_totals(graph: GraphRecords) -> DataFrame:
-    figures = ("n_contracts", "n_agencies", "total_value", "n_links")
-    return _supplier_figures(graph).select(*graph.suppliers.columns, *figures)
+    """Fewer `_supplier_figures`. With no methods to count, one grouping by both parties does."""
+    totals = (
+        graph.contract_rows.groupBy("supplier_id", "agency_id")
+        .agg(F.expr("count(*) AS n"), F.expr("sum(total_value) AS paid"))
+        .groupBy("supplier_id")
+        .agg(F.sum("n").alias("n_contracts"), F.count("agency_id").alias("n_agencies"), total("paid").alias("paid"))
+    )
+    figures = ("n_contracts", "n_agencies", "paid AS total_value", "n_links")
+    return with_link_counts(graph.suppliers).join(totals, "supplier_id").selectExpr(*graph.suppliers.columns, *figures)
 
 
 def _staged_batches(contracts: DataFrame, snapshot: Snapshot) -> dict[str, DataFrame]:

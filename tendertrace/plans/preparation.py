@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendertrace.model import AMOUNTS, DATES, SAMPLE_SUPPLIERS
+from tendertrace.model import PARTIES, AMOUNTS, DATES, SAMPLE_SUPPLIERS
 from tendertrace.operators import addresses, cleansing, warehouse
 from tendertrace.operators.joins import lookup
-from tendertrace.operators.spending import with_agency_name
 from tendertrace.sources.inputs import Source, open_inputs
 from tendertrace.storage.store import Store, Target
 
@@ -13,12 +12,17 @@ from tendertrace.storage.store import Store, Target
 def read_warehouse(spark: SparkSession, source: Source) -> DataFrame:
     """Each loadable contract with its parties' names, in one schema whatever the warehouse's layout."""
     inputs = open_inputs(spark, source)
-    graph = warehouse.WarehouseGraph(inputs)
-    contracts = with_agency_name(graph.contracts("method_id", "category", "subject", "total_value", "signed_on"), graph)
-    names = cleansing.clean_suppliers(inputs.suppliers).selectExpr("raw_id AS supplier_id", "name AS supplier")
-    return lookup(lookup(contracts, names, ["supplier_id"]), graph.methods, ["method_id"]).select(
-        "contract_id", "category", "subject", "agency", "supplier", "method", "total_value", "signed_on"
+    details = ("contract_id", "category", "subject")
+    contracts = inputs.facts.select(*details, *(party.key for party in PARTIES), "total_value", "signed_on").distinct()
+    names = (
+        warehouse.agencies(inputs.agency_units).select("agency_id", "agency"),
+        cleansing.clean_suppliers(inputs.suppliers).selectExpr("raw_id AS supplier_id", "name AS supplier"),
+        inputs.methods,
     )
+    # The join that brings a party's name also drops the contracts of unknown parties.
+    for party, named in zip(PARTIES, names):
+        contracts = lookup(contracts, named, [party.key], "inner")
+    return contracts.select(*details, "agency", "supplier", "method", "total_value", "signed_on")
 
 
 def denormalize_contracts(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,9 +11,9 @@ from hashlib import sha256
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertrace.execution import concurrently, pin
+from tendertrace.execution import broadcast_if_few, concurrently, measured, pin_as_table
 from tendertrace.functions.tax_ids import person_type
-from tendertrace.model import CONTRACT, LABELS, NODES, PARTIES, SUPPLIER, GraphRecords, Node
+from tendertrace.model import CONTRACT, CONTRACT_ORDER, LABELS, NODES, PARTIES, SUPPLIER, GraphRecords, Node
 from tendertrace.operators.arrivals import admitted, screen
 from tendertrace.operators.evidence import contract_edges
 from tendertrace.operators.joins import absent, lookup, union_all, with_figures
@@ -27,6 +27,14 @@ HAND_LINKS = "hand_links"
 ADDRESS_LINKS = "address_links"
 TENDER_EDGES = "tender_edges"
 
+# Each of the `EDGES` joins a contract and a party. Seeking a contract at both ends would gather
+# the edges of a method, a large share of all, in one task.
+_EDGE_ENDS = (
+    f"if(src_label = '{CONTRACT.label}', src, dst) AS {CONTRACT.key}",
+    f"if(src_label = '{CONTRACT.label}', dst_label, src_label) AS party_label",
+    f"if(src_label = '{CONTRACT.label}', dst, src) AS party",
+)
+
 
 class RepeatedKeysError(ValueError):
     """A business key occurs twice, so the graph was not published."""
@@ -50,7 +58,8 @@ def contracts_edition(snapshot: Snapshot) -> str:
 def rebuild(change: Change, records: GraphRecords) -> GraphRecords:
     """Replace all that is stored by ``records``; raise `RepeatedKeysError` if a key occurs twice."""
     change.clear()
-    steps = [partial(_append_nodes, change, node, records.nodes(node)) for node in NODES]
+    steps = [partial(_append_parties, change, party, records.nodes(party)) for party in PARTIES]
+    steps.append(partial(append_contracts, change, records.contract_rows, records.in_ranges))
     if records.link_rows is not None:
         steps.append(partial(change.replace, HAND_LINKS, records.link_rows))
     concurrently(change.spark, *steps)
@@ -66,19 +75,19 @@ def merge(change: Change, records: GraphRecords) -> GraphRecords:
     """
     if has_graph(change):
         unstored = absent(records.contract_rows, change.read(CONTRACT.table), [CONTRACT.key])
-        records = replace(records, contract_rows=unstored)
+        records = replace(records, contract_rows=unstored, in_ranges=False)
     return add(change, records)
 
 
 def add(change: Change, records: GraphRecords) -> GraphRecords:
     """Like `merge`, for contracts that are known not to be stored yet."""
-    contracts = change.append(CONTRACT.table, _clustered(records.contract_rows))
+    contracts = change.append(CONTRACT.table, _clustered(records.contract_rows, records.in_ranges))
 
     def add_parties(party: Node) -> DataFrame:
         named = contracts.select(party.key).distinct()
         if party.table in change:
             named = absent(named, change.read(party.table), [party.key])
-        return _append_nodes(change, party, named.join(records.nodes(party), party.key, "left"))
+        return _append_parties(change, party, named.join(records.nodes(party), party.key, "left"))
 
     *parties, _ = concurrently(
         change.spark, *(partial(add_parties, party) for party in PARTIES), partial(_append_edges, change, contracts)
@@ -112,18 +121,16 @@ def _checked(written: GraphRecords) -> GraphRecords:
     return written
 
 
-def _append_nodes(change: Change, node: Node, rows: DataFrame) -> DataFrame:
-    """Append nodes of any kind with the edges or links they bring, and return them as written."""
-    if node is CONTRACT:
-        return append_contracts(change, rows)
+def _append_parties(change: Change, node: Node, rows: DataFrame) -> DataFrame:
+    """Append parties of any kind with the links they bring, and return them as written."""
     if node is SUPPLIER:
         return _append_suppliers(change, rows)
     return change.append(node.table, node.conform(rows))
 
 
-def append_contracts(change: Change, contracts: DataFrame) -> DataFrame:
+def append_contracts(change: Change, contracts: DataFrame, in_ranges: bool = False) -> DataFrame:
     """Add new contracts of stored parties with their edges, and return them as written."""
-    written = change.append(CONTRACT.table, _clustered(contracts))
+    written = change.append(CONTRACT.table, _clustered(contracts, in_ranges))
     _append_edges(change, written)
     return written
 
@@ -139,10 +146,10 @@ def _append_suppliers(change: Change, suppliers: DataFrame) -> DataFrame:
     return written
 
 
-def _clustered(contracts: DataFrame) -> DataFrame:
+def _clustered(contracts: DataFrame, in_ranges: bool) -> DataFrame:
     """With a range of agencies in each file, a question or a deletion about one touches few files."""
-    order = ("agency_id", "supplier_id", "signed_on", CONTRACT.key)
-    return CONTRACT.conform(contracts).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = CONTRACT.conform(contracts)
+    return (rows if in_ranges else rows.repartitionByRange(*CONTRACT_ORDER)).sortWithinPartitions(*CONTRACT_ORDER)
 
 
 def _append_edges(change: Change, contracts: DataFrame) -> None:
@@ -160,15 +167,20 @@ def delete_nodes(change: Change, keys: DataFrame) -> None:
 
     Their neighbours stay: a contract outlives its supplier, whose id it then lacks.
     """
-    doomed = pin(keys.select("label", "node_key").dropna().distinct())
-    labels = {row.label for row in doomed.where(F.col("label").isin(LABELS)).select("label").distinct().collect()}
-    gone = {node.label: _keys_of(doomed, node) for node in NODES if node.label in labels}
+    doomed, n_doomed = measured(pin_as_table, keys.select("label", "node_key").dropna().distinct())
+    sizes = label_counts(doomed)
+    named = [node for node in NODES if sizes[node.label]]
+    gone = {node.label: broadcast_if_few(_keys_of(doomed, node), sizes[node.label]) for node in named}
     if not gone:
         return
 
     dropped = {node.table: [gone[node.label]] for node in NODES if node.label in gone}
-    edge_ends = [doomed.toDF("src_label", "src"), doomed.toDF("dst_label", "dst")]
-    dropped |= {table: edge_ends for table in (EDGES, TENDER_EDGES) if table in change}
+    edge_keys = {EDGES: [*dropped.get(CONTRACT.table, [])], TENDER_EDGES: []}
+    if n_others := n_doomed - sizes[CONTRACT.label]:
+        others = broadcast_if_few(doomed.where(F.col("label") != CONTRACT.label), n_others)
+        edge_keys[EDGES].append(others.toDF("party_label", "party"))
+        edge_keys[TENDER_EDGES] = [others.toDF(f"{end}_label", end) for end in ("src", "dst")]
+    dropped |= {table: key_sets for table, key_sets in edge_keys.items() if key_sets and table in change}
     if SUPPLIER.label in gone:
         ends = [gone[SUPPLIER.label].toDF(end) for end in ("src", "dst")]
         dropped |= {table: ends for table in (HAND_LINKS, ADDRESS_LINKS) if table in change}
@@ -176,11 +188,18 @@ def delete_nodes(change: Change, keys: DataFrame) -> None:
 
     def revise(table: str) -> None:
         to_drop, to_clear = dropped.get(table, []), cleared.get(table, [])
-        change.revise(table, to_drop + to_clear, partial(_without, to_drop, to_clear))
+        derived = _EDGE_ENDS if table == EDGES else ()
+        change.revise(table, to_drop + to_clear, partial(_without, to_drop, to_clear), derived)
 
     concurrently(change.spark, *(partial(revise, table) for table in dropped | cleared))
 
 
+def label_counts(keys: DataFrame) -> dict[str, int]:
+    """How many of the rows have each of the `LABELS`."""
+    counts = keys.where(F.col("label").isin(LABELS)).groupBy("label").count()
+    return dict.fromkeys(LABELS, 0) | dict(counts.collect())
+
+
 def _keys_of(doomed: DataFrame, node: Node) -> DataFrame:
     """One kind's keys in their own type. A number matches only in its plain spelling: 02 is not method 2."""
     key = f"try_cast(node_key AS {node.columns[node.key]})"

@@ -120,24 +120,39 @@ class Change(Snapshot):
         """Append the rows whose key the table lacks. Stored rows never change."""
         return self.append(table, absent(rows, self.read(table), keys) if table in self else rows)
 
-    def revise(self, table: str, key_sets: Sequence[DataFrame], revision: Callable[[DataFrame], DataFrame]) -> None:
+    def revise(
+        self,
+        table: str,
+        key_sets: Sequence[DataFrame],
+        revision: Callable[[DataFrame], DataFrame],
+        derived: Sequence[str] = (),
+    ) -> None:
         """Apply a ``revision`` that only alters or removes rows with a key in one of the ``key_sets``.
 
-        Only the files that hold such a row are rewritten.
+        Only the files that hold such a row are rewritten. Keys and revision may use the ``derived``
+        columns, which are named expressions over a row and are not stored.
         """
-        # A file's place in the store is the end of its full path.
-        place = F.regexp_extract("_metadata.file_path", rf"/({table}/\w+/({SHARD}=\d+/)?[^/]+)\z", 1)
-        rows = self.read(table).withColumn("_file", place)
+        rows = self.read(table).selectExpr("*", *derived, "xxhash64(_metadata.file_path) AS _file")
         hits = union_all(*(among(rows, keys, keys.columns).select("_file") for keys in key_sets))
-        affected = {file for (file,) in hits.distinct().collect()}
+        marks = {mark for (mark,) in hits.distinct().collect()}
+        if not marks:
+            return
+        files = self._files(table)
+        affected = sorted(file for file, mark in files.items() if mark in marks)
         writes = self._writes(table)
         for folder in sorted({file.rpartition("/")[0] for file in affected}.intersection(writes)):
-            # Spark's empty placeholder file has no row and so is not listed.
-            files = self._scan(table, [folder]).select(place).distinct().collect()
             writes.remove(folder)
-            writes.extend(sorted(file for (file,) in files))
-        if affected:
-            self._rewrite(table, sorted(affected), revision)
+            writes.extend(sorted(file for file in files if file.startswith(f"{folder}/")))
+        self._rewrite(table, affected, lambda old: revision(old.selectExpr("*", *derived)))
+
+    def _files(self, table: str) -> dict[str, int]:
+        """The hash of each file's full path, by the end of that path, which is its place in the store.
+
+        Spark's empty placeholder file has no row and so is not listed.
+        """
+        paths = self.read(table).select("_metadata.file_path").distinct()
+        place = F.regexp_extract("file_path", rf"/({table}/\w+/({SHARD}=\d+/)?[^/]+)\z", 1)
+        return dict(paths.select(place, F.xxhash64("file_path")).collect())
 
     def revise_near(self, table: str, rows: DataFrame, revision: Callable[[DataFrame], DataFrame]) -> None:
         """Replace what `read_near` gives by its ``revision``."""

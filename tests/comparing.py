@@ -1,6 +1,9 @@
 """Comparing a job's result with its SQL statement."""
 
 import math
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -17,6 +20,14 @@ def columns_of(result: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in result.dtypes)
 
 
+def shuffles_of(result: DataFrame, column: str) -> list[str]:
+    """The partitioning of each planned shuffle that moves ``column``."""
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", plan.getvalue())
+    return [partitioning for moved, partitioning in shuffles if re.search(rf"\b{column}#", moved)]
+
+
 def run_sql(text: str, folder: Path | str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a statement over the Parquet tables in ``folder``."""
     with duckdb.connect() as connection:

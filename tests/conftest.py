@@ -1,11 +1,14 @@
 import os
 import sys
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tendertrace.operators import centrality, companions, joins, paths, subjects, ties
 from tendertrace.session import build_session
+from tendertrace.storage.store import Change
 from tests import awkward, seed
 from tests.building import write_tables
 
@@ -83,3 +86,21 @@ def everything_is_hot():
         for module, name, value in LOW_SKEW_LIMITS:
             patch.setattr(module, name, value)
         yield
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """A session that, as on large tables, broadcasts only what it is told to."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture
+def writes(monkeypatch) -> dict[str, list[DataFrame]]:
+    """What is written to each table of any store during the test."""
+    write, written = Change._write, defaultdict(list)
+    monkeypatch.setattr(
+        Change, "_write", lambda change, table, rows: written[table].append(rows) or write(change, table, rows)
+    )
+    return written

@@ -22,7 +22,7 @@ PLAIN_RULES = {
 
 def rule_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -64,6 +64,12 @@ def test_rule_spans_agree_with_python(spark, model):
     assert not runs_python(result)
 
 
+def test_an_assignment_is_reported_from_its_name(spark, model):
+    texts = [f"é Token = '{HEX}'", f"api_key:{UNRULED}", "password = 'too-short'"]
+    found = by_id(find_secrets(documents(spark, texts), model), "secrets")
+    assert [list(map(tuple, spans)) for spans in found] == [[("assign", 2, 27), ("hex", 11, 27)], [("assign", 0, 36)], []]
+
+
 def test_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     rng = random.Random(1)
     alphabets = [

@@ -165,3 +165,14 @@ def test_communities_do_not_depend_on_which_tenders_count_as_large(spark, awkwar
     listed = rows(models.bidding_communities(spark, awkward_tables))
     monkeypatch.setattr(companions, "LARGE_TENDER", 3)
     assert rows(models.bidding_communities(spark, awkward_tables)) == listed
+
+
+def test_late_sweeps_judge_only_the_stirred_and_reach_the_same_communities(spark, sample_tables, monkeypatch):
+    judging_everyone = rows(models.bidding_communities(spark, sample_tables))
+    judge, sizes = communities._best_labels, []
+    monkeypatch.setattr(communities, "NARROW_FROM", 0)
+    monkeypatch.setattr(
+        communities, "_best_labels", lambda labels, *rest: sizes.append(labels.count()) or judge(labels, *rest)
+    )
+    assert rows(models.bidding_communities(spark, sample_tables)) == judging_everyone
+    assert sizes[-1] < sizes[0] / 5

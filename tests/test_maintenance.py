@@ -1,13 +1,16 @@
 """What each change does to the stored graph."""
 
+from datetime import datetime
+
 import pytest
 
-from tendertrace.plans import audit, links, loading, maintenance, splits
+from tendertrace.operators.joins import among
+from tendertrace.plans import audit, links, loading, maintenance, splits, streams
 from tendertrace.storage import graph as stored
 from tendertrace.storage.store import Store
 from tests import seed
 from tests.building import arriving, contract, write_tables
-from tests.comparing import rows
+from tests.comparing import rows, shuffles_of
 from tests.seed import ALFA, BETA, GAMA, INSTITUTE, THIRD_PIECE
 from tests.worked_examples import seats, tenders
 
@@ -62,6 +65,14 @@ def test_a_trial_leaves_the_store_as_it_began(spark, tables, tmp_path):
     assert store.snapshot().manifest == files
 
 
+def test_whole_contracts_are_not_shuffled_to_check_parties_or_drop_copies(without_broadcasts, tables, writes):
+    maintenance.insert_contracts(without_broadcasts, tables)
+    # The few methods are broadcast in any ordinary session.
+    by_method = "hashpartitioning(coalesce(method_id"
+    [shuffle] = [one for one in shuffles_of(writes["contracts"][0], "subject") if not one.startswith(by_method)]
+    assert shuffle.startswith("rangepartitioning(agency_id")
+
+
 def test_a_contract_outlives_its_deleted_supplier(spark, tables, tmp_path):
     audit.full_audit_run(spark, tables, target=tmp_path)
     remaining = maintenance.delete_cascade(spark, tables, target=tmp_path)
@@ -72,6 +83,21 @@ def test_a_contract_outlives_its_deleted_supplier(spark, tables, tmp_path):
     assert store.read("address_links").isEmpty() and store.read("hand_links").isEmpty()
 
 
+def test_a_batch_of_inserts_and_deletes_rewrites_stored_contracts_once(spark, tmp_path, writes):
+    doomed = [("contract", "C01"), ("supplier", ALFA)]
+    deletions = [
+        {"delete_id": number, "requested_at": datetime(2026, 5, 1), "label": label, "node_key": key}
+        for number, (label, key) in enumerate(doomed)
+    ]
+    source = write_tables(tmp_path / "in", **seed.TABLES, feed=arriving(THIRD_PIECE), delete_requests=deletions)
+    streams.stream_finding_changes(spark, source, target=tmp_path / "graph", deliveries=1)
+    # The load, one rewrite, and the arrival.
+    assert len(writes["contracts"]) == len(writes["edges"]) == 3
+    store = Store(spark, tmp_path / "graph")
+    assert rows(store.read("contracts").where("feed_id = 1"), "agency_id", "supplier_id") == [(INSTITUTE, None)]
+    assert rows(store.read("edges").where("feed_id = 1"), "rel") == [("AWARDED",), ("VIA_METHOD",)]
+
+
 def test_an_upsert_creates_absent_parties_and_never_updates(spark, tables, tmp_path):
     merged = maintenance.upsert_contracts(spark, tables, target=tmp_path)
     offered = merged.where("origin = 'feed' OR contract_id = 'C01'")
@@ -125,6 +151,19 @@ def test_deleting_one_contract_keeps_all_files_but_its_own(spark, sample_tables,
         assert len(set(old.inputFiles()) - set(new.inputFiles())) == 1 < len(old.inputFiles())
 
 
+def test_undoing_inserts_joins_on_no_key_that_many_rows_share(spark, tables, monkeypatch):
+    sizes = []
+
+    def counting(stored_rows, keys, columns):
+        sizes.extend(size for (size,) in rows(stored_rows.groupBy(*columns).count(), "count"))
+        return among(stored_rows, keys, columns)
+
+    monkeypatch.setattr("tendertrace.storage.store.among", counting)
+    assert rows(maintenance.insert_recheck_undo(spark, tables)) == [(INSTITUTE, 1, 1, 3, 1)]
+    # A contract has one row and three edges.
+    assert set(sizes) == {1, 3}
+
+
 def test_tenders_join_the_graph_and_lose_their_edges_with_a_supplier(spark, tables, tmp_path):
     assert maintenance.load_tender_graph(spark, tables, target=tmp_path).count() == 3
     store = Store(spark, tmp_path)

@@ -13,7 +13,7 @@ from tendertrace.plans.inquiry import path_subgraph
 from tendertrace.plans.network import explain_supplier_connection
 from tests import awkward
 from tests.building import establishment, write_tables
-from tests.comparing import run_sql
+from tests.comparing import run_sql, shuffles_of
 
 
 def network(tables) -> dict[tuple[str, str], str]:
@@ -110,6 +110,20 @@ def test_requests_with_a_common_end_share_one_search(spark, tmp_path, monkeypatc
     assert {(row.origin, row.target) for row in searched} == {(tax_id(1), tax_id(3))}
 
 
+def test_a_search_moves_only_numbers_and_keeps_each_pair_together(without_broadcasts, tmp_path, monkeypatch):
+    assess, states = paths._assess, []
+    monkeypatch.setattr(paths, "_assess", lambda *arguments: states.append(assess(*arguments)) or states[-1])
+    # Two buildings whose tenants are linked one to one, which makes a wide step.
+    size = paths.WIDE_STEP + 10
+    by_hand = [(number, number + size) for number in range(1, size)]
+    tables = network_tables(tmp_path, [1] * size + [9] * size, by_hand, [(0, size)])
+    [found] = explain_supplier_connection(without_broadcasts, tables).collect()
+    assert found.path == [tax_id(number) for number in (0, 1, size + 1, size)]
+    for state in states:
+        assert "string" not in state.schema.simpleString()
+        assert sum("stop#" in shuffle or "REPARTITION_BY_COL" in shuffle for shuffle in shuffles_of(state, "out")) == 1
+
+
 def assert_explained(spark, tables, kinds) -> None:
     evidence = {}
     for src, dst, all_kinds in run_sql(sql.statement("link_kinds"), tables)[1]:
