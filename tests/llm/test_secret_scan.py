@@ -70,6 +70,19 @@ def test_an_assignment_is_reported_from_its_name(spark, model):
     assert [list(map(tuple, spans)) for spans in found] == [[("assign", 2, 27), ("hex", 11, 27)], [("assign", 0, 36)], []]
 
 
+def test_job_digests_whole_matches_and_drops_those_with_short_values(spark, tmp_path):
+    expected = {
+        f"\U0001f600 TOKEN = '{HEX}'": (1, 0, 1, "assign:2:27,hex:11:27"),
+        f"apikey:{ACCESS}": (1, 1, 0, "assign:0:27,access:7:27"),
+        # The short value uses up the second name, so no match begins there.
+        "token=secret: " + "x" * 12: (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_spans(spark, str(tmp_path)).orderBy("doc_id").select("n_assign", "n_access", "n_hex", "base_sha256")
+    assert list(map(tuple, found.collect())) == [(*counts, digest(spans)) for *counts, spans in expected.values()]
+
+
 def test_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     rng = random.Random(1)
     alphabets = [
