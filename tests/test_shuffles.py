@@ -1,7 +1,8 @@
 """Jobs over the whole warehouse move its rows no more often than they must."""
 
+from tendertrace.operators import companions, ties
 from tendertrace.plans import audit, loading, preparation
-from tests.comparing import shuffles_of
+from tests.comparing import rows, shuffles_of
 
 
 def test_an_audit_gives_contracts_their_position_and_agency_in_one_shuffle(without_broadcasts, seed_tables, writes):
@@ -20,3 +21,20 @@ def test_a_lookup_load_moves_only_what_it_needs_to_name_and_total_suppliers(with
     [suppliers] = writes["suppliers"]
     assert shuffles_of(suppliers, "subject") == []
     assert len(shuffles_of(totals, "agency_id")) == 1
+
+
+def test_small_tenders_are_moved_only_to_pair_their_bidders(without_broadcasts, monkeypatch):
+    pin, pinned = companions.pin_as_table, []
+    monkeypatch.setattr(companions, "pin_as_table", lambda table: pinned.append(table) or pin(table))
+    entries = [(tender, bidder) for tender, bidders in enumerate(["abc", "abd", "ab", "cd"]) for bidder in bidders]
+    entered = without_broadcasts.createDataFrame(entries, "tender_id long, supplier_id string")
+    assert rows(companions.companions(entered).pairs) == [("a", "b", 3), ("b", "a", 3)]
+    assert len(shuffles_of(pinned[-1], "tender_id")) == 2
+
+
+def test_only_doors_with_a_neighbour_become_hubs(spark):
+    doors = spark.createDataFrame(
+        [(name, "A", "B", "C", "D", door) for name, door in zip("abcde", (1, 3, 6, 20, 20))],
+        "supplier_id string, street string, district string, town string, state string, door long",
+    )
+    assert rows(ties._doors(doors), "supplier_id", "inside") == [("a", False), ("a", True), ("b", False), ("b", True)]
