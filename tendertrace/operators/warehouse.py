@@ -19,7 +19,7 @@ from tendertrace.model import (
 from tendertrace.operators.addresses import supplier_sites
 from tendertrace.operators.joins import absent, among, grid_join, lookup
 from tendertrace.operators.links import hand_links
-from tendertrace.operators.ranking import first_per_key, top_rows
+from tendertrace.operators.ranking import distinct_in_ranges, first_per_key, top_rows
 from tendertrace.sources.inputs import Inputs
 
 
@@ -75,7 +75,7 @@ class WarehouseGraph:
         rows = among(facts, self.methods, [METHOD.key])
         for party, ids in zip(parties, concurrently(facts.sparkSession, *(partial(unknown, one) for one in parties))):
             rows = absent(rows, ids, [party.key])
-        return rows.repartitionByRange(*CONTRACT_ORDER).distinct()
+        return distinct_in_ranges(rows, CONTRACT_ORDER)
 
     @property
     def contract_ids(self) -> DataFrame:

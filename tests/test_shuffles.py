@@ -1,6 +1,6 @@
 """Jobs over the whole warehouse move its rows no more often than they must."""
 
-from tendertrace.operators import companions, ties
+from tendertrace.operators import companions, ranking, ties
 from tendertrace.plans import audit, loading, preparation
 from tests.comparing import rows, shuffles_of
 
@@ -38,3 +38,12 @@ def test_only_doors_with_a_neighbour_become_hubs(spark):
         "supplier_id string, street string, district string, town string, state string, door long",
     )
     assert rows(ties._doors(doors), "supplier_id", "inside") == [("a", False), ("a", True), ("b", False), ("b", True)]
+
+
+def test_copies_are_dropped_by_the_sort_that_orders_the_ranges(spark, capsys):
+    records = [("a", 1), ("a", 2), ("a", 1), (None, None), (None, None), ("b", None)]
+    once = ranking.distinct_in_ranges(spark.createDataFrame(records, "name string, amount long"), ["name"])
+    once.sortWithinPartitions("name").explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange "), plan.count("Sort "), plan.count("Aggregate")) == (1, 1, 0)
+    assert rows(once) == [(None, None), ("a", 1), ("a", 2), ("b", None)]
