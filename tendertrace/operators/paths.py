@@ -144,7 +144,8 @@ def _search_from_both_ends(ends: DataFrame, network: _Network) -> tuple[DataFram
     states, halts = [], []
     wide, most_moves = False, 0
     while True:
-        state, widest_step = pin_step(_assess(visits, most_moves > WIDE_STEP**2), len(states), "max(step_size)")
+        state = _worth_keeping(_assess(visits, most_moves > WIDE_STEP**2))
+        state, widest_step = measured(pin_as_table, state, "max(step_size)")
         states.append(state)
         if widest_step is None:
             meetings = union_all(*states).where(f"stop % 3 <> {_FACED}")
@@ -190,6 +191,17 @@ def _assess(visits: DataFrame, vast: bool) -> DataFrame:
     return state.selectExpr("*", f"CASE WHEN {undecided} THEN {step_size} END AS step_size")
 
 
+def _worth_keeping(state: DataFrame) -> DataFrame:
+    """The stops that both sides have reached, and what the undecided pairs need to go on.
+
+    A mutual hub with nothing ahead is a dead end. The other side could only come or go through
+    the same supplier, and would then meet this one at the stop before.
+    """
+    useful = " OR ".join(f"{side}.hops = 0 OR {side}.ahead > 0 OR {side}.hops < {side}_hops" for side in _SIDES)
+    needed = f"step_size IS NOT NULL AND (stop % 3 <> {_MUTUAL} OR {useful})"
+    return state.where(f"out IS NOT NULL AND back IS NOT NULL OR {needed}")
+
+
 def _departures(state: DataFrame) -> DataFrame:
     """The visits that move on: those with something ahead, on each side that can afford its step."""
     leaving = (f"if({side}_ahead <= step_size AND {side}.ahead > 0, {side}, NULL) AS {side}" for side in _SIDES)
@@ -199,8 +211,8 @@ def _departures(state: DataFrame) -> DataFrame:
 def _arrivals(departures: DataFrame, network: _Network, wide: bool) -> DataFrame:
     """The visits one hop further."""
     if wide:
-        reached = grid_join(pin(departures), network.exits, ["via"]).groupBy("pair", "supplier_id")
-        reached = pin(reached.agg(*(F.min(side).alias(side) for side in _SIDES)))
+        reached = grid_join(departures, network.exits, ["via"]).groupBy("pair", "supplier_id")
+        reached = pin_as_table(reached.agg(*(F.min(side).alias(side) for side in _SIDES)))
         moved = grid_join(reached, network.faced, ["supplier_id"])
     else:
         moved = departures.join(network.exits, "via").join(network.faced, "supplier_id").where("stop <> via")
@@ -212,13 +224,15 @@ def _arrivals(departures: DataFrame, network: _Network, wide: bool) -> DataFrame
 
 
 def _staying(state: DataFrame, forget: bool) -> DataFrame:
-    """The visits so far, with nothing left ahead of those that moved on."""
+    """The visits so far, with nothing left ahead of those that moved on.
+
+    Sides that have not met can only meet at their latest visits or beyond, so earlier ones need no trail.
+    """
 
     def kept(side: str) -> str:
         remembered = f"{side}.hops > {side}_hops - {_MEMORY}" if forget else f"{side} IS NOT NULL"
-        return _visit(
-            side, remembered, f"{side}.hops", f"{side}.trail", f"if({side}_ahead <= step_size, 0, {side}.ahead)"
-        )
+        trail = f"if({side}.hops = {side}_hops, {side}.trail, NULL)" if forget else f"{side}.trail"
+        return _visit(side, remembered, f"{side}.hops", trail, f"if({side}_ahead <= step_size, 0, {side}.ahead)")
 
     return state.selectExpr("pair", "stop", *map(kept, _SIDES)).dropna("all", subset=_SIDES)
 

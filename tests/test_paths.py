@@ -173,3 +173,12 @@ def test_connections_through_crowded_doors_that_become_landmarks(spark, tmp_path
 
 def test_connections_on_the_sample_tables(spark, sample_tables):
     assert_explained(spark, sample_tables, KINDS)
+
+
+def test_a_search_keeps_trails_only_at_its_latest_visits(spark, tmp_path, monkeypatch):
+    departures, states = paths._departures, []
+    monkeypatch.setattr(paths, "_departures", lambda state: states.append(state) or departures(state))
+    tables = network_tables(tmp_path, [None] * 10, pairwise(range(10)), [(0, 9)])
+    assert [row.hops for row in assert_shortest_paths(spark, tables)] == [9]
+    earlier = states[-1].where("out.hops < out_hops - 1").select("out.trail").collect()
+    assert [row.trail for row in earlier] == [None, None]
