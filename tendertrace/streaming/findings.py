@@ -30,7 +30,7 @@ from tendertrace.operators.cleansing import type_dates
 from tendertrace.operators.joins import among, lookup, union_all
 from tendertrace.operators.ranking import number_rows
 from tendertrace.operators.split_counts import dealing_summary
-from tendertrace.operators.splitting import PAIR_IDS, PARTY_IDS, new_split_pairs
+from tendertrace.operators.splitting import PAIR_IDS, PARTY_IDS, new_split_pairs, small_contracts
 from tendertrace.storage import graph as stored
 from tendertrace.storage.store import Change, Snapshot
 from tendertrace.streaming.landing import Arrivals
@@ -105,7 +105,7 @@ class FindingChanges:
         """Check per agency and supplier that the findings ``before``, plus raised, less withdrawn, equal ``after``."""
 
         def unexplained(snapshot: Snapshot, sign: int) -> DataFrame:
-            contracts = stored.read_graph(snapshot).contracts("signed_on", "total_value")
+            contracts = small_contracts(stored.read_graph(snapshot), self.threshold)
             counts = dealing_summary(contracts, self.threshold, self.days).selectExpr(*PARTY_IDS, "n_split_pairs AS n")
             if self.name in snapshot:
                 counts = counts.union(snapshot.read(self.name).selectExpr(*PARTY_IDS, "if(change = 'raised', -1, 1)"))

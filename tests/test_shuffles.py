@@ -2,6 +2,10 @@
 
 from tendertrace.operators import companions, ranking, ties
 from tendertrace.plans import audit, loading, preparation
+from tendertrace.storage.store import Store
+from tendertrace.streaming import findings
+from tests import seed
+from tests.building import contract, write_tables
 from tests.comparing import rows, shuffles_of
 
 
@@ -47,3 +51,17 @@ def test_copies_are_dropped_by_the_sort_that_orders_the_ranges(spark, capsys):
     plan = capsys.readouterr().out
     assert (plan.count("Exchange "), plan.count("Sort "), plan.count("Aggregate")) == (1, 1, 0)
     assert rows(once) == [(None, None), ("a", 1), ("a", 2), ("b", None)]
+
+
+def test_findings_are_reconciled_over_the_contracts_that_can_be_in_one(spark, tmp_path, monkeypatch):
+    summary, counted = findings.dealing_summary, []
+    monkeypatch.setattr(
+        findings, "dealing_summary", lambda contracts, *rest: counted.append(contracts) or summary(contracts, *rest)
+    )
+    terms = {"small": (1, "2026-01-01"), "large": (10_000, "2026-01-01"), "undated": (1, None)}
+    facts = [contract(name, seed.INSTITUTE, seed.ALFA, *term) for name, term in terms.items()]
+    source = write_tables(tmp_path / "in", **seed.TABLES | {"facts": facts})
+    loading.rebuild_graph(spark, source, target=tmp_path / "graph")
+    snapshot = Store(spark, tmp_path / "graph").snapshot()
+    findings.FindingChanges().reconcile(snapshot, snapshot)
+    assert [rows(contracts, "contract_id") for contracts in counted] == [[("small",)]] * 2
