@@ -65,3 +65,13 @@ def test_findings_are_reconciled_over_the_contracts_that_can_be_in_one(spark, tm
     snapshot = Store(spark, tmp_path / "graph").snapshot()
     findings.FindingChanges().reconcile(snapshot, snapshot)
     assert [rows(contracts, "contract_id") for contracts in counted] == [[("small",)]] * 2
+
+
+def test_ranked_rows_are_kept_in_columns_so_that_counting_reads_no_text(spark, capsys):
+    sales = spark.createDataFrame([("a", "x", 5), ("a", "y", 5), ("a", "z", 1)], "agency string, name string, paid long")
+    numbered = ranking.number_rows(sales, ["agency"], ["name"])
+    ranked = ranking.rank_descending(sales, ["agency"], "paid", "name")
+    for result, positions in ((numbered, [1, 2, 3]), (ranked, [1, 1, 3])):
+        result.explain()
+        assert "ExistingRDD" not in capsys.readouterr().out
+        assert rows(result, "name", "position") == list(zip("xyz", positions))
