@@ -14,6 +14,7 @@ from tendertrace.operators.evidence import EDGE_COLUMNS
 from tendertrace.operators.joins import absent, among, lookup, with_figures
 from tendertrace.operators.quality import node_keys
 from tendertrace.operators.split_counts import dealing_summary
+from tendertrace.operators.splitting import small_contracts
 from tendertrace.operators.tenders import tender_edges
 from tendertrace.operators.warehouse import WarehouseGraph
 from tendertrace.plans.context import store_with_graph
@@ -56,11 +57,10 @@ def insert_recheck_undo(
         stored.delete_nodes(change, node_keys(new, CONTRACT))
         stages["pairs_undone"] = stored.read_graph(change)
 
-    agencies = new.groupBy("agency_id").agg(F.expr("count(*) AS n_inserted"))
-    report = agencies
+    report = new.groupBy("agency_id").agg(F.expr("count(*) AS n_inserted"))
     for stage, graph in stages.items():
-        contracts = among(graph.contracts("signed_on", "total_value"), agencies, ["agency_id"])
-        dealings = dealing_summary(contracts, threshold, days)
+        # Agencies are picked after counting, since joining on them would gather a busy one's contracts in one task.
+        dealings = dealing_summary(small_contracts(graph, threshold), threshold, days)
         pairs = dealings.groupBy("agency_id").agg(F.sum("n_split_pairs").alias(stage))
         report = with_figures(report, pairs, ["agency_id"])
     return report

@@ -1,7 +1,7 @@
 """Jobs over the whole warehouse move its rows no more often than they must."""
 
 from tendertrace.operators import companions, ranking, ties
-from tendertrace.plans import audit, loading, preparation
+from tendertrace.plans import audit, loading, maintenance, preparation
 from tendertrace.storage.store import Store
 from tendertrace.streaming import findings
 from tests import seed
@@ -75,3 +75,8 @@ def test_ranked_rows_are_kept_in_columns_so_that_counting_reads_no_text(spark, c
         result.explain()
         assert "ExistingRDD" not in capsys.readouterr().out
         assert rows(result, "name", "position") == list(zip("xyz", positions))
+
+
+def test_a_recheck_never_gathers_the_contracts_of_one_agency(without_broadcasts, seed_tables):
+    shuffles = shuffles_of(maintenance.insert_recheck_undo(without_broadcasts, seed_tables), "signed_on")
+    assert shuffles and all("supplier_id" in shuffle for shuffle in shuffles)
