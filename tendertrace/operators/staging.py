@@ -16,9 +16,9 @@ from tendertrace.operators.warehouse import WarehouseGraph, agencies, audit_samp
 from tendertrace.sources.inputs import Inputs
 
 
-def warehouse_records(inputs: Inputs) -> GraphRecords:
+def warehouse_records(inputs: Inputs, warehouse: WarehouseGraph | None = None) -> GraphRecords:
     """Every dimension row and every loadable contract, values as they are and suppliers unlinked."""
-    graph = WarehouseGraph(inputs)
+    graph = warehouse or WarehouseGraph(inputs)
     return GraphRecords(graph.agencies, inputs.suppliers, graph.methods, graph.contract_rows, in_ranges=True)
 
 
@@ -58,15 +58,17 @@ def registry_load(inputs: Inputs, graph: GraphRecords) -> GraphRecords:
     return replace(graph, suppliers=suppliers, contract_rows=fill_amounts(graph.contract_rows), link_rows=None)
 
 
-def lookup_load(inputs: Inputs, graph: GraphRecords) -> GraphRecords:
+def lookup_load(inputs: Inputs, graph: GraphRecords, facts: DataFrame | None = None) -> GraphRecords:
     """The contracts of ``graph``, unknown amounts as 0, with its `lookup_suppliers`.
 
     Supplier ids lose their outer spaces. Where that merges ids, the one with the most
-    valuable contract names the supplier; an unknown value counts as the highest.
+    valuable contract names the supplier; an unknown value counts as the highest. Copies
+    cannot change that, so it is judged from ``facts``, the same contracts with any copies, if given.
     """
     trimmed_id = F.trim("supplier_id")
     precedence = F.expr("min(struct(-total_value, contract_id)) AS precedence")
-    leading = graph.contracts("total_value").groupBy("supplier_id").agg(precedence)
+    sales = graph if facts is None else replace(graph, contract_rows=facts)
+    leading = sales.contracts("total_value").groupBy("supplier_id").agg(precedence)
     spellings = leading.join(lookup_suppliers(inputs, graph.suppliers), "supplier_id")
     spellings = spellings.withColumn("supplier_id", trimmed_id)
     suppliers = first_per_key(spellings, ["supplier_id"], ["precedence"]).drop("precedence")

@@ -62,10 +62,14 @@ class WarehouseGraph:
 
     @cached_property
     def contract_rows(self) -> DataFrame:
-        """Every `loadable` row, partitioned by ranges of `CONTRACT_ORDER`.
+        """Every `loadable` row, in ranges of `CONTRACT_ORDER`. One shuffle makes those and brings copies together."""
+        return distinct_in_ranges(self.loadable_facts, CONTRACT_ORDER)
 
-        Whole rows are costly to move. So unknown parties, normally few, are found from the ids alone,
-        and the one shuffle that makes the ranges also brings copies together.
+    @cached_property
+    def loadable_facts(self) -> DataFrame:
+        """The fact rows whose parties are all known, copies included.
+
+        Whole rows are costly to move. So unknown parties, normally few, are found from the ids alone.
         """
         facts, parties = self._inputs.steady_facts, (AGENCY, SUPPLIER)
 
@@ -75,7 +79,7 @@ class WarehouseGraph:
         rows = among(facts, self.methods, [METHOD.key])
         for party, ids in zip(parties, concurrently(facts.sparkSession, *(partial(unknown, one) for one in parties))):
             rows = absent(rows, ids, [party.key])
-        return distinct_in_ranges(rows, CONTRACT_ORDER)
+        return rows
 
     @property
     def contract_ids(self) -> DataFrame:

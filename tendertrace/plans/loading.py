@@ -16,6 +16,7 @@ from tendertrace.operators import quality, staging
 from tendertrace.operators.addresses import pending_lookups
 from tendertrace.operators.joins import lookup, union_all
 from tendertrace.operators.links import with_link_counts
+from tendertrace.operators.warehouse import WarehouseGraph
 from tendertrace.sources import schemas
 from tendertrace.sources.inputs import Inputs, Source, open_inputs, read_mapping
 from tendertrace.storage import graph as stored
@@ -85,7 +86,8 @@ def load_graph_lookups(spark: SparkSession, source: Source, *, target: Target =
     The stored companies that were never looked up are written to ``pending_lookups``.
     """
     inputs = _verified(spark, source, schemas.RESPONSES)
-    records = staging.lookup_load(inputs, staging.warehouse_records(inputs))
+    warehouse = WarehouseGraph(inputs)
+    records = staging.lookup_load(inputs, staging.warehouse_records(inputs, warehouse), warehouse.loadable_facts)
     return _suppliers_with_totals(_load(Store(spark, target), records, inputs.responses))
 
 

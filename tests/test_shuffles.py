@@ -24,6 +24,7 @@ def test_a_lookup_load_moves_only_what_it_needs_to_name_and_total_suppliers(with
     totals = loading.load_graph_lookups(without_broadcasts, seed_tables)
     [suppliers] = writes["suppliers"]
     assert shuffles_of(suppliers, "subject") == []
+    assert shuffles_of(suppliers, "agency_id") == []
     assert len(shuffles_of(totals, "agency_id")) == 1
 
 
