@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tendertrace.execution import pin_for_joins
 from tendertrace.model import PARTIES, AMOUNTS, DATES, SAMPLE_SUPPLIERS
 from tendertrace.operators import addresses, cleansing, warehouse
-from tendertrace.operators.joins import lookup
+from tendertrace.operators.joins import distinct_lookup, lookup
 from tendertrace.sources.inputs import Source, open_inputs
 from tendertrace.storage.store import Store, Target
 
@@ -13,15 +14,13 @@ def read_warehouse(spark: SparkSession, source: Source) -> DataFrame:
     """Each loadable contract with its parties' names, in one schema whatever the warehouse's layout."""
     inputs = open_inputs(spark, source)
     details = ("contract_id", "category", "subject")
-    contracts = inputs.facts.select(*details, *(party.key for party in PARTIES), "total_value", "signed_on").distinct()
-    names = (
-        warehouse.agencies(inputs.agency_units).select("agency_id", "agency"),
-        cleansing.clean_suppliers(inputs.suppliers).selectExpr("raw_id AS supplier_id", "name AS supplier"),
-        inputs.methods,
-    )
+    facts = inputs.facts.select(*details, *(party.key for party in PARTIES), "total_value", "signed_on")
+    agencies = warehouse.agencies(inputs.agency_units).select("agency_id", "agency")
+    suppliers = cleansing.clean_suppliers(inputs.suppliers).selectExpr("raw_id AS supplier_id", "name AS supplier")
     # The join that brings a party's name also drops the contracts of unknown parties.
-    for party, named in zip(PARTIES, names):
-        contracts = lookup(contracts, named, [party.key], "inner")
+    contracts = distinct_lookup(facts, agencies, "agency_id")
+    contracts = lookup(contracts, suppliers, ["supplier_id"], "inner")
+    contracts = lookup(contracts, pin_for_joins(inputs.methods), ["method_id"], "inner")
     return contracts.select(*details, "agency", "supplier", "method", "total_value", "signed_on")
 
 

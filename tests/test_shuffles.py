@@ -1,6 +1,8 @@
 """Jobs over the whole warehouse move its rows no more often than they must."""
 
-from tendertrace.operators import companions, ranking, ties
+from collections import Counter
+
+from tendertrace.operators import companions, joins, ranking, ties
 from tendertrace.plans import audit, loading, maintenance, preparation
 from tendertrace.storage.store import Store
 from tendertrace.streaming import findings
@@ -16,8 +18,21 @@ def test_an_audit_gives_contracts_their_position_and_agency_in_one_shuffle(witho
 
 
 def test_reading_a_warehouse_joins_each_party_once(without_broadcasts, seed_tables):
-    # One shuffle drops the copies, and one serves each of the three parties.
-    assert len(shuffles_of(preparation.read_warehouse(without_broadcasts, seed_tables), "subject")) == 4
+    # One shuffle drops the copies and serves the agencies, and one serves the suppliers.
+    assert len(shuffles_of(preparation.read_warehouse(without_broadcasts, seed_tables), "subject")) == 2
+
+
+def test_a_busy_key_loses_its_copies_in_the_join_and_stays_spread(without_broadcasts, monkeypatch):
+    monkeypatch.setattr(joins, "STRIPE_ROWS", 10)
+    without_broadcasts.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    known = [("busy", None), *(("busy", n) for n in range(200)), ("quiet", 1)]
+    records = without_broadcasts.createDataFrame([*known, ("unknown", 1), (None, 1)] * 2, "id string, amount long")
+    names = without_broadcasts.createDataFrame([("busy", "BUSY"), ("quiet", "QUIET")], "id string, name string")
+    named = joins.distinct_lookup(records, names, "id")
+    assert len(shuffles_of(named, "amount")) == 1
+    assert rows(named) == [(key, amount, key.upper()) for key, amount in known]
+    tasks = Counter(rows(named.selectExpr("spark_partition_id() AS task")))
+    assert max(tasks.values()) < len(known) / 2
 
 
 def test_a_lookup_load_moves_only_what_it_needs_to_name_and_total_suppliers(without_broadcasts, seed_tables, writes):
