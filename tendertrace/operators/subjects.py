@@ -11,13 +11,13 @@ from tendertrace.functions.text import jaccard, word_set
 from tendertrace.functions.values import under
 from tendertrace.model import THRESHOLD, WINDOW_DAYS, Amount, Graph
 from tendertrace.operators.joins import absent, among, lookup, union_all
-from tendertrace.operators.pairing import close_pairs, close_pairs_across, side
+from tendertrace.operators.pairing import close_pairs, close_pairs_across, period_of_signing, side
 from tendertrace.operators.splitting import PAIR_IDS, PARTY_IDS, small_contracts
 
 SAME_SUBJECT = 0.5
 NEAR_IDENTICAL = 0.8
 
-# A block of contracts that could pair is divided when it has more rows than this,
+# A block of contracts that could pair is divided when it has more rows than this in one period,
 CROWDED_BLOCK = 96
 # provided that multiplies them by no more than this,
 BLOCK_GROWTH = 6
@@ -38,7 +38,7 @@ def split_same_subject(
     """The split pairs with similar subjects. Only contracts in the same one of the `_blocks` are compared."""
     small = pin(small_contracts(graph, threshold, "subject").where("subject IS NOT NULL"))
     contracts = _worded(among(small, small.groupBy(*PARTY_IDS).count().where("count > 1"), PARTY_IDS))
-    pairs = close_pairs(_blocks(contracts, PARTY_IDS, similarity), [*PARTY_IDS, "block"], days)
+    pairs = close_pairs(_blocks(contracts, PARTY_IDS, similarity, days), [*PARTY_IDS, "block"], days)
     return _alike(_plausible(pairs, similarity).select(*PAIR_IDS, *PARTY_IDS, "gap_days"), contracts, similarity)
 
 
@@ -50,7 +50,7 @@ def similar_subject_pairs(
     No pair is missed, yet only contracts in the same one of the `_blocks` are compared.
     """
     contracts = _worded(facts.where(under(threshold)).select(*_DETAILS, "subject").dropna().distinct())
-    blocks = _blocks(contracts, ["agency_id"], similarity)
+    blocks = _blocks(contracts, ["agency_id"], similarity, days)
     pairs = close_pairs_across(blocks, ["agency_id", "block"], "supplier_id", days)
     return _alike(_plausible(pairs, similarity).select(*PAIR_IDS, "agency_id", "gap_days"), contracts, similarity)
 
@@ -103,38 +103,35 @@ def _alike(candidates: DataFrame, contracts: DataFrame, least: float) -> DataFra
     return scored.where(F.col("similarity") >= least)
 
 
-def _blocks(contracts: DataFrame, keys: Sequence[str], similarity: float) -> DataFrame:
+def _blocks(contracts: DataFrame, keys: Sequence[str], similarity: float, days: int) -> DataFrame:
     """Put each contract, its ``words`` ordered from the rarest, in blocks of which any similar one shares one.
 
+    The contracts of a key start as one block, and stay so unless many are signed close together.
     A subject can spare only so many words, so the first word two similar subjects have
     in common is among the first few of each (Chaudhuri, Ganti and Kaushik, ICDE 2006).
-    Each of those names a block. A crowded block is divided in the same way by the second
-    common word, then the third, unless its subjects are so long that dividing costs more.
+    Each of those names a part of a crowded block. A crowded part is divided in the same way by the
+    second common word, then the third, unless its subjects are so long that dividing costs more.
+    Only the names of crowded blocks are stored on the way, not the multiplied rows.
     """
     if not 0 < similarity <= 1:
         raise ValueError(f"The similarity must be above 0 and at most 1, not {similarity}.")
-    spare = f"size(words) - int(ceil({similarity} * size(words)))"
+    spare = f"n_words - int(ceil({similarity} * n_words))"
     settled = []
-    undivided = contracts.selectExpr("*", "0L AS block", "0 AS place")
+    blocks = contracts.selectExpr("*", f"xxhash64({', '.join(keys)}) AS block", "0 AS place")
     for depth in range(1, BLOCK_WORDS + 1):
-        choices = undivided.selectExpr("*", f"explode(sequence(place + 1, {spare} + {depth})) AS next")
-        blocks = pin(
-            choices.selectExpr(
-                *_DETAILS,
-                *_SKETCH,
-                "xxhash64(block, try_element_at(words, next)) AS block",
-                "next AS place",
-                f"{spare} + {depth} + 1 - next AS n_choices",
-            )
+        sizes = blocks.groupBy("block", period_of_signing(days)).agg(
+            F.expr("count(*) AS n"), F.expr(f"avg({spare} + {depth} - place) AS growth")
         )
-        sizes = blocks.groupBy(*keys, "block").agg(F.expr("count(*) AS n"), F.expr("avg(n_choices) AS growth"))
-        if depth == BLOCK_WORDS:
-            break
-        crowded, n_crowded = measured(pin_as_table, sizes.where(f"n > {CROWDED_BLOCK} AND growth <= {BLOCK_GROWTH}"))
+        crowded = sizes.where(f"n > {CROWDED_BLOCK} AND ({depth} = 1 OR growth <= {BLOCK_GROWTH})")
+        crowded, n_crowded = measured(pin_as_table, crowded.select("block").distinct())
         if n_crowded == 0:
             break
         crowded = broadcast_if_few(crowded, n_crowded)
-        settled.append(absent(blocks, crowded, [*keys, "block"]))
-        wordings = among(contracts, crowded.select(*keys).distinct(), keys).select("contract_id", "words")
-        undivided = lookup(among(blocks, crowded, [*keys, "block"]), wordings, ["contract_id"])
+        settled.append(absent(blocks, crowded, ["block"]))
+        undivided = among(blocks, crowded, ["block"])
+        if depth == 1:
+            undivided = pin_as_table(undivided)
+        blocks = undivided.selectExpr("*", f"explode(sequence(place + 1, {spare} + {depth})) AS next").selectExpr(
+            *contracts.columns, "xxhash64(block, try_element_at(words, next)) AS block", "next AS place"
+        )
     return union_all(*settled, blocks).select(*_DETAILS, *_SKETCH, "block")

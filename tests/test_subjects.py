@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from tendertrace.operators import subjects
+from tendertrace.operators import joins, pairing, subjects
 from tendertrace.plans.splits import similar_subject_pairs
 from tests.building import contract, write_tables
 from tests.comparing import rows
@@ -27,3 +27,35 @@ def test_formulaic_subjects_yield_few_candidates_and_every_pair(spark, tmp_path,
     expected = [pair for pair in scored if pair[2] >= similarity]
     assert rows(found, "contract_id_1", "contract_id_2", "similarity") == expected
     assert sizes[0] < 5 * len(expected)
+
+
+def test_contracts_with_few_others_close_in_time_are_moved_once(spark, tmp_path, monkeypatch):
+    common = "one two three four five six seven eight nine"
+    facts = [
+        contract(f"{n:03d}", "a", f"s{n}", 1, f"{1900 + n // 2}-01-01", subject=f"{common} place{n}")
+        for n in range(200)
+    ]
+    pair, sizes = subjects.close_pairs_across, []
+    monkeypatch.setattr(
+        subjects, "close_pairs_across", lambda blocks, *rest: sizes.append(blocks.count()) or pair(blocks, *rest)
+    )
+
+    found = similar_subject_pairs(spark, write_tables(tmp_path, facts=facts))
+    assert rows(found, "contract_id_1", "contract_id_2") == [(f"{n:03d}", f"{n + 1:03d}") for n in range(0, 200, 2)]
+    assert sizes == [len(facts)]
+
+
+def test_a_hot_key_sends_only_its_own_rows_to_be_tiled(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 4)
+    monkeypatch.setattr(joins, "ESTIMATE_FROM", 1)
+    records = [("hot" if n < 10 else f"key{n // 3}", n % 2, n) for n in range(100)]
+    match, sizes = pairing.match, []
+    monkeypatch.setattr(
+        pairing, "match", lambda first, second, keys: sizes.append(second.count()) or match(first, second, keys)
+    )
+
+    table = spark.createDataFrame(records, "key string, part long, id long")
+    found = pairing.pairs_across(table, ["key"], "part", "id")
+    expected = [(a[2], b[2]) for a, b in combinations(records, 2) if a[0] == b[0] and a[1] != b[1]]
+    assert rows(found, "id_1", "id_2") == expected
+    assert sizes == [10]
