@@ -4,14 +4,20 @@ Agencies hear only from suppliers and the reverse, so the iterations form two ch
 never meet. With one chain a step behind the other, both cross the edges in the same
 direction: a pass takes one side's ``earlier`` and latest ``score`` to the other side,
 and reads each edge once instead of twice.
+
+Nodes are hashed into blocks, in which each has a slot. A block's scores are one row of arrays,
+and so are the edges between two blocks, a tile. A pass thus shuffles a row per tile, not per edge.
 """
 
+import math
 from functools import partial
 
-from pyspark.sql import DataFrame, GroupedData
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendertrace.execution import concurrently, pin_as_table
+from tendertrace.execution import concurrently, measured, pin_as_table
 from tendertrace.model import AGENCY, SUPPLIER, Graph, Node
 from tendertrace.operators.joins import lookup, union_all
 
@@ -19,73 +25,111 @@ DAMPING = 0.85
 ITERATIONS = 20
 # Passes between pinned scores. Within one stretch Spark shuffles the edges only once for each side.
 STRETCH = 5
-# A node with more neighbours than this has its edges split over several join keys.
-EDGES_PER_SHARD = 10_000
+# There are enough blocks for the average one to have no more edges than this.
+EDGES_PER_BLOCK = 200_000
+# A block with more edges than this, as around a hub, has its tiles split over several groups.
+EDGES_PER_SHARD = 2 * EDGES_PER_BLOCK
 
 _SIDES = (AGENCY, SUPPLIER)
+_SCORES = "block int, shards int, earlier array<double>, score array<double>"
 
 
 def network_centrality(graph: Graph, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """Each node's ``n_contracts`` and its ``score`` after exactly ``iterations`` steps; scores sum to 1."""
-    weights = pin_as_table(graph.contracts().groupBy("agency_id", "supplier_id").count())
-    nodes = concurrently(weights.sparkSession, *(partial(_nodes, weights, side) for side in _SIDES))
+    weights, n_edges = measured(pin_as_table, graph.contracts().groupBy("agency_id", "supplier_id").count())
+    spark = weights.sparkSession
+    n_blocks = max(math.ceil(n_edges / EDGES_PER_BLOCK), spark.sparkContext.defaultParallelism)
+    nodes = concurrently(spark, *(partial(_nodes, weights, side, n_blocks) for side in _SIDES))
     n_nodes, most_shards = union_all(*nodes).selectExpr("greatest(count(*), 1)", "coalesce(max(shards), 1)").first()
-    flows, start = _flows(weights, nodes), F.lit(1 / n_nodes)
+    flows = _flows(weights, nodes)
 
     def cross(scores: DataFrame, step: int) -> DataFrame:
         """From one side's scores up to iteration ``step`` to the other's up to the next."""
-        received = F.expr("sum(earlier * part)"), F.expr("sum(score * part)")
-        earlier, score = (total * damping + (1 - damping) / n_nodes for total in received)
-        return _send(scores, flows[step % 2], sharded=most_shards > 1).agg(
-            F.expr("max(other_shards) AS shards"), (earlier if step else start).alias("earlier"), score.alias("score")
-        )
+        received = _receive(_send(scores, flows[step % 2], sharded=most_shards > 1), damping, n_nodes)
+        return received if step else received.withColumn("earlier", F.array_repeat(F.lit(1 / n_nodes), F.size("score")))
 
     last = max(iterations, 0)
-    scores = nodes[0].select("node", "shards", start.alias("earlier"), start.alias("score"))
+    start = F.array_repeat(F.lit(1 / n_nodes), F.count("*").cast("int"))
+    scores = nodes[0].groupBy("block", "shards").agg(start.alias("earlier"), start.alias("score"))
     for step in range(last):
         scores = cross(scores, step)
         if (last - 1 - step) % STRETCH == 0:
             scores = pin_as_table(scores)
-    opposite = cross(scores, last).selectExpr("node", "earlier AS score")
-    scored = (nodes[last % 2].join(scores, "node"), nodes[1 - last % 2].join(opposite, "node"))
-    return union_all(*(side.select("label", "node_key", "n_contracts", "score") for side in scored))
+    opposite = cross(scores, last).selectExpr("block", "earlier AS score")
+    return union_all(_scored(nodes[last % 2], scores), _scored(nodes[1 - last % 2], opposite))
 
 
-def _nodes(weights: DataFrame, side: Node) -> DataFrame:
-    """One side's nodes, numbered so that passes shuffle no text."""
+def _nodes(weights: DataFrame, side: Node, n_blocks: int) -> DataFrame:
+    """One side's nodes, each with its ``block``, its ``slot`` there, and the block's number of ``shards``."""
     sizes = weights.groupBy(F.col(side.key).alias("node_key")).agg(
-        F.expr("sum(count) AS n_contracts"), F.expr(f"ceil(count(*) / {EDGES_PER_SHARD}) AS shards")
+        F.expr("sum(count) AS n_contracts"), F.expr("count(*) AS n_edges")
     )
-    return pin_as_table(sizes.withColumns({"label": F.lit(side.label), "node": F.monotonically_increasing_id()}))
+    block = Window.partitionBy("block")
+    shards = F.least(F.ceil(F.sum("n_edges").over(block) / EDGES_PER_SHARD), F.lit(n_blocks)).cast("int")
+    slot = F.row_number().over(block.orderBy("node_key")) - 1
+    hashed = sizes.withColumn("block", F.expr(f"int(pmod(xxhash64(node_key), {n_blocks}))"))
+    return pin_as_table(hashed.withColumns({"label": F.lit(side.label), "slot": slot, "shards": shards}))
 
 
 def _flows(weights: DataFrame, nodes: list[DataFrame]) -> list[DataFrame]:
-    """For each side, the ``part`` of its score that each ``node`` sends to each ``other``."""
+    """Each side's tiles: the ``parts`` of their scores that a block's ``slots`` send to ``other_slots``."""
     edges = weights
-    for side, numbered in zip(_SIDES, nodes):
-        ends = numbered.select("node_key", "node", "shards", "n_contracts")
-        ends = ends.toDF(side.key, side.label, f"{side.label}_shards", f"{side.label}_total")
-        edges = lookup(edges, ends, [side.key]).drop(side.key)
-    edges = pin_as_table(edges)
-    # Spark infers the null check in all passes but a stretch's last, which could then not share their shuffle.
+    for side, placed in zip(_SIDES, nodes):
+        facts = (f"{name} AS {side.label}_{name}" for name in ("block", "shards", "slot", "n_contracts"))
+        edges = lookup(edges, placed.selectExpr(f"node_key AS {side.key}", *facts), [side.key]).drop(side.key)
+    edge = ", ".join(f"{side.label}_slot, count / {side.label}_n_contracts AS {side.label}_part" for side in _SIDES)
+    tile = [f"{side.label}_{name}" for side in _SIDES for name in ("block", "shards")]
+    arrays = (f"edges.{side.label}_{name}" for side in _SIDES for name in ("slot", "part"))
+    tiles = edges.groupBy(*tile).agg(F.expr(f"collect_list(struct({edge})) AS edges"))
+    tiles = pin_as_table(tiles.select(*tile, *arrays))
     return [
-        edges.selectExpr(
-            f"{own.label} AS node",
-            f"pmod(xxhash64({other.label}), {own.label}_shards) AS shard",
-            f"{other.label} AS other",
-            f"{other.label}_shards AS other_shards",
-            f"count / {own.label}_total AS part",
-        ).where("other IS NOT NULL")
+        tiles.selectExpr(
+            f"{own.label}_block AS block",
+            f"{other.label}_block % {own.label}_shards AS shard",
+            f"{own.label}_slot AS slots",
+            f"{own.label}_part AS parts",
+            *(f"{other.label}_{name} AS other_{name}" for name in ("block", "shards")),
+            f"{other.label}_slot AS other_slots",
+        )
         for own, other in (_SIDES, reversed(_SIDES))
     ]
 
 
-def _send(scores: DataFrame, flows: DataFrame, sharded: bool) -> GroupedData:
-    """Send scores along the edges and group them by receiver.
+def _send(scores: DataFrame, flows: DataFrame, sharded: bool) -> DataFrame:
+    """For each tile, the totals that it brings to the ``slots`` of the receiving block."""
+
+    # Nested functions travel by value, so the executors need not have this library.
+    def send(tiles: pa.Table, senders: pa.Table) -> pa.Table:
+        if tiles.num_rows == 0:
+            return pa.table({})
+        chains = {name: senders[name][0].values.to_numpy() for name in ("earlier", "score")}
+        sent = {name: [] for name in (*chains, "slots")}
+        for tile in zip(tiles["slots"], tiles["parts"], tiles["other_slots"]):
+            slots, parts, other_slots = (array.values.to_numpy() for array in tile)
+            receivers, places = np.unique(other_slots, return_inverse=True)
+            sent["slots"].append(receivers)
+            for name, chain in chains.items():
+                sent[name].append(np.bincount(places, chain[slots] * parts))
+        return pa.table({"block": tiles["other_block"], "shards": tiles["other_shards"], **sent})
 
-    Unsharded scores are already partitioned for the join, which saves a shuffle per step.
-    """
     if sharded:
-        scores = scores.selectExpr("node", "earlier", "score", "explode(sequence(0L, shards - 1)) AS shard")
-    sent = flows.join(scores.hint("shuffle_hash"), ["node", "shard"] if sharded else ["node"])
-    return sent.groupBy(F.expr("other AS node"))
+        scores = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+    group = ["block", "shard"] if sharded else ["block"]
+    return flows.groupBy(*group).cogroup(scores.groupBy(*group)).applyInArrow(send, f"{_SCORES}, slots array<int>")
+
+
+def _receive(sent: DataFrame, damping: float, n_nodes: int) -> DataFrame:
+    """Each block's new scores. Every node has an edge, so every slot is sent something."""
+
+    def receive(totals: pa.Table) -> pa.Table:
+        slots, *chains = (totals[name].combine_chunks().flatten().to_numpy() for name in ("slots", "earlier", "score"))
+        earlier, score = ([np.bincount(slots, chain) * damping + (1 - damping) / n_nodes] for chain in chains)
+        block, shards = totals["block"][:1], totals["shards"][:1]
+        return pa.table({"block": block, "shards": shards, "earlier": earlier, "score": score})
+
+    return sent.groupBy("block").applyInArrow(receive, _SCORES)
+
+
+def _scored(nodes: DataFrame, scores: DataFrame) -> DataFrame:
+    by_slot = scores.selectExpr("block", "posexplode(score) AS (slot, score)")
+    return nodes.join(by_slot, ["block", "slot"]).select("label", "node_key", "n_contracts", "score")

@@ -32,3 +32,30 @@ def test_scores_take_one_pass_over_the_edges_per_step(spark, monkeypatch, iterat
     found = centrality.network_centrality(GraphRecords(None, None, None, contracts), iterations)
     assert dict(rows(found, "node_key", "score")) == pytest.approx(expected, rel=1e-12)
     assert sum(sizes) <= (iterations + 1) * len(set(DEALS))
+
+
+def test_a_pass_moves_a_row_per_tile_and_shards_a_hub(spark, monkeypatch):
+    n_blocks = spark.sparkContext.defaultParallelism + 4
+    n_suppliers = 10 * n_blocks**2
+    deals = [("hub", f"s{n}") for n in range(n_suppliers)] + [(f"a{n % 7}", f"s{n % 30}") for n in range(300)]
+    monkeypatch.setattr(centrality, "EDGES_PER_BLOCK", len(set(deals)) // n_blocks + 1)
+    monkeypatch.setattr(centrality, "EDGES_PER_SHARD", 10)
+    totals = Counter(node for deal in deals for node in deal)
+    expected = dict.fromkeys(totals, 1 / len(totals))
+    for _ in range(3):
+        previous, expected = expected, dict.fromkeys(totals, 0.15 / len(totals))
+        for src, dst in [*deals, *(deal[::-1] for deal in deals)]:
+            expected[dst] += 0.85 * previous[src] / totals[src]
+
+    send, sent = centrality._send, []
+    monkeypatch.setattr(
+        centrality, "_send", lambda scores, flows, sharded: sent.append(flows) or send(scores, flows, sharded)
+    )
+    contracts = spark.createDataFrame(
+        [(number, *deal) for number, deal in enumerate(deals)], "contract_id int, agency_id string, supplier_id string"
+    )
+    found = centrality.network_centrality(GraphRecords(None, None, None, contracts), 3)
+    assert dict(rows(found, "node_key", "score")) == pytest.approx(expected, rel=1e-12)
+    assert sent[0].count() <= n_blocks**2
+    shards = sent[0].selectExpr("block", "shard", "size(slots) AS n_edges").groupBy("block", "shard").sum("n_edges")
+    assert max(n_edges for *_, n_edges in shards.collect()) < len(deals) / 3
