@@ -83,6 +83,17 @@ def test_job_digests_whole_matches_and_drops_those_with_short_values(spark, tmp_
     assert list(map(tuple, found.collect())) == [(*counts, digest(spans)) for *counts, spans in expected.values()]
 
 
+def test_only_ascii_letters_fold_and_offsets_count_code_points(spark, model):
+    value = "x" * 12
+    expected = {
+        f"to\u212aen={value} \u017fecret={value} ap\u0130key={value}": [],
+        f"token\t={value} token=\n{value} {HEX.upper()} {ACCESS.lower()}": [],
+        f"\x00\ufeff\U0010ffff\r\nPassWD={value}": [("assign", 5, 24)],
+    }
+    found = by_id(find_secrets(documents(spark, list(expected)), model), "secrets")
+    assert [[tuple(span) for span in spans if span["kind"] != "random"] for spans in found] == list(expected.values())
+
+
 def test_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     rng = random.Random(1)
     alphabets = [
