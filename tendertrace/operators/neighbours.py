@@ -14,7 +14,7 @@ from tendertrace.model import Graph
 from tendertrace.operators.joins import common_items, lookup, union_all, with_figures
 from tendertrace.operators.links import both_ways
 from tendertrace.operators.pairing import match
-from tendertrace.operators.spending import with_agency_name, with_supplier_name
+from tendertrace.operators.spending import has_sales, with_agency_name, with_supplier_name
 
 
 def shared_addresses(graph: Graph) -> DataFrame:
@@ -58,7 +58,9 @@ def linked_suppliers_common_agency(graph: Graph) -> DataFrame:
     ``supplier_a`` has the smaller id and gives the ``address``.
     """
     dealings, tenants = concurrently(
-        graph.suppliers.sparkSession, lambda: pin(graph.dealings), lambda: shared_addresses(graph)
+        graph.suppliers.sparkSession,
+        lambda: graph.dealings if has_sales(graph) else pin(graph.dealings),
+        lambda: shared_addresses(graph),
     )
 
     def by_address() -> DataFrame:

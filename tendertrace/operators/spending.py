@@ -1,5 +1,6 @@
 """Who buys what from whom: listings, totals and concentration."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tendertrace.execution import pin
 from tendertrace.functions.tax_ids import company_root
 from tendertrace.functions.values import just_over, just_under, share, total, under
-from tendertrace.model import THRESHOLD, Amount, Graph
+from tendertrace.model import THRESHOLD, Amount, Graph, GraphRecords
 from tendertrace.operators.joins import among, grid_join, lookup, shared_holdings
 from tendertrace.operators.links import ENDS
 from tendertrace.operators.pairing import match
@@ -82,7 +83,18 @@ def multi_agency_suppliers(graph: Graph, more_than: int = 1) -> DataFrame:
     return named.select("supplier_id", "supplier", "n_agencies").orderBy(F.desc("n_agencies"), "supplier_id")
 
 
+def with_sales(graph: GraphRecords) -> GraphRecords:
+    """The same graph with its contracts totalled per agency and supplier once, for several questions."""
+    return replace(graph, sales=pin(_sales(graph)))
+
+
+def has_sales(graph: Graph) -> bool:
+    return isinstance(graph, GraphRecords) and graph.sales is not None
+
+
 def _sales(graph: Graph) -> DataFrame:
+    if has_sales(graph):
+        return graph.sales
     by_parties = graph.contracts("total_value").groupBy("agency_id", "supplier_id")
     return by_parties.agg(F.expr("count(*) AS n_contracts"), total("total_value").alias("total_value"))
 

@@ -96,7 +96,7 @@ def full_audit_run(
     inputs = open_inputs(spark, source)
     inputs.verify(*schemas.WAREHOUSE, schemas.REGISTRY, schemas.MANUAL_LINKS, schemas.AUDIT_REQUESTS)
     with Store(spark, target).change() as change:
-        graph = stored.rebuild(change, staging.audit_records(inputs))
+        graph = spending.with_sales(stored.rebuild(change, staging.audit_records(inputs)))
 
         def answer(name: str, summed: str, question: Callable[..., DataFrame], *arguments) -> DataFrame:
             written = change.replace(name, question(graph, *arguments))
