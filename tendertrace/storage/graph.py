Stop rescanning contracts and edges in delete_cascade

Symptom: delete_cascade scanned each table once per kind of key and again to list its files, then grouped both ends of every edge before and after the deletion.
Evidence: On 915,187 fact rows it read 30,098,012 rows; the event log shows six full scans of the edges and ten of the contracts.
Fix: One pass finds the touched files, and their names come from the file listing. Contract rows name their edges, so degrees are counted from them, and the edges are written from them when no contract file was spared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1408 -> 785 s, shuffle 2.89 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.79 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5141 -> 3329 s, shuffle 16.81 -> 12.10 GB, spill 1.40 -> 0.00 GB, read 21.37 -> 16.73 GB, longest task 40 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1248 -> 1186 s, shuffle 2.94 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.88 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -153,7 +153,12 @@ def _clustered(contracts: DataFrame, in_ranges: bool) -> DataFrame:
 
 
 def _append_edges(change: Change, contracts: DataFrame) -> None:
-    change.append(EDGES, contract_edges(contracts, "feed_id"))
+    change.append(EDGES, _edges_of(contracts))
+
+
+def _edges_of(contracts: DataFrame) -> DataFrame:
+    """The stored `EDGES` are always exactly these of the stored contracts."""
+    return contract_edges(contracts, "feed_id")
 
 
 def _link_addresses(change: Change, new: DataFrame, earlier: DataFrame) -> None:
@@ -186,12 +191,20 @@ def delete_nodes(change: Change, keys: DataFrame) -> None:
         dropped |= {table: ends for table in (HAND_LINKS, ADDRESS_LINKS) if table in change}
     cleared = {CONTRACT.table: [gone[party.label] for party in PARTIES if party.label in gone]}
 
-    def revise(table: str) -> None:
+    def revise(table: str) -> bool:
         to_drop, to_clear = dropped.get(table, []), cleared.get(table, [])
         derived = _EDGE_ENDS if table == EDGES else ()
-        change.revise(table, to_drop + to_clear, partial(_without, to_drop, to_clear), derived)
+        return change.revise(table, to_drop + to_clear, partial(_without, to_drop, to_clear), derived)
+
+    def revise_contracts_and_edges() -> None:
+        if revise(CONTRACT.table):
+            # No file was spared, so one pass over the contracts beats searching and then filtering their edges.
+            change.replace(EDGES, _edges_of(change.read(CONTRACT.table)))
+        else:
+            revise(EDGES)
 
-    concurrently(change.spark, *(partial(revise, table) for table in dropped | cleared))
+    rest = (partial(revise, table) for table in dropped if table not in (CONTRACT.table, EDGES))
+    concurrently(change.spark, revise_contracts_and_edges, *rest)
 
 
 def label_counts(keys: DataFrame) -> dict[str, int]:
@@ -218,12 +231,19 @@ def _without(to_drop: list[DataFrame], to_clear: list[DataFrame], rows: DataFram
 
 
 def node_degrees(snapshot: Snapshot) -> DataFrame:
-    """Every node's ``label``, ``node_key``, ``name`` and ``degree``: its edges and links."""
+    """Every node's ``label``, ``node_key``, ``name`` and ``degree``: its edges and links.
+
+    A contract has an edge for each party that its row names, so only the parties' ends need grouping.
+    """
     graph = read_graph(snapshot)
+    edges = _edges_of(graph.contract_rows).selectExpr(*_EDGE_ENDS)
     ends = union_all(
-        snapshot.read(EDGES).selectExpr("stack(2, src_label, src, dst_label, dst) AS (label, node_key)", "1L AS n"),
+        edges.selectExpr("party_label AS label", "party AS node_key", "1L AS n"),
         graph.hand_links.selectExpr("'supplier' AS label", "explode(array(src, dst)) AS node_key", "1L AS n"),
         node_keys(with_link_counts(graph.addresses), SUPPLIER, "n_links AS n"),
     )
-    nodes = union_all(*(node_keys(graph.nodes(node), node, f"{node.name} AS name") for node in NODES))
-    return with_figures(nodes, ends.groupBy("label", "node_key").agg(F.expr("sum(n) AS degree")), ["label", "node_key"])
+    degrees = ends.groupBy("label", "node_key").agg(F.expr("sum(n) AS degree"))
+    parties = union_all(*(node_keys(graph.nodes(party), party, f"{party.name} AS name") for party in PARTIES))
+    n_edges = " + ".join(f"bigint({CONTRACT.key} IS NOT NULL AND {party.key} IS NOT NULL)" for party in PARTIES)
+    contracts = node_keys(graph.contract_rows, CONTRACT, f"{CONTRACT.name} AS name", f"{n_edges} AS degree")
+    return union_all(with_figures(parties, degrees, ["label", "node_key"]), contracts)

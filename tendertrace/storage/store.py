@@ -12,6 +12,7 @@ that a few keys can be read or updated without the rest.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,13 +20,14 @@ from copy import deepcopy
 from functools import partial
 from os import PathLike
 from typing import Any
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tendertrace.execution import concurrently, fresh_folder
-from tendertrace.operators.joins import absent, among, shuffle_partitions, union_all
+from tendertrace.operators.joins import absent, among, shuffle_partitions
 from tendertrace.storage.files import Folder
 
 Target = str | PathLike | None
@@ -126,33 +128,35 @@ class Change(Snapshot):
         key_sets: Sequence[DataFrame],
         revision: Callable[[DataFrame], DataFrame],
         derived: Sequence[str] = (),
-    ) -> None:
+    ) -> bool:
         """Apply a ``revision`` that only alters or removes rows with a key in one of the ``key_sets``.
 
-        Only the files that hold such a row are rewritten. Keys and revision may use the ``derived``
-        columns, which are named expressions over a row and are not stored.
+        Only the files that hold such a row are rewritten; the result says whether that was all of them.
+        Keys are never null. They and the revision may use the ``derived`` columns, which are named
+        expressions over a row and are not stored.
         """
-        rows = self.read(table).selectExpr("*", *derived, "xxhash64(_metadata.file_path) AS _file")
-        hits = union_all(*(among(rows, keys, keys.columns).select("_file") for keys in key_sets))
-        marks = {mark for (mark,) in hits.distinct().collect()}
+        # A checksum is shorter to shuffle than a name, and a collision merely rewrites one more file.
+        rows = self.read(table).selectExpr("*", *derived, "crc32(_metadata.file_name) AS _file")
+        marks = {mark for (mark,) in _among_any(rows, key_sets).select("_file").distinct().collect()}
         if not marks:
-            return
+            return False
         files = self._files(table)
-        affected = sorted(file for file, mark in files.items() if mark in marks)
+        affected = {file for file in files if crc32(file.rpartition("/")[2].encode()) in marks}
         writes = self._writes(table)
         for folder in sorted({file.rpartition("/")[0] for file in affected}.intersection(writes)):
+            first, *rest = (file for file in files if file.startswith(f"{folder}/"))
+            # Spark makes the first file of a write even if it has no row for it.
+            is_placeholder = first not in affected and self._scan(table, [first]).isEmpty()
             writes.remove(folder)
-            writes.extend(sorted(file for file in files if file.startswith(f"{folder}/")))
-        self._rewrite(table, affected, lambda old: revision(old.selectExpr("*", *derived)))
+            writes.extend(rest if is_placeholder else [first, *rest])
+        is_whole = affected.issuperset(writes)
+        self._rewrite(table, sorted(affected), lambda old: revision(old.selectExpr("*", *derived)))
+        return is_whole
 
-    def _files(self, table: str) -> dict[str, int]:
-        """The hash of each file's full path, by the end of that path, which is its place in the store.
-
-        Spark's empty placeholder file has no row and so is not listed.
-        """
-        paths = self.read(table).select("_metadata.file_path").distinct()
-        place = F.regexp_extract("file_path", rf"/({table}/\w+/({SHARD}=\d+/)?[^/]+)\z", 1)
-        return dict(paths.select(place, F.xxhash64("file_path")).collect())
+    def _files(self, table: str) -> list[str]:
+        """Each file by the end of its path, which is its place in the store; in order."""
+        place = re.compile(rf"/({table}/\w+/({SHARD}=\d+/)?[^/]+)\Z")
+        return sorted(place.search(path)[1] for path in self.read(table).inputFiles())
 
     def revise_near(self, table: str, rows: DataFrame, revision: Callable[[DataFrame], DataFrame]) -> None:
         """Replace what `read_near` gives by its ``revision``."""
@@ -249,6 +253,16 @@ class Store:
                     change.compact(table)
 
 
+def _among_any(rows: DataFrame, key_sets: Sequence[DataFrame]) -> DataFrame:
+    """The rows with a key in any of the ``key_sets``, found in one pass."""
+    if len(key_sets) == 1:
+        return among(rows, key_sets[0], key_sets[0].columns)
+    flags = [f"_in_set_{number}" for number in range(len(key_sets))]
+    for keys, flag in zip(key_sets, flags):
+        rows = rows.join(keys.withColumn(flag, F.lit(True)), keys.columns, "left")
+    return rows.where(F.coalesce(*flags)).drop(*flags)
+
+
 def _shard(keys: Sequence[str], count: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(count))
 

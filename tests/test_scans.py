@@ -1,12 +1,16 @@
 """Jobs read the stored tables no more often than they must. All rows here are made up for the tests."""
 
+from collections import Counter
+
+import pytest
+
 from tendertrace.model import GraphRecords
 from tendertrace.operators import ranking
-from tendertrace.plans import audit
-from tendertrace.storage.store import Store
+from tendertrace.plans import audit, loading, maintenance
+from tendertrace.storage.store import Snapshot, Store
 from tests import seed
-from tests.building import contract, write_tables
-from tests.comparing import rows, shuffles_of
+from tests.building import arriving, contract, write_tables
+from tests.comparing import in_order, rows, shuffles_of
 from tests.seed import ALFA, BETA, GAMA, INSTITUTE, MINISTRY
 
 # Copies, and rows without an id, a value, a party or a name.
@@ -40,3 +44,44 @@ def test_ranked_rows_are_not_moved_or_ranked_again(without_broadcasts):
     ranked = ranking.rank_descending(sales, ["agency"], "paid", "name")
     assert shuffles_of(ranked, "paid") == []
     assert rows(ranked, "paid", "position") == [(0, 26)] * 15 + [(1, 11)] * 15 + [(2, 1)] * 10
+
+
+def test_a_revision_finds_its_files_in_one_scan_whatever_the_keys(spark, tmp_path, monkeypatch, capsys):
+    store = Store(spark, tmp_path)
+    # The first of the five files is an empty placeholder.
+    numbers = spark.range(10, numPartitions=5).where("id > 1").selectExpr("id", "nullif(-id, -3) AS negated")
+    before = set(store.replace("numbers", numbers).inputFiles())
+    key_sets = [spark.range(3, 4), spark.range(-6, -5).toDF("negated")]
+    collect = type(numbers).collect
+    with monkeypatch.context() as patch, store.change() as change:
+        patch.setattr(type(numbers), "collect", lambda found: found.explain() or collect(found))
+        assert not change.revise("numbers", key_sets, lambda old: old.where("id NOT IN (3, 6)"))
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert rows(store.read("numbers"), "id") == [(2,), (4,), (5,), (7,), (8,), (9,)]
+    assert (len(before), len(before.intersection(store.read("numbers").inputFiles()))) == (5, 2)
+
+
+@pytest.mark.parametrize("spares_a_file", [False, True])
+def test_a_deletion_reads_the_edges_only_if_it_can_spare_files(spark, tmp_path, monkeypatch, spares_a_file):
+    doomed = [("contract", "C01"), ("supplier", BETA), ("agency", seed.TOWN_HALL), ("method", "1")]
+    void = [("contract", None), (None, ALFA), ("method", "02"), ("tender", ALFA), ("supplier", "unknown")]
+    requests = [{"label": label, "node_key": key} for label, key in doomed * 2 + void]
+    source = write_tables(tmp_path / "in", **ODD_TABLES, feed=arriving(seed.THIRD_PIECE), delete_requests=requests)
+    loading.rebuild_graph(spark, source, target=tmp_path / "out")
+    if spares_a_file:
+        maintenance.insert_contracts(spark, source, target=tmp_path / "out")
+    store = Store(spark, tmp_path / "out")
+    edges = {edge: [(edge.src_label, edge.src), (edge.dst_label, edge.dst)] for edge in store.read("edges").collect()}
+    old_files = set(store.read("edges").inputFiles())
+
+    scan, opened = Snapshot._scan, []
+    monkeypatch.setattr(Snapshot, "_scan", lambda *arguments: opened.append(scan(*arguments)) or opened[-1])
+    remaining = rows(maintenance.delete_cascade(spark, source, target=tmp_path / "out"))
+    assert any(old_files.intersection(table.inputFiles()) for table in opened) == spares_a_file
+
+    kept = [edge for edge, ends in edges.items() if set(ends).isdisjoint(doomed)]
+    assert rows(store.read("edges")) == in_order(kept)
+    degrees = Counter(end for edge in kept for end in edges[edge])
+    # Delta also loses its hand-entered link to Beta.
+    lost = Counter(end for ends in edges.values() for end in ends) + Counter([("supplier", seed.DELTA)]) - degrees
+    assert remaining == sorted((*node, degrees[node], lost[node]) for node in degrees + lost if node not in doomed)
