@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.execution import broadcast_if_few, pin, pin_as_table
+from tendertrace.functions.values import under
 from tendertrace.model import (
     AGENCY,
     CONTRACT,
@@ -85,12 +86,12 @@ class FindingChanges:
 
     def _changes(self, inserted: DataFrame, earlier: DataFrame) -> DataFrame:
         ends = f"least({', '.join(f'{node.label}_deleted' for node in _VITAL)}) AS ends"
-        lives = inserted.selectExpr(*_DETAILS, "moment AS begins", ends).union(
-            earlier.selectExpr(*_DETAILS, "NULL", ends)
-        )
-        touched = F.expr("begins IS NOT NULL OR ends IS NOT NULL")
+        begun = inserted.selectExpr(*_DETAILS, "moment AS begins", ends)
+        older = earlier.selectExpr(*_DETAILS, "NULL AS begins", ends)
+        # Pairing reads these twice, and finding them takes a scan of the stored contracts.
+        touched = pin_as_table(begun.union(older.where("ends IS NOT NULL")).where(under(self.threshold)))
         return (
-            new_split_pairs(lives.where(touched), lives.where(~touched), self.threshold, self.days)
+            new_split_pairs(touched, older.where("ends IS NULL"), self.threshold, self.days)
             .selectExpr("*", "greatest(begins_1, begins_2) AS begins", "least(ends_1, ends_2) AS ends")
             .where("coalesce(begins < ends, true)")
             .selectExpr(
@@ -136,22 +137,29 @@ def _with_deletions(contracts: DataFrame, first_deletes: dict[str, DataFrame], n
 def _lives(offers: DataFrame, deletes: DataFrame, graph: GraphRecords) -> DataFrame:
     """The ``moment`` of each offer that finds its id free, and when that version is ``contract_deleted``.
 
-    Of an id's events in order, with a stored contract as the first insert, exactly those take effect
-    that differ in kind from the one before. So inserts and deletes alternate among them.
+    Of an id's events in order, with a stored contract as the first insert, an insert takes effect if it comes
+    first or right after a delete. It lasts until the next delete, so the deletes are also lined up on their own.
     """
     ids = offers.select("contract_id").distinct()
-    events = (
-        offers.selectExpr("contract_id", "moment", "true AS inserts")
-        .union(among(deletes.selectExpr("node_key AS contract_id", "moment", "false"), ids, ["contract_id"]))
-        .union(among(graph.contract_rows, ids, ["contract_id"]).selectExpr("contract_id", "NULL", "true"))
+    deletes = among(deletes.selectExpr("node_key AS contract_id", "moment"), ids, ["contract_id"])
+    events = pin(
+        offers.selectExpr("contract_id", "moment", "true AS inserts", "'all' AS line")
+        .union(deletes.selectExpr("contract_id", "moment", "false", "explode(array('all', 'deletes'))"))
+        .union(among(graph.contract_rows, ids, ["contract_id"]).selectExpr("contract_id", "NULL", "true", "'all'"))
+    )
+    preceded = _beside_neighbour(events, -1, "inserts AS follows_insert", "moment AS previous")
+    # A copy of a delete is not the next delete.
+    successors = preceded.where("follows_insert IS NOT TRUE AND moment IS DISTINCT FROM previous")
+    lives = successors.groupBy("contract_id", "previous").agg(
+        F.expr("min(moment) FILTER (WHERE inserts) AS moment"),
+        F.expr("min(moment) FILTER (WHERE NOT inserts) AS contract_deleted"),
     )
-    effective = _beside_neighbour(events, -1, "inserts AS previous").where("inserts <> coalesce(previous, false)")
-    lives = _beside_neighbour(effective.select(*events.columns), 1, "moment AS contract_deleted")
-    return lives.where("inserts AND moment IS NOT NULL").select("moment", "contract_deleted")
+    return lives.where("moment IS NOT NULL").select("moment", "contract_deleted")
 
 
-def _beside_neighbour(events: DataFrame, offset: int, taken: str) -> DataFrame:
+def _beside_neighbour(events: DataFrame, offset: int, *taken: str) -> DataFrame:
     """Like a window's lag or lead, but an id that is resent without end still spreads over many tasks."""
-    numbered = number_rows(events, ["contract_id"], ["moment"])
-    neighbours = numbered.selectExpr("contract_id", f"position - ({offset}) AS position", taken)
-    return numbered.join(neighbours, ["contract_id", "position"], "left")
+    line = ["contract_id", "line"]
+    numbered = number_rows(events, line, ["moment"])
+    neighbours = numbered.selectExpr(*line, f"position - ({offset}) AS position", *taken)
+    return numbered.join(neighbours, [*line, "position"], "left")

@@ -1,13 +1,15 @@
 """Jobs read the stored tables no more often than they must. All rows here are made up for the tests."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
 from tendertrace.model import GraphRecords
 from tendertrace.operators import ranking
-from tendertrace.plans import audit, loading, maintenance
+from tendertrace.plans import audit, loading, maintenance, streams
 from tendertrace.storage.store import Snapshot, Store
+from tendertrace.streaming import findings
 from tests import seed
 from tests.building import arriving, contract, write_tables
 from tests.comparing import in_order, rows, shuffles_of
@@ -85,3 +87,31 @@ def test_a_deletion_reads_the_edges_only_if_it_can_spare_files(spark, tmp_path,
     # Delta also loses its hand-entered link to Beta.
     lost = Counter(end for ends in edges.values() for end in ends) + Counter([("supplier", seed.DELTA)]) - degrees
     assert remaining == sorted((*node, degrees[node], lost[node]) for node in degrees + lost if node not in doomed)
+
+
+def test_a_batch_orders_its_events_and_finds_the_touched_contracts_once(spark, tmp_path, monkeypatch):
+    number, pair, numbered, paired = findings.number_rows, findings.new_split_pairs, [], []
+    monkeypatch.setattr(findings, "number_rows", lambda events, *rest: numbered.append(events) or number(events, *rest))
+    monkeypatch.setattr(findings, "new_split_pairs", lambda new, *rest: paired.append(new) or pair(new, *rest))
+    # An event's id is also its hour. C01 is stored already, and each delete comes twice.
+    offers = {1: "C01", 2: "C11", 3: "C11", 6: "C11", 7: "C11", 9: None, 11: "C01"}
+    deletes = {0: "C11", 4: "C11", 5: "C11", 8: "C11", 10: "C01", 12: None}
+    feed = [
+        contract(key, INSTITUTE, ALFA, None, "2026-03-25", feed_id=hour, received_at=datetime(2026, 4, 1, hour))
+        for hour, key in offers.items()
+    ]
+    requests = [
+        {"delete_id": hour, "requested_at": datetime(2026, 4, 1, hour), "label": "contract", "node_key": key}
+        for hour, key in deletes.items()
+    ]
+    source = write_tables(tmp_path, **ODD_TABLES, feed=feed, delete_requests=requests * 2)
+    changes = streams.stream_finding_changes(spark, source, deliveries=1)
+
+    of_third = {2: "raised", 4: "withdrawn", 6: "raised", 8: "withdrawn"}
+    assert rows(changes, "event_id", "change", "contract_id_1", "contract_id_2") == [
+        *((*event, partner, "C11") for event in of_third.items() for partner in ("C01", "C02")),
+        (10, "withdrawn", "C01", "C02"),
+        (11, "raised", "C01", "C02"),
+    ]
+    assert len(numbered) == 1
+    assert not any("/contracts/" in file for file in paired[0].inputFiles())
